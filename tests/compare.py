@@ -8,6 +8,8 @@ from collections.abc import Iterable, Sequence
 import duckdb
 from pyspark.sql import DataFrame
 
+from zonemarts.definitions_sql import statement
+
 TABLES = ("geo_events", "cities", "landing_events", "place_lines", "run_requests")
 
 
@@ -49,3 +51,9 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
         expected = connection.sql(sql)
         assert frame.columns == expected.columns, f"{frame.columns} != {expected.columns}"
         assert_rows(frame, expected.fetchall())
+
+
+def select(data_dir: str, sql: str, rows: str = "true") -> list[tuple]:
+    """The rows of a query in the terms of ``definitions_sql``."""
+    with connect(data_dir) as connection:
+        return connection.sql(statement(sql, rows)).fetchall()

@@ -48,14 +48,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     (randomised contraction: Bögeholz, Brand and Todor, 2020). A loop keeps a lone node in the result.
     """
     loop = LoopState(edges.sparkSession)
-    edges, _ = loop.advance(edges.withColumn("weight", F.lit(1)), F.count("*"))
+    edges = loop.advance(edges.withColumn("weight", F.lit(1)))
     levels = []
     for level in itertools.count():
         options = edges.selectExpr("src AS node", "explode(array(src, dst)) AS option")
         choice = F.expr(f"min_by(option, xxhash64({level}, option)) AS leader")
         levels.append(materialize(options.groupBy("node").agg(choice)))
-        edges, left = loop.advance(_contract(edges, levels[-1]).where("src <> dst"), F.count("*"))
-        if not left:
+        edges = loop.advance(_contract(edges, levels[-1]).where("src <> dst"))
+        if edges.isEmpty():
             return _groups(levels)
 
 
@@ -72,13 +72,13 @@ def communities(edges: DataFrame) -> DataFrame:
     levels: list[DataFrame] = []
     score = -1.0
     while True:
-        volumes, new_score = loop.advance(
+        volumes = loop.advance(
             edges.groupBy("src").agg(
                 F.expr("double(sum(weight)) AS volume"),
                 F.expr("sum(IF(src = dst, weight, 0)) AS inside"),
-            ),
-            modularity,
+            )
         )
+        new_score = volumes.agg(modularity).first()[0] or 0.0
         if len(levels) > 1 and new_score < score + MIN_MODULARITY_GAIN:
             return _groups(levels if new_score >= score else levels[:-1])
         score = new_score

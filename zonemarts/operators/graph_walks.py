@@ -86,7 +86,8 @@ def page_rank(links: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
                 .groupBy("node")
                 .agg(*(F.expr(f"sum({c}) AS {c}") for c in ("in_links", "out_links", "inflow")))
             )
-            state, passed_on = loop.advance(summed, F.sum("inflow"))
+            state = loop.advance(summed)
+            (passed_on,) = state.agg(F.sum("inflow")).first()
             # Whatever wasn't passed along a link is shared equally.
             score = F.col("inflow") * damping + (1 - damping * passed_on) / count
     return state.select("node", score.alias("score"), "in_links", "out_links")
@@ -140,10 +141,10 @@ def core_numbers(edges: DataFrame) -> DataFrame:
             updated = state.join(revised, "src", "left").selectExpr(
                 "src", "degree", "coalesce(revised, core) AS core", "core AS before"
             )
-            state, changes = loop.advance(updated, F.expr("count_if(core < before)"))
-            if not changes:
-                return state.selectExpr("src AS node", "degree", "int(core) AS core")
+            state = loop.advance(updated)
             fallen = state.where("core < before").selectExpr("src", "core AS after", "before")
+            if fallen.isEmpty():
+                return state.selectExpr("src AS node", "degree", "int(core) AS core")
             unsure = (
                 graph.send(fallen)
                 .join(state.selectExpr("src AS dst", "core"), "dst")

@@ -15,8 +15,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from zonemarts.sources import files
 
@@ -73,24 +72,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _remove_own(spark, path)
 
 
-def _store(rows: DataFrame, path: str, metric: Column | None) -> tuple[DataFrame, float]:
-    observation = Observation()
-    watched = rows if metric is None else rows.observe(observation, metric.alias("value"))
-    watched.write.parquet(path)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return stored, 0 if metric is None else observation.get.get("value") or 0
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return a view of the stored result."""
-    return _store(rows, scratch_folder(rows.sparkSession, "table"), None)[0]
+    return _store(rows, scratch_folder(rows.sparkSession, "table"))
 
 
 def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
-    """Like ``materialize``, and count the rows (that meet ``where``) as they are written."""
-    metric = F.count("*") if where is None else F.count_if(where)
-    stored, count = _store(rows, scratch_folder(rows.sparkSession, "table"), metric)
-    return stored, int(count)
+    """Like ``materialize``, and count the stored rows, or those of them that meet ``where``."""
+    stored = materialize(rows)
+    return stored, (stored if where is None else stored.where(where)).count()
 
 
 class LoopState:
@@ -100,10 +95,10 @@ class LoopState:
         self._spark = spark
         self._path: str | None = None
 
-    def advance(self, rows: DataFrame, metric: Column) -> tuple[DataFrame, float]:
-        """Store the next state. Returns it with an aggregate taken while it was written."""
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store the next state and return a view of it."""
         previous, self._path = self._path, scratch_folder(self._spark, "state")
-        result = _store(rows, self._path, metric)
+        state = _store(rows, self._path)
         if previous:
             _remove_own(self._spark, previous)
-        return result
+        return state

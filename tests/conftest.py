@@ -6,7 +6,11 @@ import os
 
 import pytest
 
+from tests import build
+from tests.odd_snapshot import write_odd_snapshot
+from zonemarts.operators import graph_walks, item_sets, joins, proximity
 from zonemarts.session import build_session
+from zonemarts.sources.snapshot import Snapshot
 
 
 @pytest.fixture(scope="session")
@@ -35,3 +39,30 @@ def sample_dir():
 def large_sample_dir():
     """A snapshot of about 300,000 events, enough to judge models and sketches by."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    """A small generated snapshot that consists mostly of edge cases."""
+    return write_odd_snapshot(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture
+def snapshot(spark, tmp_path_factory):
+    """Turns hand-made rows into a ``Snapshot``."""
+
+    def make(log=(), **tables):
+        folder = build.write_snapshot(tmp_path_factory.mktemp("snapshot"), log, **tables)
+        return Snapshot(spark, folder)
+
+    return make
+
+
+@pytest.fixture
+def everything_is_hot(monkeypatch):
+    """Lowers every size limit, so that a few rows take the paths meant for hot keys."""
+    monkeypatch.setattr(joins, "TILE_ROWS", 5)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 3)
+    monkeypatch.setattr(item_sets, "PACKED_ITEMS", 3)
+    monkeypatch.setattr(proximity, "CROWDED_SITES", 6)
+    monkeypatch.setattr(graph_walks, "HUB_DEGREE", 4)

@@ -25,7 +25,7 @@ def grouped(rows: list[tuple]) -> dict[tuple, set]:
     return groups
 
 
-@pytest.fixture(params=["large_sample_dir"])
+@pytest.fixture(params=["large_sample_dir", "odd_dir"])
 def folder(request):
     return request.getfixturevalue(request.param)
 

@@ -231,7 +231,7 @@ FROM (SELECT a.user_id AS user_left, b.user_id AS user_right,
              greatest(a.datetime, b.datetime) AS met
       FROM moments a JOIN moments b
         ON b.datetime BETWEEN a.datetime - INTERVAL 30 MINUTE AND a.datetime + INTERVAL 30 MINUTE
-      WHERE a.user_id - b.user_id > 0 AND {km_between("a", "b")} < 1)
+      WHERE a.user_id > b.user_id AND {km_between("a", "b")} < 1)
 GROUP BY ALL
 """)
 

@@ -96,7 +96,7 @@ points AS (SELECT DISTINCT user_id, lat, lon FROM located WHERE user_id IS NOT N
 within_2_km AS (
     SELECT a.user_id AS user_left, b.user_id AS user_right, min({km_between("a", "b")}) AS min_km
     FROM points a JOIN points b ON b.lat BETWEEN a.lat - 0.02 AND a.lat + 0.02
-    WHERE a.user_id - b.user_id > 0 GROUP BY ALL HAVING min_km < 2),
+    WHERE a.user_id > b.user_id GROUP BY ALL HAVING min_km < 2),
 near AS (SELECT * FROM within_2_km WHERE min_km < 1),
 recommended AS (
     SELECT * FROM near JOIN co_subscribed USING (user_left, user_right)

@@ -57,8 +57,8 @@ def tiled_join(
     return joined.drop("left_part", "right_part")
 
 
-def _parts(rows: Column) -> Column:
-    return F.ceil(rows / TILE_ROWS).cast("int")
+def _parts(rows: str) -> Column:
+    return F.ceil(F.expr(rows) / TILE_ROWS).cast("int")
 
 
 def _plan_tiles(
@@ -66,29 +66,27 @@ def _plan_tiles(
 ) -> DataFrame | None:
     """Per crowded key: its main owner, and each side's parts for that owner and for the rest."""
     left_owner, right_owner = owners or ("0", "0")
-    sides = left.selectExpr(*on, f"{left_owner} AS owner", "1 AS l", "0 AS r").union(
-        right.selectExpr(*on, f"{right_owner} AS owner", "0 AS l", "1 AS r")
+    sides = left.selectExpr(*on, f"{left_owner} AS _owner", "1 AS _left", "0 AS _right").union(
+        right.selectExpr(*on, f"{right_owner} AS _owner", "0 AS _left", "1 AS _right")
     )
-    sizes = [F.sum("l").alias("l"), F.sum("r").alias("r")]
+    sizes = [F.sum("_left").alias("_left"), F.sum("_right").alias("_right")]
     crowded, count = materialize_counted(
-        sides.groupBy(on).agg(*sizes).where(F.greatest("l", "r") > TILE_ROWS)
+        sides.groupBy(on).agg(*sizes).where(F.greatest("_left", "_right") > TILE_ROWS)
     )
     if count == 0:
         return None
     if owners:
         in_crowd = sides.join(broadcast_if_small(crowded, count), on, "left_semi")
-        main = F.max(F.struct(F.expr("double(l) * r AS pairs"), "owner", "l", "r")).alias("main")
-        crowded, _ = materialize_counted(
-            in_crowd.groupBy(*on, "owner").agg(*sizes).groupBy(on).agg(*sizes, main)
-        )
+        main = F.expr("max(struct(double(_left) * _right AS pairs, _owner, _left, _right)) AS main")
+        crowded = materialize(in_crowd.groupBy(*on, "_owner").agg(*sizes).groupBy(on).agg(*sizes, main))
     else:
-        crowded = crowded.withColumn("main", F.expr("struct(0 AS owner, 0 AS l, 0 AS r)"))
+        crowded = crowded.withColumn("main", F.expr("struct(0 AS _owner, 0 AS _left, 0 AS _right)"))
     plan = F.struct(
-        F.col("main.owner").alias("main_owner"),
-        _parts(F.col("main.l")).alias("left_main"),
-        _parts(F.col("main.r")).alias("right_main"),
-        _parts(F.expr("l - main.l")).alias("left_rest"),
-        _parts(F.expr("r - main.r")).alias("right_rest"),
+        F.col("main._owner").alias("main_owner"),
+        _parts("main._left").alias("left_main"),
+        _parts("main._right").alias("right_main"),
+        _parts("_left - main._left").alias("left_rest"),
+        _parts("_right - main._right").alias("right_rest"),
     )
     return broadcast_if_small(crowded.select(*on, plan.alias("tiling")), count)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from zonemarts.functions.columns import sum_if
 from zonemarts.functions.times import day_of, local_time, month_of, week_of
-from zonemarts.operators import tracks
+from zonemarts.operators import stays, tracks
 from zonemarts.operators.events import count_by_type, filing_days, sent_messages
 from zonemarts.operators.nearest_city import CityIndex, city_of
 from zonemarts.operators.ranking import top_per_group
@@ -110,15 +110,20 @@ def local_hour_activity(events: DataFrame, cities: CityIndex) -> DataFrame:
 
 
 def residents_and_visitors(
-    events: DataFrame, cities: CityIndex, home_days: int = tracks.HOME_DAYS
+    events: DataFrame, cities: CityIndex, home_days: int = stays.HOME_DAYS
 ) -> DataFrame:
     """Each city's monthly senders, split by whether their home is there, elsewhere or unknown."""
-    # One shuffle by user serves the homes, the months and the join between them.
-    days = tracks.city_days(tracks.message_track(events, cities)).drop("messages")
-    days = days.repartition("user_id")
-    present = days.select("user_id", "city_no", month_of("day").alias("month")).distinct()
+    users = stays.calendars(tracks.message_track(events, cities), day_of())
+    months = F.transform(
+        "calendar",
+        lambda entry: F.struct(
+            month_of(stays.entry_day(entry)).alias("month"),
+            stays.entry_city(entry).alias("city_no"),
+        ),
+    )
     counts = (
-        present.join(tracks.homes(days, home_days).hint("merge"), "user_id", "left")
+        stays.with_home(users, home_days)
+        .select("home_no", F.inline(F.array_distinct(months)))
         .groupBy("month", "city_no")
         .agg(
             F.expr("count_if(home_no = city_no) AS residents"),
@@ -158,11 +163,15 @@ def message_flows(events: DataFrame, cities: CityIndex) -> DataFrame:
         .groupBy("user_id", "datetime", "sender", "from_no")
         .count()
     )
-    track = tracks.message_track(events, cities).drop("city_key")
+    visits = tracks.visits(tracks.sliced_track(events, cities))
+    both_ends = events.selectExpr("explode(array(message_from, message_to)) AS user_id")
     flows = (
-        as_of_join(sent, track, "seen")
+        as_of_join(sent, visits.select("user_id", "datetime", "city_no"), "seen", counted=both_ends)
         .groupBy("from_no", F.col("seen.city_no").alias("to_no"))
         .agg(F.sum("count").alias("messages"), F.count_distinct("sender").alias("senders"))
     )
-    named = cities.named(flows, from_city="from_no", to_city="to_no")
-    return named.fillna({"to_city": UNKNOWN_CITY}).select("from_city", "to_city", "messages", "senders")
+    return (
+        cities.named(flows, from_city="from_no", to_city="to_no")
+        .fillna({"to_city": UNKNOWN_CITY})
+        .select("from_city", "to_city", "messages", "senders")
+    )

@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonemarts.functions.geo import haversine_km, is_located
-from zonemarts.functions.times import MICROS_PER_HOUR, micros_between, week_of
-from zonemarts.operators import tracks
+from zonemarts.functions.times import MICROS_PER_HOUR, day_of, micros_between, week_of
+from zonemarts.operators import stays, tracks
 from zonemarts.operators.events import by_user, located, timed
 from zonemarts.operators.nearest_city import CityIndex
-from zonemarts.operators.ranking import median_per_group, top_per_group
-from zonemarts.operators.timeline import as_of_join, with_previous
-from zonemarts.operators.tracks import HOME_DAYS, message_track
+from zonemarts.operators.ranking import median_per_group
+from zonemarts.operators.stays import HOME_DAYS
+from zonemarts.operators.timeline import as_of_join, with_previous, with_slices
+from zonemarts.operators.tracks import message_track, sliced_track
 from zonemarts.sources.scratch import materialize
 
 
 def city_day_runs(events: DataFrame, cities: CityIndex, home_days: int = HOME_DAYS) -> DataFrame:
     """Every run of consecutive days on which a user wrote from a city: the evidence for homes."""
-    runs = cities.named(tracks.day_runs(tracks.city_days(message_track(events, cities))))
+    runs = cities.named(stays.day_runs(stays.city_days(message_track(events, cities))))
     is_home_run = (F.col("days") >= home_days).alias("is_home_run")
     return runs.select("user_id", "city", "first_day", "last_day", "days", "messages", is_home_run)
 
@@ -26,7 +27,7 @@ def city_day_runs(events: DataFrame, cities: CityIndex, home_days: int = HOME_DA
 def distinct_cities(events: DataFrame, cities: CityIndex) -> DataFrame:
     """Per user, the different cities in the order first reached, their number, and all visits."""
     per_city = (
-        tracks.visits(message_track(events, cities))
+        tracks.visits(sliced_track(events, cities))
         .groupBy("user_id", "city_no")
         .agg(F.min("datetime").alias("reached"), F.count("*").alias("visits"))
     )
@@ -44,34 +45,41 @@ def distinct_cities(events: DataFrame, cities: CityIndex) -> DataFrame:
 
 def home_moves(events: DataFrame, cities: CityIndex, home_days: int = HOME_DAYS) -> DataFrame:
     """Users who moved: a run long enough for a home, followed by one in another city."""
-    runs = tracks.day_runs(tracks.city_days(message_track(events, cities)))
+    calendars = stays.calendars(message_track(events, cities), day_of())
+    runs = calendars.select("user_id", F.inline(stays.home_runs(home_days)))
     in_order = Window.partitionBy("user_id").orderBy("first_day", "last_day", "city_no")
-    linked = runs.where(F.col("days") >= home_days).withColumns(
+    linked = runs.withColumns(
         {"from_no": F.lag("city_no").over(in_order), "left_on": F.lag("last_day").over(in_order)}
     )
     moved = cities.named(linked.where("from_no <> city_no"), from_city="from_no", to_city="city_no")
     return moved.selectExpr("user_id", "from_city", "left_on", "to_city", "first_day AS settled_on")
 
 
+def _bases(track: DataFrame) -> DataFrame:
+    """``user_id, base_no, last_seen``. The base is the city with the most days, then lowest id."""
+    per_city = track.groupBy("user_id", "city_no").agg(
+        F.count_distinct(day_of()).alias("days"), F.max("datetime").alias("last_seen")
+    )
+    return per_city.groupBy("user_id").agg(
+        F.expr("max_by(city_no, struct(days, -city_no)) AS base_no"),
+        F.max("last_seen").alias("last_seen"),
+    )
+
+
 def trips(events: DataFrame, cities: CityIndex) -> DataFrame:
-    """Stretches away from the base city, where the user wrote on the most days, with their route."""
-    track = materialize(message_track(events, cities).drop("city_key"))
-    days_there = tracks.city_days(track).groupBy("user_id", "city_no").count()
-    bases = top_per_group(days_there, ["user_id"], [F.desc("count"), "city_no"], 1)
-    based = track.join(materialize(bases.selectExpr("user_id", "city_no AS base_no")), "user_id")
-    at_base = based.where("city_no = base_no").select("user_id", "datetime")
-    # All messages of a trip wait for the same return, so that return identifies the trip.
-    away = as_of_join(based.where("city_no <> base_no"), at_base, "return", ahead=True)
-    away = away.withColumn("returned_at", F.col("return.datetime"))
-    trip = ["user_id", "base_no", "returned_at"]
-    routed = tracks.routes(tracks.legs(away, cities, trip), trip)
+    """Stretches away from the city where the user wrote on the most days, with their route."""
+    track = materialize(sliced_track(events, cities).drop("city_key"))
+    visits = materialize(tracks.visits(track)).join(materialize(_bases(track)), "user_id")
+    returns = visits.where("city_no = base_no").select("user_id", "datetime", "previous_time")
+    # All visits of a trip wait for the same return, so that return identifies the trip.
+    away = as_of_join(visits.where("city_no <> base_no"), returns, "return", ahead=True)
+    ends = {
+        "returned_at": F.col("return.datetime"),
+        "ended_at": F.coalesce("return.previous_time", "last_seen"),
+    }
+    routed = tracks.journeys(away.withColumns(ends), cities, ["user_id", "base_no", *ends])
     return cities.named(routed, base_city="base_no").selectExpr(
-        "user_id",
-        "base_city",
-        "first_time AS started_at",
-        "last_time AS ended_at",
-        "route",
-        "returned_at",
+        "user_id", "base_city", "first_time AS started_at", "ended_at", "route", "returned_at"
     )
 
 
@@ -79,7 +87,7 @@ def travel_flows(events: DataFrame, cities: CityIndex) -> DataFrame:
     """Moves per week and pair of cities, with travellers and the median time between messages."""
     flow = ["week", "previous_no", "city_no"]
     moves = materialize(
-        tracks.moves(message_track(events, cities))
+        tracks.moves(sliced_track(events, cities))
         .withColumns({"week": week_of(), "gap": micros_between("previous_time", "datetime")})
         .select(*flow, "user_id", "gap")
     )
@@ -96,7 +104,7 @@ def travel_flows(events: DataFrame, cities: CityIndex) -> DataFrame:
 def top_routes(events: DataFrame, cities: CityIndex, count: int = 50) -> DataFrame:
     """The three-stop routes taken by the most users; routes overlap, and A B A is one."""
     stops = {"first_city": "first_no", "second_city": "previous_no", "third_city": "city_no"}
-    moves = tracks.moves(message_track(events, cities)).drop("previous_time")
+    moves = tracks.moves(sliced_track(events, cities)).drop("previous_time")
     routes = (
         with_previous(moves, first_no="previous_no")
         .where("first_no IS NOT NULL")
@@ -111,17 +119,22 @@ def top_routes(events: DataFrame, cities: CityIndex, count: int = 50) -> DataFra
 
 def impossible_jumps(events: DataFrame, min_km: float = 100, max_kmh: float = 1000) -> DataFrame:
     """Points more than ``min_km`` from the user's previous one, reached faster than ``max_kmh``."""
-    points = by_user(located(timed(events))).select("user_id", "datetime", "lat", "lon").distinct()
-    linked = with_previous(
-        points, ["lat", "lon"], previous_time="datetime", from_lat="lat", from_lon="lon"
+    point = ["user_id", "datetime", "lat", "lon"]
+    points = by_user(located(timed(events))).select(point).distinct()
+    distance = haversine_km("from_lat", "from_lon", "lat", "lon")
+    jumps = with_previous(
+        with_slices(points, counted=by_user(events)),
+        ties=["lat", "lon"],
+        keep=F.expr("lat <> from_lat OR lon <> from_lon") & (distance > min_km),
+        previous_time="datetime",
+        from_lat="lat",
+        from_lon="lon",
     )
     hours = micros_between("previous_time", "datetime") / MICROS_PER_HOUR
     return (
-        linked.withColumn("distance_km", haversine_km("from_lat", "from_lon", "lat", "lon"))
-        .where(F.col("distance_km") > min_km)
+        jumps.select(*point, "previous_time", distance.alias("distance_km"))
         .withColumn("speed_kmh", F.try_divide("distance_km", hours))
         .where(F.isnull("speed_kmh") | (F.col("speed_kmh") > max_kmh))
-        .drop("from_lat", "from_lon")
     )
 
 
@@ -147,11 +160,12 @@ def mobility_range(events: DataFrame) -> DataFrame:
 def fill_missing_cities(events: DataFrame, cities: CityIndex) -> DataFrame:
     """Timed events without a usable position, with when and where their user was last seen."""
     moment = ["user_id", "datetime"]
-    rows = by_user(timed(events))
-    sightings = tracks.to_track(cities.tag(rows)).drop("city_key")
-    unlocated = rows.where(~is_located().eqNullSafe(True))
+    rows = by_user(events)
+    sightings = tracks.to_track(cities.tag(timed(rows))).drop("city_key")
+    unlocated = timed(rows).where(~is_located().eqNullSafe(True))
+    unlocated = materialize(unlocated.select(*moment, "event_type"))
     # Each moment is looked up once, however many rows share it.
-    answers = materialize(as_of_join(unlocated.select(moment).distinct(), sightings, "seen"))
+    answers = as_of_join(unlocated.select(moment).distinct(), sightings, "seen", counted=rows)
     return cities.named(unlocated.join(answers, moment).select("*", "seen.city_no")).selectExpr(
         "user_id", "event_type", "datetime", "seen.datetime AS seen_at", "city"
     )

@@ -24,10 +24,11 @@ _FEATURES = {
 
 
 def _described_pairs(events: DataFrame) -> DataFrame:
-    channels = materialize(social.subscriptions(events).groupBy("user_id").count())
+    subscriptions = materialize(social.subscriptions(events))
+    channels = materialize(subscriptions.groupBy("user_id").count())
     return (
         ItemSets(social.contacts(events))
-        .with_shared(recommended_pairs(events), "common_contacts")
+        .with_shared(recommended_pairs(events, channels=subscriptions), "common_contacts")
         .join(channels.toDF("user_left", "left_channels"), "user_left")
         .join(channels.toDF("user_right", "right_channels"), "user_right")
         .withColumns({name: F.expr(formula) for name, formula in _FEATURES.items()})

@@ -39,7 +39,7 @@ def next_cities(events: DataFrame, cities: CityIndex, last_day: dt.date) -> Data
     A city scores one for each of the user's own visits, and one more if that visit followed their
     current city. Where all travellers went from there is the prior, worth one visit in total.
     """
-    track = tracks.message_track(events.where(day_of() <= last_day), cities)
+    track = tracks.sliced_track(events.where(day_of() <= last_day), cities)
     steps = materialize(
         tracks.visits(track)
         .groupBy("user_id", "previous_no", "city_no")

@@ -8,49 +8,65 @@ from pyspark.sql import functions as F
 from zonemarts.functions.columns import PAIR
 from zonemarts.operators.events import user_points
 from zonemarts.operators.item_sets import ItemSets
+from zonemarts.operators.joins import broadcast_if_small
 from zonemarts.operators.nearest_city import CityIndex, city_of
-from zonemarts.operators.proximity import least_km, near_points, near_user_pairs
+from zonemarts.operators.proximity import near_members, near_user_pairs
 from zonemarts.operators.social import never_messaged, subscriptions
-from zonemarts.sources.scratch import materialize
+from zonemarts.sources.scratch import materialize, materialize_counted
 
 NEAR_KM = 1.0
 
+# A user with more distinct points or channels than this is *outsized*.
+ORDINARY_SIZE = 1024
+
 
 def nearby_co_subscribers(
-    points: DataFrame, channels: ItemSets, km: float = NEAR_KM, focus: Column | None = None
+    points: DataFrame, channels: DataFrame, km: float = NEAR_KM, focus: Column | None = None
 ) -> DataFrame:
     """Pairs who share a channel and have points under ``km`` apart: ``shared_channels, min_km``.
 
     Channel and grid cell form one join key. So neither a large channel nor a crowded place is ever
-    paired up in full; only users who have both in common meet. The few users with too many channels
-    to copy their points for each are matched by place alone, and checked for channels afterwards.
+    paired up in full; only users who have both in common meet. Outsized users, whose points can't
+    be copied for each channel, are matched by place alone and checked for channels afterwards.
 
-    With ``focus``, a condition on the points that is the same for all of a user's points, pairs
-    without a user in focus may be left out.
+    Both inputs are stored and distinct. With ``focus``, a condition on the points, only matches
+    with a point in focus are sure to be found.
     """
-    profiled = materialize(points.join(channels.packed.toDF("user_id", "channels"), "user_id"))
-    pairs = (
-        near_points(profiled, km, focus, tags="channels")
-        .groupBy(PAIR)
-        .agg(F.count_distinct("tag").alias("shared_channels"), least_km())
+    outsized, count = materialize_counted(_outsized_users(points, channels))
+    if count == 0:
+        return near_members(points, channels, km, focus).toDF(*PAIR, "shared_channels", "min_km")
+    marked = points.join(broadcast_if_small(outsized, count), "user_id", "left")
+    by_place = near_user_pairs(marked, km, focus=F.col("outsized"))
+    checked = ItemSets(channels).with_shared(by_place, "shared").where("shared > 0")
+    ordinary = near_members(marked.where("outsized IS NULL"), channels, km, focus)
+    return ordinary.unionByName(checked).toDF(*PAIR, "shared_channels", "min_km")
+
+
+def _outsized_users(points: DataFrame, channels: DataFrame) -> DataFrame:
+    rows = points.selectExpr("user_id", "true AS is_point").union(
+        channels.selectExpr("user_id", "false AS is_point")
     )
-    if not channels.has_wide:
-        return pairs
-    by_place = near_user_pairs(profiled, km, focus=F.isnull("channels"))
-    checked = channels.with_shared(by_place, "shared_channels")
-    return pairs.unionByName(checked.where("shared_channels > 0"))
+    size = F.expr("greatest(count_if(is_point), count_if(NOT is_point)) AS size")
+    large = rows.groupBy("user_id").agg(size).where(F.col("size") > ORDINARY_SIZE)
+    return large.selectExpr("user_id", "true AS outsized")
 
 
 def recommended_pairs(
-    events: DataFrame, km: float = NEAR_KM, points: DataFrame | None = None
+    events: DataFrame,
+    km: float = NEAR_KM,
+    points: DataFrame | None = None,
+    channels: DataFrame | None = None,
 ) -> DataFrame:
     """Pairs that meet the friend rule: ``user_left, user_right, shared_channels, min_km``.
 
-    Pass ``points`` if the ``user_points`` of these events are stored already.
+    Pass ``points`` or ``channels`` if the ``user_points`` or ``subscriptions`` of these events are
+    stored already.
     """
-    points = (user_points(events) if points is None else points).drop("datetime")
-    candidates = nearby_co_subscribers(points, ItemSets(subscriptions(events)), km)
-    return never_messaged(candidates, events)
+    if points is None:
+        points = materialize(user_points(events).drop("datetime"))
+    if channels is None:
+        channels = materialize(subscriptions(events))
+    return never_messaged(nearby_co_subscribers(points, channels, km), events)
 
 
 def with_pair_zone(pairs: DataFrame, points: DataFrame, cities: CityIndex) -> DataFrame:

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonemarts.functions.columns import span
 from zonemarts.sources.scratch import materialize_counted
 
 TILE_ROWS = 2048
-BROADCAST_ROWS = 200_000
+BROADCAST_ROWS = 1_000_000
+
+# Key sizes are estimated from a sample in which a full tile has this many rows.
+_SAMPLED_PER_TILE = 32
 
 
 def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
@@ -27,68 +29,78 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def tiled_join(
-    left: DataFrame,
-    right: DataFrame,
-    on: list[str],
-    owners: tuple[str, str] | None = None,
+    left: DataFrame, right: DataFrame, on: list[str], owners: tuple[str, str] | None = None
 ) -> DataFrame:
-    """Inner many-to-many join that cuts crowded keys into tiles.
+    """Inner many-to-many join on whole-number keys, which cuts crowded keys into tiles.
 
-    A counting pass finds the keys with more than ``TILE_ROWS`` rows on a side. Both sides of such a
-    key are hashed into parts of about that size, and each pair of parts is joined on its own, so
-    the work is spread over the cluster however it is distributed over the keys. All other keys are
-    joined as usual. Both inputs are read again after the count and should be cheap to read.
+    A first pass estimates which keys have more than ``TILE_ROWS`` rows on a side. Both sides of
+    such a key are hashed into parts of about that size, and each pair of parts is joined on its
+    own, so the work is spread over the cluster however it is distributed over the keys. The
+    estimate only sets the number of parts: every match is returned, exactly once. Both inputs are
+    read again after that pass and should be cheap to read.
 
     With ``owners``, a column of each side, only rows of different owners are matched. The tiles
     that would hold nothing but a key's main owner are then never formed: one account that fills a
     key costs work in proportion to its rows, not to their square.
     """
-    tiles = _plan_tiles(left, right, on, owners)
-    keys = on
-    if tiles is not None:
-        left_owner, right_owner = owners or (None, None)
+    left_owner, right_owner = owners or (None, None)
+    tiles, crowded = materialize_counted(_plan_tiles(left, right, on, owners))
+    if crowded:
+        tiles = broadcast_if_small(tiles, crowded)
         left = _into_tiles(left, tiles, on, left_owner, "left", "right")
         right = _into_tiles(right, tiles, on, right_owner, "right", "left")
-        keys = [*on, "left_part", "right_part"]
-    # The inputs are often exploded, which size estimates ignore: never let them be broadcast.
-    joined = spread(left, *keys).hint("merge").join(spread(right, *keys), keys)
-    if owners:
-        joined = joined.where(F.col(owners[0]) != F.col(owners[1]))
-    return joined.drop("left_part", "right_part")
+        on = [*on, "left_part", "right_part"]
+    joined = _merge_join(left, right, on).drop("left_part", "right_part")
+    return joined.where(F.col(left_owner) != F.col(right_owner)) if owners else joined
 
 
-def _parts(rows: str) -> Column:
-    return F.ceil(F.expr(rows) / TILE_ROWS).cast("int")
+def _merge_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+    """Sort-merge join by a hash of the keys, since Spark sorts a single number by radix.
+
+    The keys themselves are then compared bit by bit; a plain equality would be added to the sort.
+    The hint rules out a broadcast, because size estimates ignore that the inputs were exploded.
+    """
+    left, right = (spread(s.withColumn("_hash", F.xxhash64(*on)), "_hash") for s in (left, right))
+    twins = {key: f"_right_{key}" for key in on}
+    joined = left.hint("merge").join(right.withColumnsRenamed(twins), "_hash")
+    for key, twin in twins.items():
+        joined = joined.where(F.col(key).bitwiseXOR(F.col(twin)) == 0)
+    return joined.drop("_hash", *twins.values())
 
 
 def _plan_tiles(
     left: DataFrame, right: DataFrame, on: list[str], owners: tuple[str, str] | None
-) -> DataFrame | None:
+) -> DataFrame:
     """Per crowded key: its main owner, and each side's parts for that owner and for the rest."""
+    fraction = min(_SAMPLED_PER_TILE / TILE_ROWS, 1.0)
+    tile_rows = TILE_ROWS * fraction
     left_owner, right_owner = owners or ("0", "0")
-    sides = left.selectExpr(*on, f"{left_owner} AS _owner", "1 AS _left", "0 AS _right").union(
-        right.selectExpr(*on, f"{right_owner} AS _owner", "0 AS _left", "1 AS _right")
+    sample = (
+        left.selectExpr(*on, f"{left_owner} AS _owner", "1 AS _left", "0 AS _right")
+        .union(right.selectExpr(*on, f"{right_owner} AS _owner", "0 AS _left", "1 AS _right"))
+        .sample(fraction, seed=0)
     )
+
+    def parts(rows: str) -> Column:
+        # A side that the sample missed may still have rows, so it gets a part too.
+        return F.greatest(F.ceil(F.expr(rows) / tile_rows), F.lit(1)).cast("int")
+
     sizes = [F.sum("_left").alias("_left"), F.sum("_right").alias("_right")]
-    crowded, count = materialize_counted(
-        sides.groupBy(on).agg(*sizes).where(F.greatest("_left", "_right") > TILE_ROWS)
-    )
-    if count == 0:
-        return None
     if owners:
-        in_crowd = sides.join(broadcast_if_small(crowded, count), on, "left_semi")
         main = F.expr("max(struct(double(_left) * _right AS pairs, _owner, _left, _right)) AS main")
-        crowded = materialize(in_crowd.groupBy(*on, "_owner").agg(*sizes).groupBy(on).agg(*sizes, main))
+        keys = sample.groupBy(*on, "_owner").agg(*sizes).groupBy(on).agg(*sizes, main)
+        tiling = F.struct(
+            parts("_left - main._left").alias("left_rest"),
+            parts("_right - main._right").alias("right_rest"),
+            parts("main._left").alias("left_main"),
+            parts("main._right").alias("right_main"),
+            F.col("main._owner").alias("main_owner"),
+        )
     else:
-        crowded = crowded.withColumn("main", F.expr("struct(0 AS _owner, 0 AS _left, 0 AS _right)"))
-    plan = F.struct(
-        F.col("main._owner").alias("main_owner"),
-        _parts("main._left").alias("left_main"),
-        _parts("main._right").alias("right_main"),
-        _parts("_left - main._left").alias("left_rest"),
-        _parts("_right - main._right").alias("right_rest"),
-    )
-    return broadcast_if_small(crowded.select(*on, plan.alias("tiling")), count)
+        keys = sample.groupBy(on).agg(*sizes)
+        tiling = F.struct(parts("_left").alias("left_rest"), parts("_right").alias("right_rest"))
+    crowded = keys.where(F.greatest("_left", "_right") > tile_rows)
+    return crowded.select(*on, tiling.alias("tiling"))
 
 
 def _into_tiles(
@@ -100,17 +112,17 @@ def _into_tiles(
     run again after a lost executor puts every row where it was.
     """
 
-    def parts(name: str, default: int) -> Column:
+    def parts(name: str, default: int = 1) -> Column:
         return F.coalesce(f"tiling.{name}", F.lit(default))
 
     salt = F.xxhash64(*rows.columns)
-    is_main = F.col(owner) == F.col("tiling.main_owner") if owner else F.lit(False)
-    own_part = F.when(is_main, -1 - F.pmod(salt, parts(f"{side}_main", 1))).otherwise(
-        F.pmod(salt, parts(f"{side}_rest", 1))
-    )
-    first_other = F.when(is_main, 0).otherwise(-parts(f"{other}_main", 0))
+    own_part, first_other = F.pmod(salt, parts(f"{side}_rest")), F.lit(0)
+    if owner:
+        is_main = F.col(owner) == F.col("tiling.main_owner")
+        own_part = F.when(is_main, -1 - F.pmod(salt, parts(f"{side}_main"))).otherwise(own_part)
+        first_other = F.when(is_main, 0).otherwise(-parts(f"{other}_main", default=0))
     return rows.join(tiles, on, "left").select(
         *rows.columns,
         own_part.cast("int").alias(f"{side}_part"),
-        F.explode(span(first_other, parts(f"{other}_rest", 1) - 1)).alias(f"{other}_part"),
+        F.explode(F.sequence(first_other, parts(f"{other}_rest") - 1)).alias(f"{other}_part"),
     )

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonemarts.functions.columns import PAIR, canonical_pair
+from zonemarts.functions.columns import canonical_pair
 from zonemarts.functions.geo import (
     AXES,
     HALF_CIRCUMFERENCE_KM,
@@ -56,43 +56,68 @@ def _closer_than(joined: DataFrame, km: float) -> DataFrame:
     return measured.where(F.col("chord") < km_to_chord(km))
 
 
-def least_km() -> Column:
-    """Aggregate over the rows of ``near_points``: the least distance, as ``min_km``."""
+def _least_km() -> Column:
     return chord_to_km(F.min("chord")).alias("min_km")
 
 
-def near_points(
-    points: DataFrame, km: float, focus: Column | None = None, tags: str | None = None
-) -> DataFrame:
-    """Matches between points (``user_id, lat, lon``) of different users strictly under ``km``.
+def near_user_pairs(points: DataFrame, km: float, focus: Column | None = None) -> DataFrame:
+    """Pairs of users who have points strictly under ``km`` apart, with their ``min_km``.
 
-    Returns ``user_left, user_right, chord`` at least once per match, to be aggregated. With
-    ``focus``, one point of each match must meet that condition. With ``tags``, the name of an array
-    column, points meet only those that share a ``tag`` with them, once per shared tag; a crowd of
-    strangers in one place then costs nothing. ``points`` is read several times.
+    ``points`` are stored rows of ``user_id, lat, lon``. With ``focus``, a condition on them, one
+    point of each match must meet it.
     """
-    grid = Grid(km * _SPARSE_CELL if tags else km)
-    columns = ["user_id", *POSITION, *([tags] if tags else [])]
-    sites = _placed(points.select(columns), grid).withColumnRenamed("user_id", "other_id")
+    grid, point = Grid(km), ["user_id", *POSITION]
+    sites = _placed(points.select(point), grid).withColumnRenamed("user_id", "other_id")
     if focus is None:
         # Two points reach each other's cells, so it is enough to look from the lower cell.
-        probes = _reaching(points.select(*columns, grid.cell().alias("home")), grid, km)
+        probes = _reaching(points.select(*point, grid.cell().alias("home")), grid, km)
         probes = probes.where("cell >= home").withColumn("home", F.expr("cell = home"))
     else:
-        probes = _reaching(points.where(focus).select(columns), grid, km)
-    probes, sites = probes.drop(*POSITION), sites.drop(*POSITION)
-    if tags:
-        probes, sites = (s.withColumn("tag", F.explode(tags)).drop(tags) for s in (probes, sites))
-    tag = ["tag"] if tags else []
-    joined = tiled_join(probes, sites, ["cell", *tag], owners=("user_id", "other_id"))
-    if focus is None:
-        joined = joined.where("NOT home OR user_id > other_id")
-    return _closer_than(joined, km).select(*canonical_pair("user_id", "other_id"), *tag, "chord")
+        probes = _reaching(points.where(focus).selectExpr(*point, "false AS home"), grid, km)
+    joined = tiled_join(
+        probes.drop(*POSITION), sites.drop(*POSITION), ["cell"], owners=("user_id", "other_id")
+    )
+    matches = _closer_than(joined.where("NOT home OR user_id > other_id"), km)
+    return matches.groupBy(*canonical_pair("user_id", "other_id")).agg(_least_km())
 
 
-def near_user_pairs(points: DataFrame, km: float, focus: Column | None = None) -> DataFrame:
-    """Pairs of users who have points strictly under ``km`` apart, with their ``min_km``."""
-    return near_points(points, km, focus).groupBy(PAIR).agg(least_km())
+def near_members(
+    points: DataFrame, members: DataFrame, km: float, focus: Column | None = None
+) -> DataFrame:
+    """Like ``near_user_pairs``, for users with a group in common: ``shared`` groups and ``min_km``.
+
+    ``members`` are distinct, stored rows of a user and a group. A user's points around each cell
+    travel as one array, so the caller must keep out users with very many. Only users of the same
+    cell and group meet, and a crowd of strangers in one place costs nothing. With ``focus``, matches
+    without a point in focus may be left out.
+    """
+    # Both points of a match are within half the distance of the cell that holds their midpoint.
+    patches = materialize(
+        Grid(km * _SPARSE_CELL)
+        .cells_in_reach(points.withColumns(unit_vector()), km / 2)
+        .groupBy("user_id", "cell")
+        .agg(
+            F.collect_list(F.struct(*AXES)).alias("points"),
+            F.bool_or(F.lit(True) if focus is None else focus).alias("in_focus"),
+        )
+    )
+    sides = patches.join(members.toDF("user_id", "group"), "user_id")
+    left = sides if focus is None else sides.where("in_focus")
+    joined = tiled_join(
+        left.selectExpr("cell", "group", "user_id", "points"),
+        sides.selectExpr("cell", "group", "user_id AS other_id", "points AS other_points"),
+        ["cell", "group"],
+    )
+    point_pairs = (
+        joined.where("user_id > other_id" if focus is None else "user_id <> other_id")
+        .select("*", F.inline("points").alias(*(f"from_{axis}" for axis in AXES)))
+        .select("*", F.inline("other_points").alias(*(f"to_{axis}" for axis in AXES)))
+    )
+    return (
+        _closer_than(point_pairs, km)
+        .groupBy(*canonical_pair("user_id", "other_id"))
+        .agg(F.count_distinct("group").alias("shared"), _least_km())
+    )
 
 
 def near_moments(

@@ -1,95 +1,123 @@
 """Operators that follow each user's rows in time order.
 
-A plain window per user would sort all rows of a service account in one task. These operators cut
-each timeline into slices of an hour, work within the slices in parallel, and then stitch them
-together from at most two rows per slice.
+A plain window per user would sort all rows of a service account in one task. So the timelines of
+busy users are cut into short slices, which are worked on in parallel and then stitched together
+from at most two rows each. Everyone else's timeline stays in one piece, and needs no stitching.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from zonemarts.functions.times import slot_of
 from zonemarts.sources.scratch import materialize
 
-SLICE_MINUTES = 60
+BUSY_ROWS = 100_000
+SLICE_MINUTES = 5
 
+# Up to this many busy users are named in the plan. If there are more, all timelines are sliced.
+NAMED_USERS = 10_000
 
-def with_slice(rows: DataFrame) -> DataFrame:
-    """Add ``slice``, the hour of ``datetime``. No slice spans two UTC days."""
-    return rows.withColumn("slice", slot_of("datetime", SLICE_MINUTES))
 
+def with_slices(rows: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+    """Add ``slice``: a span of ``SLICE_MINUTES`` for users over ``BUSY_ROWS`` rows, else null.
+
+    The rows are counted right away. If they are costly to compute, pass as ``counted`` cheaper
+    ones that name each ``user_id`` at least as often. Slices only divide the work, so no result
+    depends on the count.
+    """
+    sizes = (rows if counted is None else counted).groupBy("user_id").count()
+    busy = sizes.where(F.isnotnull("user_id") & (F.col("count") > BUSY_ROWS))
+    ids = [row.user_id for row in busy.orderBy("user_id").take(NAMED_USERS + 1)]
+    is_sliced = F.col("user_id").isin(ids) if len(ids) <= NAMED_USERS else F.lit(True)
+    return rows.withColumn("slice", F.when(is_sliced, slot_of("datetime", SLICE_MINUTES)))
 
-def with_previous(rows: DataFrame, ties: Sequence[str] = (), **sources: str) -> DataFrame:
-    """Add columns from the user's previous row, as in ``previous_time="datetime"``.
+
+def with_previous(
+    rows: DataFrame, ties: Sequence[str] = (), keep: Column | None = None, **sources: str
+) -> DataFrame:
+    """Add columns from the user's previous row to sliced rows, as in ``previous_time="datetime"``.
 
     Rows are ordered by ``datetime`` and then ``ties``, which together must be unique per user. The
-    new columns are null on a user's first row.
+    new columns are null on a user's first row. ``keep`` filters the result, and may use them; the
+    rows that it rejects are dropped ahead of the stitching.
     """
-    return _with_neighbour(rows, [F.asc(name) for name in ("datetime", *ties)], sources)
+    return _with_neighbour(rows, [F.asc(name) for name in ("datetime", *ties)], keep, sources)
 
 
-def with_next(rows: DataFrame, ties: Sequence[str] = (), **sources: str) -> DataFrame:
+def with_next(
+    rows: DataFrame, ties: Sequence[str] = (), keep: Column | None = None, **sources: str
+) -> DataFrame:
     """Like ``with_previous``, but from the user's next row."""
-    return _with_neighbour(rows, [F.desc(name) for name in ("datetime", *ties)], sources)
+    return _with_neighbour(rows, [F.desc(name) for name in ("datetime", *ties)], keep, sources)
+
+
+def _opens_slice(in_slice: WindowSpec) -> Column:
+    return F.isnotnull("slice") & F.lag("slice").over(in_slice).isNull()
+
+
+def _closes_slice(in_slice: WindowSpec) -> Column:
+    return F.isnotnull("slice") & F.lead("slice").over(in_slice).isNull()
 
 
-def _with_neighbour(rows: DataFrame, order: list[Column], sources: dict[str, str]) -> DataFrame:
+def _with_neighbour(
+    rows: DataFrame, order: list[Column], keep: Column | None, sources: dict[str, str]
+) -> DataFrame:
+    keep = F.lit(True) if keep is None else keep
     in_slice = Window.partitionBy("user_id", "slice").orderBy(*order)
-    local = with_slice(rows).withColumns(
-        {
-            **{name: F.lag(source).over(in_slice) for name, source in sources.items()},
-            "opens": F.lag(F.lit(False), 1, True).over(in_slice),
-            "closes": F.lead(F.lit(False), 1, True).over(in_slice),
-        }
-    )
-    # The first and last rows of all slices meet; the rows between them stay with their slice.
-    seam = Window.partitionBy("user_id", F.expr("IF(opens OR closes, NULL, slice)")).orderBy(*order)
+    neighbours = {name: F.lag(source).over(in_slice) for name, source in sources.items()}
+    ends = {"opens": _opens_slice(in_slice), "closes": _closes_slice(in_slice)}
+    is_end = F.col("opens") | F.col("closes")
+    local = rows.withColumns(neighbours | ends).where(is_end | keep)
+
+    # The ends of all slices meet; the rows between them stay with their slice.
+    seam = Window.partitionBy("user_id", F.when(~is_end, F.col("slice"))).orderBy(*order)
     stitched = {
         name: F.when(F.col("opens"), F.lag(source).over(seam)).otherwise(F.col(name))
         for name, source in sources.items()
     }
-    return local.withColumns(stitched).drop("slice", "opens", "closes")
+    return local.withColumns(stitched).where(keep).drop(*ends)
 
 
-def as_of_join(probes: DataFrame, facts: DataFrame, name: str, ahead: bool = False) -> DataFrame:
+def as_of_join(
+    probes: DataFrame,
+    facts: DataFrame,
+    name: str,
+    ahead: bool = False,
+    counted: DataFrame | None = None,
+) -> DataFrame:
     """Give each probe its user's latest fact at or before its time, however long ago.
 
     Both sides have ``user_id`` and ``datetime``, which identify a fact. The struct column ``name``
     holds the fact's time and other columns, or null if there is none. With ``ahead``, it is the
-    earliest fact at or after the probe instead.
+    earliest fact at or after the probe instead. ``counted`` stands for both sides in
+    ``with_slices``, and the result is sliced.
     """
     details = [column for column in facts.columns if column not in ("user_id", "datetime")]
     packed = facts.select("user_id", "datetime", F.struct("datetime", *details).alias(name))
-    rows = with_slice(materialize(probes.unionByName(packed, allowMissingColumns=True)))
-    rows = rows.withColumn("is_probe", F.isnull(name))
-    direction, closest = (F.desc, F.min) if ahead else (F.asc, F.max)
-    carried = F.last(name, ignorenulls=True)
+    rows = with_slices(probes.unionByName(packed, allowMissingColumns=True), counted)
+    direction = F.desc if ahead else F.asc
+    in_force = F.last(name, ignorenulls=True)
+
+    in_slice = Window.partitionBy("user_id", "slice").orderBy(direction("datetime"), "is_probe")
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = materialize(
+        rows.withColumn("is_probe", F.isnull(name))
+        .withColumns({name: in_force.over(so_far), "closes": _closes_slice(in_slice)})
+        .where("is_probe OR closes")
+    )
 
-    # Every slice with a probe is seeded with the fact that is in force when the slice begins.
+    # A probe that found nothing in its own slice gets the fact in force when that slice began.
     past_slices = (
         Window.partitionBy("user_id")
         .orderBy(direction("slice"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    seeds = (
-        rows.groupBy("user_id", "slice")
-        .agg(closest(name).alias(name), F.bool_or("is_probe").alias("wanted"))
-        .withColumn(name, carried.over(past_slices))
-        .where(f"wanted AND {name} IS NOT NULL")
-        .selectExpr("user_id", "slice", f"{name}.datetime", name, "false AS is_probe")
-    )
-    past_rows = (
-        Window.partitionBy("user_id", "slice")
-        .orderBy(direction("datetime"), "is_probe")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        rows.unionByName(seeds, allowMissingColumns=True)
-        .withColumn(name, carried.over(past_rows))
-        .where("is_probe")
-        .select(*probes.columns, name)
-    )
+    seeds = local.where("closes").select("user_id", "slice", in_force.over(past_slices).alias(name))
+    probed = local.where("is_probe").drop("is_probe", "closes")
+    is_open = F.isnotnull("slice") & F.isnull(name)
+    seeded = probed.where(is_open).drop(name).join(seeds, ["user_id", "slice"])
+    return probed.where(~is_open).unionByName(seeded)

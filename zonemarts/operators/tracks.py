@@ -1,4 +1,4 @@
-"""Tracks, and the visits, routes, day runs and homes that follow from them.
+"""Tracks, and the visits and routes that follow from them.
 
 A *track* says in which city a user was at each instant at which they were seen. It has one row per
 ``user_id`` and ``datetime``: of simultaneous events, the one nearest its city counts.
@@ -14,10 +14,8 @@ from pyspark.sql import functions as F
 from zonemarts.functions.times import day_of
 from zonemarts.operators.events import sent_messages
 from zonemarts.operators.nearest_city import CityIndex, city_of
-from zonemarts.operators.ranking import top_per_group
-from zonemarts.operators.timeline import with_previous, with_slice
-
-HOME_DAYS = 28
+from zonemarts.operators.stays import collect_calendar, merge_calendars
+from zonemarts.operators.timeline import with_previous, with_slices
 
 
 def to_track(tagged: DataFrame) -> DataFrame:
@@ -31,6 +29,12 @@ def message_track(events: DataFrame, cities: CityIndex) -> DataFrame:
     return to_track(cities.tag(sent_messages(events)))
 
 
+def sliced_track(events: DataFrame, cities: CityIndex) -> DataFrame:
+    """``message_track``, ready to be followed in time order. Slicing reads the senders alone."""
+    senders = events.select(F.col("message_from").alias("user_id"))
+    return with_slices(message_track(events, cities), counted=senders)
+
+
 def first_sighting(tagged: DataFrame) -> DataFrame:
     """The first row of each user's track, in one aggregation over tagged events."""
     first = tagged.groupBy("user_id").agg(F.min(F.struct("datetime", "city_key")).alias("first"))
@@ -46,96 +50,65 @@ def last_sighting(tagged: DataFrame) -> DataFrame:
 
 
 def visits(track: DataFrame) -> DataFrame:
-    """The rows that open a stay in a city, with ``previous_no`` and ``previous_time``.
+    """The rows of a sliced track that open a visit, with ``previous_no`` and ``previous_time``.
 
     Both are null for a user's first visit. The track A A B A has three visits.
     """
-    rows = track.select("user_id", "datetime", "city_no")
-    linked = with_previous(rows, previous_no="city_no", previous_time="datetime")
-    return linked.where("previous_no IS DISTINCT FROM city_no")
+    return with_previous(
+        track.select("user_id", "slice", "datetime", "city_no"),
+        keep=F.expr("previous_no IS DISTINCT FROM city_no"),
+        previous_no="city_no",
+        previous_time="datetime",
+    )
 
 
 def moves(track: DataFrame) -> DataFrame:
-    """The visits that follow another one."""
+    """The visits of a sliced track that follow another one."""
     return visits(track).where("previous_no IS NOT NULL")
 
 
-def legs(track: DataFrame, cities: CityIndex, keys: Sequence[str] = ("user_id",)) -> DataFrame:
-    """Pack each hour of a track into one row, with ``first_time``, ``last_time`` and ``stops``.
-
-    ``stops`` lists ``(city_no, city)`` in time order without consecutive repeats.
-    """
-    in_slice = Window.partitionBy(*keys, "slice").orderBy("datetime")
-    stays = F.lag("city_no").over(in_slice).eqNullSafe(F.col("city_no"))
-    marked = with_slice(track.select(*keys, "datetime", "city_no")).withColumn("stays", stays)
-    arrival = F.expr("IF(stays, NULL, struct(datetime, struct(city_no, city) AS stop))")
-    return (
-        cities.named(marked)
-        .groupBy(*keys, "slice")
-        .agg(
-            F.min("datetime").alias("first_time"),
-            F.max("datetime").alias("last_time"),
-            F.sort_array(F.collect_list(arrival))["stop"].alias("stops"),
-        )
-        .drop("slice")
-    )
+def journeys(track: DataFrame, cities: CityIndex, keys: Sequence[str] = ("user_id",)) -> DataFrame:
+    """Sum up a sliced track in one row per key.
 
+    Gives ``first_time``, ``last_time``, the last ``city_no``, the ``calendar`` of days in each
+    city, and ``route``: the city names in time order, without consecutive repeats.
 
-def routes(track_legs: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
-    """Chain legs into one row per key: ``first_time``, ``last_time`` and the city names ``route``.
-
-    A key's task receives one row per active hour, and gathers nothing but the route itself.
+    Each slice is summed up first. A key's task then receives one row per slice, and gathers
+    nothing larger than the route itself.
     """
-    came_from = F.lag(F.element_at("names", -1)).over(Window.partitionBy(*keys).orderBy("last_time"))
-    new_names = F.expr("IF(came_from = names[0], slice(names, 2, size(names)), names)")
-    piece = F.expr("IF(size(names) > 0, struct(last_time, names), NULL)")
+    in_order = Window.partitionBy(*keys).orderBy("last_time")
+    came_from = F.lag("city").over(in_order)
+    new_stops = F.expr("IF(came_from = route[0], slice(route, 2, size(route)), route)")
+    piece = F.expr("IF(size(route) > 0, struct(last_time, route), NULL)")
     return (
-        track_legs.withColumn("names", F.col("stops.city"))
+        _legs(track, cities, keys)
         .withColumn("came_from", came_from)
-        .withColumn("names", new_names)
+        .withColumn("route", new_stops)
         .groupBy(*keys)
         .agg(
             F.min("first_time").alias("first_time"),
             F.max("last_time").alias("last_time"),
-            F.flatten(F.sort_array(F.collect_list(piece))["names"]).alias("route"),
+            F.max_by("city_no", "last_time").alias("city_no"),
+            merge_calendars(),
+            F.flatten(F.sort_array(F.collect_list(piece))["route"]).alias("route"),
         )
     )
 
 
-def city_days(track: DataFrame) -> DataFrame:
-    """Track rows counted as ``messages`` per ``user_id``, ``city_no`` and UTC ``day``."""
-    days = track.groupBy("user_id", "city_no", day_of().alias("day"))
-    return days.agg(F.count("*").alias("messages"))
-
-
-def day_runs(days: DataFrame) -> DataFrame:
-    """Merge distinct city days into runs of consecutive days: ``first_day, last_day, days``.
-
-    Any further columns are summed over the run. Days in other cities don't break a run.
-    """
-    counts = [name for name in days.columns if name not in ("user_id", "city_no", "day")]
-    # Within a run, the day and its position advance together.
-    position = F.row_number().over(Window.partitionBy("user_id", "city_no").orderBy("day"))
+def _legs(track: DataFrame, cities: CityIndex, keys: Sequence[str]) -> DataFrame:
+    """The journey within each slice, with the name of its last ``city``."""
+    in_slice = Window.partitionBy(*keys, "slice").orderBy("datetime")
+    stays = F.lag("city_no").over(in_slice).eqNullSafe(F.col("city_no"))
+    arrival = F.expr("IF(stays, NULL, struct(datetime, city))")
     return (
-        days.withColumn("run", F.unix_date("day") - position)
-        .groupBy("user_id", "city_no", "run")
+        cities.named(track.withColumn("stays", stays))
+        .groupBy(*keys, "slice")
         .agg(
-            F.min("day").alias("first_day"),
-            F.max("day").alias("last_day"),
-            F.count("*").alias("days"),
-            *(F.sum(name).alias(name) for name in counts),
+            F.min("datetime").alias("first_time"),
+            F.max("datetime").alias("last_time"),
+            F.max_by("city_no", "datetime").alias("city_no"),
+            collect_calendar(day_of()),
+            F.sort_array(F.collect_list(arrival))["city"].alias("route"),
         )
-        .drop("run")
+        .withColumn("city", F.element_at("route", -1))
     )
-
-
-def homes(days: DataFrame, min_days: int = HOME_DAYS) -> DataFrame:
-    """Each user's home: of the runs of at least ``min_days``, the one that ends last.
-
-    Ties go to the longer run, then the lower city id. Gives ``user_id, home_no, first_day,
-    last_day``, and no row for users without such a run.
-    """
-    long_runs = day_runs(days).where(F.col("days") >= min_days)
-    order = [F.desc("last_day"), F.desc("days"), "city_no"]
-    latest = top_per_group(long_runs, ["user_id"], order, 1)
-    return latest.selectExpr("user_id", "city_no AS home_no", "first_day", "last_day")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from zonemarts.operators.events import filed_after, filed_until
 from zonemarts.operators.nearest_city import CityIndex
-from zonemarts.operators.timeline import with_next
+from zonemarts.operators.timeline import with_next, with_slices
 from zonemarts.operators.tracks import message_track, to_track, visits
 from zonemarts.plans import user_locations
 from zonemarts.plans.zone_statistics import ZONE_WEEK, zone_events
@@ -136,6 +136,7 @@ class CityHistoryTable:
             track = head.selectExpr("user_id", "valid_from AS datetime", "city_no").union(
                 to_track(tail).select("user_id", "datetime", "city_no")
             )
+            track = with_slices(track, counted=self._track.read(before=batch + 1))
             periods = cities.named(with_next(visits(track), valid_to="datetime"))
             rebuilt = periods.withColumnRenamed("datetime", "valid_from").select(stored.columns)
             self.table.replace(stored.join(cuts, "user_id", "left_anti").union(rebuilt), batch)

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonemarts.functions.columns import PAIR
-from zonemarts.operators import tracks
+from zonemarts.functions.times import day_of
+from zonemarts.operators import stays, tracks
 from zonemarts.operators.events import sent_messages
 from zonemarts.operators.friends import recommended_pairs
 from zonemarts.plans import backfill, incremental, publishing
@@ -143,7 +144,7 @@ def local_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def home_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The home of each user who has one, and the run of days that makes it so."""
     data = Snapshot(spark, data_dir)
-    homes = tracks.homes(tracks.city_days(tracks.message_track(data.events, data.cities)))
+    homes = stays.homes(tracks.message_track(data.events, data.cities), day_of())
     named = data.cities.named(homes, home_city="home_no")
     return named.select("user_id", "home_city", "first_day", "last_day")
 
@@ -151,18 +152,14 @@ def home_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every arrival of a user in a city, and where they came from."""
     data = Snapshot(spark, data_dir)
-    visits = tracks.visits(tracks.message_track(data.events, data.cities))
+    visits = tracks.visits(tracks.sliced_track(data.events, data.cities))
     named = data.cities.named(visits, city="city_no", came_from="previous_no")
     return named.selectExpr("user_id", "datetime AS arrived_at", "city", "came_from")
 
 
-def _travels(data: Snapshot) -> DataFrame:
-    return users.travels(tracks.legs(tracks.message_track(data.events, data.cities), data.cities))
-
-
 def travel_array(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities that each user visited, in order."""
-    return _travels(Snapshot(spark, data_dir)).select("user_id", "travel_array")
+    return user_locations(spark, data_dir).select("user_id", "travel_array")
 
 
 def travel_count(spark: SparkSession, data_dir: str) -> DataFrame:

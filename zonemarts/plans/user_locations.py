@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from zonemarts.functions.times import day_of, local_time
+from zonemarts.functions.times import local_time
 from zonemarts.operators.nearest_city import CityIndex
-from zonemarts.operators.tracks import HOME_DAYS, homes, legs, message_track, routes
+from zonemarts.operators.stays import HOME_DAYS, with_home
+from zonemarts.operators.tracks import journeys, sliced_track
 
 SCHEMA = """
     user_id bigint, act_city string, home_city string, travel_array array<string>,
@@ -15,39 +15,26 @@ SCHEMA = """
 """
 
 
-def current_cities(last_seen: DataFrame, cities: CityIndex) -> DataFrame:
-    """Add ``act_city`` and its ``local_time`` to each user's latest ``city_no, datetime``."""
+def current_cities(last_seen: DataFrame, cities: CityIndex, time: str = "datetime") -> DataFrame:
+    """Add ``act_city`` and its ``local_time`` to each user's latest ``city_no`` and time."""
     described = cities.describe(last_seen, act_city="city", timezone="timezone")
-    return described.withColumn("local_time", local_time("datetime")).drop("timezone")
-
-
-def travels(track_legs: DataFrame) -> DataFrame:
-    """Per user, the cities visited in order (``travel_array``) and the number of those visits."""
-    return routes(track_legs).selectExpr(
-        "user_id", "route AS travel_array", "bigint(size(route)) AS travel_count"
-    )
+    return described.withColumn("local_time", local_time(time)).drop("timezone")
 
 
 def user_locations(events: DataFrame, cities: CityIndex, home_days: int = HOME_DAYS) -> DataFrame:
     """One row per sender of a located, timed message.
 
     ``act_city`` and ``local_time`` belong to the latest message. ``home_city`` is where the user
-    most recently wrote on ``home_days`` days in a row, or null. ``travel_array`` lists the cities in
-    the order visited; a return counts as a new visit.
+    most recently wrote on ``home_days`` days in a row, or null. ``travel_array`` lists the cities
+    in the order visited; a return counts as a new visit. All come from one pass, without a join.
     """
-    # The three parts share this one shuffle by user, and are joined without another.
-    hours = legs(message_track(events, cities), cities).repartition("user_id")
-    last_seen = hours.groupBy("user_id").agg(
-        F.max("last_time").alias("datetime"),
-        F.max_by(F.element_at("stops", -1)["city_no"], "last_time").alias("city_no"),
-    )
-    days = hours.select(
-        "user_id", F.explode("stops.city_no").alias("city_no"), day_of("last_time").alias("day")
-    )
-    home = cities.named(homes(days.distinct(), home_days), home_city="home_no")
-    return (
-        current_cities(last_seen, cities)
-        .join(travels(hours).hint("merge"), "user_id")
-        .join(home.hint("merge"), "user_id", "left")
-        .select("user_id", "act_city", "home_city", "travel_array", "travel_count", "local_time")
+    users = with_home(journeys(sliced_track(events, cities), cities), home_days)
+    named = cities.named(current_cities(users, cities, "last_time"), home_city="home_no")
+    return named.selectExpr(
+        "user_id",
+        "act_city",
+        "home_city",
+        "route AS travel_array",
+        "bigint(size(route)) AS travel_count",
+        "local_time",
     )

@@ -12,7 +12,6 @@ from zonemarts.functions.times import day_of, minutes
 from zonemarts.operators import social
 from zonemarts.operators.events import flatten, located, user_points
 from zonemarts.operators.friends import NEAR_KM, nearby_co_subscribers
-from zonemarts.operators.item_sets import ItemSets
 from zonemarts.operators.proximity import near_moments
 from zonemarts.sources.scratch import materialize
 from zonemarts.sources.tables import Ledger, VersionedTable
@@ -95,7 +94,7 @@ class FriendRecommendations(StreamJob):
         joiners = materialize(new_channels.selectExpr("user_id", "true AS changed").distinct())
         old_points = self._points.read(before=batch).join(joiners, "user_id", "left")
         points = old_points.unionByName(new_points.selectExpr("*", "true AS changed"))
-        channels = ItemSets(self._channels.read(before=batch + 1))
+        channels = self._channels.read(before=batch + 1)
         found = nearby_co_subscribers(points, channels, self.km, focus=F.col("changed"))
         pairs = self.table.read(before=batch).union(found.select(PAIR)).distinct()
         self.table.replace(pairs.join(self._messaged.read(before=batch + 1), PAIR, "left_anti"), batch)

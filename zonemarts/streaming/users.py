@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonemarts.functions.times import day_of, minutes, slot_of
-from zonemarts.operators import tracks
+from zonemarts.operators import stays, tracks
 from zonemarts.operators.events import MESSAGE, by_user, flatten, is_type, sent_messages
 from zonemarts.operators.nearest_city import CityIndex, city_of
+from zonemarts.operators.timeline import with_slices
 from zonemarts.plans.user_locations import current_cities
 from zonemarts.sources.scratch import materialize
 from zonemarts.sources.tables import Ledger, VersionedTable
@@ -88,7 +89,7 @@ class HomeCity(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, cities: CityIndex, home_days: int = tracks.HOME_DAYS
+        self, spark: SparkSession, path: str, cities: CityIndex, home_days: int = stays.HOME_DAYS
     ) -> None:
         super().__init__(spark, path)
         self.cities, self.home_days = cities, home_days
@@ -121,7 +122,7 @@ class HomeCity(StreamJob):
         touched = self._days.append(deltas, batch).select("user_id")
         history = self._days.read(before=batch + 1).join(touched, "user_id", "left_semi")
         days = history.repartition("user_id").groupBy("user_id", "city_no", "day").agg(total)
-        homes = tracks.homes(days.where("messages > 0"), self.home_days)
+        homes = stays.homes(days.where("messages > 0"), "day", self.home_days)
         others = self.table.read(before=batch).join(touched, "user_id", "left_anti")
         named = self.cities.named(homes, home_city="home_no").drop("home_no")
         self.table.replace(others.unionByName(named), batch)
@@ -154,7 +155,8 @@ class CityArrivals(SealingJob):
         return _tagged_messages(stream, self.cities).select(_SIGHTING)
 
     def _announce(self, track: DataFrame, batch: int) -> None:
-        moves = self.cities.named(tracks.moves(track), to_city="city_no", from_city="previous_no")
+        moves = tracks.moves(with_slices(track))
+        moves = self.cities.named(moves, to_city="city_no", from_city="previous_no")
         names = {"datetime": "arrived_time", "previous_time": "left_time"}
         self.notices.append(moves.withColumnsRenamed(names), batch)
 

@@ -37,15 +37,17 @@ def _profiles(days: DataFrame, window: DateWindow) -> DataFrame:
     return counts.where("active_days > 0").withColumns(features)
 
 
-def churn_scores(events: DataFrame, window: DateWindow, horizon_days: int = 14) -> DataFrame:
-    """For each user active in the window, the probability of no event in the days that follow it.
+def churn_scores(
+    events: DataFrame, cutoff: dt.date, depth: int = 31, horizon_days: int = 14
+) -> DataFrame:
+    """Per user active in the ``depth`` days up to ``cutoff``, the probability of silence after it.
 
     The model learns from the same question asked ``horizon_days`` earlier, whose answers are known
-    by the window's end. Rows filed after that aren't read.
+    by the cutoff. Rows filed after it aren't read.
     """
-    known = events.where(DateWindow(window.last_day, window.depth + horizon_days).holds())
+    known = events.where(DateWindow(cutoff, depth + horizon_days).holds())
     days = materialize(by_user(known).select("user_id", "date").distinct())
-    earlier = DateWindow(window.last_day - dt.timedelta(days=horizon_days), window.depth)
-    examples = _profiles(days, earlier)
-    scored = with_probability(_profiles(days, window), examples, list(_FEATURES), "churn_score")
+    examples = _profiles(days, DateWindow(cutoff - dt.timedelta(days=horizon_days), depth))
+    users = _profiles(days, DateWindow(cutoff, depth))
+    scored = with_probability(users, examples, list(_FEATURES), "churn_score")
     return scored.select("user_id", "active_days", "last_date", "churn_score")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from zonemarts.models import channels, churn, clusters, forecast, links, next_city
-from zonemarts.sources.snapshot import RUN_DATE, RUN_WINDOW, Snapshot
+from zonemarts.sources.snapshot import RUN_DATE, Snapshot
 
 
 def friend_link_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def next_city_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each user active in the run's window, the chance of two silent weeks after it."""
-    return churn.churn_scores(Snapshot(spark, data_dir).events, RUN_WINDOW)
+    return churn.churn_scores(Snapshot(spark, data_dir).events, RUN_DATE)
 
 
 def zone_message_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,10 @@ from zonemarts.operators.joins import broadcast_if_small
 from zonemarts.operators.nearest_city import CityIndex
 from zonemarts.plans import zone_statistics as zones
 from zonemarts.plans.publishing import ZONE_STATISTICS
-from zonemarts.sources.event_log import DEPTH_DIGITS
 from zonemarts.sources.scratch import materialize, materialize_counted, scratch_scope
 
+DEPTH_DIGITS = 4
+
 
 def check_requests(requests: DataFrame) -> DataFrame:
     """Each request's ``status`` (``ok``, ``bad_date``, ``bad_depth``) and, if ok, its window."""

@@ -3,18 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from zonemarts.functions.parsing import DAY_FORMAT
 from zonemarts.sources import files
 from zonemarts.sources.schemas import LOG_COLUMNS, LOG_SCHEMA
 
-DEPTH_DIGITS = 4
-
 
 @dataclass(frozen=True)
 class DateWindow:
@@ -24,17 +20,8 @@ class DateWindow:
     depth: int
 
     def __post_init__(self) -> None:
-        if self.depth < 1:
-            raise ValueError(f"depth must be at least 1, not {self.depth}")
-
-    @classmethod
-    def parse(cls, run_date: str, depth: str) -> DateWindow:
-        """Read a window from job arguments, by the rules that run requests are checked with."""
-        if not re.fullmatch(DAY_FORMAT, run_date):
-            raise ValueError(f"run date must be written yyyy-MM-dd, not {run_date!r}")
-        if not re.fullmatch(f"[0-9]{{1,{DEPTH_DIGITS}}}", depth):
-            raise ValueError(f"depth must be a number of days, not {depth!r}")
-        return cls(dt.date.fromisoformat(run_date), int(depth))
+        if not 1 <= self.depth <= self.last_day.toordinal():
+            raise ValueError(f"no window of {self.depth} days ends on {self.last_day}")
 
     @property
     def first_day(self) -> dt.date:

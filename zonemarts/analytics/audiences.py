@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonemarts.functions.columns import sum_if
-from zonemarts.functions.times import day_of, local_time, month_of, week_of
+from zonemarts.functions.times import day_of, local_time, week_of
 from zonemarts.operators import stays, tracks
 from zonemarts.operators.events import count_by_type, filing_days, sent_messages
 from zonemarts.operators.nearest_city import CityIndex, city_of
 from zonemarts.operators.ranking import top_per_group
 from zonemarts.operators.social import direct_messages, subscription_events
-from zonemarts.operators.timeline import as_of_join
+from zonemarts.operators.timeline import Slicing, as_of_join
 from zonemarts.plans.zone_statistics import zone_events
 from zonemarts.sources.scratch import materialize
 
@@ -113,17 +113,10 @@ def residents_and_visitors(
     events: DataFrame, cities: CityIndex, home_days: int = stays.HOME_DAYS
 ) -> DataFrame:
     """Each city's monthly senders, split by whether their home is there, elsewhere or unknown."""
-    users = stays.calendars(tracks.message_track(events, cities), day_of())
-    months = F.transform(
-        "calendar",
-        lambda entry: F.struct(
-            month_of(stays.entry_day(entry)).alias("month"),
-            stays.entry_city(entry).alias("city_no"),
-        ),
-    )
+    users = stays.calendars(tracks.message_track(events, cities))
     counts = (
         stays.with_home(users, home_days)
-        .select("home_no", F.inline(F.array_distinct(months)))
+        .select("home_no", F.inline(stays.city_months()))
         .groupBy("month", "city_no")
         .agg(
             F.expr("count_if(home_no = city_no) AS residents"),
@@ -157,16 +150,19 @@ def top_channels(events: DataFrame, cities: CityIndex, count: int = 10) -> DataF
 
 def message_flows(events: DataFrame, cities: CityIndex) -> DataFrame:
     """Direct messages from the city they were sent in to where the receiver had last written."""
-    sent = (
-        cities.tag(sent_messages(direct_messages(events)))
-        .selectExpr("message_to AS user_id", "datetime", "user_id AS sender", "city_no AS from_no")
-        .groupBy("user_id", "datetime", "sender", "from_no")
-        .count()
+    both_ends = "explode(array(message_from, message_to)) AS user_id"
+    slicing = Slicing.plan(events.selectExpr(both_ends, "datetime"))
+    sent = cities.tag(sent_messages(direct_messages(events))).selectExpr(
+        "message_to AS user_id", "datetime", "user_id AS sender", "city_no AS from_no"
     )
-    visits = tracks.visits(tracks.sliced_track(events, cities))
-    both_ends = events.selectExpr("explode(array(message_from, message_to)) AS user_id")
+    # No slice divides an instant, so a burst of copies has to be counted before it is shuffled.
+    if slicing.has_bursts:
+        sent = sent.groupBy(sent.columns).count()
+    else:
+        sent = sent.withColumn("count", F.lit(1))
+    visits = tracks.visits(tracks.sliced_track(tracks.message_sightings(events, cities), slicing))
     flows = (
-        as_of_join(sent, visits.select("user_id", "datetime", "city_no"), "seen", counted=both_ends)
+        as_of_join(sent, visits.select("user_id", "datetime", "city_no"), "seen", slicing)
         .groupBy("from_no", F.col("seen.city_no").alias("to_no"))
         .agg(F.sum("count").alias("messages"), F.count_distinct("sender").alias("senders"))
     )

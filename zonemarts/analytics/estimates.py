@@ -22,25 +22,28 @@ SKETCH_BITS = 14
 QUANTILE_ACCURACY = 5000
 
 
-def _audience() -> Column:
-    return F.hll_sketch_agg("user_id", SKETCH_BITS).alias("audience")
+def _theta_sketch() -> Column:
+    return F.theta_sketch_agg("user_id", SKETCH_BITS)
 
 
 def zone_users(events: DataFrame, cities: CityIndex) -> DataFrame:
-    """Exact messages and estimated senders per city and week; months merge their weeks' sketches."""
+    """Exact messages and estimated senders per city and week; months merge their weeks' sketches.
+
+    A theta sketch keeps the lowest hashes, so neither repeats nor the order of rows can change it.
+    """
     weeks = (
         cities.tag(sent_messages(events))
         .groupBy(*period_of(), "city_no")
-        .agg(F.count("*").alias("week_message"), _audience())
+        .agg(F.count("*").alias("messages"), _theta_sketch().alias("senders"))
     )
-    month = F.hll_union_agg("audience").over(Window.partitionBy("month", "city_no"))
+    month = F.theta_union_agg("senders", SKETCH_BITS).over(Window.partitionBy("month", "city_no"))
     return cities.named(weeks).select(
         "month",
         "week",
         "city",
-        "week_message",
-        F.hll_sketch_estimate("audience").alias("week_user"),
-        F.hll_sketch_estimate(month).alias("month_user"),
+        F.col("messages").alias("week_message"),
+        F.theta_sketch_estimate("senders").alias("week_user"),
+        F.theta_sketch_estimate(month).alias("month_user"),
     )
 
 
@@ -52,7 +55,8 @@ class ReachSummaries:
 
     def add_days(self, events: DataFrame, cities: CityIndex) -> None:
         """Summarise a stretch of whole filing days, in place of any earlier summaries of them."""
-        sketches = cities.tag(by_user(events)).groupBy("date", "city_no").agg(_audience())
+        audience = F.hll_sketch_agg("user_id", SKETCH_BITS).alias("audience")
+        sketches = cities.tag(by_user(events)).groupBy("date", "city_no").agg(audience)
         calendar = cities.for_each(filing_days(events, "date"))
         summaries = cities.named(calendar.join(sketches, ["date", "city_no"], "left"))
         batch = max(self.table.batches(), default=0) + 1
@@ -78,8 +82,8 @@ class ReachSummaries:
 
 def audience_overlap(events: DataFrame, cities: CityIndex) -> DataFrame:
     """Estimated users in either and in both of each two cities, from one theta sketch per city."""
-    sketch = F.theta_sketch_agg("user_id", SKETCH_BITS)
-    audiences = materialize(cities.tag(by_user(events)).groupBy("city_no").agg(sketch.alias("a")))
+    visitors = cities.tag(by_user(events))
+    audiences = materialize(visitors.groupBy("city_no").agg(_theta_sketch().alias("a")))
     later_cities = span(F.col("city_no") + 1, F.lit(cities.count))
     pairs = audiences.withColumn("other_no", F.explode(later_cities)).join(
         audiences.toDF("other_no", "b").hint("merge"), "other_no"

@@ -8,13 +8,19 @@ from pyspark.sql import functions as F
 from zonemarts.functions.geo import haversine_km, is_located
 from zonemarts.functions.times import MICROS_PER_HOUR, day_of, micros_between, week_of
 from zonemarts.operators import stays, tracks
-from zonemarts.operators.events import by_user, located, timed
-from zonemarts.operators.nearest_city import CityIndex
+from zonemarts.operators.events import by_user, located, sent_messages, timed
+from zonemarts.operators.nearest_city import CityIndex, city_of
+from zonemarts.operators.proximity import POSITION
 from zonemarts.operators.ranking import median_per_group
 from zonemarts.operators.stays import HOME_DAYS
-from zonemarts.operators.timeline import as_of_join, with_previous, with_slices
-from zonemarts.operators.tracks import message_track, sliced_track
-from zonemarts.sources.scratch import materialize
+from zonemarts.operators.timeline import Slicing, as_of_join, with_previous
+from zonemarts.operators.tracks import message_track
+from zonemarts.sources.scratch import materialize, materialize_all
+
+_MOMENT = ["user_id", "datetime"]
+
+# No degree of latitude or longitude is longer than this.
+_KM_PER_DEGREE = 111.2
 
 
 def city_day_runs(events: DataFrame, cities: CityIndex, home_days: int = HOME_DAYS) -> DataFrame:
@@ -27,7 +33,7 @@ def city_day_runs(events: DataFrame, cities: CityIndex, home_days: int = HOME_DA
 def distinct_cities(events: DataFrame, cities: CityIndex) -> DataFrame:
     """Per user, the different cities in the order first reached, their number, and all visits."""
     per_city = (
-        tracks.visits(sliced_track(events, cities))
+        tracks.visits(message_track(events, cities))
         .groupBy("user_id", "city_no")
         .agg(F.min("datetime").alias("reached"), F.count("*").alias("visits"))
     )
@@ -45,7 +51,7 @@ def distinct_cities(events: DataFrame, cities: CityIndex) -> DataFrame:
 
 def home_moves(events: DataFrame, cities: CityIndex, home_days: int = HOME_DAYS) -> DataFrame:
     """Users who moved: a run long enough for a home, followed by one in another city."""
-    calendars = stays.calendars(message_track(events, cities), day_of())
+    calendars = stays.calendars(message_track(events, cities))
     runs = calendars.select("user_id", F.inline(stays.home_runs(home_days)))
     in_order = Window.partitionBy("user_id").orderBy("first_day", "last_day", "city_no")
     linked = runs.withColumns(
@@ -68,11 +74,13 @@ def _bases(track: DataFrame) -> DataFrame:
 
 def trips(events: DataFrame, cities: CityIndex) -> DataFrame:
     """Stretches away from the city where the user wrote on the most days, with their route."""
-    track = materialize(sliced_track(events, cities).drop("city_key"))
-    visits = materialize(tracks.visits(track)).join(materialize(_bases(track)), "user_id")
+    slicing = Slicing.plan(sent_messages(events))
+    track = tracks.sliced_track(tracks.message_sightings(events, cities), slicing)
+    visits, bases = materialize_all(tracks.visits(track), _bases(track))
+    visits = visits.join(bases, "user_id")
     returns = visits.where("city_no = base_no").select("user_id", "datetime", "previous_time")
     # All visits of a trip wait for the same return, so that return identifies the trip.
-    away = as_of_join(visits.where("city_no <> base_no"), returns, "return", ahead=True)
+    away = as_of_join(visits.where("city_no <> base_no"), returns, "return", slicing, ahead=True)
     ends = {
         "returned_at": F.col("return.datetime"),
         "ended_at": F.coalesce("return.previous_time", "last_seen"),
@@ -87,7 +95,7 @@ def travel_flows(events: DataFrame, cities: CityIndex) -> DataFrame:
     """Moves per week and pair of cities, with travellers and the median time between messages."""
     flow = ["week", "previous_no", "city_no"]
     moves = materialize(
-        tracks.moves(sliced_track(events, cities))
+        tracks.moves(message_track(events, cities))
         .withColumns({"week": week_of(), "gap": micros_between("previous_time", "datetime")})
         .select(*flow, "user_id", "gap")
     )
@@ -104,7 +112,7 @@ def travel_flows(events: DataFrame, cities: CityIndex) -> DataFrame:
 def top_routes(events: DataFrame, cities: CityIndex, count: int = 50) -> DataFrame:
     """The three-stop routes taken by the most users; routes overlap, and A B A is one."""
     stops = {"first_city": "first_no", "second_city": "previous_no", "third_city": "city_no"}
-    moves = tracks.moves(sliced_track(events, cities)).drop("previous_time")
+    moves = tracks.moves(message_track(events, cities)).drop("previous_time")
     routes = (
         with_previous(moves, first_no="previous_no")
         .where("first_no IS NOT NULL")
@@ -120,21 +128,23 @@ def top_routes(events: DataFrame, cities: CityIndex, count: int = 50) -> DataFra
 def impossible_jumps(events: DataFrame, min_km: float = 100, max_kmh: float = 1000) -> DataFrame:
     """Points more than ``min_km`` from the user's previous one, reached faster than ``max_kmh``."""
     point = ["user_id", "datetime", "lat", "lon"]
-    points = by_user(located(timed(events))).select(point).distinct()
-    distance = haversine_km("from_lat", "from_lon", "lat", "lon")
-    jumps = with_previous(
-        with_slices(points, counted=by_user(events)),
-        ties=["lat", "lon"],
-        keep=F.expr("lat <> from_lat OR lon <> from_lon") & (distance > min_km),
+    points = by_user(located(timed(events))).select(point)
+    slicing = Slicing.plan(by_user(events))
+    # A repeat lies no distance from its twin, so repeats only have to go where they make a burst.
+    steps = with_previous(
+        slicing.apply(points.distinct() if slicing.has_bursts else points, POSITION),
+        ties=POSITION,
+        keep=F.expr(f"abs(lat - from_lat) + abs(lon - from_lon) > {min_km / _KM_PER_DEGREE}D"),
         previous_time="datetime",
         from_lat="lat",
         from_lon="lon",
     )
+    distance = haversine_km("from_lat", "from_lon", "lat", "lon").alias("distance_km")
     hours = micros_between("previous_time", "datetime") / MICROS_PER_HOUR
     return (
-        jumps.select(*point, "previous_time", distance.alias("distance_km"))
+        steps.select(*point, "previous_time", distance)
+        .where(F.col("distance_km") > F.greatest(F.lit(min_km), max_kmh * hours))
         .withColumn("speed_kmh", F.try_divide("distance_km", hours))
-        .where(F.isnull("speed_kmh") | (F.col("speed_kmh") > max_kmh))
     )
 
 
@@ -159,13 +169,17 @@ def mobility_range(events: DataFrame) -> DataFrame:
 
 def fill_missing_cities(events: DataFrame, cities: CityIndex) -> DataFrame:
     """Timed events without a usable position, with when and where their user was last seen."""
-    moment = ["user_id", "datetime"]
-    rows = by_user(events)
-    sightings = tracks.to_track(cities.tag(timed(rows))).drop("city_key")
-    unlocated = timed(rows).where(~is_located().eqNullSafe(True))
-    unlocated = materialize(unlocated.select(*moment, "event_type"))
-    # Each moment is looked up once, however many rows share it.
-    answers = as_of_join(unlocated.select(moment).distinct(), sightings, "seen", counted=rows)
-    return cities.named(unlocated.join(answers, moment).select("*", "seen.city_no")).selectExpr(
+    rows = by_user(timed(events))
+    slicing = Slicing.plan(rows)
+    sightings = cities.tag(rows)
+    unlocated = rows.where(~is_located().eqNullSafe(True)).select(*_MOMENT, "event_type")
+    if slicing.has_bursts:
+        # No slice divides an instant, so each is looked up once, however many rows share it.
+        facts = tracks.to_track(sightings).select(tracks.SIGHTING)
+        answers = as_of_join(unlocated.select(_MOMENT).distinct(), facts, "seen", slicing)
+        filled = unlocated.join(answers, _MOMENT)
+    else:
+        filled = as_of_join(unlocated, sightings.select(tracks.SIGHTING), "seen", slicing)
+    return cities.named(filled.select("*", city_of("seen.city_key"))).selectExpr(
         "user_id", "event_type", "datetime", "seen.datetime AS seen_at", "city"
     )

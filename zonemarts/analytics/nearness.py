@@ -8,10 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonemarts.concurrency import in_parallel
 from zonemarts.functions.columns import PAIR, canonical_pair
 from zonemarts.functions.geo import millimetres
 from zonemarts.functions.times import day_of
-from zonemarts.operators import social
+from zonemarts.operators import friends, social
 from zonemarts.operators.events import (
     by_user,
     filed_after,
@@ -21,7 +22,6 @@ from zonemarts.operators.events import (
     user_points,
 )
 from zonemarts.operators.friends import NEAR_KM, recommended_pairs
-from zonemarts.operators.item_sets import ItemSets
 from zonemarts.operators.proximity import POSITION, near_moments, near_user_pairs, nearest_sites
 from zonemarts.operators.ranking import top_per_group
 from zonemarts.sources.scratch import materialize
@@ -36,7 +36,7 @@ def encounters(events: DataFrame, km: float = NEAR_KM, max_minutes: int = 30) ->
     """Pairs who were near each other at about the same time: how often, on how many days, when."""
     moments = by_user(located(timed(events))).select("user_id", "datetime", *POSITION).distinct()
     return (
-        near_moments(materialize(moments), km, max_minutes)
+        near_moments(moments, km, max_minutes)
         .groupBy(*canonical_pair("user_id", "earlier_user_id"))
         .agg(
             F.count("*").alias("encounters"),
@@ -72,43 +72,60 @@ def top_suggestions(events: DataFrame, count: int = 10, km: float = NEAR_KM) ->
     return ranked.select("user_id", "suggestion_rank", "suggested_id", "shared_channels", "min_km")
 
 
+def _near_and_sharing(events: DataFrame, km: float) -> list[DataFrame]:
+    """All pairs under ``km`` apart, and those of them with a channel in common.
+
+    The first are by far the more, so they are never joined with their channels.
+    """
+    points, channels = friends.stored_evidence(events)
+    return in_parallel(
+        events.sparkSession,
+        lambda: near_user_pairs(points, km),
+        lambda: friends.nearby_co_subscribers(points, channels, km),
+    )
+
+
 def radius_funnel(events: DataFrame, radii_m: Sequence[int] = (250, 500, 1000, 2000)) -> DataFrame:
     """Pairs left after each part of the friend rule, and the users served, at each distance limit.
 
-    One distance join at the widest limit serves them all.
+    The distance joins at the widest limit serve them all.
     """
     radius = F.explode(F.lit(list(radii_m))).alias("radius_m")
-    near = pairs_within(events, max(radii_m) / 1000)
-    pairs = materialize(ItemSets(social.subscriptions(events)).with_shared(near, "shared"))
+    near, sharing = _near_and_sharing(events, max(radii_m) / 1000)
 
     def per_radius(rows: DataFrame, *counts: str) -> DataFrame:
         inside = rows.select("*", radius).where("min_km < radius_m / 1000")
         return inside.groupBy("radius_m").agg(*map(F.expr, counts))
 
-    recommended = social.never_messaged(pairs.where("shared > 0"), events)
-    stages = per_radius(pairs, "count(*) AS near_pairs", "count_if(shared > 0) AS channel_pairs")
     served = per_radius(
-        social.both_ways(recommended, "user_id", "other_id"),
-        "count_if(user_id > other_id) AS recommended_pairs",
-        "count(DISTINCT user_id) AS users_served",
+        social.both_ways(social.with_messaged(sharing, events, "wrote"), "user_id", "other_id"),
+        "count_if(user_id > other_id) AS channel_pairs",
+        "count_if(user_id > other_id AND NOT wrote) AS recommended_pairs",
+        "count(DISTINCT IF(wrote, NULL, user_id)) AS users_served",
+    )
+    return (
+        events.sparkSession.range(1)
+        .select(radius)
+        .join(per_radius(near, "count(*) AS near_pairs"), "radius_m", "left")
+        .join(served, "radius_m", "left")
+        .fillna(0)
     )
-    radii = events.sparkSession.range(1).select(radius)
-    return radii.join(stages, "radius_m", "left").join(served, "radius_m", "left").fillna(0)
 
 
-def backtest(events: DataFrame, cutoff: dt.date, km: float = NEAR_KM, top_group: int = 3) -> DataFrame:
+def backtest(
+    events: DataFrame, cutoff: dt.date, km: float = NEAR_KM, top_group: int = 3
+) -> DataFrame:
     """How often nearby strangers as of ``cutoff`` wrote to each other later, by shared channels.
 
     The last group, ``top_group``, stands for that many shared channels or more.
     """
     history = filed_until(events, cutoff)
-    strangers = social.never_messaged(pairs_within(history, km), history)
-    later = social.messaged_pairs(filed_after(events, cutoff)).selectExpr(*PAIR, "true AS wrote")
+    near, sharing = _near_and_sharing(history, km)
+    strangers = social.never_messaged(near.select(PAIR), history).join(sharing, PAIR, "left")
     counts = (
-        ItemSets(social.subscriptions(history))
-        .with_shared(strangers.join(later, PAIR, "left"), "shared")
-        .groupBy(F.least("shared", F.lit(top_group)).alias("id"))
-        .agg(F.count("*").alias("pairs"), F.count("wrote").alias("connected"))
+        social.with_messaged(strangers, filed_after(events, cutoff), "wrote")
+        .groupBy(F.expr(f"least(coalesce(shared_channels, 0), {top_group}) AS id"))
+        .agg(F.expr("count(*) AS pairs"), F.expr("count_if(wrote) AS connected"))
     )
     groups = events.sparkSession.range(top_group + 1).join(counts, "id", "left").fillna(0)
     return groups.selectExpr(

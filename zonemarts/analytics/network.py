@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonemarts.concurrency import in_parallel
 from zonemarts.functions.columns import PAIR
 from zonemarts.operators import graph_groups, graph_walks, social
 from zonemarts.operators.friends import recommended_pairs
@@ -23,8 +24,8 @@ def co_subscribers(events: DataFrame) -> DataFrame:
     This list grows with the square of the largest channel. The friend mart doesn't go through it.
     """
     pairs = overlapping_pairs(materialize(social.subscriptions(events)), "shared_channels")
-    wrote = social.messaged_pairs(events).selectExpr(*PAIR, "false AS never_messaged")
-    return pairs.join(wrote, PAIR, "left").fillna({"never_messaged": True})
+    marked = social.with_messaged(pairs, events, "wrote")
+    return marked.selectExpr(*pairs.columns, "NOT wrote AS never_messaged")
 
 
 def friends_of_friends(events: DataFrame) -> DataFrame:
@@ -90,7 +91,10 @@ def influence_rank(events: DataFrame, steps: int = 20) -> DataFrame:
 
 def recommendation_hops(events: DataFrame, max_hops: int = 4) -> DataFrame:
     """Each recommended pair with its shortest chain of contacts, or null beyond ``max_hops``."""
-    return graph_walks.pair_hops(recommended_pairs(events), _stored_contacts(events), max_hops)
+    pairs, edges = in_parallel(
+        events.sparkSession, lambda: recommended_pairs(events), lambda: _stored_contacts(events)
+    )
+    return graph_walks.pair_hops(pairs, edges, max_hops)
 
 
 def word_of_mouth(events: DataFrame) -> DataFrame:

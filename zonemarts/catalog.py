@@ -68,6 +68,7 @@ CITY_ANALYSES = {
 # Each of these takes the events and the last day that it may learn from.
 EVENT_PREDICTIONS = {
     "friend_link_prediction": links.contact_scores,
+    "recommendation_backtest": nearness.backtest,
     "user_churn_prediction": churn.churn_scores,
 }
 

@@ -135,8 +135,8 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     else:
         job = catalog.EVENT_STREAMS[args.name](spark, args.out)
     if args.every:
-        job.start(args.inbox, args.every)
-        spark.streams.awaitAnyTermination()
+        with job.running(args.inbox, args.every):
+            spark.streams.awaitAnyTermination()
     else:
         job.catch_up(args.inbox)
 

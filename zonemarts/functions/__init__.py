@@ -1 +1 @@
-"""Column expressions. All of them are built-in Spark functions and run as generated code."""
+"""Column expressions. All of them are made of built-in Spark functions and run in the JVM."""

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +17,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def constant_array(values: Sequence, element_type: str) -> Column:
+    """A short list as one constant in the plan. ``lit`` would make an expression of each value."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
 def canonical_pair(one: ColumnOrName, other: ColumnOrName) -> list[Column]:
     """An unordered pair of non-null ids as ``user_left`` (the greater) and ``user_right``."""
     return [F.greatest(one, other).alias("user_left"), F.least(one, other).alias("user_right")]

@@ -19,9 +19,9 @@ MM_PER_KM = 1_000_000
 AXES = ("x", "y", "z")
 
 
-def is_located(lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> Column:
+def is_located(lat: str = "lat", lon: str = "lon") -> Column:
     """True for a valid position. NaN and out-of-range values give false, missing ones null."""
-    return as_column(lat).between(-90.0, 90.0) & as_column(lon).between(-180.0, 180.0)
+    return F.expr(f"{lat} >= -90 AND {lat} <= 90 AND {lon} >= -180 AND {lon} <= 180")
 
 
 def haversine_km(
@@ -39,9 +39,9 @@ def unit_vector(prefix: str = "", lat: str = "lat", lon: str = "lon") -> dict[st
 
     They are declared not null, which keeps null checks out of the code that compares them.
     """
-    phi, lam = F.radians(lat), F.radians(lon)
-    parts = (F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi))
-    return {prefix + axis: F.coalesce(part, F.lit(0.0)) for axis, part in zip(AXES, parts)}
+    phi, lam = f"radians({lat})", f"radians({lon})"
+    parts = (f"cos({phi}) * cos({lam})", f"cos({phi}) * sin({lam})", f"sin({phi})")
+    return {prefix + axis: F.expr(f"coalesce({part}, 0)") for axis, part in zip(AXES, parts)}
 
 
 def squared_chord(one: str, other: str) -> Column:
@@ -73,7 +73,3 @@ def millimetres(km: ColumnOrName) -> Column:
 def position_to_vector(lat: float, lon: float) -> tuple[float, float, float]:
     phi, lam = math.radians(lat), math.radians(lon)
     return math.cos(phi) * math.cos(lam), math.cos(phi) * math.sin(lam), math.sin(phi)
-
-
-def vector_to_position(x: float, y: float, z: float) -> tuple[float, float]:
-    return math.degrees(math.atan2(z, math.hypot(x, y))), math.degrees(math.atan2(y, x))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonemarts.functions.columns import sum_if
-from zonemarts.ingest.identity import OUTER_FIELDS, event_key
+from zonemarts.concurrency import in_parallel
+from zonemarts.ingest.identity import OUTER_FIELDS, event_hash, with_hash_in
 from zonemarts.ingest.reports import count_per_day
 from zonemarts.sources.event_log import read_log, write_log
 from zonemarts.sources.schemas import EVENT_FIELDS
@@ -23,19 +23,28 @@ def distinct_events(log: DataFrame) -> DataFrame:
     return events.select(event, *OUTER_FIELDS, "date")
 
 
-def surplus_per_day(log: DataFrame) -> DataFrame:
-    """Per day: its rows, those re-sent from an earlier day, and extra copies of its own events."""
-    copies = log.groupBy(event_key(), "date").count()
-    marked = copies.withColumn("resent", F.col("date") > F.min("date").over(Window.partitionBy("key")))
-    return marked.groupBy("date").agg(
-        F.sum("count").alias("rows_before"),
-        sum_if(F.col("resent"), "count").alias("resent_rows"),
-        sum_if(~F.col("resent"), F.col("count") - 1).alias("repeated_rows"),
+def resent_per_day(log: DataFrame) -> DataFrame:
+    """``date, resent_rows``: the rows whose event was also filed on an earlier day.
+
+    A pass over hashes alone finds the few candidates, and only those are compared in full.
+    """
+    spans = log.groupBy(event_hash()).agg(F.expr("min(date) < max(date) AS recurs"))
+    copies = with_hash_in(log, spans.where("recurs").select("hash")).groupBy("key", "date").count()
+    return (
+        copies.withColumn("first_filed", F.min("date").over(Window.partitionBy("key")))
+        .where("date > first_filed")
+        .groupBy("date")
+        .agg(F.sum("count").alias("resent_rows"))
     )
 
 
 def deduplicate_log(log: DataFrame, out_path: str) -> DataFrame:
-    """Write the distinct events as day folders, in place of any there, and report each day's loss."""
-    write_log(distinct_events(log), out_path)
-    written = count_per_day(rows_after=read_log(log.sparkSession, out_path))
-    return surplus_per_day(log).join(written, "date", "left").fillna(0)
+    """Write the distinct events as day folders, in place of any there. Returns each day's loss."""
+    spark = log.sparkSession
+    _, resent = in_parallel(
+        spark, lambda: write_log(distinct_events(log), out_path), lambda: resent_per_day(log)
+    )
+    counts = count_per_day(rows_before=log, rows_after=read_log(spark, out_path))
+    repeated = "rows_before - resent_rows - rows_after AS repeated_rows"
+    report = counts.join(resent, "date", "left").fillna(0)
+    return report.selectExpr("date", "rows_before", "resent_rows", repeated, "rows_after")

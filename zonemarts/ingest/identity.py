@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonemarts.operators import joins
 from zonemarts.sources.schemas import EVENT_FIELDS
-from zonemarts.sources.scratch import materialize
+from zonemarts.sources.scratch import materialize_counted
 
 OUTER_FIELDS = ["event_type", "lat", "lon"]
 
@@ -22,17 +23,37 @@ def event_key() -> Column:
     return F.struct(*fields, body, *OUTER_FIELDS).alias("key")
 
 
+def event_hash() -> Column:
+    """A ``hash`` that is equal for the same event, and seldom for others. It skips the body."""
+    fields = [f"event.{name}" for name in EVENT_FIELDS if name != "message"]
+    return F.xxhash64(*fields, *OUTER_FIELDS).alias("hash")
+
+
+def with_hash_in(log: DataFrame, hashes: DataFrame) -> DataFrame:
+    """``key, date`` of the log rows whose ``event_hash`` is among the given ones.
+
+    While those are few, the log isn't shuffled, and only the bodies that match are digested.
+    Otherwise all are digested first, so that no body is ever shuffled.
+    """
+    hashes, count = materialize_counted(hashes)
+    if count <= joins.BROADCAST_ROWS:
+        matches = log.select("*", event_hash()).join(F.broadcast(hashes), "hash", "left_semi")
+        return matches.select(event_key(), "date")
+    keyed = log.select(event_key(), "date", event_hash())
+    return keyed.join(hashes, "hash", "left_semi").drop("hash")
+
+
 def unseen_deliveries(delivered: DataFrame, log: DataFrame, per_day: bool = False) -> DataFrame:
     """Of each delivered event that the log lacks, the row with the lowest ``delivery_id``.
 
-    With ``per_day``, an event under another filing day counts as a different one. The log is
-    matched against the delivered keys, so it isn't shuffled at all while those are few, and never
-    with its bodies.
+    With ``per_day``, an event under another filing day counts as a different one.
     """
     day = ["date"] if per_day else []
-    firsts = materialize(
-        delivered.groupBy(event_key(), *day).agg(F.min("delivery_id").alias("delivery_id"))
+    known = with_hash_in(log, delivered.select(event_hash()).distinct()).select("key", *day)
+    unseen = (
+        delivered.select(event_key(), *day, "delivery_id")
+        .unionByName(known, allowMissingColumns=True)
+        .groupBy("key", *day)
+        .agg(F.expr("IF(bool_or(delivery_id IS NULL), NULL, min(delivery_id)) AS delivery_id"))
     )
-    known = log.select(event_key(), *day).join(firsts, ["key", *day]).select("delivery_id")
-    unseen = firsts.select("delivery_id").join(known.distinct(), "delivery_id", "left_anti")
     return delivered.join(unseen, "delivery_id", "left_semi")

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonemarts.concurrency import in_parallel
 from zonemarts.functions.parsing import parse_digits, parse_time, trimmed
 from zonemarts.ingest.identity import unseen_deliveries
 from zonemarts.ingest.reports import count_per_day
@@ -69,9 +70,12 @@ def merge_deliveries(landing: DataFrame, log_path: str, quarantine_path: str) ->
     spark = landing.sparkSession
     log = read_log(spark, log_path)
     checked = materialize(check_deliveries(landing))
-    inserts = materialize(unseen_deliveries(accepted(checked), log))
-    before = materialize(count_per_day(rows_before=log))
-    files.write_folder(rejected(checked), quarantine_path)
+    inserts, before, _ = in_parallel(
+        spark,
+        lambda: materialize(unseen_deliveries(accepted(checked), log)),
+        lambda: materialize(count_per_day(rows_before=log)),
+        lambda: files.write_folder(rejected(checked), quarantine_path),
+    )
     append_to_days(inserts, log_path)
     counts = count_per_day(
         valid=accepted(checked),

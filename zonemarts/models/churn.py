@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonemarts.models.classifier import with_probability
+from zonemarts.models.classifier import fit_probability
 from zonemarts.operators.events import by_user
 from zonemarts.sources.event_log import DateWindow
 from zonemarts.sources.scratch import materialize
@@ -48,6 +48,6 @@ def churn_scores(
     known = events.where(DateWindow(cutoff, depth + horizon_days).holds())
     days = materialize(by_user(known).select("user_id", "date").distinct())
     examples = _profiles(days, DateWindow(cutoff - dt.timedelta(days=horizon_days), depth))
+    score = fit_probability(examples, list(_FEATURES)).alias("churn_score")
     users = _profiles(days, DateWindow(cutoff, depth))
-    scored = with_probability(users, examples, list(_FEATURES), "churn_score")
-    return scored.select("user_id", "active_days", "last_date", "churn_score")
+    return users.select("user_id", "active_days", "last_date", score)

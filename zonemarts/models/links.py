@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonemarts.concurrency import in_parallel
 from zonemarts.functions.columns import PAIR
-from zonemarts.models.classifier import with_probability
+from zonemarts.models.classifier import fit_probability
 from zonemarts.operators import social
 from zonemarts.operators.events import filed_after, filed_until
-from zonemarts.operators.friends import recommended_pairs
+from zonemarts.operators.friends import recommended_pairs, stored_evidence
 from zonemarts.operators.item_sets import ItemSets
 from zonemarts.sources.scratch import materialize
 
@@ -24,11 +25,15 @@ _FEATURES = {
 
 
 def _described_pairs(events: DataFrame) -> DataFrame:
-    subscriptions = materialize(social.subscriptions(events))
-    channels = materialize(subscriptions.groupBy("user_id").count())
+    _, subscriptions = evidence = stored_evidence(events)
+    pairs, contacts, channels = in_parallel(
+        events.sparkSession,
+        lambda: recommended_pairs(events, evidence=evidence),
+        lambda: ItemSets(social.contacts(events)),
+        lambda: materialize(subscriptions.groupBy("user_id").count()),
+    )
     return (
-        ItemSets(social.contacts(events))
-        .with_shared(recommended_pairs(events, channels=subscriptions), "common_contacts")
+        contacts.with_shared(pairs, "common_contacts")
         .join(channels.toDF("user_left", "left_channels"), "user_left")
         .join(channels.toDF("user_right", "right_channels"), "user_right")
         .withColumns({name: F.expr(formula) for name, formula in _FEATURES.items()})
@@ -43,8 +48,11 @@ def contact_scores(events: DataFrame, cutoff: dt.date, horizon_days: int = 14) -
     """
     history = filed_until(events, cutoff)
     earlier = cutoff - dt.timedelta(days=horizon_days)
-    wrote = social.messaged_pairs(filed_after(history, earlier)).selectExpr(*PAIR, "true AS outcome")
-    examples = _described_pairs(filed_until(history, earlier)).join(wrote, PAIR, "left")
-    examples = examples.fillna({"outcome": False})
-    scored = with_probability(_described_pairs(history), examples, list(_FEATURES), "score")
-    return scored.select(*PAIR, "score")
+
+    def learn() -> Column:
+        asked = _described_pairs(filed_until(history, earlier))
+        examples = social.with_messaged(asked, filed_after(history, earlier), "outcome")
+        return fit_probability(examples, list(_FEATURES))
+
+    score, pairs = in_parallel(events.sparkSession, learn, lambda: _described_pairs(history))
+    return pairs.select(*PAIR, score.alias("score"))

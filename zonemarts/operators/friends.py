@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonemarts.functions.columns import PAIR
+from zonemarts.functions.columns import canonical_pair
 from zonemarts.operators.events import user_points
-from zonemarts.operators.item_sets import ItemSets
 from zonemarts.operators.joins import broadcast_if_small
 from zonemarts.operators.nearest_city import CityIndex, city_of
-from zonemarts.operators.proximity import near_members, near_user_pairs
+from zonemarts.operators.proximity import near_members, near_others
 from zonemarts.operators.social import never_messaged, subscriptions
-from zonemarts.sources.scratch import materialize, materialize_counted
+from zonemarts.sources.scratch import materialize_all, materialize_counted
 
 NEAR_KM = 1.0
 
@@ -21,7 +20,7 @@ ORDINARY_SIZE = 1024
 
 
 def nearby_co_subscribers(
-    points: DataFrame, channels: DataFrame, km: float = NEAR_KM, focus: Column | None = None
+    points: DataFrame, channels: DataFrame, km: float = NEAR_KM, focus: str | None = None
 ) -> DataFrame:
     """Pairs who share a channel and have points under ``km`` apart: ``shared_channels, min_km``.
 
@@ -32,14 +31,15 @@ def nearby_co_subscribers(
     Both inputs are stored and distinct. With ``focus``, a condition on the points, only matches
     with a point in focus are sure to be found.
     """
-    outsized, count = materialize_counted(_outsized_users(points, channels))
-    if count == 0:
-        return near_members(points, channels, km, focus).toDF(*PAIR, "shared_channels", "min_km")
-    marked = points.join(broadcast_if_small(outsized, count), "user_id", "left")
-    by_place = near_user_pairs(marked, km, focus=F.col("outsized"))
-    checked = ItemSets(channels).with_shared(by_place, "shared").where("shared > 0")
-    ordinary = near_members(marked.where("outsized IS NULL"), channels, km, focus)
-    return ordinary.unionByName(checked).toDF(*PAIR, "shared_channels", "min_km")
+    outsized = _outsized_users(points, channels)
+    if outsized.isEmpty():
+        pairs = near_members(points, channels, km, focus)
+    else:
+        outsized = broadcast_if_small(*materialize_counted(outsized))
+        ordinary = near_members(points.join(outsized, "user_id", "left_anti"), channels, km, focus)
+        by_place = near_others(points.join(outsized, "user_id", "left_semi"), points, km)
+        pairs = ordinary.unionByName(_sharing_channels(by_place, channels))
+    return pairs.withColumnRenamed("shared", "shared_channels")
 
 
 def _outsized_users(points: DataFrame, channels: DataFrame) -> DataFrame:
@@ -47,36 +47,48 @@ def _outsized_users(points: DataFrame, channels: DataFrame) -> DataFrame:
         channels.selectExpr("user_id", "false AS is_point")
     )
     size = F.expr("greatest(count_if(is_point), count_if(NOT is_point)) AS size")
-    large = rows.groupBy("user_id").agg(size).where(F.col("size") > ORDINARY_SIZE)
-    return large.selectExpr("user_id", "true AS outsized")
+    return rows.groupBy("user_id").agg(size).where(f"size > {ORDINARY_SIZE}").drop("size")
+
+
+def _sharing_channels(near: DataFrame, channels: DataFrame) -> DataFrame:
+    """Look up each channel of ``other_id`` among those of the outsized ``user_id``."""
+    return (
+        near.hint("merge")
+        .join(channels.toDF("other_id", "channel_id"), "other_id")
+        .join(channels, ["user_id", "channel_id"], "left_semi")
+        .groupBy(*canonical_pair("user_id", "other_id"))
+        .agg(F.expr("count(DISTINCT channel_id) AS shared"), F.expr("min(min_km) AS min_km"))
+    )
+
+
+def stored_evidence(events: DataFrame, times: bool = False) -> list[DataFrame]:
+    """The ``user_points``, with their times if asked for, and the ``subscriptions``; stored."""
+    points = user_points(events)
+    return materialize_all(points if times else points.drop("datetime"), subscriptions(events))
 
 
 def recommended_pairs(
-    events: DataFrame,
-    km: float = NEAR_KM,
-    points: DataFrame | None = None,
-    channels: DataFrame | None = None,
+    events: DataFrame, km: float = NEAR_KM, evidence: list[DataFrame] | None = None
 ) -> DataFrame:
     """Pairs that meet the friend rule: ``user_left, user_right, shared_channels, min_km``.
 
-    Pass ``points`` or ``channels`` if the ``user_points`` or ``subscriptions`` of these events are
-    stored already.
+    Pass the ``stored_evidence`` of these events if it is at hand.
     """
-    if points is None:
-        points = materialize(user_points(events).drop("datetime"))
-    if channels is None:
-        channels = materialize(subscriptions(events))
+    points, channels = evidence or stored_evidence(events)
     return never_messaged(nearby_co_subscribers(points, channels, km), events)
 
 
-def with_pair_zone(pairs: DataFrame, points: DataFrame, cities: CityIndex) -> DataFrame:
-    """Add ``city_no`` and ``datetime`` of the point, of either user, that is closest to a city.
+def central_points(points: DataFrame, cities: CityIndex) -> DataFrame:
+    """Each user's ``point`` that is closest to a city.
 
-    Ties go to the lower city id, then the earlier time; a missing time comes last. Each user is
-    reduced to their own best point first, so a pair has only two to compare.
+    Ties go to the lower city id, then the earlier time; a missing time comes last.
     """
-    best = F.min(F.struct("city_key", F.isnull("datetime").alias("untimed"), "datetime"))
-    central = materialize(cities.tag(points).groupBy("user_id").agg(best.alias("point")))
+    best = F.expr("min(struct(city_key, datetime IS NULL AS untimed, datetime)) AS point")
+    return cities.tag(points).groupBy("user_id").agg(best)
+
+
+def with_pair_zone(pairs: DataFrame, central: DataFrame) -> DataFrame:
+    """Add ``city_no`` and ``datetime`` of the better of both users' stored ``central_points``."""
     return (
         pairs.join(central.toDF("user_left", "left_point"), "user_left")
         .join(central.toDF("user_right", "right_point"), "user_right")

@@ -24,45 +24,41 @@ class Grid:
         self._height = math.degrees(cell_km / EARTH_RADIUS_KM)
         self._stride = math.ceil(360 / self._height) + 1
 
-    def _band(self, lat: Column) -> Column:
-        return F.floor((lat + 90) / self._height)
+    def _band(self, lat: str) -> str:
+        return f"floor(({lat} + 90) * {1 / self._height}D)"
 
-    def _width(self, band: Column) -> Column:
-        middle = F.radians((band + 0.5) * self._height - 90)
-        return F.greatest(F.floor(F.cos(middle) * (360 / self._height)), F.lit(1))
+    def _width(self, band: str) -> str:
+        middle = f"radians(({band} + 0.5D) * {self._height}D - 90)"
+        return f"greatest(floor(cos({middle}) * {360 / self._height}D), 1)"
 
     @staticmethod
-    def _column(lon: Column, width: Column) -> Column:
-        return F.floor((lon + 180) / 360 * width)
+    def _step(lon: str, width: str) -> str:
+        """How many cells of its band lie between the antimeridian and a longitude."""
+        return f"floor(({lon} + 180) * {1 / 360}D * {width})"
 
-    def _cell(self, band: Column, column: Column, width: Column) -> Column:
+    def _cell(self, band: str, step: str, width: str) -> str:
         # Declared not null, or joins would evaluate it once more to filter on that.
-        return F.coalesce(band * self._stride + F.pmod(column, width), F.lit(-1))
+        return f"coalesce({band} * {self._stride} + pmod({step}, {width}), -1)"
 
     def cell(self) -> Column:
         """The number of the cell that holds ``lat`` and ``lon``."""
-        band = self._band(F.col("lat"))
+        band = self._band("lat")
         width = self._width(band)
-        return self._cell(band, self._column(F.col("lon"), width), width)
+        return F.expr(self._cell(band, self._step("lon", width), width))
 
     def cells_in_reach(self, points: DataFrame, km: float) -> DataFrame:
         """Repeat each point once for every ``cell`` that may hold a position within ``km``."""
         reach = min(math.degrees(km / EARTH_RADIUS_KM), 180) + _SLACK
-        lat, lon, band, width = map(F.col, ("lat", "lon", "band", "width"))
+        sine = f"least({math.sin(math.radians(reach))}D / cos(radians(lat)), 1)"
         # A circle that takes in a pole spans all longitudes.
-        half_span = F.when(F.abs(lat) + reach >= 90, 180.0).otherwise(
-            F.degrees(F.asin(F.least(math.sin(math.radians(reach)) / F.cos(F.radians(lat)), F.lit(1))))
-        )
-        bands = F.sequence(
-            self._band(F.greatest(lat - reach, F.lit(-90))),
-            self._band(F.least(lat + reach, F.lit(90))),
-        )
-        west = self._column(lon - F.col("half_span"), width)
-        east = F.least(self._column(lon + F.col("half_span"), width), west + width - 1)
+        half_span = f"IF(abs(lat) + {reach}D >= 90, 180, degrees(asin({sine})))"
+        south = self._band(f"greatest(lat - {reach}D, -90)")
+        north = self._band(f"least(lat + {reach}D, 90)")
+        west, east = self._step("lon - half_span", "width"), self._step("lon + half_span", "width")
         return (
-            points.withColumn("half_span", half_span)
-            .withColumn("band", F.explode(bands))
-            .withColumn("width", self._width(band))
-            .withColumn("column", F.explode(F.sequence(west, east)))
-            .select(*points.columns, self._cell(band, F.col("column"), width).alias("cell"))
+            points.selectExpr("*", f"{half_span} AS half_span")
+            .selectExpr("*", f"explode(sequence({south}, {north})) AS band")
+            .selectExpr("*", f"{self._width('band')} AS width")
+            .selectExpr("*", f"explode(sequence({west}, least({east}, {west} + width - 1))) step")
+            .selectExpr(*points.columns, f"{self._cell('band', 'step', 'width')} AS cell")
         )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonemarts.functions.columns import PAIR
-from zonemarts.operators.joins import tiled_join
+from zonemarts.operators.joins import tiled_join, tiled_self_join
 from zonemarts.operators.ranking import top_per_group
 from zonemarts.sources.scratch import materialize, materialize_counted
 
@@ -79,5 +79,5 @@ def overlapping_pairs(rows: DataFrame, name: str) -> DataFrame:
     owners, so this is for reports that ask for exactly that list; popular items are tiled. To test
     pairs that are known already, use ``ItemSets.with_shared``.
     """
-    joined = tiled_join(rows.toDF("user_left", "item"), rows.toDF("user_right", "item"), ["item"])
-    return joined.where("user_left > user_right").groupBy(PAIR).agg(F.count("*").alias(name))
+    joined = tiled_self_join(rows.toDF("owner", "item"), ["item"], "owner")
+    return joined.groupBy("owner", "other_owner").count().toDF(*PAIR, name)

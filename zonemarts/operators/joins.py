@@ -1,8 +1,16 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Many-to-many joins that stay balanced when one key holds a large share of the rows.
+
+Adaptive execution splits a partition by the bytes that go in, which say little about the matches
+that come out. These joins first estimate from a sample which keys have over ``TILE_ROWS`` rows.
+Such a key's rows are hashed into parts of about that size, and each pair of parts, a *tile*, is
+joined on its own. The estimate only sets the number of parts: every match is returned, once.
+
+Keys are whole numbers, and the rows of a side are distinct.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonemarts.sources.scratch import materialize_counted
@@ -12,6 +20,8 @@ BROADCAST_ROWS = 1_000_000
 
 # Key sizes are estimated from a sample in which a full tile has this many rows.
 _SAMPLED_PER_TILE = 32
+# A key's main owner is set apart once its pairs with itself would fill this share of a tile.
+_OWN_PAIRS_SHARE = 1 / 16
 
 
 def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
@@ -19,39 +29,70 @@ def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition into all shuffle partitions, ahead of a step that multiplies the rows.
+    """Hash-partition into all shuffle partitions, ahead of a step that multiplies the rows."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
-    Adaptive execution sizes partitions by their input, which says nothing about such a step's work.
+
+def salted(rows: DataFrame, *identity: str) -> DataFrame:
+    """Add the ``salt`` by which rows are sampled and tiled, unless they have one already.
+
+    It is a hash of the ``identity`` columns, or of all, so a task that is run again puts every row
+    where it was. Salt rows before exploding them: the sample is then drawn ahead of that step.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys)
+    if "salt" in rows.columns:
+        return rows
+    return rows.selectExpr("*", f"xxhash64({', '.join(identity) or '*'}) AS salt")
 
 
 def tiled_join(
     left: DataFrame, right: DataFrame, on: list[str], owners: tuple[str, str] | None = None
 ) -> DataFrame:
-    """Inner many-to-many join on whole-number keys, which cuts crowded keys into tiles.
-
-    A first pass estimates which keys have more than ``TILE_ROWS`` rows on a side. Both sides of
-    such a key are hashed into parts of about that size, and each pair of parts is joined on its
-    own, so the work is spread over the cluster however it is distributed over the keys. The
-    estimate only sets the number of parts: every match is returned, exactly once. Both inputs are
-    read again after that pass and should be cheap to read.
+    """Inner join of two sides that share no columns but the keys. Both are read twice.
 
     With ``owners``, a column of each side, only rows of different owners are matched. The tiles
     that would hold nothing but a key's main owner are then never formed: one account that fills a
     key costs work in proportion to its rows, not to their square.
     """
+    left, right = salted(left), salted(right)
     left_owner, right_owner = owners or (None, None)
-    tiles, crowded = materialize_counted(_plan_tiles(left, right, on, owners))
-    if crowded:
-        tiles = broadcast_if_small(tiles, crowded)
+    tiles = _stored_unless_empty(_plan_tiles(left, right, on, owners))
+    if tiles is not None:
         left = _into_tiles(left, tiles, on, left_owner, "left", "right")
         right = _into_tiles(right, tiles, on, right_owner, "right", "left")
         on = [*on, "left_part", "right_part"]
     joined = _merge_join(left, right, on).drop("left_part", "right_part")
-    return joined.where(F.col(left_owner) != F.col(right_owner)) if owners else joined
+    return joined.where(f"{left_owner} <> {right_owner}") if owners else joined
+
+
+def tiled_self_join(rows: DataFrame, on: list[str], owner: str) -> DataFrame:
+    """Each row with the rows of its key that have a lower ``owner``, as columns ``other_...``.
+
+    Both sides of a tile hold the same rows, so that they are shuffled only once.
+    """
+    details = [name for name in rows.columns if name not in (*on, "salt")]
+    rows, in_order = salted(rows), f"{owner} > other_{owner}"
+    sizes = _sample(rows).groupBy(on).agg(F.expr(f"{_parts('count(*)')} AS parts"))
+    tiles = _stored_unless_empty(sizes.where("parts > 1"))
+    if tiles is not None:
+        rows = (
+            rows.join(tiles, on, "left")
+            .fillna({"parts": 1})
+            .selectExpr("*", "pmod(salt, parts) AS own", "explode(sequence(0, parts - 1)) AS mate")
+            .selectExpr(
+                *rows.columns,
+                "least(own, mate) * parts + greatest(own, mate) AS tile",
+                "int(sign(own - mate)) AS half",
+            )
+        )
+        on, details = [*on, "tile"], [*details, "half"]
+        in_order += " AND half + other_half = 0"
+    others = rows.withColumnsRenamed({name: f"other_{name}" for name in details})
+    return _merge_join(rows, others, on).where(in_order).drop("tile", "half", "other_half")
 
 
 def _merge_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
@@ -60,47 +101,58 @@ def _merge_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
     The keys themselves are then compared bit by bit; a plain equality would be added to the sort.
     The hint rules out a broadcast, because size estimates ignore that the inputs were exploded.
     """
-    left, right = (spread(s.withColumn("_hash", F.xxhash64(*on)), "_hash") for s in (left, right))
-    twins = {key: f"_right_{key}" for key in on}
-    joined = left.hint("merge").join(right.withColumnsRenamed(twins), "_hash")
-    for key, twin in twins.items():
-        joined = joined.where(F.col(key).bitwiseXOR(F.col(twin)) == 0)
-    return joined.drop("_hash", *twins.values())
+    key_hash = f"xxhash64({', '.join(on)}) AS key_hash"
+    left, right = (
+        spread(side.drop("salt").selectExpr("*", key_hash), "key_hash") for side in (left, right)
+    )
+    twins = {key: f"twin_{key}" for key in on}
+    return (
+        left.hint("merge")
+        .join(right.withColumnsRenamed(twins), "key_hash")
+        .where(" AND ".join(f"({key} ^ {twin}) = 0" for key, twin in twins.items()))
+        .drop("key_hash", *twins.values())
+    )
+
+
+def _sampled_per_tile() -> int:
+    return min(_SAMPLED_PER_TILE, TILE_ROWS)
+
+
+def _sample(rows: DataFrame) -> DataFrame:
+    return rows.where(f"shiftrightunsigned(salt, 32) < {2**32 * _sampled_per_tile() // TILE_ROWS}")
+
+
+def _parts(sampled_rows: str) -> str:
+    # A side that the sample missed may still have rows, so it gets a part too.
+    return f"int(greatest(ceil(({sampled_rows}) / {_sampled_per_tile()}), 1))"
+
+
+def _stored_unless_empty(tiles: DataFrame) -> DataFrame | None:
+    return None if tiles.isEmpty() else broadcast_if_small(*materialize_counted(tiles))
 
 
 def _plan_tiles(
     left: DataFrame, right: DataFrame, on: list[str], owners: tuple[str, str] | None
 ) -> DataFrame:
     """Per crowded key: its main owner, and each side's parts for that owner and for the rest."""
-    fraction = min(_SAMPLED_PER_TILE / TILE_ROWS, 1.0)
-    tile_rows = TILE_ROWS * fraction
     left_owner, right_owner = owners or ("0", "0")
-    sample = (
-        left.selectExpr(*on, f"{left_owner} AS _owner", "1 AS _left", "0 AS _right")
-        .union(right.selectExpr(*on, f"{right_owner} AS _owner", "0 AS _left", "1 AS _right"))
-        .sample(fraction, seed=0)
-    )
-
-    def parts(rows: str) -> Column:
-        # A side that the sample missed may still have rows, so it gets a part too.
-        return F.greatest(F.ceil(F.expr(rows) / tile_rows), F.lit(1)).cast("int")
-
-    sizes = [F.sum("_left").alias("_left"), F.sum("_right").alias("_right")]
+    lefts = _sample(left).selectExpr(*on, f"{left_owner} AS holder", "1 AS lefts", "0 AS rights")
+    sample = lefts.union(_sample(right).selectExpr(*on, right_owner, "0", "1"))
+    sizes = [F.expr("sum(lefts) AS lefts"), F.expr("sum(rights) AS rights")]
+    is_crowded = f"greatest(lefts, rights) > {_sampled_per_tile()}"
     if owners:
-        main = F.expr("max(struct(double(_left) * _right AS pairs, _owner, _left, _right)) AS main")
-        keys = sample.groupBy(*on, "_owner").agg(*sizes).groupBy(on).agg(*sizes, main)
-        tiling = F.struct(
-            parts("_left - main._left").alias("left_rest"),
-            parts("_right - main._right").alias("right_rest"),
-            parts("main._left").alias("left_main"),
-            parts("main._right").alias("right_main"),
-            F.col("main._owner").alias("main_owner"),
-        )
+        main = F.expr("max(struct(double(lefts) * rights AS pairs, holder, lefts, rights)) AS main")
+        keys = sample.groupBy(*on, "holder").agg(*sizes).groupBy(on).agg(*sizes, main)
+        is_crowded += f" OR main.pairs > {_OWN_PAIRS_SHARE * _sampled_per_tile() ** 2}D"
+        tiling = f"""
+            {_parts("lefts - main.lefts")} AS left_rest, {_parts("main.lefts")} AS left_main,
+            {_parts("rights - main.rights")} AS right_rest, {_parts("main.rights")} AS right_main,
+            main.holder AS main_owner
+        """
     else:
         keys = sample.groupBy(on).agg(*sizes)
-        tiling = F.struct(parts("_left").alias("left_rest"), parts("_right").alias("right_rest"))
-    crowded = keys.where(F.greatest("_left", "_right") > tile_rows)
-    return crowded.select(*on, tiling.alias("tiling"))
+        tiling = f"{_parts('lefts')} AS left_rest, {_parts('rights')} AS right_rest"
+    return keys.where(is_crowded).selectExpr(*on, f"struct({tiling}) AS tiling")
 
 
 def _into_tiles(
@@ -108,21 +160,15 @@ def _into_tiles(
 ) -> DataFrame:
     """Give each row one part of its own side, and copy it to the other side's parts.
 
-    The main owner's parts have negative numbers. The salt is a hash of the row, so a task that is
-    run again after a lost executor puts every row where it was.
+    The main owner's parts have negative numbers.
     """
-
-    def parts(name: str, default: int = 1) -> Column:
-        return F.coalesce(f"tiling.{name}", F.lit(default))
-
-    salt = F.xxhash64(*rows.columns)
-    own_part, first_other = F.pmod(salt, parts(f"{side}_rest")), F.lit(0)
+    own, first = f"pmod(salt, coalesce(tiling.{side}_rest, 1))", "0"
     if owner:
-        is_main = F.col(owner) == F.col("tiling.main_owner")
-        own_part = F.when(is_main, -1 - F.pmod(salt, parts(f"{side}_main"))).otherwise(own_part)
-        first_other = F.when(is_main, 0).otherwise(-parts(f"{other}_main", default=0))
-    return rows.join(tiles, on, "left").select(
+        is_main = f"{owner} = tiling.main_owner"
+        own = f"IF({is_main}, -1 - pmod(salt, tiling.{side}_main), {own})"
+        first = f"IF({is_main}, 0, -coalesce(tiling.{other}_main, 0))"
+    return rows.join(tiles, on, "left").selectExpr(
         *rows.columns,
-        own_part.cast("int").alias(f"{side}_part"),
-        F.explode(F.sequence(first_other, parts(f"{other}_rest") - 1)).alias(f"{other}_part"),
+        f"int({own}) AS {side}_part",
+        f"explode(sequence({first}, coalesce(tiling.{other}_rest, 1) - 1)) AS {other}_part",
     )

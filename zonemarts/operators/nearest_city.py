@@ -13,14 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonemarts.functions.columns import ColumnOrName, as_column, span
+from zonemarts.functions.columns import ColumnOrName, as_column, constant_array, span
 from zonemarts.functions.geo import (
     AXES,
-    EARTH_RADIUS_KM,
-    MM_PER_KM,
     chord_to_km,
     millimetres,
     position_to_vector,
+    squared_chord,
     unit_vector,
 )
 from zonemarts.operators.events import located
@@ -32,6 +31,9 @@ from zonemarts.sources.scratch import materialize, materialize_counted
 # Up to this many cities are compiled into the scan; more would exceed what the JVM compiles.
 INLINE_CITIES = 64
 
+# Two distances under a millimetre apart have cosines that differ by less than this.
+_TIE_COSINE = 2e-10
+
 # The antipode is under 2**35 mm away, which leaves 28 bits of a key for the city number.
 _NUMBER_BITS = 28
 
@@ -49,27 +51,33 @@ def _with_key(points: DataFrame) -> DataFrame:
 def tag_by_centres(points: DataFrame, centres: Sequence[tuple[float, float]]) -> DataFrame:
     """Tag located rows against a short list of ``(lat, lon)``, without a join or a shuffle.
 
-    The centres become constants in the generated code. Per row that is one chord per centre, and
-    trigonometry only for the winner.
+    The centres become constants in the generated code. The nearest one is that whose angle to the
+    row has the greatest cosine, which takes three multiplications per centre. Only if another one
+    comes close are the distances of both worked out, for the lowest number to win a tie.
     """
-    chords = {
-        f"chord_{number}": " + ".join(
-            f"({axis} - ({value!r}D)) * ({axis} - ({value!r}D))"
-            for axis, value in zip(AXES, position_to_vector(*centre))
-        )
-        for number, centre in enumerate(centres, start=1)
-    }
-    # Every centre up to the end of the winner's millimetre ties with it; the first one is taken.
-    half_angle = (millimetres("distance_km") + 0.5) / (2 * EARTH_RADIUS_KM * MM_PER_KM)
-    tie_chord = F.greatest("least_chord", 4 * F.sin(half_angle) * F.sin(half_angle))
-    cases = " ".join(f"WHEN {name} <= tie_chord THEN {n}" for n, name in enumerate(chords, start=1))
+    vectors = [dict(zip(AXES, position_to_vector(*centre))) for centre in centres]
+    cosines = (" + ".join(f"{axis} * {part}D" for axis, part in v.items()) for v in vectors)
+    table = constant_array(vectors, "struct<x: double, y: double, z: double>")
+    runner_up = """greatest(array_max(slice(cosines, 1, leader - 1)),
+                            array_max(slice(cosines, leader + 1, size(cosines))))"""
+
+    def millimetres_if_close(cosine: Column, centre: Column) -> Column:
+        x, y, z = (centre[axis] - F.col(axis) for axis in AXES)
+        return F.when(cosine >= F.col("close"), millimetres(chord_to_km(x * x + y * y + z * z)))
+
+    is_contested = F.expr(f"{runner_up} >= close")
+    rivals = F.when(is_contested, F.zip_with("cosines", table, millimetres_if_close))
     return _with_key(
         points.withColumns(unit_vector())
-        .selectExpr("*", *(f"{chord} AS {name}" for name, chord in chords.items()))
-        .selectExpr("*", f"least(double('inf'), {', '.join(chords)}) AS least_chord")
-        .withColumn("distance_km", chord_to_km("least_chord"))
-        .withColumn("tie_chord", tie_chord)
-        .selectExpr(*points.columns, f"CASE {cases} ELSE 1 END AS city_no", "distance_km")
+        .selectExpr("*", f"array({', '.join(cosines)}) AS cosines")
+        .selectExpr("*", "int(array_position(cosines, array_max(cosines))) AS leader")
+        .selectExpr("*", f"cosines[leader - 1] - {_TIE_COSINE}D AS close")
+        .withColumn("rivals", rivals)
+        .selectExpr("*", "int(array_position(rivals, array_min(rivals))) AS winner")
+        .selectExpr("*", "coalesce(winner, leader, 1) AS city_no")
+        .withColumn("centre", F.get(table, F.expr("city_no - 1")))
+        .withColumn("distance_km", chord_to_km(squared_chord("", "centre.")))
+        .selectExpr(*points.columns, "city_no", "distance_km")
     )
 
 
@@ -90,6 +98,7 @@ class CityIndex:
 
     def __init__(self, cities: DataFrame) -> None:
         self.spark = cities.sparkSession
+        self._types = dict(cities.dtypes)
         rows = cities.limit(INLINE_CITIES + 1).collect()
         if not rows:
             raise ValueError("the city list is empty")
@@ -117,12 +126,15 @@ class CityIndex:
         positions = materialize(located(events).select(POSITION).distinct())
         return events.join(materialize(sites_within(positions, self.centres(), km)), POSITION)
 
+    def _listed(self, field: str) -> Column:
+        return constant_array([row[field] for row in self._rows], self._types[field])
+
     def describe(self, rows: DataFrame, number: str = "city_no", **fields: str) -> DataFrame:
         """Add fields of the city in column ``number``, as in ``act_city="city"``; null if null."""
         if self._rows:
-            values = {name: [row[field] for row in self._rows] for name, field in fields.items()}
-            position = F.col(number) - 1
-            return rows.withColumns({name: F.get(F.lit(v), position) for name, v in values.items()})
+            position = F.expr(f"{number} - 1")
+            values = {name: F.get(self._listed(field), position) for name, field in fields.items()}
+            return rows.withColumns(values)
         details = self._table.select(
             F.col("city_no").alias(number), *(F.col(f).alias(name) for name, f in fields.items())
         )

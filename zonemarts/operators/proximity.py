@@ -6,6 +6,7 @@ tiled equality join. The work follows the number of points that really are close
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -24,14 +25,14 @@ from zonemarts.functions.geo import (
 )
 from zonemarts.functions.times import minutes, slot_of
 from zonemarts.operators.grid import Grid
-from zonemarts.operators.joins import tiled_join
+from zonemarts.operators.joins import salted, spread, tiled_join, tiled_self_join
 from zonemarts.operators.ranking import top_per_group
 from zonemarts.sources.scratch import materialize
 
 POSITION = ["lat", "lon"]
 
-# Cell size, in multiples of the distance limit, where a second key already thins out the cells.
-# Larger cells mean fewer copies of each point and more pairs to test.
+# Size of cells and time slots, in multiples of the limit, where a second key already thins them
+# out. Larger ones mean fewer copies of each point and more pairs to test.
 _SPARSE_CELL = 8
 
 # A nearest-site search starts at a radius whose cells hold no more than this many sites, and
@@ -60,71 +61,80 @@ def _least_km() -> Column:
     return chord_to_km(F.min("chord")).alias("min_km")
 
 
-def near_user_pairs(points: DataFrame, km: float, focus: Column | None = None) -> DataFrame:
+def _salted_points(points: DataFrame) -> DataFrame:
+    return salted(points.select("user_id", *POSITION))
+
+
+def _other_users(probes: DataFrame, points: DataFrame, grid: Grid) -> DataFrame:
+    """Probes with the points in their cell that belong to another user, who is ``other_id``."""
+    sites = _placed(_salted_points(points), grid).withColumnRenamed("user_id", "other_id")
+    owners = ("user_id", "other_id")
+    return tiled_join(probes.drop(*POSITION), sites.drop(*POSITION), ["cell"], owners)
+
+
+def near_user_pairs(points: DataFrame, km: float) -> DataFrame:
     """Pairs of users who have points strictly under ``km`` apart, with their ``min_km``.
 
-    ``points`` are stored rows of ``user_id, lat, lon``. With ``focus``, a condition on them, one
-    point of each match must meet it.
+    ``points`` are distinct, stored rows of ``user_id, lat, lon``.
     """
-    grid, point = Grid(km), ["user_id", *POSITION]
-    sites = _placed(points.select(point), grid).withColumnRenamed("user_id", "other_id")
-    if focus is None:
-        # Two points reach each other's cells, so it is enough to look from the lower cell.
-        probes = _reaching(points.select(*point, grid.cell().alias("home")), grid, km)
-        probes = probes.where("cell >= home").withColumn("home", F.expr("cell = home"))
-    else:
-        probes = _reaching(points.where(focus).selectExpr(*point, "false AS home"), grid, km)
-    joined = tiled_join(
-        probes.drop(*POSITION), sites.drop(*POSITION), ["cell"], owners=("user_id", "other_id")
+    grid = Grid(km)
+    # Two points reach each other's cells, so it is enough to look from the lower cell.
+    probes = (
+        _reaching(_salted_points(points).withColumn("own_cell", grid.cell()), grid, km)
+        .where("cell >= own_cell")
+        .withColumn("own_cell", F.expr("cell = own_cell"))
     )
-    matches = _closer_than(joined.where("NOT home OR user_id > other_id"), km)
+    candidates = _other_users(probes, points, grid).where("NOT own_cell OR user_id > other_id")
+    matches = _closer_than(candidates, km)
     return matches.groupBy(*canonical_pair("user_id", "other_id")).agg(_least_km())
 
 
+def near_others(chosen: DataFrame, points: DataFrame, km: float) -> DataFrame:
+    """``user_id, other_id, min_km``: who has a point under ``km`` from a user's chosen ones."""
+    grid = Grid(km)
+    candidates = _other_users(_reaching(_salted_points(chosen), grid, km), points, grid)
+    return _closer_than(candidates, km).groupBy("user_id", "other_id").agg(_least_km())
+
+
 def near_members(
-    points: DataFrame, members: DataFrame, km: float, focus: Column | None = None
+    points: DataFrame, members: DataFrame, km: float, focus: str | None = None
 ) -> DataFrame:
     """Like ``near_user_pairs``, for users with a group in common: ``shared`` groups and ``min_km``.
 
     ``members`` are distinct, stored rows of a user and a group. A user's points around each cell
     travel as one array, so the caller must keep out users with very many. Only users of the same
-    cell and group meet, and a crowd of strangers in one place costs nothing. With ``focus``, matches
-    without a point in focus may be left out.
+    cell and group meet, and a crowd of strangers in one place costs nothing. With ``focus``, a
+    condition on the points, only the cells around such points are searched.
     """
+    grid = Grid(km * _SPARSE_CELL)
     # Both points of a match are within half the distance of the cell that holds their midpoint.
-    patches = materialize(
-        Grid(km * _SPARSE_CELL)
-        .cells_in_reach(points.withColumns(unit_vector()), km / 2)
+    placed = grid.cells_in_reach(points.withColumns(unit_vector()), km / 2)
+    if focus:
+        cells = grid.cells_in_reach(points.where(focus), km / 2).select("cell").distinct()
+        placed = placed.join(materialize(cells), "cell", "left_semi")
+    patches = (
+        spread(placed, "user_id")
         .groupBy("user_id", "cell")
         .agg(
-            F.collect_list(F.struct(*AXES)).alias("points"),
-            F.bool_or(F.lit(True) if focus is None else focus).alias("in_focus"),
+            F.expr("collect_list(struct(x, y, z)) AS points"),
+            F.expr(f"bool_or({focus or 'true'}) AS in_focus"),
         )
+        .join(members.toDF("user_id", "group_id").hint("merge"), "user_id")
     )
-    sides = patches.join(members.toDF("user_id", "group"), "user_id")
-    left = sides if focus is None else sides.where("in_focus")
-    joined = tiled_join(
-        left.selectExpr("cell", "group", "user_id", "points"),
-        sides.selectExpr("cell", "group", "user_id AS other_id", "points AS other_points"),
-        ["cell", "group"],
-    )
-    point_pairs = (
-        joined.where("user_id > other_id" if focus is None else "user_id <> other_id")
-        .select("*", F.inline("points").alias(*(f"from_{axis}" for axis in AXES)))
-        .select("*", F.inline("other_points").alias(*(f"to_{axis}" for axis in AXES)))
-    )
+    meetings = tiled_self_join(salted(patches, "user_id"), ["cell", "group_id"], "user_id")
+    if focus:
+        meetings = meetings.where("in_focus OR other_in_focus")
+    point_pairs = meetings.selectExpr("*", "inline(points) AS (from_x, from_y, from_z)")
+    point_pairs = point_pairs.selectExpr("*", "inline(other_points) AS (to_x, to_y, to_z)")
     return (
         _closer_than(point_pairs, km)
-        .groupBy(*canonical_pair("user_id", "other_id"))
-        .agg(F.count_distinct("group").alias("shared"), _least_km())
+        .groupBy(*canonical_pair("user_id", "other_user_id"))
+        .agg(F.expr("count(DISTINCT group_id) AS shared"), _least_km())
     )
 
 
 def near_moments(
-    moments: DataFrame,
-    km: float,
-    max_minutes: int,
-    same: tuple[str, ...] = (),
+    moments: DataFrame, km: float, max_minutes: int, same: Sequence[str] = ()
 ) -> DataFrame:
     """Pairs of distinct rows (``user_id, datetime, lat, lon``) that are close in space and time.
 
@@ -132,16 +142,15 @@ def near_moments(
     and at most ``max_minutes`` apart. Each pair comes once: the later row's columns keep their
     names, and those of the earlier row get the prefix ``earlier_``. Positions are dropped.
     """
-    grid = Grid(km * _SPARSE_CELL / 2)
-    slot_minutes = 4 * max(max_minutes, 1)
+    grid, slot_minutes = Grid(km * _SPARSE_CELL), _SPARSE_CELL * max(max_minutes, 1)
+    names = {name: f"earlier_{name}" for name in moments.columns if name not in (*same, "salt")}
     own_slot = slot_of("datetime", slot_minutes)
     first_slot = slot_of(F.col("datetime") - minutes(max_minutes), slot_minutes)
+    moments = salted(moments)
     slotted = moments.withColumn("slot", F.explode(F.sequence(first_slot, own_slot)))
     later = _reaching(slotted, grid, km).drop(*POSITION)
-    earlier = _placed(moments.withColumn("slot", own_slot), grid).drop(*POSITION)
-    earlier = earlier.withColumnsRenamed(
-        {name: f"earlier_{name}" for name in moments.columns if name not in same}
-    )
+    earlier = _placed(moments.withColumn("slot", own_slot), grid)
+    earlier = earlier.drop(*POSITION).withColumnsRenamed(names)
     joined = tiled_join(later, earlier, ["cell", "slot", *same], ("user_id", "earlier_user_id"))
     in_order = joined.where(
         "earlier_datetime < datetime OR (earlier_datetime = datetime AND earlier_user_id < user_id)"
@@ -159,9 +168,10 @@ def sites_within(points: DataFrame, sites: DataFrame, km: float, few: bool = Fal
     counted and found small: they are then broadcast, and the points aren't shuffled.
     """
     grid = Grid(km)
-    placed, reaching = _placed(points, grid), _reaching(sites, grid, km).drop(*POSITION)
+    placed = _placed(salted(points), grid)
+    reaching = _reaching(salted(sites), grid, km).drop(*POSITION)
     if few:
-        joined = placed.join(F.broadcast(reaching), "cell")
+        joined = placed.join(F.broadcast(reaching), "cell").drop("salt")
     else:
         joined = tiled_join(placed, reaching, ["cell"])
     return _closer_than(joined, km).withColumn("distance_km", chord_to_km("chord")).drop("chord")

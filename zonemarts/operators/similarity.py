@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonemarts.concurrency import in_parallel
 from zonemarts.functions.columns import PAIR
 from zonemarts.operators.item_sets import ItemSets
-from zonemarts.operators.joins import tiled_join
+from zonemarts.operators.joins import tiled_join, tiled_self_join
 from zonemarts.operators.ranking import top_per_group
 from zonemarts.sources.scratch import materialize
 
@@ -24,8 +25,11 @@ def related_items(rows: DataFrame, count: int) -> DataFrame:
     bounded number of pairs per item. The items of a wide owner aren't paired up in full.
     """
     rows = materialize(rows.toDF("owner", "item"))
-    sets = ItemSets(rows)
-    sizes = materialize(rows.groupBy("item").agg(F.count("*").alias("size")))
+    sets, sizes = in_parallel(
+        rows.sparkSession,
+        lambda: ItemSets(rows),
+        lambda: materialize(rows.groupBy("item").agg(F.count("*").alias("size"))),
+    )
     together = (
         sets.packed.selectExpr("explode(items) AS item", "items")
         .selectExpr("item", "explode(items) AS other", "1L AS shared")
@@ -77,9 +81,20 @@ def similar_owners(rows: DataFrame, min_items: int = 3) -> DataFrame:
     thus needs two items in common, and one popular item alone never makes its owners meet.
     """
     rows = materialize(rows.toDF("owner", "item"))
-    hashed = rows.selectExpr("*", f"explode(sequence(1, {_BANDS})) AS band")
-    bands = (
-        hashed.selectExpr("*", "xxhash64(band, item) AS hash")
+    sets, candidates = in_parallel(
+        rows.sparkSession, lambda: ItemSets(rows), lambda: _candidates(rows, min_items)
+    )
+    checked = sets.with_shared(candidates, "shared").where("2 * shared >= sizes - shared")
+    return checked.selectExpr(*PAIR, "shared", "shared / (sizes - shared) AS jaccard")
+
+
+def _candidates(rows: DataFrame, min_items: int) -> DataFrame:
+    """Pairs of owners that meet in a bucket and are alike in size, with both ``sizes`` summed."""
+    bucket = """IF(one IS NULL OR two IS NULL, whole_set,
+                   xxhash64(least(one, two), greatest(one, two))) AS bucket"""
+    buckets = materialize(
+        rows.selectExpr("*", f"explode(sequence(1, {_BANDS})) AS band")
+        .selectExpr("*", "xxhash64(band, item) AS hash")
         .groupBy("owner", "band")
         .agg(
             F.expr("min_by(item, IF(hash < 0, hash, NULL)) AS one"),
@@ -87,20 +102,13 @@ def similar_owners(rows: DataFrame, min_items: int = 3) -> DataFrame:
             F.expr("bit_xor(xxhash64(item)) AS whole_set"),
             F.expr("count(*) AS size"),
         )
-        .where(F.col("size") >= min_items)
+        .where(f"size >= {min_items}")
+        .selectExpr(bucket, "owner", "size")
+        .distinct()
     )
-    bucket = "IF(one IS NULL OR two IS NULL, whole_set, xxhash64(least(one, two), greatest(one, two)))"
-    buckets = materialize(bands.selectExpr(f"{bucket} AS bucket", "owner", "size").distinct())
-    candidates = (
-        tiled_join(
-            buckets.toDF("bucket", "user_left", "left_size"),
-            buckets.toDF("bucket", "user_right", "right_size"),
-            ["bucket"],
-        )
-        .where("user_left > user_right")
-        .where("2 * least(left_size, right_size) >= greatest(left_size, right_size)")
-        .selectExpr(*PAIR, "left_size + right_size AS sizes")
+    return (
+        tiled_self_join(buckets, ["bucket"], "owner")
+        .where("2 * least(size, other_size) >= greatest(size, other_size)")
+        .selectExpr("owner AS user_left", "other_owner AS user_right", "size + other_size AS sizes")
         .distinct()
     )
-    checked = ItemSets(rows).with_shared(candidates, "shared").where("2 * shared >= sizes - shared")
-    return checked.selectExpr(*PAIR, "shared", "shared / (sizes - shared) AS jaccard")

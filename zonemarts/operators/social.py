@@ -50,6 +50,12 @@ def never_messaged(pairs: DataFrame, events: DataFrame) -> DataFrame:
     return pairs.join(messaged_pairs(events).select(PAIR), PAIR, "left_anti")
 
 
+def with_messaged(pairs: DataFrame, events: DataFrame, name: str) -> DataFrame:
+    """Add ``name``: whether ``events`` hold a message between the two, in either direction."""
+    wrote = messaged_pairs(events).selectExpr(*PAIR, f"true AS {name}")
+    return pairs.join(wrote, PAIR, "left").fillna({name: False})
+
+
 def both_ways(pairs: DataFrame, one: str, other: str) -> DataFrame:
     """Each pair twice, with either user as ``one``. Further columns are kept."""
     directions = (

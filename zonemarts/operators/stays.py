@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonemarts.functions.columns import ColumnOrName
 from zonemarts.functions.times import day_of
 
 HOME_DAYS = 28
@@ -46,43 +45,43 @@ def day_runs(days: DataFrame) -> DataFrame:
     )
 
 
-def collect_calendar(day: ColumnOrName) -> Column:
-    """Aggregate: the ``calendar`` of a group's ``city_no`` and days."""
-    city = F.shiftleft(F.col("city_no").cast("long"), _DAY_BITS)
-    return F.sort_array(F.collect_set(city + _EPOCH_ENTRY + F.unix_date(day))).alias("calendar")
+def collect_calendar(time: str = "datetime") -> Column:
+    """Aggregate: the ``calendar`` of a group's ``city_no`` and the days of its ``time``."""
+    entry = f"shiftleft(bigint(city_no), {_DAY_BITS}) + {_EPOCH_ENTRY} + unix_date(date({time}))"
+    return F.expr(f"sort_array(collect_set({entry})) AS calendar")
 
 
 def merge_calendars() -> Column:
     """Aggregate: one ``calendar`` with the entries of all in the group."""
-    return F.sort_array(F.array_distinct(F.flatten(F.collect_list("calendar")))).alias("calendar")
+    return F.expr("sort_array(array_distinct(flatten(collect_list(calendar)))) AS calendar")
 
 
-def entry_city(entry: Column) -> Column:
-    """The city number of a calendar entry."""
-    return F.shiftright(entry, _DAY_BITS).cast("int")
+def _city(entry: str) -> str:
+    return f"int(shiftright({entry}, {_DAY_BITS}))"
 
 
-def entry_day(entry: Column) -> Column:
-    """The day of a calendar entry."""
-    return F.date_from_unix_date((F.pmod(entry, 1 << _DAY_BITS) - _EPOCH_ENTRY).cast("int"))
+def _day(entry: str) -> str:
+    return f"date_from_unix_date(int(({entry} & {(1 << _DAY_BITS) - 1}) - {_EPOCH_ENTRY}))"
+
+
+def city_months() -> Column:
+    """The distinct ``month, city_no`` in ``calendar``."""
+    stay = f"struct(trunc({_day('entry')}, 'month') AS month, {_city('entry')} AS city_no)"
+    return F.expr(f"array_distinct(transform(calendar, entry -> {stay}))")
 
 
 def home_runs(min_days: int = HOME_DAYS) -> Column:
-    """The runs of at least ``min_days`` in ``calendar``, as ``first_day, last_day, city_no``."""
-    calendar = F.col("calendar")
-
-    def ends(step: int) -> Column:
-        return F.filter(calendar, lambda own, i: ~F.get(calendar, i + step).eqNullSafe(own + step))
-
-    spans = F.arrays_zip(ends(-1).alias("first"), ends(1).alias("last"))
-    return F.transform(
-        F.filter(spans, lambda span: span["last"] - span["first"] + 1 >= min_days),
-        lambda span: F.struct(
-            entry_day(span["first"]).alias("first_day"),
-            entry_day(span["last"]).alias("last_day"),
-            entry_city(span["last"]).alias("city_no"),
-        ),
-    )
+    """The runs of at least ``min_days`` in ``calendar``, as ``first_day, last_day, city_no``.
+
+    It is null for a calendar with fewer entries than that.
+    """
+    spans = """arrays_zip(
+        filter(calendar, (entry, i) -> get(calendar, i - 1) IS DISTINCT FROM entry - 1),
+        filter(calendar, (entry, i) -> get(calendar, i + 1) IS DISTINCT FROM entry + 1))"""
+    first, last = "span['0']", "span['1']"
+    run = f"struct({_day(first)} AS first_day, {_day(last)} AS last_day, {_city(last)} AS city_no)"
+    long_spans = f"filter({spans}, span -> {last} - {first} + 1 >= {min_days})"
+    return F.expr(f"IF(size(calendar) >= {min_days}, transform({long_spans}, span -> {run}), NULL)")
 
 
 def with_home(users: DataFrame, min_days: int = HOME_DAYS) -> DataFrame:
@@ -90,20 +89,19 @@ def with_home(users: DataFrame, min_days: int = HOME_DAYS) -> DataFrame:
 
     Ties go to the longer run, then the lower city id. All three are null without such a run.
     """
-    ranked = F.transform(
-        home_runs(min_days),
-        lambda run: F.struct((-F.unix_date(run["last_day"])).alias("age"), run.alias("run")),
-    )
-    return users.withColumn("home", F.array_min(ranked)["run"]).selectExpr(
-        *users.columns, "home.city_no AS home_no", "home.first_day", "home.last_day"
+    home = "array_min(transform(runs, run -> struct(-unix_date(run.last_day), run AS run))).run"
+    return (
+        users.withColumn("runs", home_runs(min_days))
+        .selectExpr("*", f"{home} AS home")
+        .selectExpr(*users.columns, "home.city_no AS home_no", "home.first_day", "home.last_day")
     )
 
 
-def calendars(rows: DataFrame, day: ColumnOrName) -> DataFrame:
-    """``user_id, calendar`` from rows that place a user in ``city_no`` on a day."""
-    return rows.groupBy("user_id").agg(collect_calendar(day))
+def calendars(rows: DataFrame, time: str = "datetime") -> DataFrame:
+    """``user_id, calendar`` from rows that place a user in ``city_no`` at a time or on a day."""
+    return rows.groupBy("user_id").agg(collect_calendar(time))
 
 
-def homes(rows: DataFrame, day: ColumnOrName, min_days: int = HOME_DAYS) -> DataFrame:
+def homes(rows: DataFrame, min_days: int = HOME_DAYS, time: str = "datetime") -> DataFrame:
     """``user_id, home_no, first_day, last_day`` for the users of such rows who have a home."""
-    return with_home(calendars(rows, day), min_days).where("home_no IS NOT NULL").drop("calendar")
+    return with_home(calendars(rows, time), min_days).where("home_no IS NOT NULL").drop("calendar")

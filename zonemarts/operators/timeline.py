@@ -1,39 +1,83 @@
 """Operators that follow each user's rows in time order.
 
 A plain window per user would sort all rows of a service account in one task. So the timelines of
-busy users are cut into short slices, which are worked on in parallel and then stitched together
-from at most two rows each. Everyone else's timeline stays in one piece, and needs no stitching.
+busy users are cut into *slices*, which are worked on in parallel and then stitched together from
+at most two rows each. Everyone else's timeline stays in one piece, and needs no stitching.
+
+Sliced rows have a column ``slice``, which rises with time and is null for the users who aren't
+busy. If nobody is, they don't have it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from zonemarts.functions.times import slot_of
+from zonemarts.operators.joins import shuffle_partitions
 from zonemarts.sources.scratch import materialize
 
-BUSY_ROWS = 100_000
-SLICE_MINUTES = 5
-
-# Up to this many busy users are named in the plan. If there are more, all timelines are sliced.
-NAMED_USERS = 10_000
+# A user is busy with more rows than one of this many equal shares of a shuffle partition.
+SHARES_PER_PARTITION = 4
+MIN_BUSY_ROWS = 50_000
+SAMPLE_FRACTION = 1 / 256
+SLICE_MINUTES = 60
 
 
-def with_slices(rows: DataFrame, counted: DataFrame | None = None) -> DataFrame:
-    """Add ``slice``: a span of ``SLICE_MINUTES`` for users over ``BUSY_ROWS`` rows, else null.
+@dataclass(frozen=True)
+class Slicing:
+    """Whose timelines to cut, and how. It only divides the work: no result depends on it.
 
-    The rows are counted right away. If they are costly to compute, pass as ``counted`` cheaper
-    ones that name each ``user_id`` at least as often. Slices only divide the work, so no result
-    depends on the count.
+    Slices are clock hours, unless a single hour is too much for a task (``has_bursts``). They are
+    then ranges of equally many rows, which costs the busy users' rows one more shuffle.
     """
-    sizes = (rows if counted is None else counted).groupBy("user_id").count()
-    busy = sizes.where(F.isnotnull("user_id") & (F.col("count") > BUSY_ROWS))
-    ids = [row.user_id for row in busy.orderBy("user_id").take(NAMED_USERS + 1)]
-    is_sliced = F.col("user_id").isin(ids) if len(ids) <= NAMED_USERS else F.lit(True)
-    return rows.withColumn("slice", F.when(is_sliced, slot_of("datetime", SLICE_MINUTES)))
+
+    busy_users: tuple[int, ...] = ()
+    has_bursts: bool = False
+
+    @classmethod
+    def plan(cls, rows: DataFrame) -> Slicing:
+        """Find the busy users in a sample of ``user_id, datetime``.
+
+        Each of them fills a share, so there are never more of them than shares.
+        """
+        shares = SHARES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        largest = (
+            rows.select("user_id", "datetime")
+            .sample(SAMPLE_FRACTION, seed=0)
+            .dropna()
+            .groupBy("user_id", slot_of("datetime", SLICE_MINUTES))
+            .count()
+            .rollup("user_id")
+            .agg(F.expr("sum(count) AS total"), F.expr("max(count) AS peak"))
+            .orderBy(F.desc("total"))
+            .take(shares + 1)
+        )
+        everyone = max((row.total for row in largest), default=0)
+        limit = max(everyone / shares, MIN_BUSY_ROWS * SAMPLE_FRACTION)
+        busy = [row for row in largest if row.user_id is not None and row.total > limit]
+        return cls(tuple(row.user_id for row in busy), any(row.peak > limit for row in busy))
+
+    def apply(self, rows: DataFrame, ties: Sequence[str] = ()) -> DataFrame:
+        """Slice rows that will be ordered by ``datetime`` and then ``ties``."""
+        rows = rows.drop("slice")
+        if not self.busy_users:
+            return rows
+        is_busy = F.col("user_id").isin(*self.busy_users)
+        if not self.has_bursts:
+            return rows.withColumn("slice", F.when(is_busy, slot_of("datetime", SLICE_MINUTES)))
+        shares = SHARES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        ranges = rows.where(is_busy).repartitionByRange(shares, "user_id", "datetime", *ties)
+        sliced = ranges.withColumn("slice", F.spark_partition_id())
+        return sliced.unionByName(rows.where(~is_busy), allowMissingColumns=True)
+
+
+def slice_key(rows: DataFrame) -> list[str]:
+    """What to group sliced rows by, besides their user."""
+    return ["slice"] if "slice" in rows.columns else []
 
 
 def with_previous(
@@ -67,14 +111,15 @@ def _with_neighbour(
     rows: DataFrame, order: list[Column], keep: Column | None, sources: dict[str, str]
 ) -> DataFrame:
     keep = F.lit(True) if keep is None else keep
-    in_slice = Window.partitionBy("user_id", "slice").orderBy(*order)
+    in_slice = Window.partitionBy("user_id", *slice_key(rows)).orderBy(*order)
     neighbours = {name: F.lag(source).over(in_slice) for name, source in sources.items()}
+    if not slice_key(rows):
+        return rows.withColumns(neighbours).where(keep)
     ends = {"opens": _opens_slice(in_slice), "closes": _closes_slice(in_slice)}
-    is_end = F.col("opens") | F.col("closes")
-    local = rows.withColumns(neighbours | ends).where(is_end | keep)
+    local = rows.withColumns(neighbours | ends).where(F.expr("opens OR closes") | keep)
 
     # The ends of all slices meet; the rows between them stay with their slice.
-    seam = Window.partitionBy("user_id", F.when(~is_end, F.col("slice"))).orderBy(*order)
+    seam = Window.partitionBy("user_id", F.expr("IF(opens OR closes, NULL, slice)")).orderBy(*order)
     stitched = {
         name: F.when(F.col("opens"), F.lag(source).over(seam)).otherwise(F.col(name))
         for name, source in sources.items()
@@ -83,32 +128,28 @@ def _with_neighbour(
 
 
 def as_of_join(
-    probes: DataFrame,
-    facts: DataFrame,
-    name: str,
-    ahead: bool = False,
-    counted: DataFrame | None = None,
+    probes: DataFrame, facts: DataFrame, name: str, slicing: Slicing, ahead: bool = False
 ) -> DataFrame:
     """Give each probe its user's latest fact at or before its time, however long ago.
 
-    Both sides have ``user_id`` and ``datetime``, which identify a fact. The struct column ``name``
-    holds the fact's time and other columns, or null if there is none. With ``ahead``, it is the
-    earliest fact at or after the probe instead. ``counted`` stands for both sides in
-    ``with_slices``, and the result is sliced.
+    Both sides have ``user_id`` and ``datetime``. The struct column ``name`` holds the fact's time
+    and other columns, or null if there is none; of simultaneous facts, the least one counts. With
+    ``ahead``, it is the earliest fact at or after the probe instead. The result is sliced.
     """
     details = [column for column in facts.columns if column not in ("user_id", "datetime")]
     packed = facts.select("user_id", "datetime", F.struct("datetime", *details).alias(name))
-    rows = with_slices(probes.unionByName(packed, allowMissingColumns=True), counted)
+    rows = slicing.apply(probes.unionByName(packed, allowMissingColumns=True))
     direction = F.desc if ahead else F.asc
     in_force = F.last(name, ignorenulls=True)
 
-    in_slice = Window.partitionBy("user_id", "slice").orderBy(direction("datetime"), "is_probe")
+    in_slice = Window.partitionBy("user_id", *slice_key(rows))
+    in_slice = in_slice.orderBy(direction("datetime"), F.desc_nulls_last(name))
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = materialize(
-        rows.withColumn("is_probe", F.isnull(name))
-        .withColumns({name: in_force.over(so_far), "closes": _closes_slice(in_slice)})
-        .where("is_probe OR closes")
-    )
+    found = {"is_probe": F.isnull(name), name: in_force.over(so_far)}
+    if not slice_key(rows):
+        return rows.withColumns(found).where("is_probe").drop("is_probe")
+    marked = rows.withColumns(found | {"closes": _closes_slice(in_slice)})
+    local = materialize(marked.where("is_probe OR closes"))
 
     # A probe that found nothing in its own slice gets the fact in force when that slice began.
     past_slices = (

@@ -1,7 +1,7 @@
 """Tracks, and the visits and routes that follow from them.
 
-A *track* says in which city a user was at each instant at which they were seen. It has one row per
-``user_id`` and ``datetime``: of simultaneous events, the one nearest its city counts.
+A *sighting* is a tagged event with ``user_id``, ``datetime`` and ``city_key``. A *track* keeps one
+per user and instant: of simultaneous ones, that which is nearest its city.
 """
 
 from __future__ import annotations
@@ -11,42 +11,60 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonemarts.functions.times import day_of
 from zonemarts.operators.events import sent_messages
 from zonemarts.operators.nearest_city import CityIndex, city_of
 from zonemarts.operators.stays import collect_calendar, merge_calendars
-from zonemarts.operators.timeline import with_previous, with_slices
+from zonemarts.operators.timeline import Slicing, slice_key, with_previous
 
+SIGHTING = ["user_id", "datetime", "city_key"]
+SIGHTING_SCHEMA = "user_id bigint, datetime timestamp_ntz, city_key bigint"
 
-def to_track(tagged: DataFrame) -> DataFrame:
-    """Reduce tagged events to a track: ``user_id, datetime, city_key, city_no``."""
-    instants = tagged.groupBy("user_id", "datetime").agg(F.min("city_key").alias("city_key"))
-    return instants.withColumn("city_no", city_of())
 
+def message_sightings(events: DataFrame, cities: CityIndex) -> DataFrame:
+    """Where and when users were seen sending a message."""
+    return cities.tag(sent_messages(events)).select(SIGHTING)
 
-def message_track(events: DataFrame, cities: CityIndex) -> DataFrame:
-    """The track of the located messages that each user sent."""
-    return to_track(cities.tag(sent_messages(events)))
+
+def to_track(sightings: DataFrame) -> DataFrame:
+    """The track, with ``city_no``, in no order."""
+    instants = sightings.groupBy("user_id", "datetime").agg(F.expr("min(city_key) AS city_key"))
+    return instants.select("*", city_of())
 
 
-def sliced_track(events: DataFrame, cities: CityIndex) -> DataFrame:
-    """``message_track``, ready to be followed in time order. Slicing reads the senders alone."""
-    senders = events.select(F.col("message_from").alias("user_id"))
-    return with_slices(message_track(events, cities), counted=senders)
+def sliced_track(sightings: DataFrame, slicing: Slicing) -> DataFrame:
+    """The track, with ``city_no``, ready to be followed in time order.
 
+    Simultaneous sightings are dropped within the sort that the next step needs anyway. Only a
+    burst, which may consist of them, has to be thinned out before it is shuffled.
+    """
+    if slicing.has_bursts:
+        return slicing.apply(to_track(sightings))
+    rows = slicing.apply(sightings.select(SIGHTING))
+    in_order = Window.partitionBy("user_id", *slice_key(rows)).orderBy("datetime", "city_key")
+    return (
+        rows.withColumn("time_before", F.lag("datetime").over(in_order))
+        .where("time_before IS DISTINCT FROM datetime")
+        .select(*rows.columns, city_of())
+    )
 
-def first_sighting(tagged: DataFrame) -> DataFrame:
-    """The first row of each user's track, in one aggregation over tagged events."""
-    first = tagged.groupBy("user_id").agg(F.min(F.struct("datetime", "city_key")).alias("first"))
-    return first.select("user_id", "first.*").withColumn("city_no", city_of())
 
+def message_track(events: DataFrame, cities: CityIndex) -> DataFrame:
+    """The sliced track of the located messages that each user sent."""
+    return sliced_track(message_sightings(events, cities), Slicing.plan(sent_messages(events)))
 
-def last_sighting(tagged: DataFrame) -> DataFrame:
-    """The last row of each user's track, in one aggregation over tagged events."""
-    latest = F.max(F.struct("datetime", F.expr("-city_key AS closeness"))).alias("last")
-    last = tagged.groupBy("user_id").agg(latest)
+
+def first_sighting(sightings: DataFrame) -> DataFrame:
+    """The first row of each user's track, in one aggregation."""
+    first = sightings.groupBy("user_id").agg(F.expr("min(struct(datetime, city_key)) AS first"))
+    return first.select("user_id", "first.*", city_of("first.city_key"))
+
+
+def last_sighting(sightings: DataFrame) -> DataFrame:
+    """The last row of each user's track, in one aggregation."""
+    latest = F.expr("max(struct(datetime, -city_key AS closeness)) AS last")
+    last = sightings.groupBy("user_id").agg(latest)
     rows = last.selectExpr("user_id", "last.datetime", "-last.closeness AS city_key")
-    return rows.withColumn("city_no", city_of())
+    return rows.select("*", city_of())
 
 
 def visits(track: DataFrame) -> DataFrame:
@@ -55,7 +73,7 @@ def visits(track: DataFrame) -> DataFrame:
     Both are null for a user's first visit. The track A A B A has three visits.
     """
     return with_previous(
-        track.select("user_id", "slice", "datetime", "city_no"),
+        track.select("user_id", *slice_key(track), "datetime", "city_no"),
         keep=F.expr("previous_no IS DISTINCT FROM city_no"),
         previous_no="city_no",
         previous_time="datetime",
@@ -76,39 +94,49 @@ def journeys(track: DataFrame, cities: CityIndex, keys: Sequence[str] = ("user_i
     Each slice is summed up first. A key's task then receives one row per slice, and gathers
     nothing larger than the route itself.
     """
-    in_order = Window.partitionBy(*keys).orderBy("last_time")
-    came_from = F.lag("city").over(in_order)
+    legs = _legs(track, cities, [*keys, *slice_key(track)])
+    if not slice_key(track):
+        return legs
+    came_from = F.lag(F.expr("element_at(route, -1)")).over(
+        Window.partitionBy(*keys).orderBy("last_time")
+    )
     new_stops = F.expr("IF(came_from = route[0], slice(route, 2, size(route)), route)")
-    piece = F.expr("IF(size(route) > 0, struct(last_time, route), NULL)")
+    pieces = "collect_list(IF(size(route) > 0, struct(last_time, route), NULL))"
     return (
-        _legs(track, cities, keys)
-        .withColumn("came_from", came_from)
+        legs.withColumn("came_from", came_from)
         .withColumn("route", new_stops)
         .groupBy(*keys)
         .agg(
-            F.min("first_time").alias("first_time"),
-            F.max("last_time").alias("last_time"),
-            F.max_by("city_no", "last_time").alias("city_no"),
+            F.expr("min(first_time) AS first_time"),
+            F.expr("max(last_time) AS last_time"),
+            F.expr("max_by(city_no, last_time) AS city_no"),
             merge_calendars(),
-            F.flatten(F.sort_array(F.collect_list(piece))["route"]).alias("route"),
+            F.expr(f"flatten(sort_array({pieces}).route) AS route"),
         )
     )
 
 
-def _legs(track: DataFrame, cities: CityIndex, keys: Sequence[str]) -> DataFrame:
-    """The journey within each slice, with the name of its last ``city``."""
-    in_slice = Window.partitionBy(*keys, "slice").orderBy("datetime")
-    stays = F.lag("city_no").over(in_slice).eqNullSafe(F.col("city_no"))
-    arrival = F.expr("IF(stays, NULL, struct(datetime, city))")
+def _legs(track: DataFrame, cities: CityIndex, keys: list[str]) -> DataFrame:
+    """The journey within each slice. Only its last row and those with a new city or day matter."""
+    in_order = Window.partitionBy(keys).orderBy("datetime")
+    neighbours = {
+        "previous_no": F.lag("city_no").over(in_order),
+        "previous_time": F.lag("datetime").over(in_order),
+        "next_time": F.lead("datetime").over(in_order),
+    }
+    arrives = "previous_no IS DISTINCT FROM city_no"
+    changes = track.withColumns(neighbours).where(
+        f"{arrives} OR date(previous_time) < date(datetime) OR next_time IS NULL"
+    )
+    arrivals = f"collect_list(IF({arrives}, struct(datetime, city), NULL))"
     return (
-        cities.named(track.withColumn("stays", stays))
-        .groupBy(*keys, "slice")
+        cities.named(changes)
+        .groupBy(keys)
         .agg(
-            F.min("datetime").alias("first_time"),
-            F.max("datetime").alias("last_time"),
-            F.max_by("city_no", "datetime").alias("city_no"),
-            collect_calendar(day_of()),
-            F.sort_array(F.collect_list(arrival))["city"].alias("route"),
+            F.expr("min(datetime) AS first_time"),
+            F.expr("max(datetime) AS last_time"),
+            F.expr("max_by(city_no, datetime) AS city_no"),
+            collect_calendar(),
+            F.expr(f"sort_array({arrivals}).city AS route"),
         )
-        .withColumn("city", F.element_at("route", -1))
     )

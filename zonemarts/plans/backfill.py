@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonemarts.functions.parsing import parse_day, parse_digits
-from zonemarts.operators.events import EVENT_TYPES
 from zonemarts.operators.joins import broadcast_if_small
 from zonemarts.operators.nearest_city import CityIndex
 from zonemarts.plans import zone_statistics as zones
 from zonemarts.plans.publishing import ZONE_STATISTICS
-from zonemarts.sources.scratch import materialize, materialize_counted, scratch_scope
+from zonemarts.sources.scratch import materialize, scratch_scope
 
 DEPTH_DIGITS = 4
 
@@ -67,21 +66,19 @@ def backfill_zone_statistics(
             .groupBy("last_day")
             .agg(F.max_by("first_day", "request_id").alias("first_day"))
         )
-        runs = windows.orderBy("last_day").collect()
+        runs = sorted(windows.collect())
         if not runs:
             return []
         covered = F.col("date").between(min(run.first_day for run in runs), runs[-1].last_day)
-        days = materialize_counted(_window_days(windows).selectExpr("last_day AS run_date", "date"))
-        keys = ["run_date"]
+        days = _window_days(windows).selectExpr("last_day AS run_date", "date")
+        day_count = sum((run.last_day - run.first_day).days + 1 for run in runs)
+        keys, run_dates = ["run_date"], [run.last_day for run in runs]
         senders = (
-            zones.sender_counts(events.where(covered), cities, ["date"])
-            .join(broadcast_if_small(*days), "date")
-            .groupBy(*keys, *zones.ZONE_WEEK, "sender")
-            .agg(*(F.sum(f"week_{kind}").alias(f"week_{kind}") for kind in EVENT_TYPES))
+            zones.sender_months(events.where(covered), cities, ["date"])
+            .join(broadcast_if_small(days, day_count), "date")
+            .groupBy(*keys, *zones.SENDER_MONTH)
+            .agg(*(F.sum(name).alias(name) for name in zones.MONTH_WEEKS))
         )
         totals = zones.with_month_totals(zones.weekly_counts(senders, keys), cities, keys)
-        all_runs = materialize(zones.weeks_with_messages(totals))
-        for run in runs:
-            rows = all_runs.where(F.col("run_date") == run.last_day).drop("run_date")
-            ZONE_STATISTICS.write(rows, out_path, run.last_day)
-    return [run.last_day for run in runs]
+        ZONE_STATISTICS.write_runs(zones.weeks_with_messages(totals), out_path, run_dates)
+    return run_dates

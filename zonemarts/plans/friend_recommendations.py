@@ -7,12 +7,13 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonemarts.concurrency import in_parallel
 from zonemarts.functions.columns import PAIR
 from zonemarts.functions.times import local_time
-from zonemarts.operators.events import user_points
-from zonemarts.operators.friends import NEAR_KM, recommended_pairs, with_pair_zone
+from zonemarts.operators import friends
+from zonemarts.operators.friends import NEAR_KM, recommended_pairs
 from zonemarts.operators.nearest_city import CityIndex
-from zonemarts.operators.social import messaged_pairs
+from zonemarts.operators.social import with_messaged
 from zonemarts.sources.scratch import materialize
 
 SCHEMA = """
@@ -23,9 +24,13 @@ SCHEMA = """
 
 def zoned_recommendations(events: DataFrame, cities: CityIndex, km: float = NEAR_KM) -> DataFrame:
     """Recommended pairs with ``datetime, zone_id, timezone`` of their most central point."""
-    points = materialize(user_points(events))
-    pairs = recommended_pairs(events, km, points).select(PAIR)
-    zoned = with_pair_zone(pairs, points, cities)
+    points, _ = evidence = friends.stored_evidence(events, times=True)
+    pairs, central = in_parallel(
+        events.sparkSession,
+        lambda: recommended_pairs(events, km, evidence).select(PAIR),
+        lambda: materialize(friends.central_points(points, cities)),
+    )
+    zoned = friends.with_pair_zone(pairs, central)
     return cities.describe(zoned, zone_id="city", timezone="timezone").drop("city_no")
 
 
@@ -47,11 +52,13 @@ def recommendation_changes(
     ``change`` is ``kept``, ``new``, ``messaged`` (dropped because the two now write to each other)
     or ``expired`` (dropped because the evidence left the window).
     """
-    old = recommended_pairs(old_events, km).selectExpr(*PAIR, "true AS in_old")
-    new = recommended_pairs(new_events, km).selectExpr(*PAIR, "true AS in_new")
-    writing = messaged_pairs(new_events).selectExpr(*PAIR, "true AS wrote")
+    old, new = in_parallel(
+        new_events.sparkSession,
+        lambda: recommended_pairs(old_events, km).selectExpr(*PAIR, "true AS in_old"),
+        lambda: recommended_pairs(new_events, km).selectExpr(*PAIR, "true AS in_new"),
+    )
     change = """
         CASE WHEN in_old AND in_new THEN 'kept' WHEN in_new THEN 'new'
              WHEN wrote THEN 'messaged' ELSE 'expired' END AS change
     """
-    return old.join(new, PAIR, "full").join(writing, PAIR, "left").selectExpr(*PAIR, change)
+    return with_messaged(old.join(new, PAIR, "full"), new_events, "wrote").selectExpr(*PAIR, change)

@@ -11,10 +11,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonemarts.concurrency import in_parallel
+from zonemarts.operators import tracks
 from zonemarts.operators.events import filed_after, filed_until
 from zonemarts.operators.nearest_city import CityIndex
-from zonemarts.operators.timeline import with_next, with_slices
-from zonemarts.operators.tracks import message_track, to_track, visits
+from zonemarts.operators.timeline import Slicing, with_next
 from zonemarts.plans import user_locations
 from zonemarts.plans.zone_statistics import ZONE_WEEK, zone_events
 from zonemarts.sources.scratch import materialize, scratch_scope
@@ -100,8 +101,8 @@ class CityHistoryTable:
     """The periods that each user spent in each city, without gaps or overlaps.
 
     Periods alone can't be split: after a late message from elsewhere, the stay resumes at the next
-    message from the old city. The table therefore keeps the users' tracks beside it. Both are tied
-    to the city list that they were built with.
+    message from the old city. The table therefore keeps the users' sightings beside it. Both are
+    tied to the city list that they were built with.
     """
 
     SCHEMA = """
@@ -110,8 +111,7 @@ class CityHistoryTable:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = VersionedTable(spark, f"{path}/periods", self.SCHEMA)
-        track_schema = "user_id bigint, datetime timestamp_ntz, city_key bigint"
-        self._track = Ledger(spark, f"{path}/track", track_schema)
+        self._sightings = Ledger(spark, f"{path}/sightings", tracks.SIGHTING_SCHEMA)
 
     def read(self) -> DataFrame:
         """``user_id, valid_from, valid_to, city``; a user's current period has no ``valid_to``."""
@@ -127,16 +127,18 @@ class CityHistoryTable:
             return
         batch = _batch_of(through)
         with scratch_scope(self.table.spark):
-            added = self._track.append(message_track(fresh, cities), batch)
-            cuts = materialize(added.groupBy("user_id").agg(F.min("datetime").alias("cut")))
-            stored = self.table.read()
+            added = self._sightings.append(tracks.message_sightings(fresh, cities), batch)
+            sightings, stored = self._sightings.read(before=batch + 1), self.table.read()
+            cuts, slicing = in_parallel(
+                self.table.spark,
+                lambda: materialize(added.groupBy("user_id").agg(F.min("datetime").alias("cut"))),
+                lambda: Slicing.plan(sightings),
+            )
             # A period that began before the cut still begins then; its start stands for its rows.
             head = stored.join(cuts, "user_id").where("valid_from < cut")
-            tail = self._track.read(before=batch + 1).join(cuts, "user_id").where("datetime >= cut")
-            track = head.selectExpr("user_id", "valid_from AS datetime", "city_no").union(
-                to_track(tail).select("user_id", "datetime", "city_no")
-            )
-            track = with_slices(track, counted=self._track.read(before=batch + 1))
-            periods = cities.named(with_next(visits(track), valid_to="datetime"))
+            starts = head.selectExpr("user_id", "valid_from AS datetime", "city_no AS city_key")
+            tail = sightings.join(cuts, "user_id").where("datetime >= cut").drop("cut")
+            visits = tracks.visits(tracks.sliced_track(starts.unionByName(tail), slicing))
+            periods = cities.named(with_next(visits, valid_to="datetime"))
             rebuilt = periods.withColumnRenamed("datetime", "valid_from").select(stored.columns)
             self.table.replace(stored.join(cuts, "user_id", "left_anti").union(rebuilt), batch)

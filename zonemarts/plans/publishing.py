@@ -7,6 +7,7 @@ import hashlib
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from zonemarts.plans import friend_recommendations, user_locations, zone_statist
 from zonemarts.sources import files
 from zonemarts.sources.cities import read_cities
 from zonemarts.sources.event_log import DateWindow, read_log_window
-from zonemarts.sources.scratch import scratch_scope
+from zonemarts.sources.scratch import materialize, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -37,6 +38,18 @@ class Mart:
         """Replace this run date's folder, also with no rows, and leave all others alone."""
         files.write_folder(rows, self.folder(out_path, run_date))
 
+    def write_runs(self, rows: DataFrame, out_path: str, run_dates: Sequence[dt.date]) -> None:
+        """Like ``write`` for several runs at once, told apart by a column ``run_date``."""
+        spark, rows = rows.sparkSession, materialize(rows.withColumnRenamed("run_date", "date"))
+        writer = rows.hint("rebalance", "date").write.partitionBy("date").mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(f"{out_path}/{self.name}")
+        with_rows = {row.date for row in rows.select("date").distinct().collect()}
+        for run_date in run_dates:
+            if run_date in with_rows:
+                files.touch(spark, f"{self.folder(out_path, run_date)}/{files.SUCCESS_MARKER}")
+            else:
+                self.write(rows.drop("date").limit(0), out_path, run_date)
+
     def read(self, spark: SparkSession, out_path: str, run_date: dt.date) -> DataFrame:
         """One run's rows. A folder that was never finished is an error, not a short table."""
         return self.read_runs(spark, out_path, [run_date]).drop("run_date")
@@ -106,7 +119,7 @@ def publish_marts(
 
 def published_counts(spark: SparkSession, out_path: str, run_date: dt.date) -> DataFrame:
     """One row per mart, in publishing order, with the number of rows in its folder."""
-    first, *others = (
+    counts = (
         mart.read(spark, out_path, run_date).select(
             F.lit(position).alias("position"),
             F.lit(mart.name).alias("mart"),
@@ -115,9 +128,7 @@ def published_counts(spark: SparkSession, out_path: str, run_date: dt.date) -> D
         )
         for position, mart in enumerate(MARTS, start=1)
     )
-    for other in others:
-        first = first.union(other)
-    return first
+    return reduce(DataFrame.union, counts)
 
 
 def city_overview(cities: CityIndex, out_path: str, run_date: dt.date) -> DataFrame:

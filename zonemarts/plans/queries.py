@@ -8,10 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonemarts.concurrency import in_parallel
 from zonemarts.functions.columns import PAIR
-from zonemarts.functions.times import day_of
 from zonemarts.operators import stays, tracks
-from zonemarts.operators.events import sent_messages
 from zonemarts.operators.friends import recommended_pairs
 from zonemarts.plans import backfill, incremental, publishing
 from zonemarts.plans import friend_recommendations as friends
@@ -22,7 +21,8 @@ from zonemarts.sources.snapshot import NEXT_RUN_WINDOW, RUN_DATE, RUN_WINDOW, Sn
 
 
 def _restored_run(data: Snapshot, out_path: str) -> publishing.MartRun:
-    return publishing.MartRun(RUN_WINDOW, data.restore_log(), data.restore_city_file(), out_path)
+    inputs = in_parallel(data.spark, lambda: data.restore_log(RUN_WINDOW), data.restore_city_file)
+    return publishing.MartRun(RUN_WINDOW, *inputs, out_path)
 
 
 def _publish(data: Snapshot, marts: Sequence[publishing.Mart]) -> str:
@@ -127,7 +127,7 @@ def user_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _current_cities(data: Snapshot) -> DataFrame:
-    last_seen = tracks.last_sighting(data.cities.tag(sent_messages(data.events)))
+    last_seen = tracks.last_sighting(tracks.message_sightings(data.events, data.cities))
     return users.current_cities(last_seen, data.cities)
 
 
@@ -144,7 +144,7 @@ def local_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def home_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The home of each user who has one, and the run of days that makes it so."""
     data = Snapshot(spark, data_dir)
-    homes = stays.homes(tracks.message_track(data.events, data.cities), day_of())
+    homes = stays.homes(tracks.message_track(data.events, data.cities))
     named = data.cities.named(homes, home_city="home_no")
     return named.select("user_id", "home_city", "first_day", "last_day")
 
@@ -152,7 +152,7 @@ def home_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every arrival of a user in a city, and where they came from."""
     data = Snapshot(spark, data_dir)
-    visits = tracks.visits(tracks.sliced_track(data.events, data.cities))
+    visits = tracks.visits(tracks.message_track(data.events, data.cities))
     named = data.cities.named(visits, city="city_no", came_from="previous_no")
     return named.selectExpr("user_id", "datetime AS arrived_at", "city", "came_from")
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from zonemarts.functions.times import local_time
 from zonemarts.operators.nearest_city import CityIndex
 from zonemarts.operators.stays import HOME_DAYS, with_home
-from zonemarts.operators.tracks import journeys, sliced_track
+from zonemarts.operators.tracks import journeys, message_track
 
 SCHEMA = """
     user_id bigint, act_city string, home_city string, travel_array array<string>,
@@ -28,7 +28,7 @@ def user_locations(events: DataFrame, cities: CityIndex, home_days: int = HOME_D
     most recently wrote on ``home_days`` days in a row, or null. ``travel_array`` lists the cities
     in the order visited; a return counts as a new visit. All come from one pass, without a join.
     """
-    users = with_home(journeys(sliced_track(events, cities), cities), home_days)
+    users = with_home(journeys(message_track(events, cities), cities), home_days)
     named = cities.named(current_cities(users, cities, "last_time"), home_city="home_no")
     return named.selectExpr(
         "user_id",

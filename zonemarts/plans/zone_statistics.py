@@ -28,6 +28,9 @@ from zonemarts.operators.tracks import first_sighting
 from zonemarts.sources.scratch import materialize
 
 ZONE_WEEK = ["month", "week", "city_no"]
+SENDER_MONTH = ["month", "city_no", "event_type", "sender"]
+# A month reaches into six weeks at most.
+MONTH_WEEKS = [f"in_week_{number}" for number in range(1, 7)]
 MEASURES = (*EVENT_TYPES, "user")
 COUNTS = [f"{period}_{measure}" for measure in MEASURES for period in ("month", "week")]
 SCHEMA = "month date, week date, city string, " + ", ".join(f"{name} bigint" for name in COUNTS)
@@ -38,28 +41,38 @@ def zone_events(events: DataFrame, cities: CityIndex) -> DataFrame:
     return cities.tag(timed(events).where(is_type(*EVENT_TYPES))).select("*", *period_of())
 
 
-def sender_counts(events: DataFrame, cities: CityIndex, keys: Sequence[str] = ()) -> DataFrame:
-    """Events of each type per zone, week and message ``sender``: all that the mart needs of them."""
-    sender = F.when(is_type(MESSAGE), F.col("message_from")).alias("sender")
-    grouped = zone_events(events, cities).groupBy(*keys, *ZONE_WEEK, sender)
-    return grouped.agg(*count_by_type("week_{}"))
+def message_sender() -> Column:
+    """The ``sender`` of a message; null for other events."""
+    return F.expr(f"IF(event_type = '{MESSAGE}', message_from, NULL) AS sender")
 
 
-def weekly_counts(senders: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Sum ``sender_counts`` per zone and week.
+def sender_months(events: DataFrame, cities: CityIndex, keys: Sequence[str] = ()) -> DataFrame:
+    """All that the mart needs of the events: per ``SENDER_MONTH``, their number in each week.
 
-    Distinct senders can't be added up over weeks. So each sender is also counted in the first of
-    their weeks in the month (``first_user``), and those counts do add up to the month's.
+    A sender's weeks stand side by side in one row. So the senders are shuffled once, and serve the
+    distinct counts of both weeks and months.
     """
-    own_weeks = Window.partitionBy(*keys, "month", "city_no", "sender")
+    week_no = F.expr("datediff(week, trunc(month, 'week')) DIV 7")
+    counts = (F.expr(f"count_if(week_no = {n}) AS {name}") for n, name in enumerate(MONTH_WEEKS))
+    rows = zone_events(events, cities).select("*", week_no.alias("week_no"), message_sender())
+    return rows.groupBy(*keys, *SENDER_MONTH).agg(*counts)
+
+
+def weekly_counts(senders: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Sum ``sender_months`` per zone and week, with ``month_user`` on the weeks with a message."""
+    weeks = ", ".join(
+        f"struct({7 * n} AS days, sum({name}) AS events, count(IF({name} > 0, sender, NULL)) users)"
+        for n, name in enumerate(MONTH_WEEKS)
+    )
+    by_type = (f"sum(IF(event_type = '{kind}', events, 0)) AS week_{kind}" for kind in EVENT_TYPES)
     return (
-        senders.withColumn("first_week", F.min("week").over(own_weeks))
-        .groupBy(*keys, *ZONE_WEEK)
-        .agg(
-            *(F.sum(f"week_{kind}").alias(f"week_{kind}") for kind in EVENT_TYPES),
-            F.count("sender").alias("week_user"),
-            F.expr("count_if(sender IS NOT NULL AND week = first_week) AS first_user"),
-        )
+        senders.groupBy(*keys, "month", "city_no", "event_type")
+        .agg(F.expr(f"array({weeks}) AS weeks"), F.expr("count(sender) AS senders"))
+        .selectExpr("*", "inline(weeks)")
+        .where("events > 0")
+        .repartition(*keys, "month", "city_no")
+        .groupBy(*keys, "month", F.expr("trunc(month, 'week') + days AS week"), "city_no")
+        .agg(*map(F.expr, [*by_type, "sum(users) AS week_user", "max(senders) AS month_user"]))
     )
 
 
@@ -67,8 +80,8 @@ def with_month_totals(weeks: DataFrame, cities: CityIndex, keys: Sequence[str] =
     """Put ``weekly_counts`` into the mart's columns, with zeros where there was nothing."""
     month = Window.partitionBy(*keys, "month", "city_no")
     totals = {f"month_{kind}": F.sum(f"week_{kind}").over(month) for kind in EVENT_TYPES}
-    summed = weeks.withColumns({**totals, "month_user": F.sum("first_user").over(month)})
-    return cities.named(summed).select(*keys, "month", "week", "city", *COUNTS)
+    summed = weeks.withColumns({**totals, "month_user": F.max("month_user").over(month)})
+    return cities.named(summed).selectExpr(*keys, "month", "week", "city", *COUNTS)
 
 
 def weeks_with_messages(totals: DataFrame) -> DataFrame:
@@ -83,7 +96,7 @@ def weeks_with_messages(totals: DataFrame) -> DataFrame:
 
 def active_zone_statistics(events: DataFrame, cities: CityIndex) -> DataFrame:
     """The mart's counts for every zone and week with any event, with zeros instead of nulls."""
-    return with_month_totals(weekly_counts(sender_counts(events, cities)), cities)
+    return with_month_totals(weekly_counts(sender_months(events, cities)), cities)
 
 
 def zone_statistics(events: DataFrame, cities: CityIndex) -> DataFrame:
@@ -93,7 +106,7 @@ def zone_statistics(events: DataFrame, cities: CityIndex) -> DataFrame:
 
 def all_zone_statistics(events: DataFrame, cities: CityIndex) -> DataFrame:
     """The mart's counts for every listed city in every period that occurs; never null."""
-    weeks = materialize(weekly_counts(sender_counts(events, cities)))
+    weeks = materialize(weekly_counts(sender_months(events, cities)))
     calendar = cities.for_each(weeks.select("month", "week").distinct())
     return with_month_totals(calendar.join(weeks, ZONE_WEEK, "left").fillna(0), cities)
 

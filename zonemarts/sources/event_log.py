@@ -54,14 +54,26 @@ def read_log_window(spark: SparkSession, path: str, window: DateWindow) -> DataF
     return reader.parquet(*(f"{path}/{name}" for name in present)).where(window.holds())
 
 
-def _day_writer(log: DataFrame) -> DataFrameWriter:
+def is_grouped_by_day(log: DataFrame) -> bool:
+    """Whether stored rows lie day by day, so that writing them unshuffled makes few files."""
+    pieces = log.select(F.spark_partition_id().alias("task"), "date").distinct()
+    fewest = "count(DISTINCT task) + count(DISTINCT date)"
+    return pieces.agg(F.expr(f"count(*) <= 2 * ({fewest})")).first()[0]
+
+
+def _day_writer(log: DataFrame, regroup: bool = True) -> DataFrameWriter:
     # Rebalancing spreads a busy day over many tasks and packs quiet days into few files.
-    return log.select(LOG_COLUMNS).hint("rebalance", "date").write.partitionBy("date")
+    rows = log.select(LOG_COLUMNS)
+    return (rows.hint("rebalance", "date") if regroup else rows).write.partitionBy("date")
 
 
-def write_log(log: DataFrame, path: str) -> None:
-    """Write rows as the whole log, in place of whatever days it had."""
-    _day_writer(log).option("partitionOverwriteMode", "static").mode("overwrite").parquet(path)
+def write_log(log: DataFrame, path: str, regroup: bool = True) -> None:
+    """Write rows as the whole log, in place of whatever days it had.
+
+    Turn ``regroup`` off to save the shuffle if the rows are grouped by day already.
+    """
+    writer = _day_writer(log, regroup).option("partitionOverwriteMode", "static")
+    writer.mode("overwrite").parquet(path)
 
 
 def replace_days(log: DataFrame, path: str) -> None:

@@ -6,6 +6,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -25,6 +26,18 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    system, location = resolve(spark, path)
+    if not system.rename(location, resolve(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a folder."""
+    system, location = resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """Names directly inside a folder; none if the folder doesn't exist."""
     system, location = resolve(spark, path)
@@ -35,8 +48,7 @@ def children(spark: SparkSession, path: str) -> list[str]:
 
 def write_folder(rows: DataFrame, path: str) -> None:
     """Write rows as the whole content of a Parquet folder, and mark it complete at the end."""
-    marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-    rows.write.options(**marked).mode("overwrite").parquet(path)
+    rows.write.option(MARKER_OPTION, "true").mode("overwrite").parquet(path)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

@@ -10,16 +10,20 @@ Each application works in one new folder of its own. Only folders made there are
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from zonemarts.concurrency import in_parallel
 from zonemarts.sources import files
 
 _application_folders: dict[tuple[str, str], str] = {}
+_folders_lock = threading.Lock()
 _scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -36,14 +40,16 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def _application_folder(spark: SparkSession) -> str:
-    key = (spark.sparkContext.applicationId, shared_root(spark))
-    if key not in _application_folders:
-        path = f"{key[1].rstrip('/')}/zonemarts-{uuid.uuid4().hex}"
-        system, location = files.resolve(spark, path)
-        system.mkdirs(location)
-        system.deleteOnExit(location)
-        _application_folders[key] = path
-    return _application_folders[key]
+    with _folders_lock:
+        root = shared_root(spark)
+        key = (spark.sparkContext.applicationId, root)
+        if key not in _application_folders:
+            path = f"{root.rstrip('/')}/zonemarts-{uuid.uuid4().hex}"
+            system, location = files.resolve(spark, path)
+            system.mkdirs(location)
+            system.deleteOnExit(location)
+            _application_folders[key] = path
+        return _application_folders[key]
 
 
 def _remove_own(spark: SparkSession, path: str) -> None:
@@ -73,7 +79,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def _store(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    rows.write.option(files.MARKER_OPTION, "false").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -82,6 +88,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, scratch_folder(rows.sparkSession, "table"))
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """``materialize`` for several tables that don't depend on each other, side by side."""
+    return in_parallel(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))
+
+
 def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
     """Like ``materialize``, and count the stored rows, or those of them that meet ``where``."""
     stored = materialize(rows)

@@ -15,7 +15,7 @@ from zonemarts.operators.events import filed_until, flatten
 from zonemarts.operators.nearest_city import CityIndex
 from zonemarts.sources import schemas
 from zonemarts.sources.cities import typed_cities, write_city_file
-from zonemarts.sources.event_log import DateWindow, write_log
+from zonemarts.sources.event_log import DateWindow, is_grouped_by_day, write_log
 from zonemarts.sources.scratch import scratch_folder
 
 RUN_DATE = dt.date(2022, 3, 31)
@@ -68,10 +68,11 @@ class Snapshot:
     def run_requests(self) -> DataFrame:
         return self._table("run_requests", schemas.RUN_REQUESTS_SCHEMA)
 
-    def restore_log(self) -> str:
-        """Write the log, unchanged, as day folders in scratch space and return their root."""
+    def restore_log(self, window: DateWindow | None = None) -> str:
+        """Write the log or a window of it, unchanged, as scratch day folders. Returns the root."""
         path = scratch_folder(self.spark, "log")
-        write_log(self.log, path)
+        rows = self.log.where(window.holds()) if window else self.log
+        write_log(rows, path, regroup=not is_grouped_by_day(rows))
         return path
 
     def restore_city_file(self) -> str:

@@ -6,6 +6,8 @@ that stops halfway therefore leaves the table as it was, and repeating a batch c
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -13,6 +15,9 @@ from zonemarts.sources import files
 
 _PREFIX = "batch="
 
+# A keyed table is rewritten once its pending changes reach this share of its size.
+REWRITE_SHARE = 0.2
+
 
 class _BatchFolders:
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
@@ -34,7 +39,10 @@ class _BatchFolders:
         numbers = sorted(int(name.removeprefix(_PREFIX)) for name in names)
         return [n for n in numbers if (before is None or n < before) and self.has(n)]
 
-    def _read(self, batches: list[int]) -> DataFrame:
+    def size_of(self, batches: list[int]) -> int:
+        return sum(files.size_of(self.spark, self._folder(batch)) for batch in batches)
+
+    def read_batches(self, batches: list[int]) -> DataFrame:
         if not batches:
             return files.no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*map(self._folder, batches))
@@ -50,12 +58,12 @@ class Ledger(_BatchFolders):
     """An append-only table: each batch adds rows, and the table is all batches together."""
 
     def read(self, before: int | None = None) -> DataFrame:
-        return self._read(self.batches(before))
+        return self.read_batches(self.batches(before))
 
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
         """Add a batch unless it is there already. Returns the batch's stored rows."""
         self._write(rows, batch)
-        return self._read([batch])
+        return self.read_batches([batch])
 
 
 class VersionedTable(_BatchFolders):
@@ -72,7 +80,7 @@ class VersionedTable(_BatchFolders):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The latest version, or the one that batch ``before`` started from."""
-        return self._read(self.batches(before)[-1:])
+        return self.read_batches(self.batches(before)[-1:])
 
     def replace(self, rows: DataFrame, batch: int) -> DataFrame:
         """Make ``rows`` the version of this batch unless it is there already, and return it."""
@@ -83,9 +91,49 @@ class VersionedTable(_BatchFolders):
             self._complete.discard(superseded)
             system, location = files.resolve(self.spark, self._folder(superseded))
             system.delete(location, True)
-        return self._read([batch])
+        return self.read_batches([batch])
 
     def upsert(self, changes: DataFrame, key: list[str], batch: int) -> DataFrame:
         """Insert the changed rows, each in place of the stored row with its key."""
         untouched = self.read(before=batch).join(changes, key, "left_anti")
         return self.replace(untouched.unionByName(changes), batch)
+
+
+class KeyedTable:
+    """A large table with one row per key, of which a batch may change only a few.
+
+    Rewriting it each time would make every batch as costly as the table is large. So a batch stores
+    just its changes, and they are folded into a new version once they reach ``REWRITE_SHARE`` of
+    the last one. Until then ``read`` folds them in. ``merge`` does the folding: it reduces stored
+    and changed rows to one per key, or to none for a key that is deleted.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        self._versions = VersionedTable(spark, f"{path}/versions", schema)
+        self._changes = Ledger(spark, f"{path}/changes", schema)
+        self._merge = merge
+
+    def _layers(self, before: int | None) -> tuple[list[int], list[int]]:
+        """The latest version, if there is one, and the batches of changes since."""
+        version = self._versions.batches(before)[-1:]
+        return version, [n for n in self._changes.batches(before) if n > max(version, default=-1)]
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as of now, or as batch ``before`` found it."""
+        version, pending = self._layers(before)
+        stored = self._versions.read_batches(version)
+        if not pending:
+            return stored
+        return self._merge(stored.union(self._changes.read_batches(pending))).select(stored.columns)
+
+    def upsert(self, changes: DataFrame, batch: int) -> None:
+        """Apply a batch's changed rows unless they are there already."""
+        if not self._versions.batches(before=batch):
+            self._versions.replace(self._merge(changes), batch)
+            return
+        self._changes.append(changes, batch)
+        version, pending = self._layers(batch + 1)
+        if self._changes.size_of(pending) >= REWRITE_SHARE * self._versions.size_of(version):
+            self._versions.replace(self.read(batch + 1), batch)

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,24 +56,29 @@ class StreamJob(ABC):
         writer = self.transform(stream).writeStream.outputMode(self.output_mode)
         return {"main": writer.foreachBatch(store)}
 
-    def start(self, inbox: str, every: str | None = None) -> list[StreamingQuery]:
-        """Resume from the checkpoints: at an interval such as ``5 minutes``, or for one pass."""
+    @contextmanager
+    def running(self, inbox: str, every: str | None = None) -> Iterator[list[StreamingQuery]]:
+        """Resume from the checkpoints, and stop at the end of the block.
+
+        The queries look for new files at an interval such as ``5 minutes``, or else just once.
+        """
         stream = self.spark.readStream.schema(self.input_schema).parquet(inbox)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return [
-            writer.trigger(**trigger).start(checkpointLocation=f"{self.path}/checkpoints/{name}")
-            for name, writer in self.writers(stream).items()
-        ]
+        queries = []
+        try:
+            for name, writer in self.writers(stream).items():
+                checkpoint = f"{self.path}/checkpoints/{name}"
+                queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
+            yield queries
+        finally:
+            for query in queries:
+                query.stop()
 
     def catch_up(self, inbox: str) -> None:
         """Process the files that have arrived since the last pass, then stop."""
-        queries = self.start(inbox)
-        try:
+        with self.running(inbox) as queries:
             for query in queries:
                 query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
 
 
 def is_on_time() -> Column:
@@ -110,8 +117,8 @@ class SealingJob(OnTimeJob):
         self.state = VersionedTable(spark, f"{path}/state", self.state_schema)
 
     @abstractmethod
-    def advance(self, state: DataFrame, rows: DataFrame, open_from: dt.date, batch: int) -> DataFrame:
-        """Publish what is final, now that days before ``open_from`` are. Returns the next state."""
+    def advance(self, state: DataFrame, rows: DataFrame, open_from: dt.date, batch: int) -> None:
+        """Publish what is final, now that days before ``open_from`` are, and store the state."""
 
     def store(self, rows: DataFrame, batch: int) -> None:
         state, rows = self.state.read(before=batch), materialize(rows)
@@ -126,4 +133,4 @@ class SealingJob(OnTimeJob):
             files.write_folder(rows.where(is_overdue), f"{self.path}/overdue/batch={batch}")
             rows = rows.where(~is_overdue)
         open_from = max(last, seen or last) - ALLOWED_DELAY
-        self.state.replace(self.advance(state, rows, open_from, batch), batch)
+        self.advance(state, rows, open_from, batch)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonemarts.concurrency import in_parallel
 from zonemarts.ingest.identity import unseen_deliveries
 from zonemarts.ingest.landing import accepted, check_deliveries, rejected
 from zonemarts.ingest.reports import count_per_day
@@ -43,11 +44,14 @@ class LandingIngest(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         checked = materialize(rows)
-        receipts = self._receipts.append(checked.groupBy("date").count(), batch)
+        receipts, _ = in_parallel(
+            self.spark,
+            lambda: self._receipts.append(checked.groupBy("date").count(), batch),
+            lambda: self.quarantine.append(rejected(checked), batch),
+        )
         first, last = receipts.agg(F.min("date"), F.max("date")).first()
         if first is None:
             return
-        self.quarantine.append(rejected(checked), batch)
         known = self._log(DateWindow(last, (last - first).days + 1))
         append_to_days(unseen_deliveries(accepted(checked), known, per_day=True), self.log_path)
 

@@ -7,14 +7,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonemarts.concurrency import in_parallel
 from zonemarts.functions.columns import PAIR, canonical_pair
 from zonemarts.functions.times import day_of, minutes
 from zonemarts.operators import social
 from zonemarts.operators.events import flatten, located, user_points
 from zonemarts.operators.friends import NEAR_KM, nearby_co_subscribers
+from zonemarts.operators.joins import salted
 from zonemarts.operators.proximity import near_moments
 from zonemarts.sources.scratch import materialize
-from zonemarts.sources.tables import Ledger, VersionedTable
+from zonemarts.sources.tables import KeyedTable, Ledger
 from zonemarts.streaming.jobs import SealingJob, StreamJob
 
 _PAIR_SCHEMA = "user_left bigint, user_right bigint"
@@ -27,8 +29,12 @@ class NearbySubscribers(SealingJob):
     row still to come could match.
     """
 
-    state_schema = "channel_id bigint, user_id bigint, datetime timestamp_ntz, lat double, lon double"
-    SCHEMA = f"channel_id bigint, {_PAIR_SCHEMA}, left_time timestamp_ntz, right_time timestamp_ntz"
+    state_schema = """
+        channel_id bigint, user_id bigint, datetime timestamp_ntz, lat double, lon double
+    """
+    SCHEMA = f"""
+        channel_id bigint, {_PAIR_SCHEMA}, left_time timestamp_ntz, right_time timestamp_ntz
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, km: float = NEAR_KM, max_minutes: int = 24 * 60
@@ -41,12 +47,12 @@ class NearbySubscribers(SealingJob):
         rows = located(social.subscription_events(flatten(stream)))
         return rows.select("channel_id", "user_id", "datetime", "lat", "lon")
 
-    def advance(self, state: DataFrame, rows: DataFrame, open_from: dt.date, batch: int) -> DataFrame:
-        marked = state.selectExpr("*", "true AS known").union(rows.selectExpr("*", "false AS known"))
-        moments = materialize(marked.groupBy(rows.columns).agg(F.bool_or("known").alias("known")))
+    def advance(self, state: DataFrame, rows: DataFrame, open_from: dt.date, batch: int) -> None:
+        marked = state.selectExpr("*", "true AS known").union(rows.selectExpr("*", "false"))
+        moments = marked.groupBy(rows.columns).agg(F.expr("bool_or(known) AS known"))
         # An alert that two known rows support was sent with an earlier batch.
         alerts = (
-            near_moments(moments, self.km, self.max_minutes, same=("channel_id",))
+            near_moments(salted(moments, *rows.columns), self.km, self.max_minutes, ["channel_id"])
             .groupBy(
                 "channel_id",
                 *canonical_pair("user_id", "earlier_user_id"),
@@ -55,8 +61,12 @@ class NearbySubscribers(SealingJob):
             )
             .agg(F.expr("bool_or(known AND earlier_known) AS was_sent"))
         )
-        self.alerts.append(alerts.where("NOT was_sent"), batch)
-        return moments.where(day_of(F.col("datetime") + minutes(self.max_minutes)) >= open_from)
+        still_matchable = day_of(F.col("datetime") + minutes(self.max_minutes)) >= open_from
+        in_parallel(
+            self.spark,
+            lambda: self.alerts.append(alerts.where("NOT was_sent"), batch),
+            lambda: self.state.replace(moments.where(still_matchable), batch),
+        )
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -75,7 +85,13 @@ class FriendRecommendations(StreamJob):
         self._points = Ledger(spark, f"{path}/points", "user_id bigint, lat double, lon double")
         self._channels = Ledger(spark, f"{path}/subscriptions", "user_id bigint, channel_id bigint")
         self._messaged = Ledger(spark, f"{path}/messaged", _PAIR_SCHEMA)
-        self.table = VersionedTable(spark, f"{path}/pairs", _PAIR_SCHEMA)
+        schema = f"{_PAIR_SCHEMA}, withdrawn boolean"
+        self.table = KeyedTable(spark, f"{path}/pairs", schema, self._standing)
+
+    @staticmethod
+    def _standing(rows: DataFrame) -> DataFrame:
+        pairs = rows.groupBy(PAIR).agg(F.expr("bool_or(withdrawn) AS withdrawn"))
+        return pairs.where("NOT withdrawn")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return flatten(stream)
@@ -87,17 +103,23 @@ class FriendRecommendations(StreamJob):
         return ledger.append(facts.join(known, known.columns, "left_anti"), batch)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        new_points = self._record(self._points, user_points(rows), batch)
-        new_channels = self._record(self._channels, social.subscriptions(rows), batch)
-        self._record(self._messaged, social.messaged_pairs(rows), batch)
-
+        new_points, new_channels, new_messaged = in_parallel(
+            self.spark,
+            lambda: self._record(self._points, user_points(rows), batch),
+            lambda: self._record(self._channels, social.subscriptions(rows), batch),
+            lambda: self._record(self._messaged, social.messaged_pairs(rows), batch),
+        )
         joiners = materialize(new_channels.selectExpr("user_id", "true AS changed").distinct())
         old_points = self._points.read(before=batch).join(joiners, "user_id", "left")
         points = old_points.unionByName(new_points.selectExpr("*", "true AS changed"))
         channels = self._channels.read(before=batch + 1)
-        found = nearby_co_subscribers(points, channels, self.km, focus=F.col("changed"))
-        pairs = self.table.read(before=batch).union(found.select(PAIR)).distinct()
-        self.table.replace(pairs.join(self._messaged.read(before=batch + 1), PAIR, "left_anti"), batch)
+        found = nearby_co_subscribers(points, channels, self.km, focus="changed")
+        added = found.join(self._messaged.read(before=batch + 1), PAIR, "left_anti")
+        withdrawn = self.table.read(before=batch).join(new_messaged, PAIR, "left_semi")
+        changes = added.selectExpr(*PAIR, "false AS withdrawn").union(
+            withdrawn.selectExpr(*PAIR, "true AS withdrawn")
+        )
+        self.table.upsert(changes, batch)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().select(PAIR)

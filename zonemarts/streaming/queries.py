@@ -4,65 +4,64 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonemarts.sources.scratch import scratch_folder, scratch_scope
+from zonemarts.sources.scratch import scratch_folder
 from zonemarts.sources.snapshot import Snapshot
 from zonemarts.streaming import landing, pairs, users, zones
 from zonemarts.streaming.jobs import StreamJob
 from zonemarts.streaming.replay import replay
 
 
-def _replayed(job: StreamJob, rows: DataFrame, by: str = "date") -> StreamJob:
-    with scratch_scope(job.spark):
-        replay(job, rows, scratch_folder(job.spark, "inbox"), by)
-    return job
+def _replayed(job: StreamJob, rows: DataFrame, by: str = "date") -> DataFrame:
+    replay(job, rows, by)
+    return job.result()
 
 
 def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take in the deliveries in order of arrival, and account for them per filing day."""
     job = landing.LandingIngest(spark, scratch_folder(spark, "landing-ingest"))
-    return _replayed(job, Snapshot(spark, data_dir).landing, by="arrived_at").result()
+    return _replayed(job, Snapshot(spark, data_dir).landing, by="arrived_at")
 
 
 def stream_zone_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly zone counts and distinct senders, kept current batch by batch."""
     data = Snapshot(spark, data_dir)
     job = zones.ZoneStatistics(spark, scratch_folder(spark, "zone-statistics"), data.cities)
-    return _replayed(job, data.log).result()
+    return _replayed(job, data.log)
 
 
 def stream_zone_sliding_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's on-time events over sliding 24-hour windows."""
     data = Snapshot(spark, data_dir)
     job = zones.SlidingLoad(spark, scratch_folder(spark, "sliding-load"), data.cities)
-    return _replayed(job, data.log).result()
+    return _replayed(job, data.log)
 
 
 def stream_current_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's current city and local time, kept current batch by batch."""
     data = Snapshot(spark, data_dir)
     job = users.CurrentCity(spark, scratch_folder(spark, "current-city"), data.cities)
-    return _replayed(job, data.log).result()
+    return _replayed(job, data.log)
 
 
 def stream_home_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's home city, with late messages closing gaps in their runs of days."""
     data = Snapshot(spark, data_dir)
     job = users.HomeCity(spark, scratch_folder(spark, "home-city"), data.cities)
-    return _replayed(job, data.log).result()
+    return _replayed(job, data.log)
 
 
 def stream_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and when each user first wrote, corrected by late messages."""
     data = Snapshot(spark, data_dir)
     job = users.Registrations(spark, scratch_folder(spark, "registrations"), data.cities)
-    return _replayed(job, data.log).result()
+    return _replayed(job, data.log)
 
 
 def stream_city_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A notice for each on-time message that shows a user in another city."""
     data = Snapshot(spark, data_dir)
     job = users.CityArrivals(spark, scratch_folder(spark, "city-arrivals"), data.cities)
-    _replayed(job, data.log)
+    replay(job, data.log)
     job.finish()
     return job.result()
 
@@ -70,16 +69,16 @@ def stream_city_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's on-time events, grouped into sessions as they arrive."""
     job = users.UserSessions(spark, scratch_folder(spark, "user-sessions"))
-    return _replayed(job, Snapshot(spark, data_dir).log).result()
+    return _replayed(job, Snapshot(spark, data_dir).log)
 
 
 def stream_nearby_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for users who subscribe to one channel within a kilometre and a day of each other."""
     job = pairs.NearbySubscribers(spark, scratch_folder(spark, "nearby-subscribers"))
-    return _replayed(job, Snapshot(spark, data_dir).log).result()
+    return _replayed(job, Snapshot(spark, data_dir).log)
 
 
 def stream_friend_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommended pairs, added as they qualify and withdrawn once they write."""
     job = pairs.FriendRecommendations(spark, scratch_folder(spark, "friend-recommendations"))
-    return _replayed(job, Snapshot(spark, data_dir).log).result()
+    return _replayed(job, Snapshot(spark, data_dir).log)

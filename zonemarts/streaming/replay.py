@@ -3,27 +3,41 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonemarts.concurrency import in_parallel
 from zonemarts.functions.times import day_of
+from zonemarts.sources import files
+from zonemarts.sources.scratch import scratch_folder, scratch_scope
 from zonemarts.streaming.jobs import StreamJob
 
 
-def replay(job: StreamJob, rows: DataFrame, inbox: str, by: str = "date", batches: int = 3) -> None:
-    """Deliver the rows, unchanged, in stretches of days of ``by``, and let the job catch up on each.
-
-    The job stops after every stretch and resumes from its checkpoint for the next.
-    """
+def _stretches(rows: DataFrame, by: str, count: int) -> list[DataFrame]:
     day = day_of(by)
     first, last = rows.agg(F.min(day), F.max(day)).first()
     if first is None:
-        stretches = [rows]
-    else:
-        days = (last - first).days + 1
-        cuts = sorted({first + dt.timedelta(days=days * n // batches) for n in range(batches + 1)})
-        stretches = [rows.where((day >= start) & (day < end)) for start, end in zip(cuts, cuts[1:])]
-    for stretch in stretches:
-        stretch.write.mode("append").parquet(inbox)
-        job.catch_up(inbox)
+        return [rows]
+    days = (last - first).days + 1
+    cuts = sorted({first + dt.timedelta(days=days * n // count) for n in range(count + 1)})
+    return [rows.where((day >= start) & (day < end)) for start, end in pairwise(cuts)]
+
+
+def replay(job: StreamJob, rows: DataFrame, by: str = "date", batches: int = 3) -> None:
+    """Deliver the rows, unchanged, in stretches of days of ``by``; each becomes one batch.
+
+    A stretch is written aside and then moved into the inbox, so that it arrives as a whole.
+    """
+    spark, stretches = job.spark, _stretches(rows, by, batches)
+    with scratch_scope(spark):
+        folder = scratch_folder(spark, "replay")
+        waiting = [f"{folder}/waiting-{number}" for number in range(len(stretches))]
+        in_parallel(spark, *(partial(files.write_folder, *both) for both in zip(stretches, waiting)))
+        with job.running(f"{folder}/arrived-*", every="0 seconds") as queries:
+            for number, path in enumerate(waiting):
+                files.rename(spark, path, f"{folder}/arrived-{number}")
+                for query in queries:
+                    query.processAllAvailable()

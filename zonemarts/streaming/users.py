@@ -7,22 +7,21 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from zonemarts.concurrency import in_parallel
 from zonemarts.functions.times import day_of, minutes, slot_of
 from zonemarts.operators import stays, tracks
 from zonemarts.operators.events import MESSAGE, by_user, flatten, is_type, sent_messages
 from zonemarts.operators.nearest_city import CityIndex, city_of
-from zonemarts.operators.timeline import with_slices
+from zonemarts.operators.ranking import top_per_group
+from zonemarts.operators.timeline import Slicing
 from zonemarts.plans.user_locations import current_cities
-from zonemarts.sources.scratch import materialize
-from zonemarts.sources.tables import Ledger, VersionedTable
+from zonemarts.sources.tables import KeyedTable, Ledger
 from zonemarts.streaming.jobs import SealingJob, StreamJob
 
-_SIGHTING = ["user_id", "datetime", "city_key"]
-_SIGHTING_SCHEMA = "user_id bigint, datetime timestamp_ntz, city_key bigint"
 
-
-def _tagged_messages(stream: DataFrame, cities: CityIndex) -> DataFrame:
-    return cities.tag(sent_messages(flatten(stream)))
+def _messages(stream: DataFrame, *extra: str) -> DataFrame:
+    """What tagging needs. It is done batch by batch, which works with a city list of any length."""
+    return sent_messages(flatten(stream)).select("user_id", "datetime", "lat", "lon", *extra)
 
 
 class CurrentCity(StreamJob):
@@ -36,15 +35,18 @@ class CurrentCity(StreamJob):
     def __init__(self, spark: SparkSession, path: str, cities: CityIndex) -> None:
         super().__init__(spark, path)
         self.cities = cities
-        self.table = VersionedTable(spark, f"{path}/users", self.SCHEMA)
+        self.table = KeyedTable(spark, f"{path}/users", self.SCHEMA, self._latest)
+
+    @staticmethod
+    def _latest(rows: DataFrame) -> DataFrame:
+        return top_per_group(rows, ["user_id"], [F.desc("last_time"), "city_key"], 1)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return _tagged_messages(stream, self.cities).select(_SIGHTING)
+        return _messages(stream)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        stored = self.table.read(before=batch).withColumnRenamed("last_time", "datetime")
-        latest = current_cities(tracks.last_sighting(stored.select(_SIGHTING).union(rows)), self.cities)
-        self.table.replace(latest.withColumnRenamed("datetime", "last_time"), batch)
+        latest = current_cities(tracks.last_sighting(self.cities.tag(rows)), self.cities)
+        self.table.upsert(latest.withColumnRenamed("datetime", "last_time"), batch)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("city_key")
@@ -60,21 +62,22 @@ class Registrations(StreamJob):
     def __init__(self, spark: SparkSession, path: str, cities: CityIndex) -> None:
         super().__init__(spark, path)
         self.cities = cities
-        self.table = VersionedTable(spark, f"{path}/users", self.SCHEMA)
+        self.table = KeyedTable(spark, f"{path}/users", self.SCHEMA, self._earliest)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return _tagged_messages(stream, self.cities).selectExpr(
-            "user_id", "datetime AS registered_at", "date AS first_filed", "city_key"
+    def _earliest(self, rows: DataFrame) -> DataFrame:
+        firsts = rows.groupBy("user_id").agg(
+            F.expr("min(struct(registered_at, city_key)) AS first"),
+            F.expr("min(first_filed) AS first_filed"),
         )
+        users = firsts.select("user_id", "first.*", "first_filed", city_of("first.city_key"))
+        return self.cities.named(users)
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        names = {"datetime": "registered_at", "date": "first_filed"}
+        return _messages(stream, "date").withColumnsRenamed(names)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        known = self.table.read(before=batch).drop("city").unionByName(rows)
-        firsts = known.groupBy("user_id").agg(
-            F.min(F.struct("registered_at", "city_key")).alias("first"),
-            F.min("first_filed").alias("first_filed"),
-        )
-        users = firsts.select("user_id", "first.*", "first_filed", city_of("first.city_key"))
-        self.table.replace(self.cities.named(users), batch)
+        self.table.upsert(self._earliest(self.cities.tag(rows)), batch)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("city_key")
@@ -88,47 +91,60 @@ class HomeCity(StreamJob):
     daily counts, and the homes of its users are then read off those counts.
     """
 
+    SCHEMA = "user_id bigint, home_city string, first_day date, last_day date, as_of bigint"
+    _DAYS_SCHEMA = "user_id bigint, city_no int, day date, messages bigint"
+
     def __init__(
         self, spark: SparkSession, path: str, cities: CityIndex, home_days: int = stays.HOME_DAYS
     ) -> None:
         super().__init__(spark, path)
         self.cities, self.home_days = cities, home_days
-        self._track = Ledger(spark, f"{path}/track", f"{_SIGHTING_SCHEMA}, displaced_key bigint")
-        self._days = Ledger(
-            spark, f"{path}/days", "user_id bigint, city_no int, day date, messages bigint"
-        )
-        self.table = VersionedTable(
-            spark, f"{path}/homes", "user_id bigint, home_city string, first_day date, last_day date"
-        )
+        self._tracks = Ledger(spark, f"{path}/tracks", tracks.SIGHTING_SCHEMA)
+        self._days = Ledger(spark, f"{path}/days", self._DAYS_SCHEMA)
+        self.table = KeyedTable(spark, f"{path}/homes", self.SCHEMA, self._newest)
+
+    @staticmethod
+    def _newest(rows: DataFrame) -> DataFrame:
+        return top_per_group(rows, ["user_id"], [F.desc("as_of")], 1).where("home_city IS NOT NULL")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return _tagged_messages(stream, self.cities).select(_SIGHTING)
+        return _messages(stream)
 
-    def _track_changes(self, rows: DataFrame, batch: int) -> DataFrame:
+    def _day_changes(self, track: DataFrame, batch: int) -> DataFrame:
         instant = ["user_id", "datetime"]
-        fresh = materialize(tracks.to_track(rows))
-        rivals = self._track.read(before=batch).join(fresh, instant, "left_semi")
-        standing = rivals.groupBy(instant).agg(F.min("city_key").alias("displaced_key"))
-        winners = fresh.join(standing, instant, "left")
-        return winners.where("displaced_key IS NULL OR city_key < displaced_key")
+        rivals = (
+            self._tracks.read(before=batch)
+            .where(F.col("datetime") >= track.select(F.min("datetime")).scalar())
+            .join(track, instant, "left_semi")
+            .groupBy(instant)
+            .agg(F.expr("min(city_key) AS rival_key"))
+        )
+        return (
+            track.join(rivals, instant, "left")
+            .where("rival_key IS NULL OR city_key < rival_key")
+            .selectExpr(*instant, "stack(2, city_key, 1, rival_key, -1) AS (city_key, messages)")
+            .where("city_key IS NOT NULL")
+            .groupBy("user_id", city_of(), day_of().alias("day"))
+            .agg(F.expr("sum(messages) AS messages"))
+        )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        changes = self._track.append(self._track_changes(rows, batch), batch)
-        signed = changes.selectExpr(
-            "user_id", "datetime", "stack(2, city_key, 1L, displaced_key, -1L) AS (city_key, messages)"
-        ).where("city_key IS NOT NULL")
-        total = F.sum("messages").alias("messages")
-        deltas = signed.groupBy("user_id", city_of(), day_of().alias("day")).agg(total)
-        touched = self._days.append(deltas, batch).select("user_id")
-        history = self._days.read(before=batch + 1).join(touched, "user_id", "left_semi")
-        days = history.repartition("user_id").groupBy("user_id", "city_no", "day").agg(total)
-        homes = stays.homes(days.where("messages > 0"), "day", self.home_days)
-        others = self.table.read(before=batch).join(touched, "user_id", "left_anti")
-        named = self.cities.named(homes, home_city="home_no").drop("home_no")
-        self.table.replace(others.unionByName(named), batch)
+        track = self._tracks.append(tracks.to_track(self.cities.tag(rows)), batch)
+        touched = self._days.append(self._day_changes(track, batch), batch)
+        days = (
+            self._days.read(before=batch + 1)
+            .join(touched.select("user_id").distinct(), "user_id", "left_semi")
+            .repartition("user_id")
+            .groupBy("user_id", "city_no", "day")
+            .agg(F.expr("sum(messages) AS messages"))
+            .where("messages > 0")
+        )
+        users = stays.with_home(stays.calendars(days, "day"), self.home_days)
+        homes = self.cities.named(users, home_city="home_no")
+        self.table.upsert(homes.withColumn("as_of", F.lit(batch)), batch)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("as_of")
 
 
 class CityArrivals(SealingJob):
@@ -137,7 +153,7 @@ class CityArrivals(SealingJob):
     The state is each user's last sealed message and their messages on the days still open.
     """
 
-    state_schema = _SIGHTING_SCHEMA
+    state_schema = tracks.SIGHTING_SCHEMA
     SCHEMA = """
         user_id bigint, arrived_time timestamp_ntz, to_city string, left_time timestamp_ntz,
         from_city string
@@ -152,23 +168,30 @@ class CityArrivals(SealingJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         if self.notices.has(self._FINAL_BATCH):
             raise RuntimeError(f"the arrivals in {self.path} were finished and can't be resumed")
-        return _tagged_messages(stream, self.cities).select(_SIGHTING)
+        return _messages(stream)
+
+    def store(self, rows: DataFrame, batch: int) -> None:
+        super().store(self.cities.tag(rows).select(tracks.SIGHTING), batch)
 
-    def _announce(self, track: DataFrame, batch: int) -> None:
-        moves = tracks.moves(with_slices(track))
+    def _announce(self, sightings: DataFrame, batch: int) -> None:
+        moves = tracks.moves(tracks.sliced_track(sightings, Slicing.plan(sightings)))
         moves = self.cities.named(moves, to_city="city_no", from_city="previous_no")
         names = {"datetime": "arrived_time", "previous_time": "left_time"}
         self.notices.append(moves.withColumnsRenamed(names), batch)
 
-    def advance(self, state: DataFrame, rows: DataFrame, open_from: dt.date, batch: int) -> DataFrame:
-        track = materialize(tracks.to_track(state.union(rows)))
-        sealed = track.where(day_of() < open_from)
-        self._announce(sealed, batch)
-        return tracks.last_sighting(sealed).unionByName(track.where(day_of() >= open_from))
+    def advance(self, state: DataFrame, rows: DataFrame, open_from: dt.date, batch: int) -> None:
+        sightings, is_open = state.union(rows), day_of() >= open_from
+        sealed = sightings.where(~is_open)
+        kept = tracks.last_sighting(sealed).unionByName(tracks.to_track(sightings.where(is_open)))
+        in_parallel(
+            self.spark,
+            lambda: self._announce(sealed, batch),
+            lambda: self.state.replace(kept, batch),
+        )
 
     def finish(self) -> None:
         """Declare the input complete, and announce the arrivals on the days still open."""
-        self._announce(self.state.read().withColumn("city_no", city_of()), self._FINAL_BATCH)
+        self._announce(self.state.read(), self._FINAL_BATCH)
 
     def result(self) -> DataFrame:
         return self.notices.read()
@@ -177,8 +200,8 @@ class CityArrivals(SealingJob):
 class UserSessions(SealingJob):
     """Each user's events, grouped into sessions by pauses of more than ``gap_minutes``.
 
-    The state is the sessions that a row could still extend or join; the others are appended to
-    ``closed``. A session's ``datetime`` is that of its last event.
+    The state is the sessions that a row could still extend or join; the others are final. A
+    session's ``datetime`` is that of its last event.
     """
 
     state_schema = """
@@ -189,8 +212,7 @@ class UserSessions(SealingJob):
     def __init__(self, spark: SparkSession, path: str, gap_minutes: int = 30) -> None:
         super().__init__(spark, path)
         self.gap_minutes = gap_minutes
-        schema = self.state_schema.replace("datetime", "ended_at")
-        self.closed = Ledger(spark, f"{path}/sessions", schema)
+        self._sessions = Ledger(spark, f"{path}/sessions", f"{self.state_schema}, is_final boolean")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         events = by_user(flatten(stream))
@@ -211,7 +233,7 @@ class UserSessions(SealingJob):
             )
         )
 
-    def advance(self, state: DataFrame, rows: DataFrame, open_from: dt.date, batch: int) -> DataFrame:
+    def advance(self, state: DataFrame, rows: DataFrame, open_from: dt.date, batch: int) -> None:
         # Events in a slot as long as the gap always share a session, so a slot is one piece. That
         # leaves even the busiest account a few dozen pieces a day.
         pieces = rows.groupBy("user_id", slot_of("datetime", self.gap_minutes).alias("slot")).agg(
@@ -220,12 +242,14 @@ class UserSessions(SealingJob):
             F.count("*").alias("event_rows"),
             F.count_if("is_message").alias("messages"),
         )
-        sessions = materialize(self._merge(state.unionByName(pieces.drop("slot"))))
-        is_closed = day_of(F.col("datetime") + minutes(self.gap_minutes)) < open_from
-        self.closed.append(sessions.where(is_closed).withColumnRenamed("datetime", "ended_at"), batch)
-        return sessions.where(~is_closed)
+        is_final = day_of(F.col("datetime") + minutes(self.gap_minutes)) < open_from
+        merged = self._merge(state.unionByName(pieces.drop("slot")))
+        sessions = self._sessions.append(merged.withColumn("is_final", is_final), batch)
+        self.state.replace(sessions.where("NOT is_final"), batch)
 
     def result(self) -> DataFrame:
         """All sessions so far, the open ones included."""
-        still_open = self.state.read().withColumnRenamed("datetime", "ended_at")
-        return self.closed.read().unionByName(still_open)
+        after_last = max(self.state.batches(), default=-1) + 1
+        final = self._sessions.read(before=after_last).where("is_final").drop("is_final")
+        sessions = final.unionByName(self.state.read(before=after_last))
+        return sessions.withColumnRenamed("datetime", "ended_at")

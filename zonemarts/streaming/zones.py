@@ -1,4 +1,4 @@
-"""Live counts per city, as streaming aggregations."""
+"""Live counts per city."""
 
 from __future__ import annotations
 
@@ -6,42 +6,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonemarts.functions.times import from_instant, to_instant
-from zonemarts.operators.events import MESSAGE, flatten, is_type
+from zonemarts.operators.events import MESSAGE, count_by_type, flatten, is_type
 from zonemarts.operators.nearest_city import CityIndex
-from zonemarts.plans.zone_statistics import MEASURES, ZONE_WEEK, zone_events
+from zonemarts.plans.zone_statistics import MEASURES, ZONE_WEEK, message_sender, zone_events
 from zonemarts.sources.scratch import materialize
-from zonemarts.sources.tables import VersionedTable
+from zonemarts.sources.tables import Ledger, VersionedTable
 from zonemarts.streaming.jobs import ALLOWED_DELAY, OnTimeJob, StreamJob
 
 
 class ZoneStatistics(StreamJob):
     """Weekly events and exact distinct senders per city. No row is ever too late.
 
-    The state has one entry per sender, city and week, spread over all partitions.
+    A streaming ``dropDuplicates`` would send all of a busy sender's rows to one task. Here a batch
+    is first reduced to one row per sender, city and week, and those are looked up in a ledger.
     """
 
-    output_mode = "update"
     KEY = ["month", "week", "city"]
+    COUNTS = [f"week_{measure}" for measure in MEASURES]
 
     def __init__(self, spark: SparkSession, path: str, cities: CityIndex) -> None:
         super().__init__(spark, path)
         self.cities = cities
-        counts = ", ".join(f"week_{measure} bigint" for measure in MEASURES)
-        schema = f"month date, week date, city string, {counts}"
-        self.table = VersionedTable(spark, f"{path}/weeks", schema)
+        period, counts = "month date, week date", ", ".join(f"{n} bigint" for n in self.COUNTS)
+        self._senders = Ledger(spark, f"{path}/senders", f"{period}, city_no int, sender bigint")
+        self.table = VersionedTable(spark, f"{path}/weeks", f"{period}, city string, {counts}")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        events = zone_events(flatten(stream), self.cities)
-        senders = events.where(is_type(MESSAGE)).select(*ZONE_WEEK, "message_from")
-        first_seen = senders.where("message_from IS NOT NULL").dropDuplicates()
-        increments = events.selectExpr(*ZONE_WEEK, "event_type AS measure").union(
-            first_seen.selectExpr(*ZONE_WEEK, "'user' AS measure")
-        )
-        counts = (F.expr(f"count_if(measure = '{name}') AS week_{name}") for name in MEASURES)
-        return increments.groupBy(ZONE_WEEK).agg(*counts)
+        return flatten(stream).select("event_type", "message_from", "datetime", "lat", "lon")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.table.upsert(self.cities.named(materialize(rows)).drop("city_no"), self.KEY, batch)
+        grouped = zone_events(rows, self.cities).groupBy(*ZONE_WEEK, message_sender())
+        senders = materialize(grouped.agg(*count_by_type("week_{}")))
+        first_week = senders.select(F.min("week")).scalar()
+        known = self._senders.read(before=batch).where(F.col("week") >= first_week)
+        unseen = senders.where("sender IS NOT NULL").join(known, known.columns, "left_anti")
+        newcomers = self._senders.append(unseen, batch).withColumn("week_user", F.lit(1))
+        added = self.cities.named(senders.unionByName(newcomers, allowMissingColumns=True))
+        weeks = self.table.read(before=batch).unionByName(added, allowMissingColumns=True)
+        totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in self.COUNTS)
+        self.table.replace(weeks.groupBy(self.KEY).agg(*totals), batch)
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -8,7 +8,7 @@ import pytest
 
 from tests import build
 from tests.odd_snapshot import write_odd_snapshot
-from zonemarts.operators import graph_walks, item_sets, joins, proximity
+from zonemarts.operators import friends, graph_walks, item_sets, joins, proximity, timeline
 from zonemarts.session import build_session
 from zonemarts.sources.snapshot import Snapshot
 
@@ -66,3 +66,6 @@ def everything_is_hot(monkeypatch):
     monkeypatch.setattr(item_sets, "PACKED_ITEMS", 3)
     monkeypatch.setattr(proximity, "CROWDED_SITES", 6)
     monkeypatch.setattr(graph_walks, "HUB_DEGREE", 4)
+    monkeypatch.setattr(friends, "ORDINARY_SIZE", 15)
+    monkeypatch.setattr(timeline, "MIN_BUSY_ROWS", 5)
+    monkeypatch.setattr(timeline, "SAMPLE_FRACTION", 1.0)

@@ -12,7 +12,7 @@ from zonemarts.operators.events import actor, by_user, located
 from zonemarts.operators.graph_groups import connected_components
 from zonemarts.operators.nearest_city import CityIndex
 from zonemarts.operators.proximity import POSITION, nearest_sites
-from zonemarts.sources.scratch import materialize
+from zonemarts.sources.scratch import materialize, materialize_all
 
 MAP_CELL = ["lat_cell", "lon_cell"]
 _EVENT = ["event_type", "datetime", "lat", "lon"]
@@ -49,8 +49,10 @@ def radius_audience(
 
 def nearest_places(events: DataFrame, places: DataFrame, max_km: float = 5) -> DataFrame:
     """Each distinct position with its events and the nearest place under ``max_km``, if any."""
-    positions = materialize(located(events).groupBy(POSITION).agg(F.count("*").alias("event_rows")))
-    sites = places.selectExpr("place_id AS site_id", "lat_geo AS lat", "lon_geo AS lon")
+    positions, sites = materialize_all(
+        located(events).groupBy(POSITION).agg(F.count("*").alias("event_rows")),
+        places.selectExpr("place_id AS site_id", "lat_geo AS lat", "lon_geo AS lon"),
+    )
     nearest = nearest_sites(positions, sites, max_km=max_km)
     return positions.join(nearest, POSITION, "left").selectExpr(
         *POSITION, "event_rows", "site_id AS place_id", "distance_km"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from zonemarts.functions.geo import haversine_km, is_located
 from zonemarts.functions.times import MICROS_PER_HOUR, day_of, micros_between, week_of
 from zonemarts.operators import stays, tracks
-from zonemarts.operators.events import by_user, located, sent_messages, timed
+from zonemarts.operators.events import by_user, located, timed
 from zonemarts.operators.nearest_city import CityIndex, city_of
 from zonemarts.operators.proximity import POSITION
 from zonemarts.operators.ranking import median_per_group
@@ -74,7 +74,7 @@ def _bases(track: DataFrame) -> DataFrame:
 
 def trips(events: DataFrame, cities: CityIndex) -> DataFrame:
     """Stretches away from the city where the user wrote on the most days, with their route."""
-    slicing = Slicing.plan(sent_messages(events))
+    slicing = tracks.sender_slicing(events)
     track = tracks.sliced_track(tracks.message_sightings(events, cities), slicing)
     visits, bases = materialize_all(tracks.visits(track), _bases(track))
     visits = visits.join(bases, "user_id")

@@ -44,10 +44,13 @@ def minutes(count: int) -> Column:
     return F.expr(f"INTERVAL '{int(count)}' MINUTE")
 
 
-def slot_of(time: ColumnOrName, slot_minutes: int) -> Column:
-    """Number of the fixed-length slot, counted from 1970, that holds the time."""
-    minute = F.unix_date(day_of(time)).cast("long") * 1440 + F.hour(time) * 60 + F.minute(time)
-    return F.floor(minute / slot_minutes)
+def slot_of(time: str, slot_minutes: int, minutes_before: int = 0) -> Column:
+    """Number of the fixed-length slot, counted from 1970, that holds a time or one shortly before.
+
+    The time must be there: the result is declared not null, so that joins don't filter on it.
+    """
+    minute = f"unix_date(date({time})) * 1440L + hour({time}) * 60 + minute({time})"
+    return F.expr(f"coalesce(floor(({minute} - {minutes_before}) / {slot_minutes}), 0)")
 
 
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonemarts.concurrency import in_parallel
+from zonemarts.operators.joins import broadcast_if_small
 from zonemarts.operators.ranking import number_rows, top_per_group
 from zonemarts.operators.similarity import related_items
 from zonemarts.operators.social import subscriptions
-from zonemarts.sources.scratch import materialize, materialize_counted
+from zonemarts.sources.scratch import materialize, materialize_all
 
 # Imagined subscribers with no other channel, so that a tiny channel's overlaps aren't overrated.
 _SHRINKAGE = 5
@@ -16,6 +18,28 @@ _SHRINKAGE = 5
 _TIE_BLOCKS = 256
 
 
+def _by_taste(owned: DataFrame, neighbours: int) -> DataFrame:
+    model = related_items(owned, neighbours).selectExpr(
+        "item AS channel_id", "other", f"shared / (size + {_SHRINKAGE}) AS score"
+    )
+    offers = owned.join(materialize(model), "channel_id")
+    return offers.selectExpr("user_id", "other AS channel_id", "score")
+
+
+def _by_popularity(owned: DataFrame, count: int) -> DataFrame:
+    """The head of the chart, long enough for each user to find ``count`` channels that are new."""
+    sizes, users = materialize_all(*(owned.groupBy(key).count() for key in ("channel_id", "user_id")))
+    total, most = users.agg(F.sum("count"), F.max("count")).first()
+    depth = (most or 0) + count
+    blocks = [-F.col("count"), F.pmod("channel_id", _TIE_BLOCKS)]
+    chart = number_rows(sizes, blocks, ["channel_id"], "place").where(f"place <= {depth}")
+    return (
+        users.selectExpr("user_id", f"explode(sequence(1, int(count) + {count})) AS place")
+        .join(broadcast_if_small(chart, depth), "place")
+        .selectExpr("user_id", "channel_id", f"count / {total or 1} AS score")
+    )
+
+
 def suggest_channels(events: DataFrame, count: int = 5, neighbours: int = 10) -> DataFrame:
     """For each subscriber, the ``count`` best channels that they don't have, with a ``score``.
 
@@ -24,26 +48,12 @@ def suggest_channels(events: DataFrame, count: int = 5, neighbours: int = 10) ->
     channels. The most popular channels they lack also compete, so that every list is full. No step
     scores all channels for all users.
     """
-    owned, total = materialize_counted(subscriptions(events))
-    model = materialize(
-        related_items(owned, neighbours).selectExpr(
-            "item AS channel_id", "other", f"shared / (size + {_SHRINKAGE}) AS score"
-        )
+    owned = materialize(subscriptions(events))
+    by_taste, by_popularity = in_parallel(
+        events.sparkSession,
+        lambda: _by_taste(owned, neighbours),
+        lambda: _by_popularity(owned, count),
     )
-    by_taste = owned.join(model, "channel_id").selectExpr("user_id", "other AS channel_id", "score")
-
-    sizes = materialize(owned.groupBy("channel_id").count())
-    blocks = [-F.col("count"), F.pmod("channel_id", _TIE_BLOCKS)]
-    chart = materialize(number_rows(sizes, blocks, ["channel_id"], "place"))
-    # Among the first (own channels + count) of the chart, at least count are new to the user.
-    by_popularity = (
-        owned.groupBy("user_id")
-        .count()
-        .selectExpr("user_id", f"explode(sequence(1, int(count) + {count})) AS place")
-        .join(chart.hint("merge"), "place")
-        .selectExpr("user_id", "channel_id", f"count / {max(total, 1)} AS score")
-    )
-
     scored = by_taste.union(by_popularity).groupBy(owned.columns).agg(F.sum("score").alias("score"))
     fresh = scored.join(owned, owned.columns, "left_anti")
     order = [F.desc("score"), "channel_id"]

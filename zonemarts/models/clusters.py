@@ -2,44 +2,56 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from zonemarts.functions.geo import AXES, EARTH_RADIUS_KM, squared_chord, unit_vector
+from zonemarts.functions.geo import AXES, position_to_vector, unit_vector, vector_to_position
 from zonemarts.operators.events import MESSAGE, SUBSCRIPTION, by_user, is_type, located
-from zonemarts.operators.nearest_city import CityIndex
+from zonemarts.operators.grid import Grid
+from zonemarts.operators.nearest_city import CityIndex, tag_by_positions
+from zonemarts.sources.files import from_rows
 from zonemarts.sources.scratch import materialize, materialize_counted
 
 PROFILE = ["messages", "subscriptions", "active_days", "receivers", "city_count"]
 
+_SUMMARY_CELL_KM = 8
 # A centre that would move by less than about a millimetre has arrived.
 _SETTLED_CHORD = 1e-20
 
+Position = tuple[float, float]
 
-def _zone_totals(positions: DataFrame, centres: CityIndex) -> DataFrame:
-    """Per centre: its rows, their distance and cost, their mean direction, and the saving there."""
-    sums = (
-        centres.tag(positions)
-        .withColumns(unit_vector())
-        .groupBy("city_no")
-        .agg(
-            F.expr("sum(count) AS event_rows"),
-            F.expr("sum(count * distance_km) / sum(count) AS mean_km"),
-            F.expr(f"sum(count * pow(2 * sin(distance_km / {2 * EARTH_RADIUS_KM}D), 2)) AS cost"),
-            *(F.expr(f"sum(count * {axis}) AS {axis}") for axis in AXES),
-        )
-    )
-    length = F.expr("sqrt(x * x + y * y + z * z)")
-    shift = squared_chord("centre_", "mean_")
-    return (
-        centres.centres()
-        .join(sums, "city_no", "left")
-        .withColumns({**unit_vector("centre_"), **{f"mean_{a}": F.try_divide(a, length) for a in AXES}})
-        .withColumn("saving", F.when(shift > _SETTLED_CHORD, length * shift))
-    )
+
+def _vector_sums() -> list[Column]:
+    return [F.expr(f"sum({name}) AS {name}") for name in ("events", "at_x", "at_y", "at_z")]
+
+
+def _settle(
+    points: DataFrame, centres: list[Position], tolerance: float
+) -> tuple[list[Position], dict[int, Row]]:
+    """Move each centre to the mean direction of its points, until that saves too little.
+
+    Returns the centres and their totals by number. Only those, the model itself, are collected.
+    """
+    while True:
+        zones = tag_by_positions(points, centres).groupBy("city_no")
+        totals = zones.agg(*_vector_sums(), F.avg("distance_km").alias("mean_km")).collect()
+        moved, cost, saving = list(centres), 0.0, 0.0
+        for zone in totals:
+            pull = (zone.at_x, zone.at_y, zone.at_z)
+            if strength := math.hypot(*pull):
+                moved[zone.city_no - 1] = vector_to_position(*pull)
+            ends = (position_to_vector(*each[zone.city_no - 1]) for each in (centres, moved))
+            shift = math.dist(*ends) ** 2
+            cost += 2 * max(zone.events - strength, 0) + strength * shift
+            saving += strength * shift if shift > _SETTLED_CHORD else 0
+        if saving <= tolerance * cost:
+            return centres, {zone.city_no: zone for zone in totals}
+        centres = moved
 
 
 def learn_centres(events: DataFrame, cities: CityIndex, tolerance: float = 0.005) -> DataFrame:
@@ -47,22 +59,25 @@ def learn_centres(events: DataFrame, cities: CityIndex, tolerance: float = 0.005
 
     No step raises the sum of squared chords from events to their centres. The search ends when the
     next step would lower it by no more than the share ``tolerance``. A centre without events stays.
+
+    Most steps run on sums per grid cell, whose number the size of the globe limits. The events
+    themselves are read again only to confirm the result.
     """
-    positions = materialize(located(events).groupBy("lat", "lon").count())
-    centres = cities
-    while True:
-        zones = materialize(_zone_totals(positions, centres))
-        cost, saving = zones.agg(F.sum("cost"), F.sum("saving")).first()
-        if not saving or saving <= tolerance * cost:
-            return zones.selectExpr(
-                "city_no AS zone_no", "lat", "lon", "coalesce(event_rows, 0) AS event_rows", "mean_km"
-            )
-        moved = zones.selectExpr(
-            "city_no AS id",
-            "coalesce(degrees(atan2(mean_z, hypot(mean_x, mean_y))), lat) AS lat_geo",
-            "coalesce(degrees(atan2(mean_y, mean_x)), lon) AS lon_geo",
-        )
-        centres = CityIndex(moved)
+    points = located(events).selectExpr("lat", "lon", "1L AS events").withColumns(unit_vector("at_"))
+    cells = materialize(
+        cities.tag(points)
+        .groupBy("city_no", Grid(_SUMMARY_CELL_KM).cell().alias("cell"))
+        .agg(*_vector_sums())
+        .selectExpr("*", "degrees(atan2(at_z, hypot(at_x, at_y))) AS lat")
+        .selectExpr("* EXCEPT (city_no, cell)", "degrees(atan2(at_y, at_x)) AS lon")
+    )
+    centres = [(lat, lon) for _, lat, lon in sorted(cities.centres().collect())]
+    centres, _ = _settle(cells, centres, tolerance / 2)
+    centres, totals = _settle(points, centres, tolerance)
+    sizes = {number: (zone.events, zone.mean_km) for number, zone in totals.items()}
+    zones = [(n, *centre, *sizes.get(n, (0, None))) for n, centre in enumerate(centres, start=1)]
+    schema = "zone_no int, lat double, lon double, event_rows bigint, mean_km double"
+    return from_rows(events.sparkSession, zones, schema)
 
 
 def activity_profiles(events: DataFrame, cities: CityIndex) -> DataFrame:

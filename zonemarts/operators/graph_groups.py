@@ -8,15 +8,20 @@ a stored table, which lets Spark split the joins on a hub or a large group.
 from __future__ import annotations
 
 import itertools
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonemarts.concurrency import in_parallel
 from zonemarts.sources.scratch import LoopState, materialize, materialize_counted
 
 # Communities stop growing once a level improves modularity by less than this.
 MIN_MODULARITY_GAIN = 0.02
 
+# Hashes fall along pointers, so few of their chains are longer than this.
+_POINTER_HOPS = 4
+
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """Weighted edges between the leaders; edges inside a group become a loop on its leader."""
@@ -29,14 +34,19 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     )
 
 
+def _follow(steps: list[DataFrame]) -> DataFrame:
+    """Where each node of the first ``node, leader`` table ends up after all of them in turn."""
+    labels = steps[0]
+    for step in steps[1:]:
+        lifted = labels.join(step.toDF("leader", "next"), "leader", "left")
+        labels = lifted.selectExpr("node", "coalesce(next, leader) AS leader")
+    return labels
+
+
 def _groups(levels: list[DataFrame]) -> DataFrame:
-    """Follow the levels' ``node, leader`` to the top: ``node, group_id, group_size``."""
-    labels = levels[-1]
-    for level in reversed(levels[:-1]):
-        lifted = level.join(labels.toDF("leader", "top"), "leader", "left")
-        labels = materialize(lifted.selectExpr("node", "coalesce(top, leader) AS leader"))
+    labels = materialize(_follow(levels))
     groups = labels.groupBy("leader").agg(
-        F.min("node").alias("group_id"), F.count("*").alias("group_size")
+        F.expr("min(node) AS group_id"), F.expr("count(*) AS group_size")
     )
     return labels.join(materialize(groups), "leader").drop("leader")
 
@@ -44,16 +54,18 @@ def _groups(levels: list[DataFrame]) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, group_id, group_size``, where the id is the component's lowest node.
 
-    Each node joins whichever of itself and its neighbours hashes lowest, under a new hash per level
-    (randomised contraction: Bögeholz, Brand and Todor, 2020). A loop keeps a lone node in the result.
+    Each node points to whichever of itself and its neighbours hashes lowest, under a new hash per
+    level (randomised contraction: Bögeholz, Brand and Todor, 2020), and joins the node that a few
+    such pointers lead to. A loop keeps a lone node in the result.
     """
     loop = LoopState(edges.sparkSession)
-    edges = loop.advance(edges.withColumn("weight", F.lit(1)))
+    edges = loop.advance(edges.selectExpr("src", "dst", "1 AS weight"))
     levels = []
     for level in itertools.count():
         options = edges.selectExpr("src AS node", "explode(array(src, dst)) AS option")
         choice = F.expr(f"min_by(option, xxhash64({level}, option)) AS leader")
-        levels.append(materialize(options.groupBy("node").agg(choice)))
+        pointers = materialize(options.groupBy("node").agg(choice))
+        levels.append(materialize(_follow([pointers] * _POINTER_HOPS)))
         edges = loop.advance(_contract(edges, levels[-1]).where("src <> dst"))
         if edges.isEmpty():
             return _groups(levels)
@@ -63,42 +75,55 @@ def communities(edges: DataFrame) -> DataFrame:
     """``node, group_id, group_size`` of connected, densely linked groups; always the same ones.
 
     Greedy modularity merging, in parallel: each group names the neighbour that it would gain most
-    by joining. Two groups that name each other merge, together with all that name one of them.
+    by joining. Two groups that name each other merge, with all whose wishes lead to them in a step
+    or two.
     """
-    edges, total = materialize_counted(edges.withColumn("weight", F.lit(1)))
-    loop = LoopState(edges.sparkSession)
-    ends = max(total, 1)
-    modularity = F.expr(f"sum(inside / {ends} - pow(volume / {ends}, 2))")
+    spark = edges.sparkSession
+    edges, total = materialize_counted(edges.selectExpr("src", "dst", "1 AS weight"))
+    ends, score = max(total, 1), -1.0
     levels: list[DataFrame] = []
-    score = -1.0
     while True:
-        volumes = loop.advance(
+        volumes = materialize(
             edges.groupBy("src").agg(
                 F.expr("double(sum(weight)) AS volume"),
                 F.expr("sum(IF(src = dst, weight, 0)) AS inside"),
             )
         )
-        new_score = volumes.agg(modularity).first()[0] or 0.0
+        new_score, wishes = in_parallel(
+            spark, partial(_modularity, volumes, ends), partial(_wishes, edges, volumes, ends)
+        )
         if len(levels) > 1 and new_score < score + MIN_MODULARITY_GAIN:
             return _groups(levels if new_score >= score else levels[:-1])
         score = new_score
-        levels.append(materialize(_merge_partners(edges, volumes.drop("inside"), ends)))
+        levels.append(materialize(_merge_partners(wishes)))
         edges = materialize(_contract(edges, levels[-1]))
 
 
-def _merge_partners(edges: DataFrame, volumes: DataFrame, ends: int) -> DataFrame:
-    # Ties are broken by a hash of the edge, which both of its ends agree on.
-    best = "max(struct(gain, xxhash64(least(src, dst), greatest(src, dst)), dst)).dst AS dst"
-    wishes = materialize(
-        edges.where("src <> dst")
-        .join(volumes, "src")
+def _modularity(volumes: DataFrame, ends: int) -> float:
+    return volumes.agg(F.expr(f"sum(inside / {ends} - pow(volume / {ends}, 2))")).first()[0] or 0.0
+
+
+def _wishes(edges: DataFrame, volumes: DataFrame, ends: int) -> DataFrame:
+    """Each ``node`` with the neighbour it would ``wish`` to join, or itself if none gains; stored.
+
+    Ties are broken by a hash of the edge, which both of its ends agree on.
+    """
+    best = "max(struct(gain, xxhash64(least(src, dst), greatest(src, dst)), dst)) AS best"
+    volumes = volumes.drop("inside")
+    return materialize(
+        edges.join(volumes, "src")
         .join(volumes.toDF("dst", "dst_volume"), "dst")
-        .selectExpr("src", "dst", f"weight - volume * dst_volume / {ends} AS gain")
-        .where("gain > 0")
+        .selectExpr("*", f"IF(src = dst, 0, weight - volume * dst_volume / {ends}) AS gain")
         .groupBy("src")
         .agg(F.expr(best))
+        .selectExpr("src AS node", "IF(best.gain > 0, best.dst, src) AS wish")
+    )
+
+
+def _merge_partners(wishes: DataFrame) -> DataFrame:
+    return (
+        wishes.join(wishes.toDF("wish", "second"), "wish")
+        .join(wishes.toDF("second", "third"), "second")
+        .join(wishes.toDF("third", "fourth"), "third")
+        .selectExpr("node", "IF(second = fourth, least(second, third), node) AS leader")
     )
-    mutual = wishes.join(wishes.toDF("dst", "src"), ["src", "dst"], "left_semi")
-    joining = wishes.join(materialize(mutual.selectExpr("dst", "least(src, dst) AS leader")), "dst")
-    everyone = volumes.join(joining, "src", "left")
-    return everyone.selectExpr("src AS node", "coalesce(leader, src) AS leader")

@@ -1,22 +1,25 @@
 """Graph algorithms that pass values along edges ``src, dst`` step by step.
 
-Each step's state is a stored table, so lineage stays one step long and a lost executor costs at
-most that step.
+Their state is stored after every step or every few, so lineage stays short and a lost executor costs
+at most those steps.
 """
 
 from __future__ import annotations
 
 import itertools
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonemarts.functions.columns import PAIR, canonical_pair
-from zonemarts.operators.joins import broadcast_if_small, spread, tiled_join
-from zonemarts.sources.scratch import LoopState, materialize, materialize_counted, scratch_folder
+from zonemarts.functions.columns import PAIR, canonical_pair, constant_array
+from zonemarts.operators.joins import shuffle_partitions, spread, tiled_join
+from zonemarts.sources.scratch import LoopState, materialize, materialize_all, scratch_folder
 from zonemarts.sources.tables import Ledger
 
+# A hub has more edges than this, and more than half of an average shuffle partition.
 HUB_DEGREE = 20_000
+STEPS_PER_TABLE = 4
 
 
 def degrees(edges: DataFrame) -> DataFrame:
@@ -27,70 +30,77 @@ def degrees(edges: DataFrame) -> DataFrame:
 class Adjacency:
     """Stored, distinct edges, laid out once for many steps. Use it in a ``with`` block.
 
-    The edges are cached sorted and partitioned by source, so a step shuffles only the nodes' state.
-    The edges of hubs, which would overfill their partitions, stay spread out, and the state of those
-    few nodes is sent to them instead.
+    The edges are cached sorted and partitioned by source, so a step moves only the nodes' state.
+    The edges of hubs, which would overfill their partitions, stay spread out, and the hubs' state
+    is broadcast to them instead. There can't be more hubs than twice the number of partitions.
     """
 
     def __init__(self, edges: DataFrame) -> None:
-        is_hub = F.col("degree") > HUB_DEGREE
-        self.degrees, self._hub_count = materialize_counted(degrees(edges), where=is_hub)
-        if self._hub_count:
-            self._hubs = self._few(self.degrees.where(is_hub).select("src"))
-            self._hub_edges = materialize(edges.join(self._hubs, "src", "left_semi"))
-            edges = edges.join(self._hubs, "src", "left_anti")
-        self._edges = spread(edges, "src").sortWithinPartitions("src")
+        most = 2 * shuffle_partitions(edges.sparkSession)
+        largest = edges.rollup("src").count().orderBy(F.desc("count")).take(most + 1)
+        limit = max(max((count for _, count in largest), default=0) / most, HUB_DEGREE)
+        self.hubs = [node for node, count in largest if node is not None and count > limit]
+        self._is_hub = F.col("src").isin(self.hubs)
+        self._hub_edges = spread(edges.where(self._is_hub), "dst")
+        self._edges = spread(edges.where(~self._is_hub), "src").sortWithinPartitions("src")
 
     def __enter__(self) -> Adjacency:
-        self._edges.persist()
+        self._edges.persist().count()
+        self._hub_edges.persist()
         return self
 
     def __exit__(self, *_: object) -> None:
         self._edges.unpersist()
-
-    def _few(self, hub_rows: DataFrame) -> DataFrame:
-        return broadcast_if_small(hub_rows, self._hub_count)
+        self._hub_edges.unpersist()
 
     def send(self, state: DataFrame) -> DataFrame:
-        """Repeat the state, one row per ``src``, for every ``dst`` that it has an edge to."""
-        sent = self._edges.join(state, "src")
-        if not self._hub_count:
+        """Repeat the state, one row per ``src``, for every edge that leaves it."""
+        sent = self._edges.hint("merge").join(state, "src")
+        if not self.hubs:
             return sent
-        hub_state = self._few(state.join(self._hubs, "src", "left_semi"))
-        return sent.unionByName(self._hub_edges.join(hub_state, "src"))
+        return sent.unionByName(self._hub_edges.join(F.broadcast(state.where(self._is_hub)), "src"))
+
+
+def _walks(links: DataFrame, nodes: DataFrame, steps: int) -> DataFrame:
+    """``length, node, mass``: what reaches a node over that many links if each node sends out 1."""
+    weighted = links.join(nodes.selectExpr("node AS src", "out_links"), "src")
+    tables = [nodes.selectExpr("0 AS length", "node", "1D AS mass")]
+    with Adjacency(weighted) as graph:
+        # With hubs a step reads its state twice, so a chain of steps would double with each one.
+        chained = 1 if graph.hubs else STEPS_PER_TABLE
+        for start in range(0, steps, chained):
+            chain = [tables[-1].where(f"length = {start}")]
+            for length in range(start + 1, min(start + chained, steps) + 1):
+                sent = graph.send(chain[-1].selectExpr("node AS src", "mass"))
+                received = sent.groupBy("dst").agg(F.expr("sum(mass / out_links) AS mass"))
+                chain.append(received.selectExpr(f"{length} AS length", "dst AS node", "mass"))
+            walked = reduce(DataFrame.union, chain[1:])
+            # The next step filters on this too; equal filters let both uses share one shuffle.
+            tables.append(materialize(walked.where("node IS NOT NULL")))
+    return reduce(DataFrame.union, tables)
 
 
 def page_rank(links: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """``node, score, in_links, out_links`` after exactly ``steps`` steps from equal scores.
 
-    Nodes without outgoing links spread their score over all nodes, so the scores always sum to 1.
+    In each step, whatever isn't passed along a link is shared equally, so the scores sum to 1. A
+    score is thus the sum of all earlier shares, each carried over as many links as it is steps old.
+    The walks are therefore worked out first, with no total to wait for, and are weighted afterwards.
     """
     links = materialize(links)
-    ends = links.selectExpr("stack(2, src, true, dst, false) AS (node, out)")
-    nodes, count = materialize_counted(
-        ends.groupBy("node").agg(
-            F.expr("count_if(NOT out) AS in_links"), F.expr("count_if(out) AS out_links")
-        )
+    ends = links.selectExpr("stack(2, src, true, dst, false) AS (node, out)").groupBy("node")
+    nodes = materialize(
+        ends.agg(F.expr("count_if(NOT out) AS in_links"), F.expr("count_if(out) AS out_links"))
     )
-    state, score = nodes, F.lit(1 / max(count, 1))
-    loop = LoopState(links.sparkSession)
-    with Adjacency(links) as graph:
-        for _ in range(steps if count else 0):
-            shares = state.where("out_links > 0").select(
-                F.col("node").alias("src"), (score / F.col("out_links")).alias("inflow")
-            )
-            received = graph.send(shares).selectExpr("dst AS node", "0L", "0L", "inflow")
-            summed = (
-                nodes.selectExpr("*", "0D AS inflow")
-                .union(received)
-                .groupBy("node")
-                .agg(*(F.expr(f"sum({c}) AS {c}") for c in ("in_links", "out_links", "inflow")))
-            )
-            state = loop.advance(summed)
-            (passed_on,) = state.agg(F.sum("inflow")).first()
-            # Whatever wasn't passed along a link is shared equally.
-            score = F.col("inflow") * damping + (1 - damping * passed_on) / count
-    return state.select("node", score.alias("score"), "in_links", "out_links")
+    walks = _walks(links, nodes, steps)
+    damped = walks.withColumn("mass", F.expr(f"mass * pow({damping}D, length)"))
+    totals = dict(damped.groupBy("length").sum("mass").collect())
+    shares: list[float] = []
+    for _ in range(steps + 1):
+        passed_on = sum(share * totals.get(age, 0) for age, share in enumerate(shares, start=1))
+        shares.insert(0, (1 - passed_on) / totals.get(0, 1))
+    score = F.sum(F.get(constant_array(shares, "double"), "length") * F.col("mass"))
+    return damped.groupBy("node").agg(score.alias("score")).join(nodes, "node")
 
 
 def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -121,37 +131,39 @@ def core_numbers(edges: DataFrame) -> DataFrame:
 
     Estimates start at the degree. A node's estimate falls to the greatest k such that k neighbours
     have at least k, which converges to the exact number (Montresor, De Pellegrini and Miorandi,
-    2013). Each step looks only at the nodes whose support has just shrunk.
+    2013). Each node keeps a tally of the estimates that it has ``heard``, so a step sends only the
+    changes, and even a hub has no more rows than there are different estimates.
     """
     loop = LoopState(edges.sparkSession)
-    at_least = F.sum("count").over(Window.partitionBy("src").orderBy(F.desc("heard")))
+    # A node's own row carries its degree and estimate, in the tally's unused place for 0.
+    own_row = ["src AS node", "0L AS heard", "0L AS votes", "degree", "core"]
     with Adjacency(edges) as graph:
-        state = graph.degrees.withColumn("core", F.col("degree"))
-        unsure = state.select("src", "core")
+        nodes = degrees(edges).selectExpr("*", "degree AS core")
+        state = nodes.selectExpr(*own_row)
+        news = graph.send(nodes).selectExpr("dst AS node", "core AS heard", "1L AS votes")
         while True:
-            revised = (
-                graph.send(unsure)
-                .join(state.selectExpr("src AS dst", "core AS heard"), "dst")
-                .groupBy("src", F.least("heard", "core").alias("heard"))
-                .count()
-                .select("src", F.least("heard", at_least).alias("revised"))
-                .groupBy("src")
-                .agg(F.max("revised").alias("revised"))
-            )
-            updated = state.join(revised, "src", "left").selectExpr(
-                "src", "degree", "coalesce(revised, core) AS core", "core AS before"
-            )
-            state = loop.advance(updated)
-            fallen = state.where("core < before").selectExpr("src", "core AS after", "before")
+            state = loop.advance(_revise(state.unionByName(news, allowMissingColumns=True)))
+            nodes = state.where("heard = 0")
+            fallen = nodes.where("core < before").selectExpr("node AS src", "core", "before")
             if fallen.isEmpty():
-                return state.selectExpr("src AS node", "degree", "int(core) AS core")
-            unsure = (
-                graph.send(fallen)
-                .join(state.selectExpr("src AS dst", "core"), "dst")
-                .where("after < core AND core <= before")
-                .selectExpr("dst AS src", "core")
-                .distinct()
-            )
+                return nodes.selectExpr("node", "degree", "int(core) AS core")
+            changes = "stack(2, core, 1L, before, -1L) AS (heard, votes)"
+            news = graph.send(fallen).selectExpr("dst AS node", changes)
+
+
+def _revise(tallies: DataFrame) -> DataFrame:
+    """Add up each node's tally, and lower its ``core`` from ``before`` to what the tally bears."""
+    sums = ["sum(votes) AS votes", "max(degree) AS degree", "max(core) AS before"]
+    from_the_top = Window.partitionBy("node").orderBy(F.desc("heard"))
+    so_far = from_the_top.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        tallies.groupBy("node", "heard")
+        .agg(*map(F.expr, sums))
+        .where("votes > 0 OR heard = 0")
+        .withColumn("borne", F.least("heard", F.sum("votes").over(so_far)))
+        .withColumn("core", F.when(F.expr("heard = 0"), F.max("borne").over(so_far)))
+        .drop("borne")
+    )
 
 
 def triangle_counts(edges: DataFrame) -> DataFrame:
@@ -187,13 +199,12 @@ def pair_hops(pairs: DataFrame, edges: DataFrame, max_hops: int) -> DataFrame:
     always passed to the neighbours of the node that has fewer, and equal questions are asked once,
     so a hub's neighbours are listed only against another hub. ``edges`` are stored and two-way.
     """
-    sizes = materialize(degrees(edges))
+    sizes, asked = materialize_all(degrees(edges), pairs.select(PAIR))
     linked = edges.where("src > dst").toDF(*PAIR)
 
     def answer(questions: DataFrame, limit: int) -> DataFrame:
-        direct = questions.join(linked, PAIR, "left_semi").withColumn("hops", F.lit(1))
         if limit == 1:
-            return direct
+            return questions.join(linked, PAIR, "left_semi").withColumn("hops", F.lit(1))
         oriented = materialize(
             questions.join(sizes.toDF("user_left", "left_degree"), "user_left")
             .join(sizes.toDF("user_right", "right_degree"), "user_right")
@@ -202,16 +213,15 @@ def pair_hops(pairs: DataFrame, edges: DataFrame, max_hops: int) -> DataFrame:
                 "IF(left_degree < right_degree, user_right, user_left) AS goal",
             )
         )
-        direct = oriented.select(canonical_pair("src", "goal")).join(linked, PAIR, "left_semi")
         steps = tiled_join(oriented, edges, ["src"]).where("dst <> goal")
         steps = steps.select("src", "goal", *canonical_pair("dst", "goal"))
         if limit == 2:
             answered = answer(steps, 1)
         else:
-            answered = steps.join(materialize(answer(steps.select(PAIR).distinct(), limit - 1)), PAIR)
+            shorter = answer(steps.select(PAIR).distinct(), limit - 1)
+            answered = steps.join(materialize(shorter), PAIR)
         longer = answered.select(*canonical_pair("src", "goal"), F.expr("hops + 1 AS hops"))
-        options = direct.withColumn("hops", F.lit(1)).union(longer)
-        return options.groupBy(PAIR).agg(F.min("hops").alias("hops"))
+        direct = answer(oriented.select(canonical_pair("src", "goal")), 1)
+        return direct.union(longer).groupBy(PAIR).agg(F.expr("min(hops) AS hops"))
 
-    asked = materialize(pairs.select(PAIR))
     return asked.join(answer(asked, max_hops), PAIR, "left")

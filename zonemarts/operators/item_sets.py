@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonemarts.functions.columns import PAIR
-from zonemarts.operators.joins import tiled_join, tiled_self_join
+from zonemarts.operators.joins import spread, tiled_join, tiled_self_join
 from zonemarts.operators.ranking import top_per_group
 from zonemarts.sources.scratch import materialize, materialize_counted
 
@@ -38,6 +38,14 @@ class ItemSets:
     def _stored_rows(self) -> DataFrame:
         return materialize(self._rows)
 
+    def ordinary(self) -> DataFrame:
+        """``owner, items`` of the sets that aren't wide, spread over all tasks to be unpacked."""
+        return spread(self.packed.where("items IS NOT NULL"), "owner")
+
+    def wide_rows(self) -> DataFrame:
+        """``owner, item`` of the wide sets."""
+        return self._stored_rows.join(self.packed.where("items IS NULL"), "owner", "left_semi")
+
     def with_shared(
         self, pairs: DataFrame, name: str, left: str = "user_left", right: str = "user_right"
     ) -> DataFrame:

@@ -65,7 +65,7 @@ def tiled_join(
         left = _into_tiles(left, tiles, on, left_owner, "left", "right")
         right = _into_tiles(right, tiles, on, right_owner, "right", "left")
         on = [*on, "left_part", "right_part"]
-    joined = _merge_join(left, right, on).drop("left_part", "right_part")
+    joined = _merge_join(_by_key(left, on), _by_key(right, on), on).drop("left_part", "right_part")
     return joined.where(f"{left_owner} <> {right_owner}") if owners else joined
 
 
@@ -91,20 +91,22 @@ def tiled_self_join(rows: DataFrame, on: list[str], owner: str) -> DataFrame:
         )
         on, details = [*on, "tile"], [*details, "half"]
         in_order += " AND half + other_half = 0"
+    rows = _by_key(rows, on)
     others = rows.withColumnsRenamed({name: f"other_{name}" for name in details})
     return _merge_join(rows, others, on).where(in_order).drop("tile", "half", "other_half")
 
 
+def _by_key(rows: DataFrame, on: list[str]) -> DataFrame:
+    hashed = rows.drop("salt").selectExpr("*", f"xxhash64({', '.join(on)}) AS key_hash")
+    return spread(hashed, "key_hash")
+
+
 def _merge_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
-    """Sort-merge join by a hash of the keys, since Spark sorts a single number by radix.
+    """Sort-merge join by the hash of the keys, since Spark sorts a single number by radix.
 
     The keys themselves are then compared bit by bit; a plain equality would be added to the sort.
     The hint rules out a broadcast, because size estimates ignore that the inputs were exploded.
     """
-    key_hash = f"xxhash64({', '.join(on)}) AS key_hash"
-    left, right = (
-        spread(side.drop("salt").selectExpr("*", key_hash), "key_hash") for side in (left, right)
-    )
     twins = {key: f"twin_{key}" for key in on}
     return (
         left.hint("merge")

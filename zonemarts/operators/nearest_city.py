@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from zonemarts.functions.columns import ColumnOrName, as_column, constant_array, span
 from zonemarts.functions.geo import (
     AXES,
+    EARTH_RADIUS_KM,
+    MM_PER_KM,
     chord_to_km,
     millimetres,
     position_to_vector,
-    squared_chord,
     unit_vector,
 )
 from zonemarts.operators.events import located
@@ -28,11 +29,12 @@ from zonemarts.operators.proximity import POSITION, nearest_sites, sites_within
 from zonemarts.operators.ranking import number_rows
 from zonemarts.sources.scratch import materialize, materialize_counted
 
-# Up to this many cities are compiled into the scan; more would exceed what the JVM compiles.
-INLINE_CITIES = 64
+# Up to this many cities are compiled into the scan. Beyond it, searching a grid is cheaper.
+INLINE_CITIES = 128
 
-# Two distances under a millimetre apart have cosines that differ by less than this.
-_TIE_COSINE = 2e-10
+# For lists of these lengths the generated method is too long for the JVM to compile, yet the row
+# too narrow for Spark to split the method. Such a list is padded with repeats, which never win.
+_AWKWARD_LENGTHS = range(27, 34)
 
 # The antipode is under 2**35 mm away, which leaves 28 bits of a key for the city number.
 _NUMBER_BITS = 28
@@ -51,33 +53,33 @@ def _with_key(points: DataFrame) -> DataFrame:
 def tag_by_centres(points: DataFrame, centres: Sequence[tuple[float, float]]) -> DataFrame:
     """Tag located rows against a short list of ``(lat, lon)``, without a join or a shuffle.
 
-    The centres become constants in the generated code. The nearest one is that whose angle to the
-    row has the greatest cosine, which takes three multiplications per centre. Only if another one
-    comes close are the distances of both worked out, for the lowest number to win a tie.
+    The centres become constants in the generated code. Per row that is one chord per centre, and
+    trigonometry only for the winner.
     """
-    vectors = [dict(zip(AXES, position_to_vector(*centre))) for centre in centres]
-    cosines = (" + ".join(f"{axis} * {part}D" for axis, part in v.items()) for v in vectors)
-    table = constant_array(vectors, "struct<x: double, y: double, z: double>")
-    runner_up = """greatest(array_max(slice(cosines, 1, leader - 1)),
-                            array_max(slice(cosines, leader + 1, size(cosines))))"""
-
-    def millimetres_if_close(cosine: Column, centre: Column) -> Column:
-        x, y, z = (centre[axis] - F.col(axis) for axis in AXES)
-        return F.when(cosine >= F.col("close"), millimetres(chord_to_km(x * x + y * y + z * z)))
-
-    is_contested = F.expr(f"{runner_up} >= close")
-    rivals = F.when(is_contested, F.zip_with("cosines", table, millimetres_if_close))
+    vectors = [position_to_vector(*centre) for centre in centres]
+    if len(vectors) in _AWKWARD_LENGTHS:
+        vectors += vectors[: _AWKWARD_LENGTHS.stop - len(vectors)]
+    numbers = range(1, len(vectors) + 1)
+    offsets = (
+        f"{axis} - ({value}D) AS {axis}{n}"
+        for n, vector in zip(numbers, vectors)
+        for axis, value in zip(AXES, vector)
+    )
+    chords = (f"x{n} * x{n} + y{n} * y{n} + z{n} * z{n} AS chord{n}" for n in numbers)
+    least = f"least(double('inf'), {', '.join(f'chord{n}' for n in numbers)}) AS least_chord"
+    # Every centre up to the end of the winner's millimetre ties with it; the first one is taken.
+    half_angle = f"(mm + 0.5D) / {2 * EARTH_RADIUS_KM * MM_PER_KM}D"
+    tie = f"greatest(least_chord, 4 * sin({half_angle}) * sin({half_angle})) AS tie_chord"
+    cases = " ".join(f"WHEN chord{n} <= tie_chord THEN {n}" for n in numbers)
     return _with_key(
         points.withColumns(unit_vector())
-        .selectExpr("*", f"array({', '.join(cosines)}) AS cosines")
-        .selectExpr("*", "int(array_position(cosines, array_max(cosines))) AS leader")
-        .selectExpr("*", f"cosines[leader - 1] - {_TIE_COSINE}D AS close")
-        .withColumn("rivals", rivals)
-        .selectExpr("*", "int(array_position(rivals, array_min(rivals))) AS winner")
-        .selectExpr("*", "coalesce(winner, leader, 1) AS city_no")
-        .withColumn("centre", F.get(table, F.expr("city_no - 1")))
-        .withColumn("distance_km", chord_to_km(squared_chord("", "centre.")))
-        .selectExpr(*points.columns, "city_no", "distance_km")
+        .selectExpr(*points.columns, *offsets)
+        .selectExpr(*points.columns, *chords)
+        .selectExpr("*", least)
+        .select("*", chord_to_km("least_chord").alias("distance_km"))
+        .select("*", millimetres("distance_km").alias("mm"))
+        .selectExpr("*", tie)
+        .selectExpr(*points.columns, f"CASE {cases} ELSE 1 END AS city_no", "distance_km")
     )
 
 
@@ -89,6 +91,15 @@ def tag_by_search(points: DataFrame, centres: DataFrame) -> DataFrame:
     return _with_key(points.join(nearest, POSITION))
 
 
+def tag_by_positions(points: DataFrame, centres: Sequence[tuple[float, float]]) -> DataFrame:
+    """Tag located rows against a list of ``(lat, lon)``, in the way that suits its length."""
+    if len(centres) <= INLINE_CITIES:
+        return tag_by_centres(points, centres)
+    rows = [(number, *centre) for number, centre in enumerate(centres, start=1)]
+    schema = "city_no int, lat double, lon double"
+    return tag_by_search(points, points.sparkSession.createDataFrame(rows, schema))
+
+
 class CityIndex:
     """The city dimension (``id, city, lat_geo, lon_geo, timezone``), prepared for lookups.
 

@@ -145,7 +145,7 @@ def near_moments(
     grid, slot_minutes = Grid(km * _SPARSE_CELL), _SPARSE_CELL * max(max_minutes, 1)
     names = {name: f"earlier_{name}" for name in moments.columns if name not in (*same, "salt")}
     own_slot = slot_of("datetime", slot_minutes)
-    first_slot = slot_of(F.col("datetime") - minutes(max_minutes), slot_minutes)
+    first_slot = slot_of("datetime", slot_minutes, minutes_before=max_minutes)
     moments = salted(moments)
     slotted = moments.withColumn("slot", F.explode(F.sequence(first_slot, own_slot)))
     later = _reaching(slotted, grid, km).drop(*POSITION)

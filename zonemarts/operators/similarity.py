@@ -31,12 +31,13 @@ def related_items(rows: DataFrame, count: int) -> DataFrame:
         lambda: materialize(rows.groupBy("item").agg(F.count("*").alias("size"))),
     )
     together = (
-        sets.packed.selectExpr("explode(items) AS item", "items")
+        sets.ordinary()
+        .selectExpr("explode(items) AS item", "items")
         .selectExpr("item", "explode(items) AS other", "1L AS shared")
         .where("item <> other")
     )
     if sets.has_wide:
-        together = _with_wide_owners(together, rows, sets, sizes, count)
+        together = _with_wide_owners(together, sets, sizes, count)
     else:
         together = _summed(together)
     # The merge hint keeps the exploded pairs, whose size Spark can't estimate, from being broadcast.
@@ -53,14 +54,14 @@ def _summed(together: DataFrame) -> DataFrame:
 
 
 def _with_wide_owners(
-    together: DataFrame, rows: DataFrame, sets: ItemSets, sizes: DataFrame, count: int
+    together: DataFrame, sets: ItemSets, sizes: DataFrame, count: int
 ) -> DataFrame:
     """Add what the wide owners share, and the pairs that only they link and that could still rank.
 
     Items with the same wide owners overlap equally, through them, with any other item. Among such
     items the smallest are the most similar, so no others need to be offered as candidates.
     """
-    wide_rows = materialize(rows.join(sets.packed.where("items IS NULL"), "owner", "left_semi"))
+    wide_rows = materialize(sets.wide_rows())
     fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "owner")) for seed in (1, 2)))
     alike = wide_rows.groupBy("item").agg(fingerprint.alias("owners")).join(sizes, "item")
     smallest = top_per_group(alike, ["owners"], ["size", "item"], count + 1)
@@ -80,19 +81,26 @@ def similar_owners(rows: DataFrame, min_items: int = 3) -> DataFrame:
     each band splits the items in two halves and takes a set's first item of either half. A bucket
     thus needs two items in common, and one popular item alone never makes its owners meet.
     """
-    rows = materialize(rows.toDF("owner", "item"))
-    sets, candidates = in_parallel(
-        rows.sparkSession, lambda: ItemSets(rows), lambda: _candidates(rows, min_items)
+    sets = ItemSets(rows)
+    ordinary = sets.ordinary().where(f"size(items) >= {min_items}")
+    buckets = _buckets(ordinary.selectExpr("owner", "explode(items) AS item"))
+    if sets.has_wide:
+        buckets = buckets.union(_buckets(sets.wide_rows()).where(f"size >= {min_items}"))
+    candidates = (
+        tiled_self_join(materialize(buckets), ["bucket"], "owner")
+        .where("2 * least(size, other_size) >= greatest(size, other_size)")
+        .selectExpr("owner AS user_left", "other_owner AS user_right", "size + other_size AS sizes")
+        .distinct()
     )
     checked = sets.with_shared(candidates, "shared").where("2 * shared >= sizes - shared")
     return checked.selectExpr(*PAIR, "shared", "shared / (sizes - shared) AS jaccard")
 
 
-def _candidates(rows: DataFrame, min_items: int) -> DataFrame:
-    """Pairs of owners that meet in a bucket and are alike in size, with both ``sizes`` summed."""
+def _buckets(rows: DataFrame) -> DataFrame:
+    """Each ``owner`` with the ``size`` of their set, once per ``bucket`` that it falls into."""
     bucket = """IF(one IS NULL OR two IS NULL, whole_set,
                    xxhash64(least(one, two), greatest(one, two))) AS bucket"""
-    buckets = materialize(
+    return (
         rows.selectExpr("*", f"explode(sequence(1, {_BANDS})) AS band")
         .selectExpr("*", "xxhash64(band, item) AS hash")
         .groupBy("owner", "band")
@@ -102,13 +110,6 @@ def _candidates(rows: DataFrame, min_items: int) -> DataFrame:
             F.expr("bit_xor(xxhash64(item)) AS whole_set"),
             F.expr("count(*) AS size"),
         )
-        .where(f"size >= {min_items}")
         .selectExpr(bucket, "owner", "size")
         .distinct()
     )
-    return (
-        tiled_self_join(buckets, ["bucket"], "owner")
-        .where("2 * least(size, other_size) >= greatest(size, other_size)")
-        .selectExpr("owner AS user_left", "other_owner AS user_right", "size + other_size AS sizes")
-        .distinct()
-    )

@@ -48,9 +48,14 @@ def sliced_track(sightings: DataFrame, slicing: Slicing) -> DataFrame:
     )
 
 
+def sender_slicing(events: DataFrame) -> Slicing:
+    """How to slice the senders' timelines. It reads two columns, and leaves out all filters."""
+    return Slicing.plan(events.selectExpr("message_from AS user_id", "datetime"))
+
+
 def message_track(events: DataFrame, cities: CityIndex) -> DataFrame:
     """The sliced track of the located messages that each user sent."""
-    return sliced_track(message_sightings(events, cities), Slicing.plan(sent_messages(events)))
+    return sliced_track(message_sightings(events, cities), sender_slicing(events))
 
 
 def first_sighting(sightings: DataFrame) -> DataFrame:

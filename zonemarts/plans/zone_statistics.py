@@ -28,7 +28,7 @@ from zonemarts.operators.tracks import first_sighting
 from zonemarts.sources.scratch import materialize
 
 ZONE_WEEK = ["month", "week", "city_no"]
-SENDER_MONTH = ["month", "city_no", "event_type", "sender"]
+SENDER_MONTH = ["month", "city_no", "type_no", "sender"]
 # A month reaches into six weeks at most.
 MONTH_WEEKS = [f"in_week_{number}" for number in range(1, 7)]
 MEASURES = (*EVENT_TYPES, "user")
@@ -52,10 +52,15 @@ def sender_months(events: DataFrame, cities: CityIndex, keys: Sequence[str] = ()
     A sender's weeks stand side by side in one row. So the senders are shuffled once, and serve the
     distinct counts of both weeks and months.
     """
-    week_no = F.expr("datediff(week, trunc(month, 'week')) DIV 7")
+    numbers = " ".join(f"WHEN '{kind}' THEN {n}" for n, kind in enumerate(EVENT_TYPES))
     counts = (F.expr(f"count_if(week_no = {n}) AS {name}") for n, name in enumerate(MONTH_WEEKS))
-    rows = zone_events(events, cities).select("*", week_no.alias("week_no"), message_sender())
-    return rows.groupBy(*keys, *SENDER_MONTH).agg(*counts)
+    return (
+        zone_events(events, cities)
+        .select("*", message_sender(), F.expr(f"CASE event_type {numbers} END AS type_no"))
+        .selectExpr("*", "(datediff(week, month) + 6) DIV 7 AS week_no")
+        .groupBy(*keys, *SENDER_MONTH)
+        .agg(*counts)
+    )
 
 
 def weekly_counts(senders: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -64,9 +69,11 @@ def weekly_counts(senders: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         f"struct({7 * n} AS days, sum({name}) AS events, count(IF({name} > 0, sender, NULL)) users)"
         for n, name in enumerate(MONTH_WEEKS)
     )
-    by_type = (f"sum(IF(event_type = '{kind}', events, 0)) AS week_{kind}" for kind in EVENT_TYPES)
+    by_type = (
+        f"sum(IF(type_no = {n}, events, 0)) AS week_{kind}" for n, kind in enumerate(EVENT_TYPES)
+    )
     return (
-        senders.groupBy(*keys, "month", "city_no", "event_type")
+        senders.groupBy(*keys, "month", "city_no", "type_no")
         .agg(F.expr(f"array({weeks}) AS weeks"), F.expr("count(sender) AS senders"))
         .selectExpr("*", "inline(weeks)")
         .where("events > 0")

@@ -15,6 +15,9 @@ from zonemarts.sources import files
 from zonemarts.sources.scratch import scratch_folder, scratch_scope
 from zonemarts.streaming.jobs import StreamJob
 
+# Small row groups let a batch of a few files be read by many tasks.
+_ROW_GROUP_BYTES = 4 << 20
+
 
 def _stretches(rows: DataFrame, by: str, count: int) -> list[DataFrame]:
     day = day_of(by)
@@ -26,6 +29,10 @@ def _stretches(rows: DataFrame, by: str, count: int) -> list[DataFrame]:
     return [rows.where((day >= start) & (day < end)) for start, end in pairwise(cuts)]
 
 
+def _write(rows: DataFrame, path: str) -> None:
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
+
+
 def replay(job: StreamJob, rows: DataFrame, by: str = "date", batches: int = 3) -> None:
     """Deliver the rows, unchanged, in stretches of days of ``by``; each becomes one batch.
 
@@ -35,7 +42,7 @@ def replay(job: StreamJob, rows: DataFrame, by: str = "date", batches: int = 3)
     with scratch_scope(spark):
         folder = scratch_folder(spark, "replay")
         waiting = [f"{folder}/waiting-{number}" for number in range(len(stretches))]
-        in_parallel(spark, *(partial(files.write_folder, *both) for both in zip(stretches, waiting)))
+        in_parallel(spark, *(partial(_write, *both) for both in zip(stretches, waiting)))
         with job.running(f"{folder}/arrived-*", every="0 seconds") as queries:
             for number, path in enumerate(waiting):
                 files.rename(spark, path, f"{folder}/arrived-{number}")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -57,3 +58,8 @@ def select(data_dir: str, sql: str, rows: str = "true") -> list[tuple]:
     """The rows of a query in the terms of ``definitions_sql``."""
     with connect(data_dir) as connection:
         return connection.sql(statement(sql, rows)).fetchall()
+
+
+def files_in(folder: Path | str) -> dict[str, bytes]:
+    """The content of every file under a folder, to tell whether anything there was touched."""
+    return {str(path): path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}

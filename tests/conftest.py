@@ -14,8 +14,15 @@ from zonemarts.sources.snapshot import Snapshot
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def shared_dir(tmp_path_factory):
+    """Stands for the folder that a cluster names in ``spark.checkpoint.dir``."""
+    return tmp_path_factory.mktemp("shared")
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory, shared_dir):
     settings = {
+        "spark.checkpoint.dir": str(shared_dir),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",

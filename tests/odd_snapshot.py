@@ -96,8 +96,9 @@ def _random_event(rng: random.Random) -> dict:
     place = rng.choice(NOWHERE) if rng.random() < 0.1 else _place(rng)
     sender = user()
     receiver = rng.choice([None, user(), *USERS[USERS.index(sender or 0) - 2 :][:5]])
+    body = rng.choice(["", "é", None])
     options = [
-        build.message(sender, time, place, receiver, filed=filed, message=rng.choice(["", "é", None])),
+        build.message(sender, time, place, receiver, filed=filed, message=body),
         build.subscription(sender, rng.choice([*CHANNELS, None]), time, place, filed=filed),
         build.event("reaction", time, place, filed),
         build.event(
@@ -142,6 +143,7 @@ def write_odd_snapshot(folder: Path, seed: int = 1) -> str:
     numbers = rng.sample(range(1000), len(sent))
     landing = [build.delivery(n, row, **texts) for n, row, texts in zip(numbers, sent, faults)]
 
-    places = [f"{rng.randrange(90)};Place;{lat:f};{lon:f};UTC" for lat, lon in map(_place, [rng] * 90)]
+    positions = (_place(rng) for _ in range(90))
+    places = [f"{rng.randrange(90)};Place;{lat:f};{lon:f};UTC" for lat, lon in positions]
     lines = FAULTY_LINES + [line.replace(".", ",", 1) for line in places]
     return build.write_snapshot(folder, log, landing=landing, lines=lines, requests=REQUESTS)

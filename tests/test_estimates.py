@@ -57,7 +57,8 @@ def test_rolling_reach(spark, folder):
 
 
 def test_audience_overlap(spark, folder):
-    users = grouped(select(folder, "SELECT city_id, city, user_id FROM tagged WHERE user_id NOTNULL"))
+    visitors = "SELECT city_id, city, user_id FROM tagged WHERE user_id IS NOT NULL"
+    users = grouped(select(folder, visitors))
     exact = {
         (a[1], b[1]): (len(users[a] | users[b]), len(users[a] & users[b]))
         for a, b in itertools.combinations(sorted(users), 2)
@@ -72,7 +73,8 @@ def test_audience_overlap(spark, folder):
 
 
 def test_distance_quantiles(spark, folder):
-    exact = dict(select(folder, "SELECT city, list_sort(list(distance_km)) FROM tagged GROUP BY city"))
+    in_order = "SELECT city, list_sort(list(distance_km)) FROM tagged GROUP BY city"
+    exact = dict(select(folder, in_order))
     rows = rows_of(queries.city_distance_quantiles(spark, folder))
 
     assert sorted(row[0] for row in rows) == sorted(exact)

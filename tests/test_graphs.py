@@ -30,7 +30,8 @@ def _pairs() -> set[tuple[int, int]]:
 
 PAIRS = _pairs()
 # Unanswered messages, those to oneself and public posts make no contacts.
-NOISE = [message(70, to=60), message(80, to=81), message(82, to=82), message(83), message(None, to=1)]
+NOISE = [message(70, to=60), message(80, to=81), message(82, to=82)]
+NOISE += [message(83), message(None, to=1)]
 LOG = [row for pair in PAIRS for row in conversation(*pair) * 2] + NOISE
 
 
@@ -56,7 +57,8 @@ def distances_from(start: int, neighbours=NEIGHBOURS) -> dict[int, int]:
 
 def test_components_follow_a_long_chain(snapshot):
     chain = random.Random(1).sample(range(1000, 1300), 300)
-    events = snapshot([row for link in itertools.pairwise(chain) for row in conversation(*link)]).events
+    log = [row for link in itertools.pairwise(chain) for row in conversation(*link)]
+    events = snapshot(log).events
     assert_rows(network.contact_components(events), [(user, 1000, 300) for user in chain])
 
 

@@ -123,7 +123,9 @@ def test_learned_centres_are_settled_and_beat_the_listed_ones(spark, sample_dir)
     nearest = km.round(6).argmin(axis=1)
     sums = np.array([points[nearest == zone].sum(axis=0) for zone in set(nearest)])
     moved = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-    listed_cost, cost, moved_cost = ((chords(c).min(axis=1) ** 2).sum() for c in (listed, learned, moved))
+    listed_cost, cost, moved_cost = (
+        (chords(centres).min(axis=1) ** 2).sum() for centres in (listed, learned, moved)
+    )
 
     assert [zone[0] for zone in zones] == list(range(1, len(listed) + 1))
     assert 0.99 * cost <= moved_cost and cost < listed_cost

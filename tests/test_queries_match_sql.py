@@ -7,7 +7,9 @@ import importlib
 import pytest
 
 from tests.compare import assert_matches_sql
+from tests.odd_snapshot import BUSY_USER
 from zonemarts.operators import nearest_city
+from zonemarts.operators.timeline import Slicing
 
 
 def _stated_queries() -> dict[str, tuple]:
@@ -35,6 +37,20 @@ SKEW_SENSITIVE = [
     "recommendation_backtest",
     "co_subscribed_pairs",
     "related_channels",
+    "user_mobility_range",
+    "event_log_dedup",
+    "stream_friend_recommendations",
+]
+
+# The queries that follow timelines, which are sliced for busy users.
+SLICED = [
+    "user_locations",
+    "user_city_history_merge",
+    "trips_from_base_city",
+    "top_travel_routes",
+    "impossible_travel",
+    "fill_missing_city",
+    "intercity_message_flows",
 ]
 
 
@@ -58,6 +74,13 @@ def test_on_the_paths_for_hot_keys(spark, odd_dir, everything_is_hot, name):
     check(spark, name, odd_dir)
 
 
+@pytest.mark.parametrize("has_bursts", [False, True])
+@pytest.mark.parametrize("name", SLICED)
+def test_with_sliced_timelines(spark, odd_dir, monkeypatch, name, has_bursts):
+    monkeypatch.setattr(Slicing, "plan", lambda _: Slicing((BUSY_USER, 3, 4), has_bursts))
+    check(spark, name, odd_dir)
+
+
 @pytest.mark.parametrize("name", ["nearest_city", "user_locations", "city_radius_audience"])
 def test_with_a_city_list_too_long_to_inline(spark, odd_dir, monkeypatch, name):
     monkeypatch.setattr(nearest_city, "INLINE_CITIES", 2)

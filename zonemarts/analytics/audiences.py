@@ -31,7 +31,7 @@ def rolling_active_users(
     """Exact distinct senders per city and day, over each span of days that ends with that day.
 
     On any day a user is represented by their latest active day. Active days are counted by how long
-    they stay the latest, and only those counts, not the users, are spread over the days that follow.
+    they stay the latest, and only those counts, not the users, are spread over the next days.
     """
     longest = max(spans)
     active = cities.tag(sent_messages(events)).select("city_no", "user_id", day_of().alias("day"))
@@ -95,7 +95,7 @@ def cohort_retention(events: DataFrame, cities: CityIndex) -> DataFrame:
 
 
 def local_hour_activity(events: DataFrame, cities: CityIndex) -> DataFrame:
-    """Events per city, local weekday (Monday is 1) and local hour, and their share of the city's."""
+    """Events per city, local weekday (Monday is 1) and hour, and their share of the city's."""
     clocked = cities.describe(zone_events(events, cities), timezone="timezone")
     slot = [F.expr("weekday(local) + 1 AS local_weekday"), F.expr("hour(local) AS local_hour")]
     counts = (

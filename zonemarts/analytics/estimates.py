@@ -72,7 +72,7 @@ class ReachSummaries:
         )
         last_day = summaries.select(F.max("date")).scalar()
         return (
-            daily.withColumn("run_date", F.explode(F.sequence("date", F.date_add("date", depth - 1))))
+            daily.selectExpr("*", f"explode(sequence(date, date + {depth - 1})) AS run_date")
             .where(F.col("run_date") <= last_day)
             .groupBy("run_date", "city")
             .agg(F.hll_sketch_estimate(F.hll_union_agg("audience")).alias("reach"))
@@ -121,7 +121,10 @@ def heavy_senders(events: DataFrame, share: float = 0.002) -> DataFrame:
     weeks = (
         sent_messages(events)
         .groupBy(week_of().alias("week"))
-        .agg(F.expr(f"approx_top_k(user_id, {most}, {tracked}) AS top"), F.count("*").alias("total"))
+        .agg(
+            F.expr(f"approx_top_k(user_id, {most}, {tracked}) AS top"),
+            F.count("*").alias("total"),
+        )
     )
     return (
         weeks.selectExpr("week", "inline(top)", "total")

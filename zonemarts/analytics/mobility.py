@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonemarts.functions.geo import haversine_km, is_located
-from zonemarts.functions.times import MICROS_PER_HOUR, day_of, micros_between, week_of
-from zonemarts.operators import stays, tracks
+from zonemarts.functions.times import MICROS_PER_HOUR, day_of, local_time, micros_between, week_of
+from zonemarts.operators import stays, timeline, tracks
 from zonemarts.operators.events import by_user, located, timed
+from zonemarts.operators.joins import lookup
 from zonemarts.operators.nearest_city import CityIndex, city_of
 from zonemarts.operators.proximity import POSITION
 from zonemarts.operators.ranking import median_per_group
@@ -61,6 +62,28 @@ def home_moves(events: DataFrame, cities: CityIndex, home_days: int = HOME_DAYS)
     return moved.selectExpr("user_id", "from_city", "left_on", "to_city", "first_day AS settled_on")
 
 
+def overnight_cities(events: DataFrame, cities: CityIndex) -> DataFrame:
+    """Each user's likely home: the city in which they were seen on the most local nights.
+
+    Few users write on every day for four weeks, as the user mart's home takes. This serves everyone
+    with an event between 20:00 and 08:00. Ties go to the city seen last, then to the lower id, and
+    ``share`` is the city's part of the user's nights in all cities.
+    """
+    clocked = cities.describe(cities.tag(by_user(timed(events))), timezone="timezone")
+    per_city = (
+        clocked.withColumn("local", local_time("datetime"))
+        .where("hour(local) >= 20 OR hour(local) < 8")
+        .selectExpr("user_id", "city_no", "date(local - INTERVAL '8' HOUR) AS night")
+        .groupBy("user_id", "city_no")
+        .agg(F.expr("count(DISTINCT night) AS nights"), F.expr("max(night) AS last_night"))
+    )
+    best = F.expr("max(struct(nights, last_night, -city_no AS rank)) AS best")
+    users = per_city.groupBy("user_id").agg(best, F.expr("sum(nights) AS total"))
+    return cities.named(users.selectExpr("*", "-best.rank AS city_no")).selectExpr(
+        "user_id", "city", "best.nights", "best.last_night", "best.nights / total AS share"
+    )
+
+
 def _bases(track: DataFrame) -> DataFrame:
     """``user_id, base_no, last_seen``. The base is the city with the most days, then lowest id."""
     per_city = track.groupBy("user_id", "city_no").agg(
@@ -148,13 +171,24 @@ def impossible_jumps(events: DataFrame, min_km: float = 100, max_kmh: float = 10
     )
 
 
+def usual_positions(positions: DataFrame) -> DataFrame:
+    """From ``position_counts``: each user's number of ``positions``, and the most frequent one."""
+    usual = F.expr("min(struct(-count, lat, lon)) AS usual")
+    users = positions.groupBy("user_id").agg(F.expr("count(*) AS positions"), usual)
+    return users.selectExpr("user_id", "positions", "usual.lat usual_lat", "usual.lon usual_lon")
+
+
+def position_counts(events: DataFrame) -> DataFrame:
+    """``user_id, lat, lon`` with the ``count`` of the user's events there."""
+    return by_user(located(events)).groupBy("user_id", *POSITION).count()
+
+
 def mobility_range(events: DataFrame) -> DataFrame:
-    """Each user's most frequent position, and the greatest and root-mean-square distance from it."""
-    positions = materialize(by_user(located(events)).groupBy("user_id", "lat", "lon").count())
-    usual = positions.groupBy("user_id").agg(F.expr("min(struct(-count, lat, lon)) AS usual"))
-    usual = materialize(usual.selectExpr("user_id", "usual.lat usual_lat", "usual.lon usual_lon"))
+    """Each user's most frequent position, and the greatest and root-mean-square distance to it."""
+    positions = materialize(position_counts(events))
+    usual = materialize(usual_positions(positions))
     return (
-        positions.join(usual, "user_id")
+        lookup(positions, usual, "user_id", is_hot=f"positions > {timeline.MIN_BUSY_ROWS}")
         .withColumn("km", haversine_km("usual_lat", "usual_lon", "lat", "lon"))
         .groupBy("user_id", "usual_lat", "usual_lon")
         .agg(

@@ -8,9 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonemarts.analytics.mobility import position_counts, usual_positions
 from zonemarts.concurrency import in_parallel
 from zonemarts.functions.columns import PAIR, canonical_pair
-from zonemarts.functions.geo import millimetres
+from zonemarts.functions.geo import haversine_km, millimetres
 from zonemarts.functions.times import day_of
 from zonemarts.operators import friends, social
 from zonemarts.operators.events import (
@@ -28,7 +29,7 @@ from zonemarts.sources.scratch import materialize
 
 
 def pairs_within(events: DataFrame, km: float = NEAR_KM) -> DataFrame:
-    """Pairs of users with events strictly under ``km`` apart, at any times, and their ``min_km``."""
+    """Pairs of users with events strictly under ``km`` apart, at any times, with ``min_km``."""
     return near_user_pairs(materialize(user_points(events).drop("datetime")), km)
 
 
@@ -72,6 +73,30 @@ def top_suggestions(events: DataFrame, count: int = 10, km: float = NEAR_KM) ->
     return ranked.select("user_id", "suggestion_rank", "suggested_id", "shared_channels", "min_km")
 
 
+def correspondent_distances(
+    events: DataFrame, bands_km: Sequence[int] = (0, 1, 5, 25, 100, 1000)
+) -> DataFrame:
+    """How far apart the users who write to each other usually are, in bands that start ``from_km``.
+
+    It shows how many real contacts the friend rule's distance limit could have found. A pair is
+    ``mutual`` if both have written. Pairs in which someone has no position have a null band.
+    """
+    usual = materialize(usual_positions(position_counts(events)).drop("positions"))
+    band = " ".join(f"WHEN km >= {start} THEN {start}" for start in sorted(bands_km, reverse=True))
+    return (
+        social.messaged_pairs(events)
+        .join(usual.toDF("user_left", "left_lat", "left_lon"), "user_left", "left")
+        .join(usual.toDF("user_right", "right_lat", "right_lon"), "user_right", "left")
+        .withColumn("km", haversine_km("left_lat", "left_lon", "right_lat", "right_lon"))
+        .groupBy(F.expr(f"CASE {band} END AS from_km"))
+        .agg(
+            F.expr("count(*) AS pairs"),
+            F.expr("count_if(left_to_right > 0 AND right_to_left > 0) AS mutual_pairs"),
+            F.expr("sum(left_to_right + right_to_left) AS messages"),
+        )
+    )
+
+
 def _near_and_sharing(events: DataFrame, km: float) -> list[DataFrame]:
     """All pairs under ``km`` apart, and those of them with a channel in common.
 

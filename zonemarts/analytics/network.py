@@ -78,7 +78,7 @@ def contact_communities(events: DataFrame) -> DataFrame:
 
 
 def contact_cores(events: DataFrame) -> DataFrame:
-    """How deep each user sits: the greatest k such that they and all in some circle have k in it."""
+    """How deep each user sits: the greatest k for a circle in which all have k contacts inside."""
     cores = graph_walks.core_numbers(_stored_contacts(events))
     return cores.toDF("user_id", "contacts", "core_number")
 

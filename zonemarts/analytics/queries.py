@@ -71,6 +71,12 @@ def home_city_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return mobility.home_moves(data.events, data.cities)
 
 
+def overnight_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city where each user spent the most local nights: a home for those who write seldom."""
+    data = Snapshot(spark, data_dir)
+    return mobility.overnight_cities(data.events, data.cities)
+
+
 def trips_from_base_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's trips away from their usual city, with route and return time."""
     data = Snapshot(spark, data_dir)
@@ -161,6 +167,11 @@ def top_friend_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearness.top_suggestions(Snapshot(spark, data_dir).events)
 
 
+def correspondent_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs who write to each other, by the distance between their usual positions."""
+    return nearness.correspondent_distances(Snapshot(spark, data_dir).events)
+
+
 def recommendation_radius_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs that survive each part of the friend rule, at four distance limits."""
     return nearness.radius_funnel(Snapshot(spark, data_dir).events)

@@ -130,10 +130,35 @@ FROM (SELECT *, lag(datetime) OVER w AS previous_time, lag(lat) OVER w AS from_l
 WHERE previous_time IS NOT NULL AND distance_km > 100 AND coalesce(speed_kmh > 1000, true)
 """)
 
+OVERNIGHT_CITY = statement("""
+SELECT user_id, city, count(DISTINCT night) AS nights, max(night) AS last_night,
+       nights / sum(nights) OVER (PARTITION BY user_id) AS share
+FROM (SELECT *, CAST(local_time AS DATE) - CAST(hour(local_time) < 8 AS INTEGER) AS night
+      FROM tagged WHERE user_id IS NOT NULL AND hour(local_time) NOT BETWEEN 8 AND 19)
+GROUP BY user_id, city_id, city
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY nights DESC, last_night DESC, city_id) = 1
+""")
+
+_USUAL_POSITIONS = """
+SELECT user_id, lat AS usual_lat, lon AS usual_lon FROM located GROUP BY user_id, lat, lon
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, lat, lon) = 1
+"""
+
+CORRESPONDENT_DISTANCES = statement(f"""
+WITH usual (user_id, lat, lon) AS ({_USUAL_POSITIONS}),
+pairs AS (
+    SELECT user_left, user_right, count(*) AS messages, count(DISTINCT message_from) AS writers,
+           CASE WHEN a.lat + b.lat IS NOT NULL THEN {km_between("a", "b")} END AS apart
+    FROM direct LEFT JOIN usual a ON a.user_id = user_left
+    LEFT JOIN usual b ON b.user_id = user_right GROUP BY ALL)
+SELECT list_max([edge FOR edge IN [0, 1, 5, 25, 100, 1000] IF edge <= apart]) AS from_km,
+       count(*) AS pairs, count(*) FILTER (writers = 2) AS mutual_pairs,
+       CAST(sum(messages) AS BIGINT) AS messages
+FROM pairs GROUP BY from_km
+""")
+
 USER_MOBILITY_RANGE = statement(f"""
-WITH usual AS (
-    SELECT user_id, lat AS usual_lat, lon AS usual_lon FROM located GROUP BY user_id, lat, lon
-    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, lat, lon) = 1)
+WITH usual AS ({_USUAL_POSITIONS})
 SELECT user_id, count(*) AS event_rows, count(DISTINCT (lat, lon)) AS positions,
        usual_lat, usual_lon, max(away) AS max_km, sqrt(avg(away * away)) AS rms_km
 FROM (SELECT *, {km("usual_lat", "usual_lon", "lat", "lon")} AS away

@@ -20,6 +20,7 @@ EVENT_ANALYSES = {
     "contact_components": network.contact_components,
     "contact_core_numbers": network.contact_cores,
     "contact_triangles": network.contact_triangles,
+    "correspondent_distances": nearness.correspondent_distances,
     "event_quality_report": reports.event_quality,
     "friends_of_friends": network.friends_of_friends,
     "heavy_senders_approx": estimates.heavy_senders,
@@ -51,6 +52,7 @@ CITY_ANALYSES = {
     "intercity_message_flows": audiences.message_flows,
     "learned_zone_centres": clusters.learn_centres,
     "nearest_city": maps.tag_events,
+    "overnight_city": mobility.overnight_cities,
     "top_travel_routes": mobility.top_routes,
     "trips_from_base_city": mobility.trips,
     "zone_audience_growth": audiences.audience_growth,

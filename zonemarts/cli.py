@@ -13,7 +13,7 @@ from zonemarts import catalog
 from zonemarts.ingest import dedup, landing, places
 from zonemarts.operators.events import flatten
 from zonemarts.operators.nearest_city import CityIndex
-from zonemarts.plans import backfill, incremental, publishing
+from zonemarts.plans import audit, backfill, incremental, publishing
 from zonemarts.session import build_session
 from zonemarts.sources import files, schemas
 from zonemarts.sources.cities import read_cities
@@ -61,6 +61,15 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
     publishing.publish_marts(spark, run, marts, args.run_id)
 
 
+def _audit(spark: SparkSession, args: Arguments) -> None:
+    """Check a published run against the log, and fail if it breaks a rule."""
+    events = flatten(read_log_window(spark, args.events, args.window))
+    broken = audit.audit_marts(events, args.marts, args.run_date).where("violations > 0").collect()
+    if broken:
+        lines = (f"{row.mart}: {row.rule} fails for {row.violations}" for row in broken)
+        raise SystemExit("\n".join(lines))
+
+
 def _check_requests(spark: SparkSession, args: Arguments) -> None:
     """Validate requested runs, and report the size and gaps of their windows."""
     events = flatten(read_log(spark, args.events))
@@ -162,6 +171,7 @@ def _build_parser() -> argparse.ArgumentParser:
     refresh.add_argument("--mart", action="append", choices=mart_names, help="only these marts")
     refresh.add_argument("--run-id", help="skip the marts that this run has published already")
 
+    add("audit", _audit, "run-date", "depth", "events", "marts")
     add("check-requests", _check_requests, "requests", "events", "out")
     add("backfill", _backfill, "requests", "events", "cities", "out")
     add("overview", _overview, "run-date", "marts", "cities", "out")

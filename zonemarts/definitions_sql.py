@@ -15,7 +15,8 @@ KNOWN_TYPE = "event_type IN ('message', 'reaction', 'subscription')"
 def km(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     """The haversine distance between two positions."""
     return f"""2 * 6371 * asin(least(1, sqrt(pow(sin(radians({lat2} - {lat1}) / 2), 2)
-        + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2))))"""
+        + cos(radians({lat1})) * cos(radians({lat2}))
+        * pow(sin(radians({lon2} - {lon1}) / 2), 2))))"""
 
 
 def km_between(a: str, b: str) -> str:

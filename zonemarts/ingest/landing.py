@@ -20,10 +20,10 @@ ID_FIELDS = ["message_from", "message_to", "user", "subscription_channel"]
 
 
 def check_deliveries(landing: DataFrame) -> DataFrame:
-    """Add ``typed``, the event in the log's types, and ``status``: ``ok``, ``bad_id``, ``bad_time``.
+    """Add ``typed``, the event in the log's types, and its ``status``.
 
-    Spaces around a value are ignored and empty text is null, which is valid. A field that holds
-    text but doesn't convert is null in ``typed`` and makes the delivery bad.
+    Spaces around a value are ignored and empty text is null, which is ``ok``. A field that holds
+    text but doesn't convert is null in ``typed``, and makes the status ``bad_id`` or ``bad_time``.
     """
     ids = [parse_digits(F.trim(f"event.{name}")).alias(name) for name in ID_FIELDS]
     time = parse_time(F.trim("event.datetime")).alias("datetime")

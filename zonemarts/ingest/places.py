@@ -35,7 +35,8 @@ def check_place_lines(lines: DataFrame) -> DataFrame:
     for a valid line whose id an earlier valid line has.
     """
     parsed = materialize(_parse_lines(lines))
-    firsts = parsed.where("fault IS NULL").groupBy("place_id").agg(F.min("line_no").alias("line_no"))
+    valid = parsed.where("fault IS NULL")
+    firsts = valid.groupBy("place_id").agg(F.min("line_no").alias("line_no"))
     # Joining on the line number, not the id, keeps a much repeated id from filling one task.
     marked = parsed.join(firsts.selectExpr("line_no", "true AS is_first"), "line_no", "left")
     return marked.selectExpr(

@@ -28,7 +28,9 @@ def _by_taste(owned: DataFrame, neighbours: int) -> DataFrame:
 
 def _by_popularity(owned: DataFrame, count: int) -> DataFrame:
     """The head of the chart, long enough for each user to find ``count`` channels that are new."""
-    sizes, users = materialize_all(*(owned.groupBy(key).count() for key in ("channel_id", "user_id")))
+    sizes, users = materialize_all(
+        owned.groupBy("channel_id").count(), owned.groupBy("user_id").count()
+    )
     total, most = users.agg(F.sum("count"), F.max("count")).first()
     depth = (most or 0) + count
     blocks = [-F.col("count"), F.pmod("channel_id", _TIE_BLOCKS)]

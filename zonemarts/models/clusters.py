@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from zonemarts.functions.geo import AXES, position_to_vector, unit_vector, vector_to_position
+from zonemarts.functions.geo import position_to_vector, unit_vector, vector_to_position
 from zonemarts.operators.events import MESSAGE, SUBSCRIPTION, by_user, is_type, located
 from zonemarts.operators.grid import Grid
 from zonemarts.operators.nearest_city import CityIndex, tag_by_positions
@@ -63,7 +63,8 @@ def learn_centres(events: DataFrame, cities: CityIndex, tolerance: float = 0.005
     Most steps run on sums per grid cell, whose number the size of the globe limits. The events
     themselves are read again only to confirm the result.
     """
-    points = located(events).selectExpr("lat", "lon", "1L AS events").withColumns(unit_vector("at_"))
+    positions = located(events).selectExpr("lat", "lon", "1L AS events")
+    points = positions.withColumns(unit_vector("at_"))
     cells = materialize(
         cities.tag(points)
         .groupBy("city_no", Grid(_SUMMARY_CELL_KM).cell().alias("cell"))
@@ -89,7 +90,8 @@ def activity_profiles(events: DataFrame, cities: CityIndex) -> DataFrame:
         F.count_distinct("date").alias("active_days"),
         F.count_distinct(F.when(is_type(MESSAGE), F.col("message_to"))).alias("receivers"),
     )
-    places = cities.tag(rows).groupBy("user_id").agg(F.count_distinct("city_no").alias("city_count"))
+    city_count = F.count_distinct("city_no").alias("city_count")
+    places = cities.tag(rows).groupBy("user_id").agg(city_count)
     return activity.join(places, "user_id", "left").fillna({"city_count": 0})
 
 

@@ -1,8 +1,8 @@
 """Each city's daily messages over the coming days.
 
 The rhythm of the week and the growth are learned from all cities together. A city's own level is an
-exponentially weighted mean of its days, and the forecast blends that with its last count on the same
-weekday. How fast the mean forgets, and the blend, are chosen by forecasting the last two weeks.
+exponentially weighted mean of its days, and the forecast blends that with its last count on the
+same weekday. How fast the mean forgets, and the blend, are chosen by a trial on the last two weeks.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ _GROWTH_DAMPING, _MAX_DAILY_GROWTH = 0.5, 0.02
 def _daily_series(events: DataFrame, cities: CityIndex) -> DataFrame:
     """``city_no, date, messages`` for every day, in the cities that have a message.
 
-    After days on which nothing was filed, the next day holds their rows too; it is spread over them.
+    After days on which nothing was filed, the next one holds their rows and is spread over them.
     """
     counts = cities.tag(events.where(is_type(MESSAGE))).groupBy("city_no", "date").count()
     counts = materialize(counts)
@@ -50,14 +50,18 @@ def _rhythm(series: DataFrame, cutoff: dt.date) -> Column:
     totals = series.groupBy("date").agg(F.sum("messages").alias("total"))
     weekdays = (
         totals.groupBy(F.weekday("date").alias("weekday"))
-        .agg(F.expr("avg(total) AS mean"), F.expr("regr_slope(log(total), unix_date(date)) AS slope"))
+        .agg(
+            F.expr("avg(total) AS mean"),
+            F.expr("regr_slope(log(total), unix_date(date)) AS slope"),
+        )
         .collect()
     )
     means = {row.weekday: row.mean for row in weekdays}
     factors = [means[day] / fmean(means.values()) if day in means else 1.0 for day in range(7)]
     growth = _GROWTH_DAMPING * fmean([row.slope for row in weekdays if row.slope] or [0])
     growth = min(max(growth, -_MAX_DAILY_GROWTH), _MAX_DAILY_GROWTH)
-    return F.get(F.lit(factors), F.weekday("date")) * F.exp(growth * F.datediff("date", F.lit(cutoff)))
+    trend = F.exp(growth * F.datediff("date", F.lit(cutoff)))
+    return F.get(F.lit(factors), F.weekday("date")) * trend
 
 
 def _trials(series: DataFrame, cutoff: dt.date, days: int) -> DataFrame:
@@ -85,7 +89,7 @@ def _trials(series: DataFrame, cutoff: dt.date, days: int) -> DataFrame:
 def forecast_messages(
     events: DataFrame, cities: CityIndex, cutoff: dt.date, days: int = 14
 ) -> DataFrame:
-    """``city, day, forecast`` for the filing days after ``cutoff``, from the rows filed up to it."""
+    """``city, day, forecast`` for the filing days after ``cutoff``, from the rows up to it."""
     series = materialize(_daily_series(filed_until(events, cutoff), cities))
     trials = materialize(_trials(series, cutoff, days))
     errors = (

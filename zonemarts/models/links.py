@@ -43,8 +43,8 @@ def _described_pairs(events: DataFrame) -> DataFrame:
 def contact_scores(events: DataFrame, cutoff: dt.date, horizon_days: int = 14) -> DataFrame:
     """The pairs recommended as of ``cutoff``, with the probability that they exchange a message.
 
-    The model learns from the pairs recommended ``horizon_days`` earlier, and from which of those had
-    written by the cutoff. Rows filed after it aren't read.
+    The model learns from the pairs recommended ``horizon_days`` earlier, and from which of those
+    had written by the cutoff. Rows filed after it aren't read.
     """
     history = filed_until(events, cutoff)
     earlier = cutoff - dt.timedelta(days=horizon_days)

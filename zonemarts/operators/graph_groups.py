@@ -19,9 +19,6 @@ from zonemarts.sources.scratch import LoopState, materialize, materialize_counte
 # Communities stop growing once a level improves modularity by less than this.
 MIN_MODULARITY_GAIN = 0.02
 
-# Hashes fall along pointers, so few of their chains are longer than this.
-_POINTER_HOPS = 4
-
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """Weighted edges between the leaders; edges inside a group become a loop on its leader."""
@@ -34,17 +31,22 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     )
 
 
-def _follow(steps: list[DataFrame]) -> DataFrame:
-    """Where each node of the first ``node, leader`` table ends up after all of them in turn."""
-    labels = steps[0]
-    for step in steps[1:]:
-        lifted = labels.join(step.toDF("leader", "next"), "leader", "left")
-        labels = lifted.selectExpr("node", "coalesce(next, leader) AS leader")
-    return labels
+def _with_onward_wishes(wishes: DataFrame) -> DataFrame:
+    """Add to stored ``node, wish`` where a ``second``, ``third`` and ``fourth`` step lead."""
+    return (
+        wishes.join(wishes.toDF("wish", "second"), "wish")
+        .join(wishes.toDF("second", "third"), "second")
+        .join(wishes.toDF("third", "fourth"), "third")
+    )
 
 
 def _groups(levels: list[DataFrame]) -> DataFrame:
-    labels = materialize(_follow(levels))
+    """Follow the levels' ``node, leader`` to the top: ``node, group_id, group_size``."""
+    labels = levels[0]
+    for level in levels[1:]:
+        lifted = labels.join(level.toDF("leader", "next"), "leader", "left")
+        labels = lifted.selectExpr("node", "coalesce(next, leader) AS leader")
+    labels = materialize(labels)
     groups = labels.groupBy("leader").agg(
         F.expr("min(node) AS group_id"), F.expr("count(*) AS group_size")
     )
@@ -54,18 +56,18 @@ def _groups(levels: list[DataFrame]) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, group_id, group_size``, where the id is the component's lowest node.
 
-    Each node points to whichever of itself and its neighbours hashes lowest, under a new hash per
-    level (randomised contraction: Bögeholz, Brand and Todor, 2020), and joins the node that a few
-    such pointers lead to. A loop keeps a lone node in the result.
+    Each node wishes to join the neighbour that hashes lowest, under a new hash per level. Such
+    wishes soon lead to two nodes that name each other, and all that reach the same two merge, as in
+    Borůvka's algorithm. A star thus collapses at once. A loop keeps a lone node in the result.
     """
     loop = LoopState(edges.sparkSession)
     edges = loop.advance(edges.selectExpr("src", "dst", "1 AS weight"))
     levels = []
     for level in itertools.count():
-        options = edges.selectExpr("src AS node", "explode(array(src, dst)) AS option")
-        choice = F.expr(f"min_by(option, xxhash64({level}, option)) AS leader")
-        pointers = materialize(options.groupBy("node").agg(choice))
-        levels.append(materialize(_follow([pointers] * _POINTER_HOPS)))
+        wish = f"coalesce(min_by(dst, IF(src = dst, NULL, xxhash64({level}, dst))), src) AS wish"
+        wishes = materialize(edges.groupBy("src").agg(F.expr(wish)).toDF("node", "wish"))
+        leaders = _with_onward_wishes(wishes).selectExpr("node", "least(third, fourth) AS leader")
+        levels.append(materialize(leaders))
         edges = loop.advance(_contract(edges, levels[-1]).where("src <> dst"))
         if edges.isEmpty():
             return _groups(levels)
@@ -95,7 +97,8 @@ def communities(edges: DataFrame) -> DataFrame:
         if len(levels) > 1 and new_score < score + MIN_MODULARITY_GAIN:
             return _groups(levels if new_score >= score else levels[:-1])
         score = new_score
-        levels.append(materialize(_merge_partners(wishes)))
+        leader = "IF(second = fourth, least(second, third), node) AS leader"
+        levels.append(materialize(_with_onward_wishes(wishes).selectExpr("node", leader)))
         edges = materialize(_contract(edges, levels[-1]))
 
 
@@ -118,12 +121,3 @@ def _wishes(edges: DataFrame, volumes: DataFrame, ends: int) -> DataFrame:
         .agg(F.expr(best))
         .selectExpr("src AS node", "IF(best.gain > 0, best.dst, src) AS wish")
     )
-
-
-def _merge_partners(wishes: DataFrame) -> DataFrame:
-    return (
-        wishes.join(wishes.toDF("wish", "second"), "wish")
-        .join(wishes.toDF("second", "third"), "second")
-        .join(wishes.toDF("third", "fourth"), "third")
-        .selectExpr("node", "IF(second = fourth, least(second, third), node) AS leader")
-    )

@@ -1,12 +1,13 @@
 """Graph algorithms that pass values along edges ``src, dst`` step by step.
 
-Their state is stored after every step or every few, so lineage stays short and a lost executor costs
-at most those steps.
+Each step's state is a stored table, so lineage stays one step long and a lost executor costs at
+most that step.
 """
 
 from __future__ import annotations
 
 import itertools
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -19,7 +20,7 @@ from zonemarts.sources.tables import Ledger
 
 # A hub has more edges than this, and more than half of an average shuffle partition.
 HUB_DEGREE = 20_000
-STEPS_PER_TABLE = 4
+_PARTS_PER_LIMIT = 4
 
 
 def degrees(edges: DataFrame) -> DataFrame:
@@ -31,52 +32,45 @@ class Adjacency:
     """Stored, distinct edges, laid out once for many steps. Use it in a ``with`` block.
 
     The edges are cached sorted and partitioned by source, so a step moves only the nodes' state.
-    The edges of hubs, which would overfill their partitions, stay spread out, and the hubs' state
-    is broadcast to them instead. There can't be more hubs than twice the number of partitions.
+    The edges of a hub, which would overfill their partition, are split into parts, and each part
+    gets a copy of its state. There can't be more hubs than twice the number of partitions.
     """
 
     def __init__(self, edges: DataFrame) -> None:
         most = 2 * shuffle_partitions(edges.sparkSession)
         largest = edges.rollup("src").count().orderBy(F.desc("count")).take(most + 1)
         limit = max(max((count for _, count in largest), default=0) / most, HUB_DEGREE)
-        self.hubs = [node for node, count in largest if node is not None and count > limit]
-        self._is_hub = F.col("src").isin(self.hubs)
-        self._hub_edges = spread(edges.where(self._is_hub), "dst")
-        self._edges = spread(edges.where(~self._is_hub), "src").sortWithinPartitions("src")
+        hubs = {node: count for node, count in largest if node is not None and count > limit}
+        self._key, self._parts = ["src"], None
+        if hubs:
+            parts = math.ceil(_PARTS_PER_LIMIT * max(hubs.values()) / limit)
+            self._key = ["src", "part"]
+            self._parts = F.when(F.col("src").isin(*hubs), parts).otherwise(1)
+            edges = edges.withColumn("part", F.pmod(F.hash("dst"), self._parts))
+        self._edges = spread(edges, *self._key).sortWithinPartitions(self._key)
 
     def __enter__(self) -> Adjacency:
         self._edges.persist().count()
-        self._hub_edges.persist()
         return self
 
     def __exit__(self, *_: object) -> None:
         self._edges.unpersist()
-        self._hub_edges.unpersist()
 
     def send(self, state: DataFrame) -> DataFrame:
         """Repeat the state, one row per ``src``, for every edge that leaves it."""
-        sent = self._edges.hint("merge").join(state, "src")
-        if not self.hubs:
-            return sent
-        return sent.unionByName(self._hub_edges.join(F.broadcast(state.where(self._is_hub)), "src"))
+        if self._parts is not None:
+            state = state.withColumn("part", F.explode(F.sequence(F.lit(0), self._parts - 1)))
+        return self._edges.join(state, self._key).drop("part")
 
 
 def _walks(links: DataFrame, nodes: DataFrame, steps: int) -> DataFrame:
     """``length, node, mass``: what reaches a node over that many links if each node sends out 1."""
-    weighted = links.join(nodes.selectExpr("node AS src", "out_links"), "src")
     tables = [nodes.selectExpr("0 AS length", "node", "1D AS mass")]
-    with Adjacency(weighted) as graph:
-        # With hubs a step reads its state twice, so a chain of steps would double with each one.
-        chained = 1 if graph.hubs else STEPS_PER_TABLE
-        for start in range(0, steps, chained):
-            chain = [tables[-1].where(f"length = {start}")]
-            for length in range(start + 1, min(start + chained, steps) + 1):
-                sent = graph.send(chain[-1].selectExpr("node AS src", "mass"))
-                received = sent.groupBy("dst").agg(F.expr("sum(mass / out_links) AS mass"))
-                chain.append(received.selectExpr(f"{length} AS length", "dst AS node", "mass"))
-            walked = reduce(DataFrame.union, chain[1:])
-            # The next step filters on this too; equal filters let both uses share one shuffle.
-            tables.append(materialize(walked.where("node IS NOT NULL")))
+    with Adjacency(links.join(nodes.selectExpr("node AS src", "out_links"), "src")) as graph:
+        for _ in range(steps):
+            sent = graph.send(tables[-1].withColumnRenamed("node", "src"))
+            received = sent.groupBy(F.expr("length + 1 AS length"), F.expr("dst AS node"))
+            tables.append(materialize(received.agg(F.expr("sum(mass / out_links) AS mass"))))
     return reduce(DataFrame.union, tables)
 
 
@@ -85,7 +79,7 @@ def page_rank(links: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
 
     In each step, whatever isn't passed along a link is shared equally, so the scores sum to 1. A
     score is thus the sum of all earlier shares, each carried over as many links as it is steps old.
-    The walks are therefore worked out first, with no total to wait for, and are weighted afterwards.
+    The walks are therefore worked out first, with no total to wait for, and weighted afterwards.
     """
     links = materialize(links)
     ends = links.selectExpr("stack(2, src, true, dst, false) AS (node, out)").groupBy("node")
@@ -131,39 +125,37 @@ def core_numbers(edges: DataFrame) -> DataFrame:
 
     Estimates start at the degree. A node's estimate falls to the greatest k such that k neighbours
     have at least k, which converges to the exact number (Montresor, De Pellegrini and Miorandi,
-    2013). Each node keeps a tally of the estimates that it has ``heard``, so a step sends only the
-    changes, and even a hub has no more rows than there are different estimates.
+    2013). Each step looks only at the nodes whose support has just shrunk.
     """
     loop = LoopState(edges.sparkSession)
-    # A node's own row carries its degree and estimate, in the tally's unused place for 0.
-    own_row = ["src AS node", "0L AS heard", "0L AS votes", "degree", "core"]
+    at_least = F.sum("count").over(Window.partitionBy("src").orderBy(F.desc("heard")))
     with Adjacency(edges) as graph:
-        nodes = degrees(edges).selectExpr("*", "degree AS core")
-        state = nodes.selectExpr(*own_row)
-        news = graph.send(nodes).selectExpr("dst AS node", "core AS heard", "1L AS votes")
+        state = loop.advance(degrees(edges).selectExpr("*", "degree AS core"))
+        unsure = state.select("src", "core")
         while True:
-            state = loop.advance(_revise(state.unionByName(news, allowMissingColumns=True)))
-            nodes = state.where("heard = 0")
-            fallen = nodes.where("core < before").selectExpr("node AS src", "core", "before")
+            revised = (
+                graph.send(unsure)
+                .join(state.selectExpr("src AS dst", "core AS heard"), "dst")
+                .groupBy("src", F.least("heard", "core").alias("heard"))
+                .count()
+                .select("src", F.least("heard", at_least).alias("revised"))
+                .groupBy("src")
+                .agg(F.max("revised").alias("revised"))
+            )
+            updated = state.join(revised, "src", "left").selectExpr(
+                "src", "degree", "coalesce(revised, core) AS core", "core AS before"
+            )
+            state = loop.advance(updated)
+            fallen = state.where("core < before").selectExpr("src", "core AS after", "before")
             if fallen.isEmpty():
-                return nodes.selectExpr("node", "degree", "int(core) AS core")
-            changes = "stack(2, core, 1L, before, -1L) AS (heard, votes)"
-            news = graph.send(fallen).selectExpr("dst AS node", changes)
-
-
-def _revise(tallies: DataFrame) -> DataFrame:
-    """Add up each node's tally, and lower its ``core`` from ``before`` to what the tally bears."""
-    sums = ["sum(votes) AS votes", "max(degree) AS degree", "max(core) AS before"]
-    from_the_top = Window.partitionBy("node").orderBy(F.desc("heard"))
-    so_far = from_the_top.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        tallies.groupBy("node", "heard")
-        .agg(*map(F.expr, sums))
-        .where("votes > 0 OR heard = 0")
-        .withColumn("borne", F.least("heard", F.sum("votes").over(so_far)))
-        .withColumn("core", F.when(F.expr("heard = 0"), F.max("borne").over(so_far)))
-        .drop("borne")
-    )
+                return state.selectExpr("src AS node", "degree", "int(core) AS core")
+            unsure = (
+                graph.send(fallen)
+                .join(state.selectExpr("src AS dst", "core"), "dst")
+                .where("after < core AND core <= before")
+                .selectExpr("dst AS src", "core")
+                .distinct()
+            )
 
 
 def triangle_counts(edges: DataFrame) -> DataFrame:

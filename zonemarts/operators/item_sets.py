@@ -46,38 +46,37 @@ class ItemSets:
         """``owner, item`` of the wide sets."""
         return self._stored_rows.join(self.packed.where("items IS NULL"), "owner", "left_semi")
 
-    def with_shared(
-        self, pairs: DataFrame, name: str, left: str = "user_left", right: str = "user_right"
-    ) -> DataFrame:
-        """Add ``name`` to distinct pairs: the number of items that both own, possibly 0."""
+    def with_shared(self, pairs: DataFrame, name: str) -> DataFrame:
+        """Add ``name`` to distinct pairs of owners: the number of items of both, possibly 0."""
         if self.has_wide:
             pairs = materialize(pairs)
-        both = pairs
-        for side, owner in (("left", left), ("right", right)):
-            sets = self.packed.selectExpr(
-                f"owner AS {owner}", f"items AS {side}_items", f"items IS NULL AS {side}_wide"
-            )
-            both = both.join(sets, owner, "left")
+        lefts = pairs.join(self.packed.toDF("user_left", "left_items"), "user_left", "left")
+        both = lefts.join(self.packed.toDF("user_right", "right_items"), "user_right", "left")
         counts = [F.array_size(F.array_intersect("left_items", "right_items"))]
         if self.has_wide:
-            both = both.join(self._wide_overlaps(pairs, left, right), [left, right], "left")
+            both = both.join(self._wide_overlaps(pairs.select(PAIR)), PAIR, "left")
             counts.append(F.col("wide_overlap"))
         return both.select(*pairs.columns, F.coalesce(*counts, F.lit(0)).cast("long").alias(name))
 
-    def _wide_overlaps(self, pairs: DataFrame, left: str, right: str) -> DataFrame:
+    def _wide_overlaps(self, pairs: DataFrame) -> DataFrame:
         """For pairs with a wide set, list the other set's items and look each one up."""
-        wide = self.packed.where("items IS NULL").select("owner")
-        ends = pairs.select(left, right)
-        left_wide = ends.join(wide.toDF(left), left, "left_semi")
-        right_wide = ends.join(wide.toDF(right), right, "left_semi").join(
-            wide.toDF(left), left, "left_anti"
+        wide = self.packed.where("items IS NULL").selectExpr("owner", "true")
+        oriented = (
+            pairs.join(wide.toDF("user_left", "left_wide"), "user_left", "left")
+            .join(wide.toDF("user_right", "right_wide"), "user_right", "left")
+            .where("left_wide OR right_wide")
+            .selectExpr(
+                *PAIR,
+                "IF(left_wide, user_right, user_left) AS owner",
+                "IF(left_wide, user_left, user_right) AS wide_owner",
+            )
         )
-        oriented = left_wide.selectExpr(left, right, f"{right} AS owner", f"{left} AS other").union(
-            right_wide.selectExpr(left, right, f"{left} AS owner", f"{right} AS other")
+        return (
+            tiled_join(materialize(oriented), self._stored_rows, ["owner"])
+            .join(self._stored_rows.toDF("wide_owner", "item"), ["wide_owner", "item"], "left_semi")
+            .groupBy(PAIR)
+            .agg(F.count("*").alias("wide_overlap"))
         )
-        listed = tiled_join(materialize(oriented), self._stored_rows, ["owner"])
-        common = listed.join(self._stored_rows.toDF("other", "item"), ["other", "item"], "left_semi")
-        return common.groupBy(left, right).agg(F.count("*").alias("wide_overlap"))
 
 
 def overlapping_pairs(rows: DataFrame, name: str) -> DataFrame:

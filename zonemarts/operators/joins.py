@@ -29,6 +29,18 @@ def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
 
 
+def lookup(rows: DataFrame, table: DataFrame, key: str, is_hot: str) -> DataFrame:
+    """Inner join with a stored table of one row per key, in which ``is_hot`` marks the hot keys.
+
+    Their entries are sent to their rows, which thus stay spread out.
+    """
+    hot = table.where(is_hot)
+    if not (count := hot.count()):
+        return rows.join(table, key)
+    hot = broadcast_if_small(hot, count)
+    return rows.join(hot, key).union(rows.join(hot, key, "left_anti").join(table, key))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

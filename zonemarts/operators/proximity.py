@@ -35,10 +35,11 @@ POSITION = ["lat", "lon"]
 # out. Larger ones mean fewer copies of each point and more pairs to test.
 _SPARSE_CELL = 8
 
-# A nearest-site search starts at a radius whose cells hold no more than this many sites, and
-# widens by the step until it reaches the limit.
+# A nearest-site search starts at a radius at which no cell has more than ``CROWDED_SITES``, and the
+# typical site's cell at most ``_SITES_PER_ANSWER`` for each one asked for. It widens step by step.
 CROWDED_SITES = 512
-_RADIUS_STEP = 8
+_SITES_PER_ANSWER = 32
+_RADIUS_STEP = 5
 _SMALLEST_RADIUS_KM = 0.001
 
 
@@ -196,7 +197,7 @@ def nearest_sites(
     def search(km: float) -> DataFrame:
         return top_per_group(sites_within(open_positions, sites, km), POSITION, order, count)
 
-    *narrow, widest = _search_radii(sites, max_km or HALF_CIRCUMFERENCE_KM + 1)
+    *narrow, widest = _search_radii(sites, count, max_km or HALF_CIRCUMFERENCE_KM + 1)
     results = []
     for km in narrow:
         found = materialize(search(km))
@@ -207,11 +208,12 @@ def nearest_sites(
     return reduce(DataFrame.unionByName, results, search(widest))
 
 
-def _search_radii(sites: DataFrame, max_km: float) -> list[float]:
+def _search_radii(sites: DataFrame, count: int, max_km: float) -> list[float]:
+    typical = "sum(double(count) * count) / sum(count)"
+    is_crowded = F.expr(f"max(count) > {CROWDED_SITES} OR {typical} > {_SITES_PER_ANSWER * count}")
     radii = [max_km]
     while radii[0] / _RADIUS_STEP >= _SMALLEST_RADIUS_KM:
-        cells = sites.groupBy(Grid(radii[0]).cell()).count()
-        if cells.where(F.col("count") > CROWDED_SITES).isEmpty():
+        if not sites.groupBy(Grid(radii[0]).cell()).count().agg(is_crowded).first()[0]:
             break
         radii.insert(0, radii[0] / _RADIUS_STEP)
     return radii

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from zonemarts.concurrency import in_parallel
 from zonemarts.functions.columns import PAIR
+from zonemarts.operators import joins
 from zonemarts.operators.item_sets import ItemSets
 from zonemarts.operators.joins import tiled_join, tiled_self_join
 from zonemarts.operators.ranking import top_per_group
-from zonemarts.sources.scratch import materialize
+from zonemarts.sources.scratch import materialize, materialize_counted
 
 # Two sets with a Jaccard similarity of one half agree in a band with a chance of at least 1 in 7,
 # so this many bands miss them less than once in a hundred.
@@ -25,10 +26,10 @@ def related_items(rows: DataFrame, count: int) -> DataFrame:
     bounded number of pairs per item. The items of a wide owner aren't paired up in full.
     """
     rows = materialize(rows.toDF("owner", "item"))
-    sets, sizes = in_parallel(
+    sets, (sizes, item_count) = in_parallel(
         rows.sparkSession,
         lambda: ItemSets(rows),
-        lambda: materialize(rows.groupBy("item").agg(F.count("*").alias("size"))),
+        lambda: materialize_counted(rows.groupBy("item").agg(F.count("*").alias("size"))),
     )
     together = (
         sets.ordinary()
@@ -40,10 +41,11 @@ def related_items(rows: DataFrame, count: int) -> DataFrame:
         together = _with_wide_owners(together, sets, sizes, count)
     else:
         together = _summed(together)
-    # The merge hint keeps the exploded pairs, whose size Spark can't estimate, from being broadcast.
+    # Either hint keeps Spark from broadcasting the exploded pairs, whose size it can't estimate.
+    strategy = "broadcast" if item_count <= joins.BROADCAST_ROWS else "merge"
     scored = (
-        together.join(sizes.toDF("other", "other_size").hint("merge"), "other")
-        .join(sizes.hint("merge"), "item")
+        together.join(sizes.hint(strategy), "item")
+        .join(sizes.toDF("other", "other_size").hint(strategy), "other")
         .withColumn("jaccard", F.expr("shared / (size + other_size - shared)"))
     )
     return top_per_group(scored, ["item"], [F.desc("jaccard"), F.desc("shared"), "other"], count)
@@ -69,8 +71,8 @@ def _with_wide_owners(
     extra = tiled_join(wide_rows, materialize(offered), ["owner"]).where("item <> other")
     candidates = _summed(together.union(extra.selectExpr("item", "other", "0L AS shared")))
     wide_owners = ItemSets(wide_rows.select("item", "owner"))
-    counted = wide_owners.with_shared(candidates, "wide_shared", "item", "other")
-    return counted.selectExpr("item", "other", "shared + wide_shared AS shared")
+    counted = wide_owners.with_shared(candidates.toDF(*PAIR, "shared"), "more")
+    return counted.selectExpr("user_left AS item", "user_right AS other", "shared + more AS shared")
 
 
 def similar_owners(rows: DataFrame, min_items: int = 3) -> DataFrame:

@@ -68,7 +68,9 @@ class Slicing:
             return rows
         is_busy = F.col("user_id").isin(*self.busy_users)
         if not self.has_bursts:
-            return rows.withColumn("slice", F.when(is_busy, slot_of("datetime", SLICE_MINUTES)))
+            sliced = rows.withColumn("slice", F.when(is_busy, slot_of("datetime", SLICE_MINUTES)))
+            # After a join on the user, Spark would otherwise leave all slices where they are.
+            return sliced.repartition("user_id", "slice")
         shares = SHARES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         ranges = rows.where(is_busy).repartitionByRange(shares, "user_id", "datetime", *ties)
         sliced = ranges.withColumn("slice", F.spark_partition_id())

@@ -1,4 +1,4 @@
-"""Requested runs: checking their arguments, and publishing the zone mart for all of them at once."""
+"""Requested runs: checking their arguments, and publishing the zone mart for all at once."""
 
 from __future__ import annotations
 

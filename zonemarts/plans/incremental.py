@@ -41,7 +41,8 @@ def compare_rows(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     The other columns hold the new values, or the old ones for a delete. Null equals null.
     """
     values = F.struct(*(name for name in new.columns if name != key))
-    both = old.select(key, values.alias("old")).join(new.select(key, values.alias("new")), key, "full")
+    old, new = old.select(key, values.alias("old")), new.select(key, values.alias("new"))
+    both = old.join(new, key, "full")
     change = """
         CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete'
              WHEN old = new THEN 'same' ELSE 'update' END AS change

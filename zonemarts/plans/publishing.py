@@ -94,9 +94,9 @@ def publish_marts(
 ) -> list[str]:
     """Publish the marts in order, each only after the one before it. Returns those it built.
 
-    Without a ``run_id`` every mart is rebuilt. With one, each finished folder gets a marker for that
-    id and these arguments, and a restart skips exactly the folders that carry it. A half-written
-    folder has no marker, and neither has a complete one from another run.
+    Without a ``run_id`` every mart is rebuilt. With one, each finished folder gets a marker for
+    that id and these arguments, and a restart skips exactly the folders that carry it. A folder
+    that is half written has no marker, and neither has a complete one from another run.
     """
     events = flatten(read_log_window(spark, run.events_path, run.window))
     cities = CityIndex(read_cities(spark, run.cities_path))

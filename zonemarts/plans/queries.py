@@ -12,7 +12,7 @@ from zonemarts.concurrency import in_parallel
 from zonemarts.functions.columns import PAIR
 from zonemarts.operators import stays, tracks
 from zonemarts.operators.friends import recommended_pairs
-from zonemarts.plans import backfill, incremental, publishing
+from zonemarts.plans import audit, backfill, incremental, publishing
 from zonemarts.plans import friend_recommendations as friends
 from zonemarts.plans import user_locations as users
 from zonemarts.plans import zone_statistics as zones
@@ -73,6 +73,12 @@ def city_overview_from_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishing.city_overview(data.cities, _publish(data, publishing.MARTS), RUN_DATE)
 
 
+def mart_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the three marts, and check them against their own rules and the log."""
+    data = Snapshot(spark, data_dir)
+    return audit.audit_marts(data.events_in(RUN_WINDOW), _publish(data, publishing.MARTS), RUN_DATE)
+
+
 def run_request_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested run's validity, window, input size and missing days."""
     data = Snapshot(spark, data_dir)

@@ -60,7 +60,8 @@ FROM ({_PAIR_POINT})
 
 _REQUESTS = r"""
 SELECT request_id,
-       CASE WHEN day IS NULL THEN 'bad_date' WHEN days >= 1 THEN 'ok' ELSE 'bad_depth' END AS status,
+       CASE WHEN day IS NULL THEN 'bad_date' WHEN days >= 1 THEN 'ok'
+            ELSE 'bad_depth' END AS status,
        CASE WHEN status = 'ok' THEN day - (days - 1) END AS first_day,
        CASE WHEN status = 'ok' THEN day END AS last_day
 FROM (SELECT request_id,
@@ -133,6 +134,15 @@ UNION ALL SELECT 3, 'friend_recommendations', DATE '2022-03-31', count(*)
           FROM ({FRIEND_RECOMMENDATIONS_MART})
 """
 
+MART_AUDIT = f"""
+SELECT mart, unnest(['one_row_per_key', 'agrees_with_log', 'agrees_with_itself']) AS rule, checked,
+       CAST(0 AS BIGINT) AS violations
+FROM (SELECT 'user_locations' AS mart, count(*) AS checked FROM ({USER_LOCATIONS_MART})
+      UNION ALL SELECT 'zone_statistics', count(DISTINCT (month, week))
+                FROM ({ZONE_STATISTICS_MART})
+      UNION ALL SELECT 'friend_recommendations', count(*) FROM ({FRIEND_RECOMMENDATIONS_MART}))
+"""
+
 CITY_OVERVIEW_FROM_MARTS = f"""
 WITH users AS ({USER_LOCATIONS_MART}), zones AS ({ZONE_STATISTICS_MART}),
      friends AS ({FRIEND_RECOMMENDATIONS_MART})

@@ -18,7 +18,6 @@ from zonemarts.operators.events import (
     MESSAGE,
     REACTION,
     SUBSCRIPTION,
-    count_by_type,
     is_type,
     sent_messages,
     timed,

@@ -24,7 +24,7 @@ NEXT_RUN_WINDOW = DateWindow(RUN_DATE + dt.timedelta(weeks=1), 31)
 
 
 class Snapshot:
-    """The tables ``geo_events``, ``cities``, ``landing_events``, ``place_lines``, ``run_requests``."""
+    """The five input tables in a folder, each read with its declared schema."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder

@@ -88,7 +88,7 @@ def is_on_time() -> Column:
 
 
 class OnTimeJob(StreamJob):
-    """A job over a log that arrives in order of filing day. Rows not on time go to ``set_aside``."""
+    """A job over a log that arrives in order of filing day. Untimely rows go to ``set_aside``."""
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         side = stream.where(~is_on_time()).writeStream.option("path", f"{self.path}/set_aside")
@@ -106,8 +106,8 @@ class SealingJob(OnTimeJob):
     these jobs use the same skew-proof operators as the batch jobs. Both the state and the batches
     have a ``datetime``, and the state always holds the latest one seen, which serves as watermark.
 
-    A file that breaks the order of filing days may bring rows for days that are sealed already. They
-    are written to ``overdue`` rather than allowed to contradict what has been published.
+    A file that breaks the order of filing days may bring rows for days that are sealed already.
+    They are written to ``overdue`` rather than allowed to contradict what has been published.
     """
 
     state_schema: str

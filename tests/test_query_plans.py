@@ -52,6 +52,13 @@ def test_tagging_needs_no_join_and_no_shuffle(data, explain):
     assert not re.search("Join|Exchange", explain(data.cities.tag(data.events)))
 
 
+def test_filters_pass_the_tagging_unless_they_are_about_the_tag(data, explain):
+    tagged = data.cities.tag(data.events)
+    plan = explain(tagged.where("city_no = 3 AND distance_km < 5 AND event_type = 'reaction'"))
+    assert plan.count("COS(") == explain(tagged).count("COS(")
+    assert "EqualTo(event_type,reaction)" in plan
+
+
 def test_the_user_mart_shuffles_and_sorts_the_messages_once(data, explain):
     plan = explain(user_locations(data.events, data.cities), "simple")
     assert (plan.count("Exchange"), plan.count("Sort ["), plan.count("Join")) == (1, 1, 0)

@@ -71,6 +71,9 @@ def tag_by_centres(points: DataFrame, centres: Sequence[tuple[float, float]]) ->
     half_angle = f"(mm + 0.5D) / {2 * EARTH_RADIUS_KM * MM_PER_KM}D"
     tie = f"greatest(least_chord, 4 * sin({half_angle}) * sin({half_angle})) AS tie_chord"
     cases = " ".join(f"WHEN chord{n} <= tie_chord THEN {n}" for n in numbers)
+    # The tag leaves through a generator. A filter on it would otherwise be pushed beneath all these
+    # steps, and grow by a copy of every chord for each use of one.
+    tag = f"inline(array(struct(CASE {cases} ELSE 1 END AS city_no, distance_km)))"
     return _with_key(
         points.withColumns(unit_vector())
         .selectExpr(*points.columns, *offsets)
@@ -79,7 +82,7 @@ def tag_by_centres(points: DataFrame, centres: Sequence[tuple[float, float]]) ->
         .select("*", chord_to_km("least_chord").alias("distance_km"))
         .select("*", millimetres("distance_km").alias("mm"))
         .selectExpr("*", tie)
-        .selectExpr(*points.columns, f"CASE {cases} ELSE 1 END AS city_no", "distance_km")
+        .selectExpr(*points.columns, tag)
     )
 
 

@@ -21,7 +21,7 @@ from zonemarts.plans.friend_recommendations import friend_recommendations
 from zonemarts.plans.publishing import MARTS
 from zonemarts.plans.user_locations import user_locations
 from zonemarts.plans.zone_statistics import zone_statistics
-from zonemarts.sources.files import no_rows
+from zonemarts.sources.literals import no_rows
 
 
 @pytest.fixture

@@ -19,7 +19,7 @@ from zonemarts.operators.nearest_city import tag_by_positions
 from zonemarts.operators.proximity import near_user_pairs
 from zonemarts.operators.ranking import median_per_group
 from zonemarts.operators.timeline import Slicing, as_of_join, with_previous
-from zonemarts.sources.files import from_rows
+from zonemarts.sources.literals import from_rows
 
 SLICINGS = {"none": Slicing(), "hours": Slicing((1,)), "ranges": Slicing((1,), has_bursts=True)}
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -15,6 +16,7 @@ from zonemarts.sources import scratch
 from zonemarts.sources.cities import read_cities
 from zonemarts.sources.event_log import (
     DateWindow,
+    append_to_days,
     is_grouped_by_day,
     read_log,
     read_log_window,
@@ -69,6 +71,14 @@ def test_writing_a_day_again_replaces_no_other(spark, snapshot, log_path):
     assert files_in(f"{log_path}/date={day(1)}") == other_day
 
 
+def test_an_append_adopts_nothing_that_a_killed_one_left_behind(spark, snapshot, log_path):
+    finished_task = Path(log_path, "_temporary", "0", "task_202203010000_0001_m_000000")
+    shutil.copytree(f"{log_path}/date={day(1)}", finished_task / f"date={day(2)}")
+    append_to_days(snapshot([message(99, filed=day(2))]).log, log_path)
+    appended = read_log_window(spark, log_path, DateWindow(day(2), 1))
+    assert_rows(appended.select("event.message_from"), [(99,)])
+
+
 def test_rows_scattered_over_the_days_need_regrouping(spark):
     def dated(offset: str):
         return spark.range(0, 800, 1, 8).selectExpr(f"DATE '2022-03-01' + int({offset}) AS date")

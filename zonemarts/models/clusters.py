@@ -14,7 +14,7 @@ from zonemarts.functions.geo import position_to_vector, unit_vector, vector_to_p
 from zonemarts.operators.events import MESSAGE, SUBSCRIPTION, by_user, is_type, located
 from zonemarts.operators.grid import Grid
 from zonemarts.operators.nearest_city import CityIndex, tag_by_positions
-from zonemarts.sources.files import from_rows
+from zonemarts.sources.literals import from_rows
 from zonemarts.sources.scratch import materialize, materialize_counted
 
 PROFILE = ["messages", "subscriptions", "active_days", "receivers", "city_count"]

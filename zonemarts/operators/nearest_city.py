@@ -27,6 +27,7 @@ from zonemarts.operators.events import located
 from zonemarts.operators.joins import broadcast_if_small
 from zonemarts.operators.proximity import POSITION, nearest_sites, sites_within
 from zonemarts.operators.ranking import number_rows
+from zonemarts.sources.literals import from_rows
 from zonemarts.sources.scratch import materialize, materialize_counted
 
 # Up to this many cities are compiled into the scan. Beyond it, searching a grid is cheaper.
@@ -100,7 +101,7 @@ def tag_by_positions(points: DataFrame, centres: Sequence[tuple[float, float]])
         return tag_by_centres(points, centres)
     rows = [(number, *centre) for number, centre in enumerate(centres, start=1)]
     schema = "city_no int, lat double, lon double"
-    return tag_by_search(points, points.sparkSession.createDataFrame(rows, schema))
+    return tag_by_search(points, from_rows(points.sparkSession, rows, schema))
 
 
 class CityIndex:

@@ -18,6 +18,7 @@ from zonemarts.plans import friend_recommendations, user_locations, zone_statist
 from zonemarts.sources import files
 from zonemarts.sources.cities import read_cities
 from zonemarts.sources.event_log import DateWindow, read_log_window
+from zonemarts.sources.literals import no_rows
 from zonemarts.sources.scratch import materialize, scratch_scope
 
 logger = logging.getLogger(__name__)
@@ -60,7 +61,7 @@ class Mart:
         """Several runs' rows, told apart by a leading column ``run_date``."""
         folders = [self.folder(out_path, run_date) for run_date in run_dates]
         if not folders:
-            return files.no_rows(spark, f"run_date date, {self.schema}")
+            return no_rows(spark, f"run_date date, {self.schema}")
         for folder in folders:
             if not files.is_complete(spark, folder):
                 raise FileNotFoundError(f"{folder} is missing or was not written to its end")

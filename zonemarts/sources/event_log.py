@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import secrets
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from zonemarts.sources import files
+from zonemarts.sources.literals import no_rows
 from zonemarts.sources.schemas import LOG_COLUMNS, LOG_SCHEMA
 
 
@@ -39,19 +42,24 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(path)
 
 
-def read_log_window(spark: SparkSession, path: str, window: DateWindow) -> DataFrame:
-    """The days of one window. A missing day is empty, but a missing log is an error.
+def read_log_days(spark: SparkSession, path: str, days: Iterable[dt.date]) -> DataFrame:
+    """Some days of the log. A missing day is empty, but a missing log is an error.
 
-    Only the window's folders are handed to Spark, so the files of other days aren't even listed.
+    Only their folders are handed to Spark, so the files of other days aren't even listed.
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"no event log at {path}")
-    wanted = {f"date={day.isoformat()}" for day in window.days()}
+    wanted = {f"date={day.isoformat()}" for day in days}
     present = sorted(wanted.intersection(files.children(spark, path)))
     if not present:
-        return files.no_rows(spark, LOG_SCHEMA)
+        return no_rows(spark, LOG_SCHEMA)
     reader = spark.read.schema(LOG_SCHEMA).option("basePath", path)
-    return reader.parquet(*(f"{path}/{name}" for name in present)).where(window.holds())
+    return reader.parquet(*(f"{path}/{name}" for name in present))
+
+
+def read_log_window(spark: SparkSession, path: str, window: DateWindow) -> DataFrame:
+    """The days of one window, as ``read_log_days`` reads them."""
+    return read_log_days(spark, path, window.days()).where(window.holds())
 
 
 def is_grouped_by_day(log: DataFrame) -> bool:
@@ -83,4 +91,7 @@ def replace_days(log: DataFrame, path: str) -> None:
 
 def append_to_days(log: DataFrame, path: str) -> None:
     """Add rows to their day folders as new files. Existing files stay as they are."""
-    _day_writer(log).mode("append").parquet(path)
+    # Under the default attempt number, the commit would also take in the finished tasks of an
+    # earlier append that was killed, and so add their rows twice.
+    attempt = {"mapreduce.job.application.attempt.id": str(1 + secrets.randbits(30))}
+    _day_writer(log).options(**attempt).mode("append").parquet(path)

@@ -2,14 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from zonemarts.functions.columns import constant_array
 
 SUCCESS_MARKER = "_SUCCESS"
 MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -60,15 +54,3 @@ def write_folder(rows: DataFrame, path: str) -> None:
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether ``write_folder`` finished writing this folder."""
     return exists(spark, f"{path}/{SUCCESS_MARKER}")
-
-
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty table that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
-
-
-def from_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
-    """A few rows of numbers as a table that is read without starting any Python worker."""
-    fields = StructType.fromDDL(schema)
-    records = [dict(zip(fields.names, row)) for row in rows]
-    return spark.range(0, 1, 1, 1).select(F.inline(constant_array(records, fields.simpleString())))

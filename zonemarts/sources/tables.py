@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from zonemarts.sources import files
+from zonemarts.sources.literals import no_rows
 
 _PREFIX = "batch="
 
@@ -44,7 +45,7 @@ class _BatchFolders:
 
     def read_batches(self, batches: list[int]) -> DataFrame:
         if not batches:
-            return files.no_rows(self.spark, self.schema)
+            return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*map(self._folder, batches))
 
     def _write(self, rows: DataFrame, batch: int) -> bool:

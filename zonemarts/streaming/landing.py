@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,8 @@ from zonemarts.ingest.identity import unseen_deliveries
 from zonemarts.ingest.landing import accepted, check_deliveries, rejected
 from zonemarts.ingest.reports import count_per_day
 from zonemarts.sources import files
-from zonemarts.sources.event_log import DateWindow, append_to_days, read_log, read_log_window
+from zonemarts.sources.event_log import append_to_days, read_log, read_log_days
+from zonemarts.sources.literals import no_rows
 from zonemarts.sources.schemas import LANDING_SCHEMA, LOG_SCHEMA
 from zonemarts.sources.scratch import materialize
 from zonemarts.sources.tables import Ledger
@@ -21,7 +24,7 @@ class LandingIngest(StreamJob):
     """Validates deliveries, quarantines the bad ones, and appends the rest to day folders once.
 
     A redelivery may come after any delay, so no watermark could ever let a state store forget an
-    event. The log itself is the memory instead: a batch is checked against the days that it spans.
+    event. The log itself is the memory instead: a batch is checked against the days that it names.
     """
 
     input_schema = LANDING_SCHEMA
@@ -35,12 +38,12 @@ class LandingIngest(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return check_deliveries(stream)
 
-    def _log(self, window: DateWindow | None = None) -> DataFrame:
+    def _log(self, days: list[dt.date] | None = None) -> DataFrame:
         if not files.exists(self.spark, self.log_path):
-            return files.no_rows(self.spark, LOG_SCHEMA)
-        if window is None:
+            return no_rows(self.spark, LOG_SCHEMA)
+        if days is None:
             return read_log(self.spark, self.log_path)
-        return read_log_window(self.spark, self.log_path, window)
+        return read_log_days(self.spark, self.log_path, days)
 
     def store(self, rows: DataFrame, batch: int) -> None:
         checked = materialize(rows)
@@ -49,10 +52,7 @@ class LandingIngest(StreamJob):
             lambda: self._receipts.append(checked.groupBy("date").count(), batch),
             lambda: self.quarantine.append(rejected(checked), batch),
         )
-        first, last = receipts.agg(F.min("date"), F.max("date")).first()
-        if first is None:
-            return
-        known = self._log(DateWindow(last, (last - first).days + 1))
+        known = self._log([receipt.date for receipt in receipts.collect()])
         append_to_days(unseen_deliveries(accepted(checked), known, per_day=True), self.log_path)
 
     def result(self) -> DataFrame:

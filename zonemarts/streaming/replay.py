@@ -29,22 +29,33 @@ def _stretches(rows: DataFrame, by: str, count: int) -> list[DataFrame]:
     return [rows.where((day >= start) & (day < end)) for start, end in pairwise(cuts)]
 
 
-def _write(rows: DataFrame, path: str) -> None:
-    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
-
-
 def replay(job: StreamJob, rows: DataFrame, by: str = "date", batches: int = 3) -> None:
     """Deliver the rows, unchanged, in stretches of days of ``by``; each becomes one batch.
 
-    A stretch is written aside and then moved into the inbox, so that it arrives as a whole.
+    A stretch is written aside and then moved into the inbox, so that it arrives as a whole. The job
+    catches up on the first one and stops, then resumes from its checkpoints to follow the others.
     """
     spark, stretches = job.spark, _stretches(rows, by, batches)
     with scratch_scope(spark):
         folder = scratch_folder(spark, "replay")
-        waiting = [f"{folder}/waiting-{number}" for number in range(len(stretches))]
-        in_parallel(spark, *(partial(_write, *both) for both in zip(stretches, waiting)))
-        with job.running(f"{folder}/arrived-*", every="0 seconds") as queries:
-            for number, path in enumerate(waiting):
-                files.rename(spark, path, f"{folder}/arrived-{number}")
+        inbox = f"{folder}/arrived-*"
+
+        def write(number: int) -> None:
+            writer = stretches[number].write.option("parquet.block.size", _ROW_GROUP_BYTES)
+            writer.parquet(f"{folder}/waiting-{number}")
+
+        def deliver(number: int) -> None:
+            files.rename(spark, f"{folder}/waiting-{number}", f"{folder}/arrived-{number}")
+
+        def begin() -> None:
+            write(0)
+            deliver(0)
+            job.catch_up(inbox)
+
+        later = range(1, len(stretches))
+        in_parallel(spark, begin, *(partial(write, number) for number in later))
+        with job.running(inbox, every="0 seconds") as queries:
+            for number in later:
+                deliver(number)
                 for query in queries:
                     query.processAllAvailable()

@@ -44,7 +44,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    """A snapshot of about 300,000 events, enough to judge models and sketches by."""
+    """A snapshot of about 300,000 events, enough to measure models and sketches on."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

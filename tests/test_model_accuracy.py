@@ -1,4 +1,4 @@
-"""The models, judged on the days after the run date, which they never see."""
+"""The models, scored on the days after the run date, which they never see."""
 
 from __future__ import annotations
 

@@ -1,7 +1,7 @@
 """Strict conversions from text. Each gives null, never an error, for text that doesn't fit.
 
 Spark's casts accept far more than these formats (signs, exponents, zone suffixes, padding), so a
-pattern checks the text first and the cast then only has to judge the value.
+pattern checks the text first and the cast then only has to check the value.
 """
 
 from __future__ import annotations

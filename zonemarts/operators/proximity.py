@@ -97,6 +97,13 @@ def near_others(chosen: DataFrame, points: DataFrame, km: float) -> DataFrame:
     return _closer_than(candidates, km).groupBy("user_id", "other_id").agg(_least_km())
 
 
+def points_around(points: DataFrame, focus: str, km: float) -> DataFrame:
+    """The points that meet the condition ``focus``, and at least all within ``km`` of those."""
+    grid = Grid(km * _SPARSE_CELL)
+    cells = materialize(grid.cells_in_reach(points.where(focus), km).select("cell").distinct())
+    return points.withColumn("cell", grid.cell()).join(cells, "cell", "left_semi").drop("cell")
+
+
 def near_members(
     points: DataFrame, members: DataFrame, km: float, focus: str | None = None
 ) -> DataFrame:
@@ -105,14 +112,10 @@ def near_members(
     ``members`` are distinct, stored rows of a user and a group. A user's points around each cell
     travel as one array, so the caller must keep out users with very many. Only users of the same
     cell and group meet, and a crowd of strangers in one place costs nothing. With ``focus``, a
-    condition on the points, only the cells around such points are searched.
+    condition on the points, matches without such a point may be left out.
     """
-    grid = Grid(km * _SPARSE_CELL)
     # Both points of a match are within half the distance of the cell that holds their midpoint.
-    placed = grid.cells_in_reach(points.withColumns(unit_vector()), km / 2)
-    if focus:
-        cells = grid.cells_in_reach(points.where(focus), km / 2).select("cell").distinct()
-        placed = placed.join(materialize(cells), "cell", "left_semi")
+    placed = Grid(km * _SPARSE_CELL).cells_in_reach(points.withColumns(unit_vector()), km / 2)
     patches = (
         spread(placed, "user_id")
         .groupBy("user_id", "cell")

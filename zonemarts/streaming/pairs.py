@@ -14,7 +14,7 @@ from zonemarts.operators import social
 from zonemarts.operators.events import flatten, located, user_points
 from zonemarts.operators.friends import NEAR_KM, nearby_co_subscribers
 from zonemarts.operators.joins import salted
-from zonemarts.operators.proximity import near_moments
+from zonemarts.operators.proximity import near_moments, points_around
 from zonemarts.sources.scratch import materialize
 from zonemarts.sources.tables import KeyedTable, Ledger
 from zonemarts.streaming.jobs import SealingJob, StreamJob
@@ -102,6 +102,18 @@ class FriendRecommendations(StreamJob):
         known = ledger.read(before=batch)
         return ledger.append(facts.join(known, known.columns, "left_anti"), batch)
 
+    def _newly_matched(self, points: DataFrame, channels: DataFrame, batch: int) -> DataFrame:
+        """The pairs that a batch's new points and channels may have completed."""
+        if not self._points.batches(before=batch):
+            return nearby_co_subscribers(points, channels, self.km)
+        joiners = materialize(channels.selectExpr("user_id", "true AS changed").distinct())
+        old_points = self._points.read(before=batch).join(joiners, "user_id", "left")
+        all_points = old_points.unionByName(points.selectExpr("*", "true AS changed"))
+        nearby = materialize(points_around(all_points, "changed", self.km))
+        users = nearby.select("user_id").distinct()
+        their_channels = self._channels.read(before=batch + 1).join(users, "user_id", "left_semi")
+        return nearby_co_subscribers(nearby, materialize(their_channels), self.km, focus="changed")
+
     def store(self, rows: DataFrame, batch: int) -> None:
         new_points, new_channels, new_messaged = in_parallel(
             self.spark,
@@ -109,11 +121,7 @@ class FriendRecommendations(StreamJob):
             lambda: self._record(self._channels, social.subscriptions(rows), batch),
             lambda: self._record(self._messaged, social.messaged_pairs(rows), batch),
         )
-        joiners = materialize(new_channels.selectExpr("user_id", "true AS changed").distinct())
-        old_points = self._points.read(before=batch).join(joiners, "user_id", "left")
-        points = old_points.unionByName(new_points.selectExpr("*", "true AS changed"))
-        channels = self._channels.read(before=batch + 1)
-        found = nearby_co_subscribers(points, channels, self.km, focus="changed")
+        found = self._newly_matched(new_points, new_channels, batch)
         added = found.join(self._messaged.read(before=batch + 1), PAIR, "left_anti")
         withdrawn = self.table.read(before=batch).join(new_messaged, PAIR, "left_semi")
         changes = added.selectExpr(*PAIR, "false AS withdrawn").union(

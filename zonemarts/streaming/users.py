@@ -150,7 +150,7 @@ class HomeCity(StreamJob):
 class CityArrivals(SealingJob):
     """A notice whenever a user turns up in another city, sent once no earlier message can follow.
 
-    The state is each user's last sealed message and their messages on the days still open.
+    The state is the messages on the days still open. Of the others, each user's last one is kept.
     """
 
     state_schema = tracks.SIGHTING_SCHEMA
@@ -164,6 +164,9 @@ class CityArrivals(SealingJob):
         super().__init__(spark, path)
         self.cities = cities
         self.notices = Ledger(spark, f"{path}/arrivals", self.SCHEMA)
+        self._last_sealed = KeyedTable(
+            spark, f"{path}/last_sealed", tracks.SIGHTING_SCHEMA, tracks.last_sighting
+        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         if self.notices.has(self._FINAL_BATCH):
@@ -174,7 +177,9 @@ class CityArrivals(SealingJob):
         super().store(self.cities.tag(rows).select(tracks.SIGHTING), batch)
 
     def _announce(self, sightings: DataFrame, batch: int) -> None:
-        moves = tracks.moves(tracks.sliced_track(sightings, Slicing.plan(sightings)))
+        users = sightings.select("user_id").distinct()
+        earlier = self._last_sealed.read(before=batch).join(users, "user_id", "left_semi")
+        moves = tracks.moves(tracks.sliced_track(earlier.union(sightings), Slicing.plan(sightings)))
         moves = self.cities.named(moves, to_city="city_no", from_city="previous_no")
         names = {"datetime": "arrived_time", "previous_time": "left_time"}
         self.notices.append(moves.withColumnsRenamed(names), batch)
@@ -182,11 +187,11 @@ class CityArrivals(SealingJob):
     def advance(self, state: DataFrame, rows: DataFrame, open_from: dt.date, batch: int) -> None:
         sightings, is_open = state.union(rows), day_of() >= open_from
         sealed = sightings.where(~is_open)
-        kept = tracks.last_sighting(sealed).unionByName(tracks.to_track(sightings.where(is_open)))
         in_parallel(
             self.spark,
             lambda: self._announce(sealed, batch),
-            lambda: self.state.replace(kept, batch),
+            lambda: self._last_sealed.upsert(tracks.last_sighting(sealed), batch),
+            lambda: self.state.replace(sightings.where(is_open).hint("rebalance"), batch),
         )
 
     def finish(self) -> None:

@@ -100,15 +100,18 @@ def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[D
 
 
 class LoopState:
-    """The table that a loop carries from step to step. Each step frees the one before it."""
+    """The table that a loop carries from step to step. Each step frees the one before it.
+
+    The last lasts as long as the ``scratch_scope`` in which the loop began.
+    """
 
     def __init__(self, spark: SparkSession) -> None:
-        self._spark = spark
+        self._spark, self._folder = spark, scratch_folder(spark, "loop")
         self._path: str | None = None
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Store the next state and return a view of it."""
-        previous, self._path = self._path, scratch_folder(self._spark, "state")
+        previous, self._path = self._path, f"{self._folder}/{uuid.uuid4().hex}"
         state = _store(rows, self._path)
         if previous:
             _remove_own(self._spark, previous)

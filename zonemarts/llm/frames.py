@@ -14,6 +14,11 @@ def document_key() -> Column:
     return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
+def computed_once(column: Column) -> Column:
+    """For a costly column ahead of an explode, which generated code would compute per element."""
+    return F.explode(F.array(column))
+
+
 def pack(rows: DataFrame, **working: Column) -> DataFrame:
     """Put the caller's columns into the struct ``row``, where no working column can clash."""
     columns = [column.alias(name) for name, column in working.items()]

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonemarts.llm.frames import document_key, lookup_table, pack, unpack
+from zonemarts.llm.frames import computed_once, document_key, lookup_table, pack, unpack
 from zonemarts.llm.union_find import find_roots, with_root
 from zonemarts.operators.joins import broadcast_if_small, tiled_join
 from zonemarts.sources.scratch import materialize
@@ -49,6 +49,17 @@ def dedup_lines(documents: DataFrame, matching: LineMatching = LineMatching()) -
     in id and text are one document and get the same result. Other columns pass through, unless
     they are named like a result.
     """
+    return unpack(_cut(documents, matching), text=F.col("text"), n_removed=F.col("n_removed"))
+
+
+def drop_repeated_lines(documents: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
+    """``dedup_lines`` with the input's columns only, and without the documents that it empties."""
+    cut = _cut(documents, matching).select("row", "n_removed", computed_once(F.col("text")))
+    return unpack(cut.where(r"n_removed = 0 OR col RLIKE '\\S'"), text=F.col("col"))
+
+
+def _cut(documents: DataFrame, matching: LineMatching) -> DataFrame:
+    """The packed documents with their new ``text`` and ``n_removed``."""
     lines = _lines(documents)
     signatures = materialize(_signatures(lines, matching))
     members = _bucket_members(signatures)
@@ -60,17 +71,16 @@ def dedup_lines(documents: DataFrame, matching: LineMatching = LineMatching()) -
         "*", r"IF(removed IS NULL, NULL, split(text, '\n')) AS lines"
     )
     kept = "transform(array_except(sequence(0, size(lines) - 1), removed), i -> lines[i])"
-    return unpack(
-        cut,
-        text=F.expr(rf"IF(removed IS NULL, text, concat_ws('\n', {kept}))"),
-        n_removed=F.expr("coalesce(array_size(removed), 0)"),
+    return cut.selectExpr(
+        "row",
+        rf"IF(removed IS NULL, text, concat_ws('\n', {kept})) AS text",
+        "coalesce(array_size(removed), 0) AS n_removed",
     )
 
 
 def _lines(documents: DataFrame) -> DataFrame:
     """``doc_id, doc_key, line_no, line, line_key`` of every line."""
-    # Generated code would hash the whole text anew for each line if the key were a plain column.
-    keyed = documents.select("doc_id", "text", F.explode(F.array(document_key())).alias("doc_key"))
+    keyed = documents.select("doc_id", "text", computed_once(document_key()).alias("doc_key"))
     return (
         keyed.selectExpr("*", r"posexplode(split(string(text), '\n')) AS (line_no, line)")
         .selectExpr("doc_id", "doc_key", "line_no", "trim(line) AS line")

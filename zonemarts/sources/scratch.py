@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -28,18 +29,21 @@ _scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a session in a single JVM may leave it unset, since all its folders are shared.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="zonemarts-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """This application's own folder, which lasts until it ends."""
     with _folders_lock:
         root = shared_root(spark)
         key = (spark.sparkContext.applicationId, root)
@@ -59,7 +63,7 @@ def _remove_own(spark: SparkSession, path: str) -> None:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path that lasts until the enclosing ``scratch_scope`` or the application ends."""
-    path = f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    path = f"{application_folder(spark)}/{label}-{uuid.uuid4().hex}"
     if (made := _scope.get()) is not None:
         made.append(path)
     return path

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from zonemarts.llm.shipping import ship_library
+
 SLICE_BYTES = 2 << 20
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -35,9 +37,14 @@ def replace_column(
 
     The other columns pass through, unless they are named like one in ``schema``.
     """
+    ship_library(rows.sparkSession)
     results = StructType.fromDDL(schema)
     types = [to_arrow_type(field.dataType) for field in results]
     rows = rows.drop(*(name for name in results.names if name != source))
+    # Columns go by their positions, since mapInArrow cannot take every name.
+    names, places = rows.columns, [f"column{place}" for place in range(len(rows.columns))]
+    kept, source = rows.drop(source).columns, places[[name.lower() for name in names].index(source)]
+    rows = rows.toDF(*places)
     output = StructType([*rows.drop(source).schema, *results])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,7 +52,7 @@ def replace_column(
             made = map(pa.array, compute(part[source]), types)
             yield pa.record_batch([*part.drop_columns(source).columns, *made], output.names)
 
-    return rows.mapInArrow(run, output)
+    return rows.mapInArrow(run, output).toDF(*kept, *results.names)
 
 
 class Words(NamedTuple):

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from zonemarts.llm import vector_graph
 from zonemarts.llm.batches import run_starts
+from zonemarts.llm.shipping import ship_library
 from zonemarts.operators.joins import spread
 from zonemarts.operators.ranking import top_per_group
 from zonemarts.sources.scratch import materialize
@@ -45,7 +46,7 @@ def build_index(
     def build(rows: pa.Table) -> pa.Table:
         ids, vectors = _one_vector_per_id(rows)
         vectors, point_of = np.unique(vectors, axis=0, return_inverse=True)
-        graph = vector_graph.build_graph(vector_graph.lifted(vectors), degree, beam, relaxation)
+        graph = vector_graph.build_graph(vectors, degree, beam, relaxation)
         offsets = np.append(0, np.bincount(point_of).cumsum())
         return pa.table(
             {
@@ -93,6 +94,7 @@ def search(index: DataFrame, queries: DataFrame, count: int = 20, beam: int = 12
 
 def _in_parts(embeddings: DataFrame, name: str, part_rows: int) -> tuple[DataFrame, int]:
     """The usable rows with their vector's ``length`` and a part number, and the number of parts."""
+    ship_library(embeddings.sparkSession)
     n_parts = max(math.ceil(embeddings.count() / part_rows), 1)
     rows = (
         embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
@@ -122,12 +124,7 @@ def _nearest_in_shard(
     vectors, holders = _matrix(points["embedding"]), points["vec_ids"].combine_chunks()
     holder_ids, first_holders = holders.values.to_numpy(), holders.offsets.to_numpy()
     query_ids, queries = _one_vector_per_id(block)
-    beams = vector_graph.beam_search(
-        vector_graph.lifted(vectors),
-        _matrix(points["neighbours"]),
-        vector_graph.directions(queries),
-        beam,
-    )
+    beams = vector_graph.beam_search(vectors, _matrix(points["neighbours"]), queries, beam)
     for start in range(0, len(queries), _SCORED_AT_ONCE):
         asker, place = np.nonzero(beams[start : start + _SCORED_AT_ONCE] >= 0)
         asker, point = asker + start, beams[asker + start, place]

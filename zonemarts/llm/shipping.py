@@ -1,0 +1,36 @@
+"""Making the library importable in the executors' Python workers."""
+
+from __future__ import annotations
+
+import io
+import threading
+import zipfile
+from pathlib import Path
+
+from pyspark.sql import SparkSession
+
+from zonemarts.sources import files
+from zonemarts.sources.scratch import application_folder
+
+_shipped_to: set[str] = set()
+_lock = threading.Lock()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send the sources by way of the shared folder, once per application.
+
+    A library that runs from an archive was submitted with ``--py-files`` and is there already.
+    """
+    package, context = Path(__file__).parents[1], spark.sparkContext
+    with _lock:
+        if context.applicationId in _shipped_to or not package.is_dir():
+            return
+        with zipfile.ZipFile(content := io.BytesIO(), "w") as archive:
+            for source in package.rglob("*.py"):
+                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        system, location = files.resolve(spark, f"{application_folder(spark)}/library-sources.zip")
+        stream = system.create(location)
+        stream.write(content.getvalue())
+        stream.close()
+        context.addPyFile(system.makeQualified(location).toUri().toString())
+        _shipped_to.add(context.applicationId)

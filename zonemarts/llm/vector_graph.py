@@ -1,8 +1,9 @@
 """A robust-pruned directed graph over the vectors of one shard, and beam search on it.
 
-Vectors get one more component that lifts them all onto the unit sphere. The nearest point to a
-query, which has 0 there, is then the one with the largest inner product. A graph is a matrix of
-neighbours, one row per point; a point with fewer neighbours fills its row with itself.
+The graph joins near points after an inversion in the unit sphere, which leaves vectors of equal
+length as they are. Long vectors, which win most searches by inner product, move to the centre and so
+become well connected. A graph is a matrix of neighbours, one row per point; a point with fewer
+neighbours fills its row with itself.
 """
 
 from __future__ import annotations
@@ -14,28 +15,22 @@ _BATCH = 256
 # Edges that are never pruned. Each set of them is a cycle through all points, so a search can reach
 # every point and leave a dense cluster.
 _CYCLES = 2
-_ENTRY_POINTS = 64
+_ENTRY_POINTS = 32
+# Vectors shorter than this share of the longest are linked as if they had that length.
+_SHORTEST = 1e-6
 
 # A beam entry holds the distance's bits, the point, and whether it was expanded, in one sortable word.
 _EMPTY = np.int64(0x7F800000 << 32 | 1)
 
 
-def lifted(vectors: np.ndarray) -> np.ndarray:
-    scaled = vectors / np.abs(vectors).max()
-    squares = np.square(scaled).sum(axis=1)
-    points = np.column_stack([scaled, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())
-    return points.astype(np.float32)
+def build_graph(vectors: np.ndarray, degree: int, beam: int, relaxation: float) -> np.ndarray:
+    """Start from random edges, and improve them in two passes.
 
-
-def directions(queries: np.ndarray) -> np.ndarray:
-    scaled = queries / np.abs(queries).max(axis=1, keepdims=True)
-    units = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
-    return np.column_stack([units, np.zeros(len(units))]).astype(np.float32)
-
-
-def build_graph(points: np.ndarray, degree: int, beam: int, relaxation: float) -> np.ndarray:
-    """Start from random edges. Twice, search for each point and prune what it found; then offer
-    every edge to its target the other way round."""
+    A pass searches for each point and prunes what it found, and then offers every edge to its
+    target the other way round.
+    """
+    units, lengths = _polar(vectors)
+    points = _points(units / np.maximum(lengths, _SHORTEST))
     random, everyone = np.random.default_rng(0), np.arange(len(points))
     graph = np.empty((len(points), degree + _CYCLES), np.int32)
     for column in graph.T:
@@ -43,7 +38,7 @@ def build_graph(points: np.ndarray, degree: int, beam: int, relaxation: float) -
         column[cycle] = np.roll(cycle, 1)
     for _ in range(2):
         for batch in _batches(random.permutation(everyone)):
-            found = beam_search(points, graph, points[batch], beam)
+            found = _search(points, graph, _entries(lengths), _probes(points[batch]), beam)
             offered = np.hstack([np.where(found < 0, batch[:, None], found), graph[batch, :degree]])
             graph[batch, :degree] = _robust_prune(points, batch, offered, degree, relaxation)
         offered = np.hstack([graph[:, :degree], _sources(graph[:, :degree], 2 * degree)])
@@ -52,20 +47,50 @@ def build_graph(points: np.ndarray, degree: int, beam: int, relaxation: float) -
     return graph
 
 
-def beam_search(points: np.ndarray, graph: np.ndarray, queries: np.ndarray, width: int) -> np.ndarray:
-    """Per query the ``width`` nearest points found, nearest first, and -1 for each one lacking."""
-    return np.vstack([_search(points, graph, batch, width) for batch in _batches(queries)])
+def beam_search(
+    vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, width: int
+) -> np.ndarray:
+    """Per query the ``width`` best points found by inner product, and -1 for each one lacking."""
+    units, lengths = _polar(vectors)
+    points, entries = _points(units * lengths), _entries(lengths)
+    # With all squared lengths set alike, distance falls as the inner product grows.
+    points[:, -2] = 1
+    probes = _probes(_points(_polar(queries)[0]))
+    return np.vstack([_search(points, graph, entries, batch, width) for batch in _batches(probes)])
+
+
+def _polar(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The directions, and the lengths as shares of the greatest, without overflow."""
+    peaks = np.abs(vectors).max(axis=1, keepdims=True)
+    norms = np.linalg.norm(vectors / peaks, axis=1, keepdims=True)
+    lengths = peaks / peaks.max() * norms
+    return vectors / peaks / norms, lengths / lengths.max()
+
+
+def _points(vectors: np.ndarray) -> np.ndarray:
+    """The product of a point and another's ``_probes`` is their squared distance."""
+    squares = np.square(vectors).sum(axis=1)
+    return np.column_stack([vectors, squares, np.ones(len(vectors))]).astype(np.float32)
+
+
+def _probes(points: np.ndarray) -> np.ndarray:
+    return np.concatenate([-2 * points[..., :-2], points[..., :-3:-1]], axis=-1)
+
+
+def _entries(lengths: np.ndarray) -> np.ndarray:
+    """Where searches start: at the longest vectors, and at as many others."""
+    longest = np.argsort(-lengths[:, 0], kind="stable")[:_ENTRY_POINTS]
+    return np.union1d(longest, np.linspace(0, len(lengths) - 1, _ENTRY_POINTS).astype(int))
 
 
 def _batches(rows: np.ndarray) -> list[np.ndarray]:
     return [rows[start : start + _BATCH] for start in range(0, len(rows), _BATCH)]
 
 
-def _search(points: np.ndarray, graph: np.ndarray, queries: np.ndarray, width: int) -> np.ndarray:
-    """Each query expands the nearest unexpanded point of its beam, until there is none."""
-    # Long vectors, which have the least lift, win many queries.
-    longest = np.argsort(points[:, -1], kind="stable")[: _ENTRY_POINTS // 2]
-    entries = np.union1d(longest, np.linspace(0, len(points) - 1, _ENTRY_POINTS // 2).astype(int))
+def _search(
+    points: np.ndarray, graph: np.ndarray, entries: np.ndarray, queries: np.ndarray, width: int
+) -> np.ndarray:
+    """Each query, a probe, expands the nearest unexpanded point of its beam until there is none."""
     beams = np.full((len(queries), width), _EMPTY)
     seen = np.zeros((len(queries), len(points)), bool)
     active, reached = np.arange(len(queries)), np.tile(entries, (len(queries), 1))
@@ -88,9 +113,9 @@ def _point_of(entries: np.ndarray) -> np.ndarray:
     return (entries & 0xFFFFFFFF) >> 1
 
 
-def _squared_distances(several: np.ndarray, one: np.ndarray) -> np.ndarray:
-    """Between unit vectors: from each row of ``one`` to those in the same row of ``several``."""
-    return np.maximum(2 - 2 * (several @ one[:, :, None])[:, :, 0], np.float32(1e-12))
+def _squared_distances(points: np.ndarray, probes: np.ndarray) -> np.ndarray:
+    """From each probe to the several points in the same row."""
+    return np.maximum((points @ probes[:, :, None])[:, :, 0], np.float32(1e-12))
 
 
 def _robust_prune(
@@ -101,18 +126,18 @@ def _robust_prune(
     When none is left, those come next to which no picked one is ``relaxation`` times nearer.
     """
     rows = np.arange(len(owners))
-    distances = _squared_distances(points[offered], points[owners])
+    distances = _squared_distances(points[offered], _probes(points[owners]))
     order = np.argsort(distances)
     offered, distances = offered[rows[:, None], order], distances[rows[:, None], order]
-    vectors = points[offered]
-    products = vectors @ vectors.transpose(0, 2, 1)
+    rivals = points[offered]
+    between = rivals @ _probes(rivals).transpose(0, 2, 1)
     shadow = np.where(offered == owners[:, None], np.inf, 0).astype(np.float32)
     picked = np.empty((len(owners), degree), np.int32)
     for column in picked.T:
         tier = (shadow > 1).view(np.int8) + (shadow > relaxation**2)
         best = tier.argmin(axis=1)
         column[:] = np.where(tier[rows, best] < 2, offered[rows, best], owners)
-        np.maximum(shadow, distances / np.maximum(2 - 2 * products[rows, best], 1e-12), out=shadow)
+        np.maximum(shadow, distances / np.maximum(between[rows, best], 1e-12), out=shadow)
         shadow[offered == column[:, None]] = np.inf
     return picked
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import random
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonemarts.llm.frames import computed_once, document_key, lookup_table, pack, unpack
@@ -20,6 +20,9 @@ from zonemarts.llm.union_find import find_roots, with_root
 from zonemarts.operators.joins import broadcast_if_small, tiled_join
 from zonemarts.sources.scratch import materialize
 
+# A bucket of more lines than this is searched through their rarest shingles, not pair by pair.
+SMALL_BUCKET = 6
+
 
 @dataclass(frozen=True)
 class LineMatching:
@@ -156,36 +159,71 @@ def _line_roots(members: DataFrame, suspects: DataFrame, matching: LineMatching)
     followers = members.join(lookup_table(leaders), "bucket").where("line_key <> leader")
     links = materialize(_verified(followers.select("line_key", "leader"), texts, matching))
     roots = find_roots(links)
-    undecided = _pairs_across_components(with_root(followers, roots, "line_key", "component"))
+    followers = with_root(followers, roots, "line_key", "component")
+    undecided = _pairs_across_components(followers, texts, matching)
     more_links = materialize(_verified(undecided, texts, matching))
     return roots if more_links.isEmpty() else find_roots(roots.union(more_links))
 
 
-def _pairs_across_components(members: DataFrame) -> DataFrame:
-    """The pairs of lines that share a bucket but not yet a component."""
-    mixed = members.groupBy("bucket").agg(F.expr("min(component) < max(component) AS is_mixed"))
-    mixed = lookup_table(mixed.where("is_mixed").select("bucket"))
-    members = materialize(members.join(mixed, "bucket").select("bucket", "component", "line_key"))
-    others = members.toDF("bucket", "other_component", "other_key")
-    rivals = tiled_join(members, others.drop("other_key").distinct(), ["bucket"])
-    rivals = materialize(rivals.where("component < other_component").drop("component"))
-    return tiled_join(rivals, others, ["bucket", "other_component"]).select("line_key", "other_key")
+def _pairs_across_components(
+    members: DataFrame, texts: DataFrame, matching: LineMatching
+) -> DataFrame:
+    """At least the matching pairs of lines that share a bucket but not yet a component."""
+    buckets = members.groupBy("bucket").agg(
+        F.expr("min(component) < max(component) AS is_mixed"),
+        F.expr(f"count(*) <= {SMALL_BUCKET} AS is_small"),
+    )
+    members = members.join(lookup_table(buckets.where("is_mixed")), "bucket")
+    crowd = lookup_table(members.where("NOT is_small").select("line_key", "component").distinct())
+    entries = materialize(
+        members.where("is_small")
+        .selectExpr("bucket AS venue", "line_key", "component", "0 AS size", "0L AS reach")
+        .unionByName(_rarest_shingles(texts.join(crowd, "line_key"), matching))
+    )
+    others = entries.toDF("venue", "other_key", "other_component", "other_size", "other_reach")
+    return (
+        tiled_join(entries, others, ["venue"], owners=("component", "other_component"))
+        .where("component < other_component AND size <= other_reach AND other_size <= reach")
+        .select("line_key", "other_key")
+    )
+
+
+def _rarest_shingles(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each line with every shingle, as ``venue``, that may be the rarest it shares with a match.
+
+    If that is a line's n-th commonest, the two have at most n in common. So the shingles of a
+    family's common stock are left out, and a partner can have at most ``reach`` shingles.
+    """
+    percent = matching.min_percent
+    sets = lines.select("*", computed_once(F.expr(_shingle_set("line", matching))).alias("own"))
+    entries = sets.selectExpr("*", "size(own) AS size").selectExpr("*", "explode(own) AS venue")
+    frequencies = lookup_table(entries.groupBy("venue").count().where("count > 1"))
+    commonest_first = Window.partitionBy("line_key").orderBy(F.desc("count"), "venue")
+    reach = f"{100 + percent}L * n DIV {percent} - size AS reach"
+    return (
+        entries.join(frequencies, "venue")
+        .withColumn("n", F.row_number().over(commonest_first))
+        .where(f"100L * n >= {percent}L * size")
+        .selectExpr("venue", "line_key", "component", "size", reach)
+    )
+
+
+def _shingle_set(line: str, matching: LineMatching) -> str:
+    """The line is cut as UTF-32, where a character is found without reading those before it."""
+    width = 4 * matching.shingle_chars
+    return f"""transform(array(encode({line}, 'UTF-32')), chars -> array_distinct(transform(
+        sequence(1, greatest(length(chars) - {width - 1}, 1), 4),
+        start -> xxhash64(substring(chars, start, {width}))
+    )))[0]"""
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
     """The distinct pairs of line keys whose whole shingle sets are similar enough.
 
-    Lines are cut as UTF-32, where a character is found without reading those before it. The sets
-    are a lambda's argument, which unlike a column is computed once however often a filter uses it.
+    The sets are a lambda's argument, which is computed once however often the filter uses it.
     """
-    width, percent = 4 * matching.shingle_chars, matching.min_percent
-    sets = f"""transform(
-        array(encode(line, 'UTF-32'), encode(other_line, 'UTF-32')),
-        chars -> array_distinct(transform(
-            sequence(1, greatest(length(chars) - {width - 1}, 1), 4),
-            start -> xxhash64(substring(chars, start, {width}))
-        ))
-    )"""
+    percent = matching.min_percent
+    sets = f"array({_shingle_set('line', matching)}, {_shingle_set('other_line', matching)})"
     is_similar = f"""exists(array({sets}), sets ->
         {100 + percent}L * size(array_intersect(sets[0], sets[1]))
         >= {percent}L * (size(sets[0]) + size(sets[1]))

@@ -1,7 +1,7 @@
 """A classifier that tells from a text alone whether it has faults, such as junk or abuse.
 
-Each fault has a logistic model over two kinds of features: the shape of the text, and how strongly
-its words went with the fault among the labelled documents.
+Each fault has a logistic model over two kinds of features: the shape of the text, and whether it
+has marker words, which among the labelled documents nearly always went with the fault.
 """
 
 from __future__ import annotations
@@ -16,12 +16,14 @@ import pyarrow.compute as pc
 from zonemarts.llm.batches import Words, distinct, hash_strings
 
 WORD_BITS = 20
-# A word's share of faulty documents is shrunk towards the overall one, by this many documents.
-WORD_PRIOR_DOCUMENTS = 4
-RIDGE = 0.3
+# The share of all words that are markers, and the share of a marker's documents that are faulty.
+MARKER_SHARE = 1e-3
+MARKER_PRECISION = 0.97
 
+# The least and the most that a feature's weights are pulled towards zero.
+_RIDGES = (0.1, 1000.0)
 _KNOT_QUANTILES = (0.0, 0.03, 0.15, 0.5, 0.85, 0.97)
-_NEWTON_STEPS = 15
+_NEWTON_STEPS = 30
 
 
 class TextFeatures(NamedTuple):
@@ -69,21 +71,19 @@ class TextFeatures(NamedTuple):
     def owners(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.shapes)), self.n_distinct)
 
-    def with_evidence(self, evidence: np.ndarray) -> np.ndarray:
-        """The shapes, and summaries of the log odds ratio that each of the ``words`` has."""
-        owners, n_texts = self.owners, len(self.shapes)
-        strongest = np.zeros(n_texts)
-        np.maximum.at(strongest, owners, evidence)
-        mean = np.bincount(owners, evidence, n_texts) / np.maximum(self.n_distinct, 1)
-        strong = [np.bincount(owners[evidence > least], minlength=n_texts) for least in (2, 3, 4)]
-        return np.column_stack([self.shapes, strongest, mean, *np.log1p(strong)])
+    def with_markers(self, chances: np.ndarray) -> np.ndarray:
+        """The shapes, and summaries of the chance that each of the ``words`` has to be a marker."""
+        owners, likeliest = self.owners, np.zeros(len(self.shapes))
+        np.maximum.at(likeliest, owners, chances)
+        expected = np.bincount(owners, chances, len(self.shapes))
+        return np.column_stack([self.shapes, likeliest, np.log1p(expected)])
 
 
 @dataclass(frozen=True)
 class FaultModel:
     """The chance of one fault, as a sum of piecewise linear functions of the features."""
 
-    word_evidence: np.ndarray
+    marker_chances: np.ndarray
     knots: np.ndarray
     scales: np.ndarray
     weights: np.ndarray
@@ -95,16 +95,16 @@ class FaultModel:
         known, faulty = is_known[texts.owners], (labels == 1)[texts.owners]
         n_known, n_faulty = (np.bincount(texts.words, w, 2**WORD_BITS) for w in (known, faulty))
         rate = labels[is_known].mean()
-        # A text's own label is left out of its words' evidence, as it will be for new texts.
-        held_out = _evidence(n_faulty[texts.words] - faulty, n_known[texts.words] - known, rate)
-        features = texts.with_evidence(held_out)[is_known]
+        # A text's own label is left out of its words' counts, as it will be for new texts.
+        held_out = _marker_chances(n_faulty[texts.words] - faulty, n_known[texts.words] - known, rate)
+        features = texts.with_markers(held_out)[is_known]
         knots = np.quantile(features, (*_KNOT_QUANTILES, 1.0), axis=0)
         scales = np.maximum(features.std(axis=0), 0.05)
         weights = _logistic_weights(_design(features, knots, scales), labels[is_known])
-        return cls(_evidence(n_faulty, n_known, rate).astype(np.float32), knots, scales, weights)
+        return cls(_marker_chances(n_faulty, n_known, rate).astype(np.float32), knots, scales, weights)
 
     def chances(self, texts: TextFeatures) -> np.ndarray:
-        features = texts.with_evidence(self.word_evidence[texts.words].astype(float))
+        features = texts.with_markers(self.marker_chances[texts.words].astype(float))
         return sigmoid(_design(features, self.knots, self.scales) @ self.weights)
 
 
@@ -112,9 +112,10 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
 
 
-def _evidence(n_faulty: np.ndarray, n_known: np.ndarray, rate: float) -> np.ndarray:
-    prior = WORD_PRIOR_DOCUMENTS
-    return np.log((n_faulty / rate + prior) / ((n_known - n_faulty) / (1 - rate) + prior))
+def _marker_chances(n_faulty: np.ndarray, n_known: np.ndarray, rate: float) -> np.ndarray:
+    """By Bayes' rule, against a word whose documents are faulty at the overall ``rate``."""
+    per_faulty, per_good = np.log([MARKER_PRECISION / rate, (1 - MARKER_PRECISION) / (1 - rate)])
+    return sigmoid(np.log(MARKER_SHARE) + n_faulty * per_faulty + (n_known - n_faulty) * per_good)
 
 
 def _design(features: np.ndarray, knots: np.ndarray, scales: np.ndarray) -> np.ndarray:
@@ -124,11 +125,19 @@ def _design(features: np.ndarray, knots: np.ndarray, scales: np.ndarray) -> np.n
 
 
 def _logistic_weights(design: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    weights, ridge = np.zeros(design.shape[1]), np.full(design.shape[1], RIDGE)
+    """Newton's method. Each feature's ridge follows the evidence, which shuts useless ones off."""
+    weights, ridge = np.zeros(design.shape[1]), np.ones(design.shape[1])
     ridge[0] = 1e-3
-    for _ in range(_NEWTON_STEPS):
+    for step in range(_NEWTON_STEPS):
         chances = sigmoid(design @ weights)
-        slope = design.T @ (chances - labels) + ridge * weights
         curvature = (design.T * (chances * (1 - chances) + 1e-4)) @ design + np.diag(ridge)
-        weights -= np.linalg.solve(curvature, slope)
+        spread = np.linalg.inv(curvature)
+        weights -= spread @ (design.T @ (chances - labels) + ridge * weights)
+        if step >= _NEWTON_STEPS // 4:
+            determined, squares = (
+                values[1:].reshape(len(_KNOT_QUANTILES), -1).sum(axis=0)
+                for values in (1 - ridge * spread.diagonal(), weights**2)
+            )
+            by_feature = np.clip((determined + 1e-9) / (squares + 1e-12), *_RIDGES)
+            ridge[1:] = np.tile(by_feature, len(_KNOT_QUANTILES))
     return weights

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonemarts.functions.geo import haversine_km
 from zonemarts.functions.times import local_time
 from zonemarts.operators.events import actor, by_user, located
 from zonemarts.operators.graph_groups import connected_components
@@ -25,10 +26,12 @@ def tag_events(events: DataFrame, cities: CityIndex) -> DataFrame:
     return tagged.select(actor().alias("user_id"), *_EVENT, "city_id", "city", "distance_km", clock)
 
 
-def city_distances(events: DataFrame, cities: CityIndex, max_km: float = 100) -> DataFrame:
-    """Each located event with its distance to every city under ``max_km``, nearest or not."""
-    in_reach = cities.describe(cities.within(events, max_km), city_id="id", city="city")
-    return in_reach.select(actor().alias("user_id"), *_EVENT, "city_id", "city", "distance_km")
+def city_distances(events: DataFrame, cities: CityIndex) -> DataFrame:
+    """Each located event with its distance to every city. ``CityIndex.within`` gives the near ones."""
+    fields = {"city_id": "id", "city": "city", "city_lat": "lat_geo", "city_lon": "lon_geo"}
+    pairs = cities.describe(cities.for_each(located(events)), **fields)
+    distance = haversine_km("lat", "lon", "city_lat", "city_lon").alias("distance_km")
+    return pairs.select(actor().alias("user_id"), *_EVENT, "city_id", "city", distance)
 
 
 def radius_audience(

@@ -20,7 +20,7 @@ def nearest_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_city_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each located event's distance to every city within 100 km."""
+    """Each located event's distance to every city."""
     data = Snapshot(spark, data_dir)
     return maps.city_distances(data.events, data.cities)
 

@@ -10,7 +10,7 @@ WHERE user_id IS NOT NULL AND datetime IS NOT NULL
 _DEGREES = "SELECT src, count(*) AS degree FROM contacts GROUP BY src"
 
 NEAREST_CITY = statement(f"SELECT {_EVENT_AND_CITY}, local_time FROM tagged")
-EVENT_CITY_DISTANCE = statement(f"SELECT {_EVENT_AND_CITY} FROM distances WHERE distance_km < 100")
+EVENT_CITY_DISTANCE = statement(f"SELECT {_EVENT_AND_CITY} FROM distances")
 
 CITY_RADIUS_AUDIENCE = statement("""
 SELECT c.city, radius_km, count(d.city) AS event_rows, count(DISTINCT user_id) AS users

@@ -108,7 +108,7 @@ class CityIndex:
     """The city dimension (``id, city, lat_geo, lon_geo, timezone``), prepared for lookups.
 
     A list of up to ``INLINE_CITIES`` is read once and becomes part of the plan. A longer one stays
-    a table and is searched and joined; the results are the same.
+    a table and is searched and joined; the results are the same. Streams are tagged batch by batch.
     """
 
     def __init__(self, cities: DataFrame) -> None:
@@ -130,8 +130,6 @@ class CityIndex:
         if self._rows:
             centres = [(row["lat_geo"], row["lon_geo"]) for row in self._rows]
             return tag_by_centres(located(events), centres)
-        if events.isStreaming:
-            raise ValueError(f"over {INLINE_CITIES} cities can only be tagged batch by batch")
         return tag_by_search(located(events), self.centres())
 
     def within(self, events: DataFrame, km: float) -> DataFrame:
@@ -169,6 +167,6 @@ class CityIndex:
         """One row per city, holding ``city_no, lat, lon``."""
         return self.describe(self.numbers(), lat="lat_geo", lon="lon_geo")
 
-    def for_each(self, periods: DataFrame) -> DataFrame:
-        """Repeat calendar rows for every ``city_no``, so that a report can show zeros."""
-        return periods.withColumn("city_no", F.explode(span(F.lit(1), F.lit(self.count))))
+    def for_each(self, rows: DataFrame) -> DataFrame:
+        """Repeat the rows for every ``city_no``, without a join."""
+        return rows.withColumn("city_no", F.explode(span(F.lit(1), F.lit(self.count))))

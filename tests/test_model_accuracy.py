@@ -9,10 +9,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tests.build import at, message
 from tests.compare import assert_rows, rows_of, select
 from zonemarts.definitions_sql import HISTORY, MARCH
 from zonemarts.functions.geo import EARTH_RADIUS_KM, position_to_vector
 from zonemarts.models import queries
+from zonemarts.models.churn import churn_scores
 from zonemarts.sources.snapshot import RUN_DATE
 
 LATER = f"NOT {HISTORY}"
@@ -49,6 +51,15 @@ def test_churn_scores_are_ranked_and_calibrated(spark, large_sample_dir):
     assert np.mean(scores) == pytest.approx(np.mean(churned), abs=0.05)
 
 
+def test_churn_tells_old_users_from_new_ones_with_the_same_recent_days(snapshot):
+    old, new = range(0, 20), range(20, 40)
+    log = [message(user, at(10)) for user in (*old, *new)]
+    log += [message(user, at(number)) for user in old for number in (-60, 25)]
+    log += [message(100, at(-60)), message(100, at(24)), message(101, at(24))]
+    scores = dict(rows_of(churn_scores(snapshot(log).events, RUN_DATE)["user_id", "churn_score"]))
+    assert scores[100] < 0.3 and scores[101] > 0.7
+
+
 def test_channel_suggestions_beat_the_most_popular_channels(spark, large_sample_dir):
     owned, suggested = defaultdict(set), defaultdict(list)
     for user, channel in select(large_sample_dir, "FROM subscriptions", HISTORY):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonemarts.models.classifier import fit_probability
-from zonemarts.operators.events import by_user
+from zonemarts.operators.events import by_user, filed_until
 from zonemarts.sources.event_log import DateWindow
 from zonemarts.sources.scratch import materialize
 
@@ -16,7 +16,8 @@ _FEATURES = {
     "frequency": "log1p(active_days)",
     "last_week": "log1p(recent_days)",
     "silence": "log1p(idle_days)",
-    "tenure": "log1p(span + idle_days)",
+    "tenure": "log1p(age_days)",
+    "loyalty": "all_days / (age_days + 7)",
     # The active days that the user's own pace would have brought during their silence.
     "missed": "log1p(idle_days * active_days / (span + 7))",
 }
@@ -31,6 +32,8 @@ def _profiles(days: DataFrame, window: DateWindow) -> DataFrame:
         F.count_if(DateWindow(window.last_day, 7).holds()).alias("recent_days"),
         F.datediff(F.max(inside), F.min(inside)).alias("span"),
         F.datediff(F.lit(window.last_day), F.max(inside)).alias("idle_days"),
+        F.datediff(F.lit(window.last_day), F.min("date")).alias("age_days"),
+        F.count_if(F.col("date") <= window.last_day).alias("all_days"),
         (F.max("date") <= window.last_day).alias("outcome"),
     )
     features = {name: F.expr(formula) for name, formula in _FEATURES.items()}
@@ -43,10 +46,9 @@ def churn_scores(
     """Per user active in the ``depth`` days up to ``cutoff``, the probability of silence after it.
 
     The model learns from the same question asked ``horizon_days`` earlier, whose answers are known
-    by the cutoff. Rows filed after it aren't read.
+    by the cutoff. All rows filed up to then are read, and none after.
     """
-    known = events.where(DateWindow(cutoff, depth + horizon_days).holds())
-    days = materialize(by_user(known).select("user_id", "date").distinct())
+    days = materialize(by_user(filed_until(events, cutoff)).select("user_id", "date").distinct())
     examples = _profiles(days, DateWindow(cutoff - dt.timedelta(days=horizon_days), depth))
     score = fit_probability(examples, list(_FEATURES)).alias("churn_score")
     users = _profiles(days, DateWindow(cutoff, depth))

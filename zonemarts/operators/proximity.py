@@ -34,6 +34,8 @@ POSITION = ["lat", "lon"]
 # Size of cells and time slots, in multiples of the limit, where a second key already thins them
 # out. Larger ones mean fewer copies of each point and more pairs to test.
 _SPARSE_CELL = 8
+# A user's points are compared in pieces of this many, and pieces that lie far apart are skipped.
+PIECE_POINTS = 32
 
 # A nearest-site search starts at a radius at which no cell has more than ``CROWDED_SITES``, and the
 # typical site's cell at most ``_SITES_PER_ANSWER`` for each one asked for. It widens step by step.
@@ -109,32 +111,71 @@ def near_members(
 ) -> DataFrame:
     """Like ``near_user_pairs``, for users with a group in common: ``shared`` groups and ``min_km``.
 
-    ``members`` are distinct, stored rows of a user and a group. A user's points around each cell
-    travel as one array, so the caller must keep out users with very many. Only users of the same
-    cell and group meet, and a crowd of strangers in one place costs nothing. With ``focus``, a
-    condition on the points, matches without such a point may be left out.
+    ``members`` are distinct, stored rows of a user and a group. Only users of the same cell and
+    group meet, so a crowd of strangers in one place costs nothing. They meet with just the box
+    around their points, and the points are compared once, however many groups they share.
+
+    A user's points around a cell form one row, so the caller must keep out users with very many.
+    With ``focus``, a condition on the points, matches without such a point may be left out.
     """
+    patches = materialize(_patches(points, km, focus))
+    visitors = patches.drop("pieces").join(members.toDF("user_id", "group_id"), "user_id")
+    meetings = (
+        tiled_self_join(salted(visitors, "user_id"), ["cell", "group_id"], "user_id")
+        .where(F.expr("in_focus OR other_in_focus") & _boxes_within("box", "other_box", km))
+        .select("user_id", "other_user_id", "cell")
+    )
+    pieces = patches.select("user_id", "cell", "pieces")
+    point_pairs = (
+        spread(meetings, *meetings.columns)
+        .groupBy(meetings.columns)
+        .count()
+        .join(pieces, ["user_id", "cell"])
+        .join(pieces.toDF("other_user_id", "cell", "other_pieces"), ["other_user_id", "cell"])
+        .selectExpr("*", "inline(pieces) AS (points, box)")
+        .selectExpr("*", "inline(other_pieces) AS (other_points, other_box)")
+        .where(_boxes_within("box", "other_box", km))
+        .selectExpr("*", "inline(points) AS (from_spot, from_x, from_y, from_z)")
+        .selectExpr("*", "inline(other_points) AS (to_spot, to_x, to_y, to_z)")
+    )
+    return (
+        _closer_than(point_pairs, km)
+        .groupBy(*canonical_pair("user_id", "other_user_id"))
+        .agg(F.expr("max(count) AS shared"), _least_km())
+    )
+
+
+def _patches(points: DataFrame, km: float, focus: str | None) -> DataFrame:
+    """Per user and cell: the points around it in ``pieces`` of close ones, and their ``box``."""
+
+    def box(points: str) -> str:
+        ends = (f"array_{end}({points}.{a}) AS {end}_{a}" for end in ("min", "max") for a in AXES)
+        return f"struct({', '.join(ends)}) AS box"
+
+    slices = f"""transform(
+        sequence(1, size(points), {PIECE_POINTS}), first -> slice(points, first, {PIECE_POINTS})
+    )"""
+    spotted = points.withColumns({**unit_vector(), "spot": Grid(km).cell()})
     # Both points of a match are within half the distance of the cell that holds their midpoint.
-    placed = Grid(km * _SPARSE_CELL).cells_in_reach(points.withColumns(unit_vector()), km / 2)
-    patches = (
-        spread(placed, "user_id")
+    return (
+        Grid(km * _SPARSE_CELL)
+        .cells_in_reach(spread(spotted, "user_id"), km / 2)
         .groupBy("user_id", "cell")
         .agg(
-            F.expr("collect_list(struct(x, y, z)) AS points"),
+            F.expr("sort_array(collect_list(struct(spot, x, y, z))) AS points"),
             F.expr(f"bool_or({focus or 'true'}) AS in_focus"),
         )
-        .join(members.toDF("user_id", "group_id").hint("merge"), "user_id")
+        .selectExpr("*", box("points"), f"transform({slices}, s -> (s AS points, {box('s')})) pieces")
+        .drop("points")
     )
-    meetings = tiled_self_join(salted(patches, "user_id"), ["cell", "group_id"], "user_id")
-    if focus:
-        meetings = meetings.where("in_focus OR other_in_focus")
-    point_pairs = meetings.selectExpr("*", "inline(points) AS (from_x, from_y, from_z)")
-    point_pairs = point_pairs.selectExpr("*", "inline(other_points) AS (to_x, to_y, to_z)")
-    return (
-        _closer_than(point_pairs, km)
-        .groupBy(*canonical_pair("user_id", "other_user_id"))
-        .agg(F.expr("count(DISTINCT group_id) AS shared"), _least_km())
+
+
+def _boxes_within(one: str, other: str, km: float) -> Column:
+    """Whether two boxes of unit vectors can hold points that are under ``km`` apart."""
+    gaps = (
+        f"greatest({one}.min_{a} - {other}.max_{a}, {other}.min_{a} - {one}.max_{a}, 0)" for a in AXES
     )
+    return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps)) < km_to_chord(km)
 
 
 def near_moments(

@@ -118,15 +118,17 @@ def _with_neighbour(
     if not slice_key(rows):
         return rows.withColumns(neighbours).where(keep)
     ends = {"opens": _opens_slice(in_slice), "closes": _closes_slice(in_slice)}
-    local = rows.withColumns(neighbours | ends).where(F.expr("opens OR closes") | keep)
+    is_end = F.expr("opens OR closes")
+    local = materialize(rows.withColumns(neighbours | ends).where(is_end | keep))
 
-    # The ends of all slices meet; the rows between them stay with their slice.
-    seam = Window.partitionBy("user_id", F.expr("IF(opens OR closes, NULL, slice)")).orderBy(*order)
+    # The ends of all slices meet; all other rows are finished already.
+    seam = Window.partitionBy("user_id").orderBy(*order)
     stitched = {
         name: F.when(F.col("opens"), F.lag(source).over(seam)).otherwise(F.col(name))
         for name, source in sources.items()
     }
-    return local.withColumns(stitched).where(keep).drop(*ends)
+    at_seams = local.where(is_end).withColumns(stitched).where(keep)
+    return local.where(~is_end).union(at_seams).drop(*ends)
 
 
 def as_of_join(

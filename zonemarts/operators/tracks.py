@@ -97,7 +97,7 @@ def journeys(track: DataFrame, cities: CityIndex, keys: Sequence[str] = ("user_i
     city, and ``route``: the city names in time order, without consecutive repeats.
 
     Each slice is summed up first. A key's task then receives one row per slice, and gathers
-    nothing larger than the route itself.
+    nothing larger than the route itself. Rows without a slice skip that second step.
     """
     legs = _legs(track, cities, [*keys, *slice_key(track)])
     if not slice_key(track):
@@ -107,8 +107,9 @@ def journeys(track: DataFrame, cities: CityIndex, keys: Sequence[str] = ("user_i
     )
     new_stops = F.expr("IF(came_from = route[0], slice(route, 2, size(route)), route)")
     pieces = "collect_list(IF(size(route) > 0, struct(last_time, route), NULL))"
-    return (
-        legs.withColumn("came_from", came_from)
+    stitched = (
+        legs.where("slice IS NOT NULL")
+        .withColumn("came_from", came_from)
         .withColumn("route", new_stops)
         .groupBy(*keys)
         .agg(
@@ -119,6 +120,7 @@ def journeys(track: DataFrame, cities: CityIndex, keys: Sequence[str] = ("user_i
             F.expr(f"flatten(sort_array({pieces}).route) AS route"),
         )
     )
+    return legs.where("slice IS NULL").drop("slice").unionByName(stitched)
 
 
 def _legs(track: DataFrame, cities: CityIndex, keys: list[str]) -> DataFrame:

@@ -37,15 +37,30 @@ def spark(tmp_path_factory, shared_dir):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
+def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_dir):
     """A snapshot of about 30,000 events."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(data_dir, "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def large_sample_dir():
+def large_sample_dir(data_dir):
     """A snapshot of about 300,000 events, enough to measure models and sketches on."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return os.path.join(data_dir, "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def dirty_sample_dir(data_dir):
+    """The sample with more nulls, repeated rows and repeated keys, where it is provided."""
+    if not os.path.isdir(folder := os.path.join(data_dir, "odd")):
+        pytest.skip("TEST_DATA_DIR has no snapshot named odd")
+    return folder
 
 
 @pytest.fixture(scope="session")
@@ -72,7 +87,10 @@ def everything_is_hot(monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 3)
     monkeypatch.setattr(item_sets, "PACKED_ITEMS", 3)
     monkeypatch.setattr(proximity, "CROWDED_SITES", 6)
+    monkeypatch.setattr(proximity, "PIECE_POINTS", 2)
     monkeypatch.setattr(graph_walks, "HUB_DEGREE", 4)
+    monkeypatch.setattr(graph_walks, "RING_WALKS", 25)
+    monkeypatch.setattr(graph_walks, "SETTLING_STEPS", 1)
     monkeypatch.setattr(friends, "ORDINARY_SIZE", 15)
     monkeypatch.setattr(timeline, "MIN_BUSY_ROWS", 5)
     monkeypatch.setattr(timeline, "SAMPLE_FRACTION", 1.0)

@@ -72,6 +72,14 @@ def test_core_numbers_match_peeling(snapshot, everything_is_hot):
     assert_rows(network.contact_cores(snapshot(LOG).events), expected)
 
 
+def test_core_numbers_when_most_nodes_settle_long_before_a_chain(snapshot, everything_is_hot):
+    clique, ring, tail = range(20), [19, 20, 21, 22, 19], range(22, 27)
+    pairs = [*itertools.combinations(clique, 2), *itertools.pairwise(ring), *itertools.pairwise(tail)]
+    events = snapshot([row for pair in pairs for row in conversation(*pair)]).events
+    cores = network.contact_cores(events)
+    assert_rows(cores.select(cores.columns[::2]), enumerate([19] * 20 + [2] * 3 + [1] * 4))
+
+
 def ranked_by_hand(steps: int) -> list[tuple]:
     links = {*PAIRS, *((b, a) for a, b in PAIRS), (70, 60), (80, 81)}
     outgoing, incoming = Counter(a for a, _ in links), Counter(b for _, b in links)

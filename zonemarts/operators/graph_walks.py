@@ -10,17 +10,28 @@ import itertools
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonemarts.functions.columns import PAIR, canonical_pair, constant_array
 from zonemarts.operators.joins import shuffle_partitions, spread, tiled_join
-from zonemarts.sources.scratch import LoopState, materialize, materialize_all, scratch_folder
+from zonemarts.sources.literals import no_rows
+from zonemarts.sources.scratch import (
+    LoopState,
+    materialize,
+    materialize_all,
+    materialize_counted,
+    scratch_folder,
+)
 from zonemarts.sources.tables import Ledger
 
 # A hub has more edges than this, and more than half of an average shuffle partition.
 HUB_DEGREE = 20_000
 _PARTS_PER_LIMIT = 4
+# A node lists all that are two hops away if it has at most this many walks of two steps.
+RING_WALKS = 8192
+# The settled nodes of a core decomposition are counted after every so many steps.
+SETTLING_STEPS = 4
 
 
 def degrees(edges: DataFrame) -> DataFrame:
@@ -125,37 +136,76 @@ def core_numbers(edges: DataFrame) -> DataFrame:
 
     Estimates start at the degree. A node's estimate falls to the greatest k such that k neighbours
     have at least k, which converges to the exact number (Montresor, De Pellegrini and Miorandi,
-    2013). Each step looks only at the nodes whose support has just shrunk.
+    2013). Each step looks only at the nodes whose support has just shrunk, and stores only those
+    that fell.
+
+    No later step reaches below the lowest estimate that a step leaves, or above the highest that it
+    lowers. The nodes outside that band are settled, and leave the graph once they are half of it.
+    """
+    spark, settled = edges.sparkSession, []
+    nodes, n_nodes = materialize_counted(degrees(edges).selectExpr("*", "degree AS core"))
+    unsure, support = nodes, no_rows(spark, "src bigint, heard bigint, count bigint")
+    while True:
+        with Adjacency(edges) as graph:
+            nodes, unsure, is_open = _settle_half(graph, nodes, n_nodes, unsure, support)
+        settled.append(nodes.where(~is_open))
+        if unsure is None:
+            cores = reduce(DataFrame.union, settled)
+            return cores.selectExpr("src AS node", "degree", "int(core) AS core")
+        nodes, n_nodes = materialize_counted(nodes.where(is_open))
+        leaving = edges.join(nodes, "src", "left_semi")
+        to_settled = leaving.join(settled[-1].selectExpr("src AS dst", "core AS heard"), "dst")
+        edges, support = materialize_all(
+            leaving.join(nodes.selectExpr("src AS dst"), "dst", "left_semi"),
+            support.union(to_settled.groupBy("src", "heard").count()),
+        )
+
+
+def _settle_half(
+    graph: Adjacency, start: DataFrame, n_nodes: int, unsure: DataFrame, support: DataFrame
+) -> tuple[DataFrame, DataFrame | None, Column]:
+    """Take steps until half of the nodes are settled. ``support`` counts the earlier settled ones.
+
+    Returns the nodes, those to look at next (none at the end), and which are still open.
     """
-    loop = LoopState(edges.sparkSession)
+    loop, nodes = LoopState(start.sparkSession), start
+    lowered = no_rows(start.sparkSession, "src bigint, after bigint")
     at_least = F.sum("count").over(Window.partitionBy("src").orderBy(F.desc("heard")))
-    with Adjacency(edges) as graph:
-        state = loop.advance(degrees(edges).selectExpr("*", "degree AS core"))
-        unsure = state.select("src", "core")
-        while True:
-            revised = (
-                graph.send(unsure)
-                .join(state.selectExpr("src AS dst", "core AS heard"), "dst")
-                .groupBy("src", F.least("heard", "core").alias("heard"))
-                .count()
-                .select("src", F.least("heard", at_least).alias("revised"))
-                .groupBy("src")
-                .agg(F.max("revised").alias("revised"))
-            )
-            updated = state.join(revised, "src", "left").selectExpr(
-                "src", "degree", "coalesce(revised, core) AS core", "core AS before"
-            )
-            state = loop.advance(updated)
-            fallen = state.where("core < before").selectExpr("src", "core AS after", "before")
-            if fallen.isEmpty():
-                return state.selectExpr("src AS node", "degree", "int(core) AS core")
-            unsure = (
-                graph.send(fallen)
-                .join(state.selectExpr("src AS dst", "core"), "dst")
-                .where("after < core AND core <= before")
-                .selectExpr("dst AS src", "core")
-                .distinct()
+    for step in itertools.count(1):
+        asking = unsure.select("src", "core")
+        falls = (
+            graph.send(asking)
+            .join(nodes.selectExpr("src AS dst", "core AS heard", "1L AS count"), "dst")
+            .unionByName(asking.join(support, "src"), allowMissingColumns=True)
+            .groupBy("src", "core", F.least("heard", "core").alias("heard"))
+            .agg(F.expr("sum(count) AS count"))
+            .withColumn("after", F.least("heard", at_least))
+            .unionByName(lowered.select("src", "after"), allowMissingColumns=True)
+            .groupBy("src")
+            .agg(
+                F.expr("coalesce(max(after) FILTER (WHERE core > 0), max(after)) AS after"),
+                F.expr("max(core) AS before"),
+                F.expr("count(*) > count(core) AS fell_earlier"),
             )
+        )
+        lowered = loop.advance(falls.where("after < before OR fell_earlier"))
+        nodes = start.join(lowered, "src", "left").selectExpr(
+            "src", "degree", "coalesce(after, core) AS core"
+        )
+        fallen = lowered.where("after < before")
+        floor, ceiling = fallen.agg(F.min("after"), F.max("before")).first()
+        if floor is None:
+            return nodes, None, F.lit(False)
+        unsure = (
+            graph.send(fallen)
+            .join(nodes.selectExpr("src AS dst", "core"), "dst")
+            .where("after < core AND core <= before")
+            .selectExpr("dst AS src", "core")
+            .distinct()
+        )
+        is_open = F.col("core").between(floor + 1, ceiling)
+        if step % SETTLING_STEPS == 0 and 2 * nodes.where(is_open).count() <= n_nodes:
+            return nodes, materialize(unsure), is_open
 
 
 def triangle_counts(edges: DataFrame) -> DataFrame:
@@ -187,11 +237,51 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
 def pair_hops(pairs: DataFrame, edges: DataFrame, max_hops: int) -> DataFrame:
     """Distinct pairs with the ``hops`` of their shortest path, or null if it exceeds ``max_hops``.
 
-    Two nodes are within n hops if a neighbour of one is within n - 1 of the other. The question is
-    always passed to the neighbours of the node that has fewer, and equal questions are asked once,
-    so a hub's neighbours are listed only against another hub. ``edges`` are stored and two-way.
+    The two ends meet in the middle: each lists once who is within one and two hops of it, and the
+    lists are intersected. An end next to a hub would have too long a list, so its pairs are
+    answered step by step instead, like all for more than four hops. ``edges`` are stored and two-way.
     """
     sizes, asked = materialize_all(degrees(edges), pairs.select(PAIR))
+    if max_hops > 4:
+        return _hops_step_by_step(asked, edges, sizes, max_hops)
+    rings = _rings(asked.select(F.explode(F.array(PAIR)).alias("src")).distinct(), edges, sizes)
+    hops = """CASE
+        WHEN array_contains(left_one, user_right) THEN 1 WHEN arrays_overlap(left_one, right_one) THEN 2
+        WHEN arrays_overlap(left_one, right_two) THEN 3 WHEN arrays_overlap(left_two, right_two) THEN 4
+    END AS hops"""
+    met = materialize(
+        asked.join(rings.toDF("user_left", "left_one", "left_two"), "user_left")
+        .join(rings.toDF("user_right", "right_one", "right_two"), "user_right")
+        .selectExpr(*PAIR, hops)
+    ).withColumn("hops", F.expr(f"IF(hops <= {max_hops}, hops, NULL)"))
+    rest, n_rest = materialize_counted(asked.join(met, PAIR, "left_anti"))
+    return met.union(_hops_step_by_step(rest, edges, sizes, max_hops)) if n_rest else met
+
+
+def _rings(nodes: DataFrame, edges: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The nodes ``src`` with few two-step walks, and where their walks of one and two steps end."""
+    steps = materialize(edges.join(nodes, "src").join(sizes.toDF("dst", "degree"), "dst"))
+    walks = steps.groupBy("src").agg(F.sum("degree").alias("walks"))
+    steps = steps.join(materialize(walks.where(f"walks <= {RING_WALKS}")), "src", "left_semi")
+    onward = edges.toDF("dst", "next").join(materialize(steps.select("dst").distinct()), "dst")
+    return materialize(
+        steps.join(onward.groupBy("dst").agg(F.collect_list("next").alias("nexts")), "dst")
+        .groupBy("src")
+        .agg(
+            F.expr("collect_list(dst) AS one"),
+            F.expr("array_distinct(flatten(collect_list(nexts))) AS two"),
+        )
+    )
+
+
+def _hops_step_by_step(
+    asked: DataFrame, edges: DataFrame, sizes: DataFrame, max_hops: int
+) -> DataFrame:
+    """Two nodes are within n hops if a neighbour of one is within n - 1 of the other.
+
+    The question is always passed to the neighbours of the node that has fewer, and equal questions
+    are asked once, so a hub's neighbours are listed only against another hub.
+    """
     linked = edges.where("src > dst").toDF(*PAIR)
 
     def answer(questions: DataFrame, limit: int) -> DataFrame:

@@ -16,7 +16,7 @@ from zonemarts.plans import incremental
 from zonemarts.plans import queries_sql as plans_sql
 from zonemarts.sources.snapshot import Snapshot
 from zonemarts.streaming import queries_sql as streaming_sql
-from zonemarts.streaming.users import UserSessions
+from zonemarts.streaming.users import CityArrivals, UserSessions
 
 WHOLE_LOG = f"--run-date {day(100)} --depth 200"
 
@@ -118,6 +118,12 @@ def test_one_pass_of_a_stream(spark, command, odd_dir, tmp_path):
     assert_matches_sql(sessions, streaming_sql.STREAM_USER_SESSIONS, odd_dir)
 
 
+def test_finishing_a_stream_releases_what_it_held_back(spark, command, odd_dir, tmp_path):
+    command("stream city_arrivals --inbox {data}/geo_events.* {cities} --out {tmp}/job --finish")
+    arrivals = CityArrivals(spark, f"{tmp_path}/job", Snapshot(spark, odd_dir).cities).result()
+    assert_matches_sql(arrivals, streaming_sql.STREAM_CITY_ARRIVALS, odd_dir)
+
+
 @pytest.mark.parametrize(
     ("line", "complaint"),
     [

@@ -8,6 +8,7 @@ from tests.build import (
     ALDER,
     BIRCH,
     CEDAR,
+    KM,
     MIDWAY,
     at,
     day,
@@ -17,10 +18,12 @@ from tests.build import (
     subscription,
 )
 from tests.compare import assert_rows
+from zonemarts.analytics.maps import city_distances
+from zonemarts.operators.friends import recommended_pairs
 from zonemarts.plans.friend_recommendations import friend_recommendations
 from zonemarts.plans.publishing import MARTS
 from zonemarts.plans.user_locations import user_locations
-from zonemarts.plans.zone_statistics import zone_statistics
+from zonemarts.plans.zone_statistics import instant_zone_statistics, zone_statistics
 from zonemarts.sources.literals import no_rows
 
 
@@ -118,3 +121,33 @@ def test_an_empty_log_gives_an_empty_mart_of_the_declared_types(spark, build, ma
     rows = build(mart.build, [])
     assert rows.dtypes == no_rows(spark, mart.schema).dtypes
     assert_rows(rows, [])
+
+
+def test_of_simultaneous_events_the_most_central_counts_with_its_sender(snapshot):
+    log = [message(1, at(1), north_of(ALDER, 2)), message(2, at(1), north_of(BIRCH, 1))]
+    log += [message(sender, at(2), BIRCH) for sender in (None, 3, 2)]
+    log += [message(4, at(8), BIRCH), event("reaction", at(1), BIRCH), event("reaction", at(1), BIRCH)]
+    data = snapshot(log)
+    expected = [
+        (day(1), day(0), "Birch", 3, 2, 1, 1, None, None, 2, 1),
+        (day(1), day(7), "Birch", 3, 1, None, None, None, None, 2, 1),
+    ]
+    assert_rows(instant_zone_statistics(data.events, data.cities), expected)
+
+
+def test_a_located_event_has_a_distance_to_every_city(snapshot):
+    data = snapshot([message(1, at(1), (-90.0, 0.0)), message(2, at(1))])
+    distances = city_distances(data.events, data.cities).select("city_id", "distance_km")
+    degrees = {1: 55, 4: 73.5, 9: 64.75, 10: 64.75, 70000: 179.5}
+    assert_rows(distances, [(city, angle / KM) for city, angle in degrees.items()])
+
+
+def test_colleagues_with_many_points_and_channels(snapshot):
+    log = [subscription(user, channel) for user in range(4) for channel in range(10 - user)]
+    log += [
+        message(user, at(1), north_of(ALDER, 0.7 * user + step / 1000))
+        for user in range(4)
+        for step in range(300)
+    ]
+    pairs = recommended_pairs(snapshot(log).events)
+    assert_rows(pairs, [(user, user - 1, 10 - user, 0.401) for user in (1, 2, 3)])

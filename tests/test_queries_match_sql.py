@@ -53,6 +53,14 @@ SLICED = [
     "intercity_message_flows",
 ]
 
+# The queries that stand for each way of using the city list.
+CITY_LOOKUPS = [
+    "nearest_city",
+    "event_city_distance",
+    "user_locations",
+    "city_radius_audience",
+]
+
 
 def check(spark, name: str, folder: str) -> None:
     query, sql = STATED[name]
@@ -69,6 +77,11 @@ def test_on_sample_data(spark, sample_dir, name):
     check(spark, name, sample_dir)
 
 
+@pytest.mark.parametrize("name", MARTS)
+def test_on_dirty_sample_data(spark, dirty_sample_dir, name):
+    check(spark, name, dirty_sample_dir)
+
+
 @pytest.mark.parametrize("name", SKEW_SENSITIVE)
 def test_on_the_paths_for_hot_keys(spark, odd_dir, everything_is_hot, name):
     check(spark, name, odd_dir)
@@ -81,7 +94,7 @@ def test_with_sliced_timelines(spark, odd_dir, monkeypatch, name, has_bursts):
     check(spark, name, odd_dir)
 
 
-@pytest.mark.parametrize("name", ["nearest_city", "user_locations", "city_radius_audience"])
+@pytest.mark.parametrize("name", CITY_LOOKUPS)
 def test_with_a_city_list_too_long_to_inline(spark, odd_dir, monkeypatch, name):
     monkeypatch.setattr(nearest_city, "INLINE_CITIES", 2)
     check(spark, name, odd_dir)

@@ -6,9 +6,12 @@ import re
 
 import pytest
 
+from zonemarts.operators.events import EVENT_TYPES
 from zonemarts.operators.nearest_city import INLINE_CITIES, tag_by_centres
+from zonemarts.operators.timeline import Slicing
 from zonemarts.plans.publishing import FRIEND_RECOMMENDATIONS, MARTS
 from zonemarts.plans.user_locations import user_locations
+from zonemarts.plans.zone_statistics import type_counts
 from zonemarts.sources import scratch
 from zonemarts.sources.snapshot import Snapshot
 
@@ -64,12 +67,31 @@ def test_the_user_mart_shuffles_and_sorts_the_messages_once(data, explain):
     assert (plan.count("Exchange"), plan.count("Sort ["), plan.count("Join")) == (1, 1, 0)
 
 
+def test_only_a_busy_user_goes_through_a_second_shuffle(data, explain, monkeypatch):
+    monkeypatch.setattr(Slicing, "plan", lambda _: Slicing((7,)))
+    plan = explain(user_locations(data.events, data.cities), "simple")
+    others, busy, _ = re.split("FileScan.*", plan)
+    assert (others.count("Exchange"), busy.count("Exchange")) == (1, 2)
+    assert re.search(r"Filter .*message_from.* (=|<=>) 7", busy)
+
+
+@pytest.mark.parametrize("kind", EVENT_TYPES)
+def test_a_count_of_one_type_reads_no_other_type_and_no_sender(data, explain, kind):
+    plan = explain(type_counts(data.events, data.cities, kind))
+    assert f"EqualTo(event_type,{kind})" in plan and "message_from" not in plan
+
+
 def test_both_sides_of_the_friend_join_share_one_shuffle(data, explain):
     pairs = FRIEND_RECOMMENDATIONS.build(data.events, data.cities)
     pairs.collect()
     assert re.search(r"ReusedExchange .*hashpartitioning\(key_hash", explain(pairs, "simple"))
 
 
+def test_points_are_compared_only_after_a_pairs_channels_are_counted(data, explain):
+    plan = explain(FRIEND_RECOMMENDATIONS.build(data.events, data.cities), "simple")
+    assert not re.search("group_id.*(pieces|points)#|(pieces|points)#.*group_id", plan)
+
+
 @pytest.mark.parametrize("count", [24, 26, 30, 34, 80, 96, INLINE_CITIES])
 def test_the_code_for_tagging_stays_short_enough_to_be_compiled(data, explain, count):
     tagged = tag_by_centres(data.events, [(n / 2, float(n)) for n in range(1, count + 1)])

@@ -15,7 +15,7 @@ from zonemarts.plans import incremental
 from zonemarts.plans.backfill import backfill_zone_statistics
 from zonemarts.plans.publishing import ZONE_STATISTICS, Mart, MartRun, publish_marts
 from zonemarts.plans.user_locations import user_locations
-from zonemarts.sources.event_log import DateWindow, read_log, write_log
+from zonemarts.sources.event_log import DateWindow, read_log, replace_days, write_log
 
 COUNTS = [Mart(name, "count bigint", lambda events, _: events.groupBy().count()) for name in "abc"]
 
@@ -79,29 +79,87 @@ def test_a_backfill_replaces_the_requested_dates_even_with_nothing(spark, snapsh
 
 def test_late_rows_restate_their_week_once(spark, snapshot, tmp_path):
     data = snapshot([message(1, at(1), ALDER), message(2, at(1), ALDER, filed=day(20))])
+    log = data.restore_log()
     for through in (10, 20, 20, 10):
         counts = incremental.ZoneCountTable(spark, str(tmp_path))
-        counts.merge(data.events, data.cities, day(through))
+        counts.merge(log, data.cities, day(through))
     assert_rows(counts.table.read(), [(day(1), day(0), "Alder", "message", 1, 2)])
 
 
 def test_late_messages_split_and_replace_periods(spark, snapshot, tmp_path):
     def merge(through: int):
         history = incremental.CityHistoryTable(spark, str(tmp_path))
-        history.merge(data.events, data.cities, day(through))
+        history.merge(log_path, data.cities, day(through))
         return history.read()
 
     log = [message(1, at(1), ALDER), message(1, at(5), ALDER), message(3, at(1), ALDER)]
     log += [message(2, at(1), ALDER), message(2, at(2), north_of(BIRCH, 1))]
     log += [message(1, at(3), BIRCH, filed=day(20)), message(2, at(2), ALDER, filed=day(20))]
     data = snapshot(log)
+    log_path = data.restore_log()
     merge(10)
     merge(20)
-    (tmp_path / "periods" / "batch=20220320" / "_SUCCESS").unlink()
+    for marker in tmp_path.glob("periods/*/batch=2/_SUCCESS"):
+        marker.unlink()
     split = [(1, at(1), at(3), "Alder"), (1, at(3), at(5), "Birch"), (1, at(5), None, "Alder")]
     assert_rows(merge(20), [*split, (2, at(1), None, "Alder"), (3, at(1), None, "Alder")])
 
 
+def test_late_deliveries_reach_both_tables_also_after_a_stop(spark, snapshot, tmp_path, monkeypatch):
+    def tables():
+        return (
+            incremental.ZoneCountTable(spark, f"{tmp_path}/counts"),
+            incremental.CityHistoryTable(spark, f"{tmp_path}/history"),
+        )
+
+    def deliver(user: int) -> None:
+        late = snapshot(landing=[delivery(user, message(user, at(user), ALDER))])
+        merge_deliveries(late.landing, log, f"{tmp_path}/bad")
+
+    def fail(*_):
+        raise RuntimeError("stopped")
+
+    data = snapshot([message(1, at(2), ALDER)])
+    log = data.restore_log()
+    for table in tables():
+        table.merge(log, data.cities, day(10))
+    deliver(2)
+    for table in tables():
+        monkeypatch.setattr(table, "apply", fail)
+        with pytest.raises(RuntimeError, match="stopped"):
+            table.merge(log, data.cities, day(10))
+    deliver(3)
+    counts, history = tables()
+    for table in (counts, history):
+        table.merge(log, data.cities, day(10))
+    assert_rows(counts.table.read().select("events_after"), [(3,)])
+    periods = history.read().select("user_id", "valid_from")
+    assert_rows(periods, [(1, at(2)), (2, at(2)), (3, at(3))])
+
+    replace_days(data.log, log)
+    with pytest.raises(ValueError, match="2022-03-02 was rewritten"):
+        counts.merge(log, data.cities, day(10))
+
+
+def test_a_failed_rerun_leaves_the_published_mart(spark, run):
+    def fail_while_writing(events, _):
+        return events.selectExpr("bigint(raise_error('stopped')) AS count")
+
+    mart = COUNTS[0]
+    publish_marts(spark, run, [mart])
+    with pytest.raises(Exception, match="stopped"):
+        publish_marts(spark, run, [dataclasses.replace(mart, build=fail_while_writing)])
+    assert_rows(mart.read(spark, run.out_path, day(31)), [(2,)])
+
+
+def test_the_quarantine_keeps_the_rejects_of_every_merge_once(spark, snapshot, tmp_path):
+    log = snapshot([message(1)]).restore_log()
+    for numbers in ([1, 2], [2, 3], []):
+        data = snapshot(landing=[delivery(number, message(1), user="?") for number in numbers])
+        merge_deliveries(data.landing, log, str(tmp_path))
+    assert_rows(spark.read.parquet(str(tmp_path)).select("delivery_id"), [(1,), (2,), (3,)])
+
+
 def test_the_stored_user_table_ends_up_as_the_newer_mart(spark, snapshot, tmp_path):
     def mart(*sightings):
         data = snapshot([message(user, at(1), place) for user, place in sightings])

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.build import day, message
+from tests.build import at, day, delivery, message
 from tests.compare import assert_rows, files_in
 from zonemarts.concurrency import in_parallel
 from zonemarts.sources import scratch
@@ -107,6 +107,30 @@ def test_parallel_steps_keep_their_order_properties_and_errors(spark):
         in_parallel(spark, lambda: 1, lambda: 1 / 0)
 
 
+def test_a_lookup_after_thirty_batches_opens_only_its_own_part(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path), "id bigint", F.col("id") % 3)
+    ledger.append(spark.range(3), 0)
+    for batch in range(1, 30):
+        shutil.copytree(tmp_path / "batch=0", tmp_path / f"batch={batch}")
+    beside = ledger.read_beside(spark.range(7, 8))
+    assert_rows(beside, [(1,)] * 30)
+    assert all("/part=1/" in name for name in beside.inputFiles())
+    assert_rows(ledger.read_beside(spark.range(0)), [])
+
+
+def test_day_folders_with_ids_and_times_as_text(spark, snapshot, tmp_path):
+    texts = [
+        {"message_from": " 007", "datetime": "2022-03-01T10:11:12.5"},
+        {"message_from": "9007199254740993", "datetime": "2022-02-30 10:00:00"},
+        {"message_from": "n/a", "datetime": ""},
+    ]
+    data = snapshot(landing=[delivery(n, message(1), **text) for n, text in enumerate(texts)])
+    write_log(data.landing, str(tmp_path))
+    log = read_log_window(spark, str(tmp_path), DateWindow(day(1), 1), as_text=True)
+    expected = [(7, at(1, "10:11:12.5")), (2**53 + 1, None), (None, None)]
+    assert_rows(log.select("event.message_from", "event.datetime"), expected)
+
+
 def test_a_ledger_counts_a_batch_once_and_only_when_complete(spark, tmp_path):
     def ledger() -> Ledger:
         return Ledger(spark, str(tmp_path), "id bigint")

@@ -6,13 +6,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.build import ALDER, BIRCH, at, day, message, write_table
-from tests.compare import assert_matches_sql, assert_rows
+from tests.build import ALDER, BIRCH, CITIES, at, day, message, subscription, write_table
+from tests.compare import assert_matches_sql, assert_rows, files_in
 from zonemarts import catalog
-from zonemarts.sources import files
+from zonemarts.sources import files, tables
 from zonemarts.sources.snapshot import Snapshot
 from zonemarts.streaming import queries_sql
+from zonemarts.streaming.pairs import FriendRecommendations
 from zonemarts.streaming.users import CityArrivals, HomeCity, UserSessions
+from zonemarts.streaming.zones import SlidingLoad, ZoneStatistics
 
 
 @pytest.fixture
@@ -82,3 +84,41 @@ def test_late_messages_make_and_unmake_a_home(spark, snapshot, tmp_path, deliver
     assert_rows(job.result(), [(1, "Birch", day(1), day(3))])
     deliver(job, message(1, at(2), ALDER, filed=day(40)))
     assert_rows(job.result(), [])
+
+
+def test_the_load_takes_a_long_city_list_and_files_out_of_order(spark, snapshot, tmp_path, deliver):
+    villages = [(str(100 + n), f"Village {n}", "50", str(n - 100), "UTC") for n in range(195)]
+    job = SlidingLoad(spark, f"{tmp_path}/job", snapshot(cities=CITIES + villages).cities)
+    deliver(job, message(1, at(20, "06:00"), (50.0, 94.0)))
+    deliver(job, subscription(1, 5, at(2, "05:59"), ALDER))
+    late = [at(1, "06:00"), at(1, "12:00"), at(1, "18:00"), at(2, "00:00")]
+    first = [at(19, "12:00"), at(19, "18:00"), at(20, "00:00"), at(20, "06:00")]
+    expected = [("Alder", start, 1, 0) for start in late]
+    assert_rows(job.result(), expected + [("Village 194", start, 1, 1) for start in first])
+
+
+@pytest.mark.parametrize("kind", [ZoneStatistics, HomeCity, FriendRecommendations])
+def test_a_small_batch_touches_one_part_of_each_history(
+    spark, snapshot, tmp_path, deliver, monkeypatch, kind
+):
+    cities = [] if kind is FriendRecommendations else [snapshot().cities]
+    job, read_batches = kind(spark, f"{tmp_path}/job", *cities), tables.Ledger.read_batches
+    log = [message(n, at(n), (-20.0, float(n)), to=n + 100) for n in range(60)]
+    deliver(job, *log, *(subscription(n, n) for n in range(60)))
+    histories = [table.path for table in vars(job).values() if isinstance(table, tables.Ledger)]
+    before, read = list(map(files_in, histories)), set()
+
+    def record(*arguments):
+        rows = read_batches(*arguments)
+        read.update(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(tables.Ledger, "read_batches", record)
+    deliver(job, message(7, at(3), (-20.001, 7.0), to=1, filed=day(70)), subscription(7, 8))
+    for path, old_files in zip(histories, before):
+        assert old_files.items() <= files_in(path).items()
+        stored, opened = (
+            {name.split("part=")[1].split("/")[0] for name in names if f"{path}/batch=0/part" in name}
+            for names in (old_files, read)
+        )
+        assert len(stored) > 8 and len(opened) == 1

@@ -47,6 +47,7 @@ CITY_ANALYSES = {
     "city_radius_audience": maps.radius_audience,
     "city_travel_flows": mobility.travel_flows,
     "distinct_city_count": mobility.distinct_cities,
+    "event_city_distance": maps.city_distances,
     "fill_missing_city": mobility.fill_missing_cities,
     "home_city_moves": mobility.home_moves,
     "intercity_message_flows": audiences.message_flows,
@@ -63,6 +64,7 @@ CITY_ANALYSES = {
     "zone_residents_and_visitors": audiences.residents_and_visitors,
     "zone_rolling_active_users": audiences.rolling_active_users,
     "zone_statistics_all_zones": zone_statistics.all_zone_statistics,
+    "zone_statistics_instant": zone_statistics.instant_zone_statistics,
     "zone_top_channels": audiences.top_channels,
     "zone_users_approx": estimates.zone_users,
 }

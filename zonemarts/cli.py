@@ -50,20 +50,24 @@ def _cities(spark: SparkSession, args: Arguments) -> CityIndex:
     return CityIndex(read_cities(spark, args.cities))
 
 
+def _events(spark: SparkSession, args: Arguments) -> DataFrame:
+    return flatten(read_log_window(spark, args.events, args.window, args.as_text))
+
+
 def _requests(spark: SparkSession, args: Arguments) -> DataFrame:
     return spark.read.schema(schemas.RUN_REQUESTS_SCHEMA).parquet(args.requests)
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Publish the three marts for one run date."""
-    run = publishing.MartRun(args.window, args.events, args.cities, args.out)
+    run = publishing.MartRun(args.window, args.events, args.cities, args.out, args.as_text)
     marts = [mart for mart in publishing.MARTS if not args.mart or mart.name in args.mart]
     publishing.publish_marts(spark, run, marts, args.run_id)
 
 
 def _audit(spark: SparkSession, args: Arguments) -> None:
     """Check a published run against the log, and fail if it breaks a rule."""
-    events = flatten(read_log_window(spark, args.events, args.window))
+    events = _events(spark, args)
     broken = audit.audit_marts(events, args.marts, args.run_date).where("violations > 0").collect()
     if broken:
         lines = (f"{row.mart}: {row.rule} fails for {row.violations}" for row in broken)
@@ -118,14 +122,14 @@ def _merge_users(spark: SparkSession, args: Arguments) -> None:
 
 
 def _update(spark: SparkSession, args: Arguments) -> None:
-    """Add newly filed days to the stored zone counts or city history."""
-    events = flatten(read_log(spark, args.events))
-    _DAILY_TABLES[args.name](spark, args.table).merge(events, _cities(spark, args), args.run_date)
+    """Add the log's new files to the stored zone counts or city history."""
+    table = _DAILY_TABLES[args.name](spark, args.table)
+    table.merge(args.events, _cities(spark, args), args.run_date)
 
 
 def _analyse(spark: SparkSession, args: Arguments) -> None:
     """Run an analysis or a model over a window of the log."""
-    events, last_day = flatten(read_log_window(spark, args.events, args.window)), args.run_date
+    events, last_day = _events(spark, args), args.run_date
     if args.name in catalog.EVENT_ANALYSES:
         result = catalog.EVENT_ANALYSES[args.name](events)
     elif args.name in catalog.CITY_ANALYSES:
@@ -148,6 +152,8 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
             spark.streams.awaitAnyTermination()
     else:
         job.catch_up(args.inbox)
+    if args.finish:
+        job.finish()
 
 
 def _build_parser() -> argparse.ArgumentParser:
@@ -164,6 +170,8 @@ def _build_parser() -> argparse.ArgumentParser:
         }
         for option in required:
             command.add_argument(f"--{option}", required=True, **options[option])
+        if "depth" in required:
+            command.add_argument("--as-text", action="store_true", help="ids and times are text")
         return command
 
     refresh = add("refresh", _refresh, "run-date", "depth", "events", "cities", "out")
@@ -186,7 +194,9 @@ def _build_parser() -> argparse.ArgumentParser:
 
     analyse = add("analyse", _analyse, "run-date", "depth", "events", "out")
     stream = add("stream", _stream, "inbox", "out")
-    stream.add_argument("--every", help="keep running, with a batch every so often: '5 minutes'")
+    ending = stream.add_mutually_exclusive_group()
+    ending.add_argument("--finish", action="store_true", help="city_arrivals: the input is complete")
+    ending.add_argument("--every", help="keep running, with a batch every so often: '5 minutes'")
     for command, names in (
         (analyse, catalog.EVENT_ANALYSES | catalog.EVENT_PREDICTIONS | _NEED_CITIES["analyse"]),
         (stream, catalog.EVENT_STREAMS | _NEED_CITIES["stream"]),
@@ -202,6 +212,8 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Arguments:
     args = parser.parse_args(argv)
     if "name" in args and args.name in _NEED_CITIES.get(args.command, ()) and not args.cities:
         parser.error(f"{args.name} needs --cities")
+    if "finish" in args and args.finish and args.name != "city_arrivals":
+        parser.error("only city_arrivals holds rows back until --finish")
     if "depth" in args:
         try:
             args.window = DateWindow(args.run_date, args.depth)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from zonemarts.functions.columns import ColumnOrName, as_column
 
 MICROS_PER_HOUR = 3_600_000_000
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def day_of(time: ColumnOrName = "datetime") -> Column:
@@ -56,13 +55,3 @@ def slot_of(time: str, slot_minutes: int, minutes_before: int = 0) -> Column:
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     seconds = (as_column(end) - as_column(start)).cast("decimal(18,6)")
     return (seconds * 1_000_000).cast("long")
-
-
-def to_instant(time: ColumnOrName) -> Column:
-    """The same moment as a zoned timestamp, the type that watermarks need."""
-    return F.timestamp_micros(micros_between(F.expr(_EPOCH), time))
-
-
-def from_instant(instant: ColumnOrName) -> Column:
-    """The inverse of ``to_instant``."""
-    return F.expr(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(instant)

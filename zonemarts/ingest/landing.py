@@ -9,15 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonemarts.concurrency import in_parallel
-from zonemarts.functions.parsing import parse_digits, parse_time, trimmed
+from zonemarts.functions.parsing import trimmed
 from zonemarts.ingest.identity import unseen_deliveries
 from zonemarts.ingest.reports import count_per_day
 from zonemarts.sources import files
-from zonemarts.sources.event_log import append_to_days, read_log
+from zonemarts.sources.event_log import append_to_days, read_log, typed_event
+from zonemarts.sources.schemas import ID_FIELDS
 from zonemarts.sources.scratch import materialize
 
-ID_FIELDS = ["message_from", "message_to", "user", "subscription_channel"]
-
 
 def check_deliveries(landing: DataFrame) -> DataFrame:
     """Add ``typed``, the event in the log's types, and its ``status``.
@@ -25,8 +24,6 @@ def check_deliveries(landing: DataFrame) -> DataFrame:
     Spaces around a value are ignored and empty text is null, which is ``ok``. A field that holds
     text but doesn't convert is null in ``typed``, and makes the status ``bad_id`` or ``bad_time``.
     """
-    ids = [parse_digits(F.trim(f"event.{name}")).alias(name) for name in ID_FIELDS]
-    time = parse_time(F.trim("event.datetime")).alias("datetime")
 
     def was_lost(name: str) -> Column:
         return F.isnull(f"typed.{name}") & trimmed(f"event.{name}").isNotNull()
@@ -36,8 +33,7 @@ def check_deliveries(landing: DataFrame) -> DataFrame:
         .when(was_lost("datetime"), "bad_time")
         .otherwise("ok")
     )
-    typed = landing.withColumn("typed", F.struct(*ids, time, F.col("event.message")))
-    return typed.withColumn("status", status)
+    return landing.withColumn("typed", typed_event()).withColumn("status", status)
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -52,11 +48,20 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where("status <> 'ok'").drop("typed")
 
 
+def quarantine(checked: DataFrame, path: str) -> None:
+    """Add the invalid deliveries that the folder lacks. Those of earlier runs stay."""
+    spark, rows = checked.sparkSession, rejected(checked)
+    if files.exists(spark, path):
+        held = spark.read.schema(rows.schema).parquet(path)
+        rows = rows.join(held, "delivery_id", "left_anti")
+    files.append(rows.write, path)
+
+
 def convert_deliveries(landing: DataFrame, typed_path: str, quarantine_path: str) -> DataFrame:
     """Write valid deliveries in the log's schema and quarantine the rest. Returns all, checked."""
     checked = materialize(check_deliveries(landing))
     files.write_folder(accepted(checked).drop("delivery_id"), typed_path)
-    files.write_folder(rejected(checked), quarantine_path)
+    quarantine(checked, quarantine_path)
     return checked
 
 
@@ -74,7 +79,7 @@ def merge_deliveries(landing: DataFrame, log_path: str, quarantine_path: str) ->
         spark,
         lambda: materialize(unseen_deliveries(accepted(checked), log)),
         lambda: materialize(count_per_day(rows_before=log)),
-        lambda: files.write_folder(rejected(checked), quarantine_path),
+        lambda: quarantine(checked, quarantine_path),
     )
     append_to_days(inserts, log_path)
     counts = count_per_day(

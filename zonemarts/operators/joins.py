@@ -10,7 +10,7 @@ Keys are whole numbers, and the rows of a side are distinct.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonemarts.sources.scratch import materialize_counted
@@ -29,7 +29,7 @@ def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, is_hot: str) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, key: str, is_hot: Column | str) -> DataFrame:
     """Inner join with a stored table of one row per key, in which ``is_hot`` marks the hot keys.
 
     Their entries are sent to their rows, which thus stay spread out.

@@ -1,38 +1,36 @@
-"""Stored tables that are brought up to date as new days are filed.
+"""Stored tables that are brought up to date as the log grows.
 
-Each update is numbered by the last filing day that it covers. The table thereby knows how far it
-has come, and an update that is repeated, or restarted after a stop, is applied once.
+An update first records which files of the log it takes in, and then applies them. The table thereby
+also finds late deliveries in old day folders, and an update that is repeated, or restarted after a
+stop, is applied once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonemarts.concurrency import in_parallel
 from zonemarts.operators import tracks
-from zonemarts.operators.events import filed_after, filed_until
+from zonemarts.operators.events import filed_until, flatten
+from zonemarts.operators.joins import lookup
 from zonemarts.operators.nearest_city import CityIndex
 from zonemarts.operators.timeline import Slicing, with_next
 from zonemarts.plans import user_locations
 from zonemarts.plans.zone_statistics import ZONE_WEEK, zone_events
+from zonemarts.sources.event_log import list_log_files, read_log_files
 from zonemarts.sources.scratch import materialize, scratch_scope
-from zonemarts.sources.tables import Ledger, VersionedTable
-
-
-def _batch_of(day: dt.date) -> int:
-    return int(day.strftime("%Y%m%d"))
-
-
-def _unmerged(table: VersionedTable, events: DataFrame, through: dt.date) -> DataFrame | None:
-    """The events filed after the table's last update and up to ``through``; None if it is there."""
-    merged = table.batches()
-    if not merged:
-        return filed_until(events, through)
-    last_day = dt.date.fromisoformat(str(merged[-1]))
-    return filed_after(filed_until(events, through), last_day) if last_day < through else None
+from zonemarts.sources.tables import (
+    BUCKETS,
+    KeyedTable,
+    Ledger,
+    VersionedTable,
+    bucket_of,
+    parts_of,
+)
 
 
 def compare_rows(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
@@ -59,7 +57,7 @@ class UserLocationTable:
 
     def merge(self, mart: DataFrame, run_date: dt.date) -> DataFrame:
         """Apply a run's inserts, updates and deletes. Returns every user with their ``change``."""
-        batch = _batch_of(run_date)
+        batch = int(run_date.strftime("%Y%m%d"))
         if not self._changes.has(batch) and batch < max(self.table.batches(), default=0):
             raise ValueError(f"a run later than {run_date} has been merged already")
         stored = self.table.read(before=batch)
@@ -68,7 +66,44 @@ class UserLocationTable:
         return changes
 
 
-class ZoneCountTable:
+class LogFollower(ABC):
+    """A ``table`` that takes in each file of the log once."""
+
+    table: VersionedTable | KeyedTable
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self._files = Ledger(spark, f"{path}/files", "date date, name string")
+
+    @abstractmethod
+    def apply(self, events: DataFrame, cities: CityIndex, batch: int) -> None:
+        """Add new events to the table, as this batch."""
+
+    def merge(self, log_path: str, cities: CityIndex, through: dt.date) -> None:
+        """Take in the files that the table lacks, from all day folders up to ``through``.
+
+        No other file is read. Old days may leave the log, but if a merged day was rewritten, its
+        rows can't be told from new ones: that is an error, and the table has to be built anew.
+        """
+        while True:
+            batch = max(self.table.batches(), default=0) + 1
+            with scratch_scope(self.spark):
+                if not self._files.has(batch):
+                    fresh = self._unmerged_files(log_path, through)
+                    if fresh.isEmpty():
+                        return
+                    self._files.append(fresh, batch)
+                log = read_log_files(log_path, self._files.read_batches([batch]))
+                self.apply(flatten(log), cities, batch)
+
+    def _unmerged_files(self, log_path: str, through: dt.date) -> DataFrame:
+        listed, merged = materialize(list_log_files(self.spark, log_path)), self._files.read()
+        if rewritten := merged.subtract(listed).join(listed, "date", "left_semi").first():
+            raise ValueError(f"the day {rewritten.date} was rewritten after it had been merged")
+        return filed_until(listed, through).subtract(merged)
+
+
+class ZoneCountTable(LogFollower):
     """Events per month, week, city and type. Late rows restate the weeks that they belong to."""
 
     KEY = ["month", "week", "city", "event_type"]
@@ -78,27 +113,22 @@ class ZoneCountTable:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = VersionedTable(spark, path, self.SCHEMA)
-
-    def merge(self, events: DataFrame, cities: CityIndex, through: dt.date) -> None:
-        """Add the days up to ``through`` that the table lacks; earlier days aren't read.
+        super().__init__(spark, path)
+        self.table = VersionedTable(spark, f"{path}/counts", self.SCHEMA)
 
-        ``events_after`` is the current count, and ``events_before`` the one before this update.
-        """
-        fresh = _unmerged(self.table, events, through)
-        if fresh is None:
-            return
-        added = cities.named(zone_events(fresh, cities).groupBy(*ZONE_WEEK, "event_type").count())
+    def apply(self, events: DataFrame, cities: CityIndex, batch: int) -> None:
+        """``events_after`` is the current count, and ``events_before`` the one before this batch."""
+        added = cities.named(zone_events(events, cities).groupBy(*ZONE_WEEK, "event_type").count())
         stored = self.table.read().selectExpr(*self.KEY, "events_after AS old", "0L AS new")
         counts = (
             stored.union(added.selectExpr(*self.KEY, "0L AS old", "count AS new"))
             .groupBy(self.KEY)
             .agg(F.expr("sum(old) AS events_before"), F.expr("sum(old + new) AS events_after"))
         )
-        self.table.replace(counts, _batch_of(through))
+        self.table.replace(counts, batch)
 
 
-class CityHistoryTable:
+class CityHistoryTable(LogFollower):
     """The periods that each user spent in each city, without gaps or overlaps.
 
     Periods alone can't be split: after a late message from elsewhere, the stay resumes at the next
@@ -107,39 +137,42 @@ class CityHistoryTable:
     """
 
     SCHEMA = """
-        user_id bigint, valid_from timestamp_ntz, valid_to timestamp_ntz, city string, city_no int
+        user_id bigint, valid_from timestamp_ntz, valid_to timestamp_ntz, city string, city_no int,
+        as_of bigint
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = VersionedTable(spark, f"{path}/periods", self.SCHEMA)
-        self._sightings = Ledger(spark, f"{path}/sightings", tracks.SIGHTING_SCHEMA)
+    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS) -> None:
+        super().__init__(spark, path)
+        by_user = bucket_of("user_id", buckets)
+        self.table = KeyedTable(spark, f"{path}/periods", self.SCHEMA, self._newest, by_user)
+        self._sightings = Ledger(spark, f"{path}/sightings", tracks.SIGHTING_SCHEMA, by_user)
+
+    @staticmethod
+    def _newest(periods: DataFrame) -> DataFrame:
+        latest = periods.groupBy("user_id").agg(F.max("as_of").alias("as_of"))
+        return periods.join(materialize(latest), ["user_id", "as_of"], "left_semi")
 
     def read(self) -> DataFrame:
         """``user_id, valid_from, valid_to, city``; a user's current period has no ``valid_to``."""
-        return self.table.read().drop("city_no")
-
-    def merge(self, events: DataFrame, cities: CityIndex, through: dt.date) -> None:
-        """Add the days up to ``through`` that the table lacks.
-
-        Only users with new messages are rebuilt, and only from their earliest new message on.
-        """
-        fresh = _unmerged(self.table, events, through)
-        if fresh is None:
-            return
-        batch = _batch_of(through)
-        with scratch_scope(self.table.spark):
-            added = self._sightings.append(tracks.message_sightings(fresh, cities), batch)
-            sightings, stored = self._sightings.read(before=batch + 1), self.table.read()
-            cuts, slicing = in_parallel(
-                self.table.spark,
-                lambda: materialize(added.groupBy("user_id").agg(F.min("datetime").alias("cut"))),
-                lambda: Slicing.plan(sightings),
-            )
-            # A period that began before the cut still begins then; its start stands for its rows.
-            head = stored.join(cuts, "user_id").where("valid_from < cut")
-            starts = head.selectExpr("user_id", "valid_from AS datetime", "city_no AS city_key")
-            tail = sightings.join(cuts, "user_id").where("datetime >= cut").drop("cut")
-            visits = tracks.visits(tracks.sliced_track(starts.unionByName(tail), slicing))
-            periods = cities.named(with_next(visits, valid_to="datetime"))
-            rebuilt = periods.withColumnRenamed("datetime", "valid_from").select(stored.columns)
-            self.table.replace(stored.join(cuts, "user_id", "left_anti").union(rebuilt), batch)
+        return self.table.read().drop("city_no", "as_of")
+
+    def apply(self, events: DataFrame, cities: CityIndex, batch: int) -> None:
+        """Only users with new messages are rebuilt, and only from their earliest new message on."""
+        added = self._sightings.append(tracks.message_sightings(events, cities), batch)
+        buckets = parts_of(added, self._sightings.part)
+        sightings = self._sightings.read(batch + 1, buckets)
+        stored, cuts, slicing = in_parallel(
+            self.spark,
+            lambda: self.table.read(batch, buckets),
+            lambda: materialize(added.groupBy("user_id").agg(F.min("datetime").alias("cut"))),
+            lambda: Slicing.plan(sightings),
+        )
+        is_busy = F.col("user_id").isin(*slicing.busy_users)
+        # A period that began before the cut still begins then; its start stands for its rows.
+        head = lookup(stored, cuts, "user_id", is_busy).where("valid_from < cut")
+        starts = head.selectExpr("user_id", "valid_from AS datetime", "city_no AS city_key")
+        tail = lookup(sightings, cuts, "user_id", is_busy).where("datetime >= cut").drop("cut")
+        visits = tracks.visits(tracks.sliced_track(starts.unionByName(tail), slicing))
+        periods = cities.named(with_next(visits, valid_to="datetime"))
+        rebuilt = periods.selectExpr("*", "datetime AS valid_from", f"{batch}L AS as_of")
+        self.table.upsert(materialize(rebuilt.select(stored.columns)), batch)

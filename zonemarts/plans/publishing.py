@@ -36,14 +36,27 @@ class Mart:
         return f"{out_path}/{self.name}/date={run_date.isoformat()}"
 
     def write(self, rows: DataFrame, out_path: str, run_date: dt.date) -> None:
-        """Replace this run date's folder, also with no rows, and leave all others alone."""
-        files.write_folder(rows, self.folder(out_path, run_date))
+        """Replace this run date's folder, also with no rows, and leave all others alone.
+
+        The old folder stays as it is until all new rows have been written beside it.
+        """
+        spark, folder = rows.sparkSession, self.folder(out_path, run_date)
+        old_files = set(files.children(spark, folder))
+        self._swap_in(rows.withColumn("date", F.lit(run_date)), out_path)
+        if set(files.children(spark, folder)) == old_files:
+            files.write_folder(no_rows(spark, self.schema), folder)
+        else:
+            files.touch(spark, f"{folder}/{files.SUCCESS_MARKER}")
+
+    def _swap_in(self, rows: DataFrame, out_path: str) -> None:
+        """Replace the folders of the dates that have rows."""
+        writer = rows.write.partitionBy("date").option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(f"{out_path}/{self.name}")
 
     def write_runs(self, rows: DataFrame, out_path: str, run_dates: Sequence[dt.date]) -> None:
         """Like ``write`` for several runs at once, told apart by a column ``run_date``."""
         spark, rows = rows.sparkSession, materialize(rows.withColumnRenamed("run_date", "date"))
-        writer = rows.hint("rebalance", "date").write.partitionBy("date").mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(f"{out_path}/{self.name}")
+        self._swap_in(rows.hint("rebalance", "date"), out_path)
         with_rows = {row.date for row in rows.select("date").distinct().collect()}
         for run_date in run_dates:
             if run_date in with_rows:
@@ -82,12 +95,16 @@ MARTS = (USER_LOCATIONS, ZONE_STATISTICS, FRIEND_RECOMMENDATIONS)
 
 @dataclass(frozen=True)
 class MartRun:
-    """The arguments of a run: its window of days, and where its inputs and outputs lie."""
+    """The arguments of a run: its window of days, and where its inputs and outputs lie.
+
+    Set ``as_text`` if the log holds its ids and times as text.
+    """
 
     window: DateWindow
     events_path: str
     cities_path: str
     out_path: str
+    as_text: bool = False
 
 
 def publish_marts(
@@ -99,7 +116,7 @@ def publish_marts(
     that id and these arguments, and a restart skips exactly the folders that carry it. A folder
     that is half written has no marker, and neither has a complete one from another run.
     """
-    events = flatten(read_log_window(spark, run.events_path, run.window))
+    events = flatten(read_log_window(spark, run.events_path, run.window, run.as_text))
     cities = CityIndex(read_cities(spark, run.cities_path))
     signature = hashlib.sha256(repr((run_id, run)).encode()).hexdigest()[:16]
     built = []

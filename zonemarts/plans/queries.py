@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from zonemarts.concurrency import in_parallel
 from zonemarts.functions.columns import PAIR
 from zonemarts.operators import stays, tracks
+from zonemarts.operators.events import MESSAGE, REACTION, SUBSCRIPTION
 from zonemarts.operators.friends import recommended_pairs
 from zonemarts.plans import audit, backfill, incremental, publishing
 from zonemarts.plans import friend_recommendations as friends
 from zonemarts.plans import user_locations as users
 from zonemarts.plans import zone_statistics as zones
+from zonemarts.sources.event_log import write_log
 from zonemarts.sources.scratch import scratch_folder, scratch_scope
 from zonemarts.sources.snapshot import NEXT_RUN_WINDOW, RUN_DATE, RUN_WINDOW, Snapshot
 
@@ -36,10 +38,12 @@ def _published(spark: SparkSession, data_dir: str, mart: publishing.Mart) -> Dat
     return mart.read(spark, _publish(Snapshot(spark, data_dir), [mart]), RUN_DATE)
 
 
-def _update_days(data: Snapshot) -> list[dt.date]:
-    """The run date, and a later day by which the whole snapshot has been filed."""
-    last_filed = data.log.agg(F.max("date")).first()[0] or RUN_DATE
-    return [RUN_DATE, max(last_filed, RUN_DATE + dt.timedelta(days=1))]
+def _follow_log(data: Snapshot, table: incremental.LogFollower) -> None:
+    """Build the table as of the run date, and merge all later days into it as one batch."""
+    with scratch_scope(data.spark):
+        log_path = data.restore_log()
+        for through in (RUN_DATE, dt.date.max):
+            table.merge(log_path, data.cities, through)
 
 
 def user_locations_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +61,17 @@ def friend_recommendations_mart(spark: SparkSession, data_dir: str) -> DataFrame
     return _published(spark, data_dir, publishing.FRIEND_RECOMMENDATIONS)
 
 
+def zone_statistics_from_text_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the zone mart from day folders that hold ids and times as text, and read it back."""
+    data, out_path = Snapshot(spark, data_dir), scratch_folder(spark, "marts")
+    with scratch_scope(spark):
+        write_log(data.landing, log_path := scratch_folder(spark, "text-log"))
+        cities_path = data.restore_city_file()
+        run = publishing.MartRun(RUN_WINDOW, log_path, cities_path, out_path, as_text=True)
+        publishing.publish_marts(spark, run, [publishing.ZONE_STATISTICS])
+    return publishing.ZONE_STATISTICS.read(spark, out_path, RUN_DATE)
+
+
 def refresh_all_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the first mart, resume the same run for the others, and count the published rows."""
     out_path = scratch_folder(spark, "marts")
@@ -112,8 +127,7 @@ def zone_counts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the weekly zone counts as of the run date, and add the later days to them."""
     data = Snapshot(spark, data_dir)
     counts = incremental.ZoneCountTable(spark, scratch_folder(spark, "zone-counts"))
-    for through in _update_days(data):
-        counts.merge(data.events, data.cities, through)
+    _follow_log(data, counts)
     return counts.table.read()
 
 
@@ -121,8 +135,7 @@ def user_city_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each user's periods per city as of the run date, and merge the later days in."""
     data = Snapshot(spark, data_dir)
     history = incremental.CityHistoryTable(spark, scratch_folder(spark, "city-history"))
-    for through in _update_days(data):
-        history.merge(data.events, data.cities, through)
+    _follow_log(data, history)
     return history.read()
 
 
@@ -199,29 +212,34 @@ def zone_events_instant(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.select("month", "week", "city", "event_type", "datetime")
 
 
-def _zone_measure(data: Snapshot, measure: str) -> DataFrame:
-    totals = zones.active_zone_statistics(data.events, data.cities).where(f"week_{measure} > 0")
-    return totals.select("month", "week", "city", f"month_{measure}", f"week_{measure}")
+def zone_statistics_instant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone mart with one event per type and instant, and the senders of those."""
+    data = Snapshot(spark, data_dir)
+    return zones.instant_zone_statistics(data.events, data.cities)
 
 
 def zone_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per city, week and month."""
-    return _zone_measure(Snapshot(spark, data_dir), "message")
+    data = Snapshot(spark, data_dir)
+    return zones.type_counts(data.events, data.cities, MESSAGE)
 
 
 def zone_reaction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reactions per city, week and month."""
-    return _zone_measure(Snapshot(spark, data_dir), "reaction")
+    data = Snapshot(spark, data_dir)
+    return zones.type_counts(data.events, data.cities, REACTION)
 
 
 def zone_subscription_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscriptions per city, week and month."""
-    return _zone_measure(Snapshot(spark, data_dir), "subscription")
+    data = Snapshot(spark, data_dir)
+    return zones.type_counts(data.events, data.cities, SUBSCRIPTION)
 
 
 def zone_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct senders per city, week and month."""
-    return _zone_measure(Snapshot(spark, data_dir), "user")
+    data = Snapshot(spark, data_dir)
+    return zones.sender_counts(data.events, data.cities)
 
 
 def zone_registrations(spark: SparkSession, data_dir: str) -> DataFrame:

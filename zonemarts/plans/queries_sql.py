@@ -90,12 +90,27 @@ ZONE_SUBSCRIPTION_COUNTS = _zone_measure("subscription")
 ZONE_USER_COUNTS = _zone_measure("user")
 ZONE_EVENTS = statement("SELECT month, week, city, event_type, message_from FROM zone_rows")
 
+ZONE_STATISTICS_FROM_TEXT_LOG = statement(f"""
+WITH geo_events AS (
+    SELECT struct_pack(message_from, message_to, "user" := subscriber, subscription_channel,
+                       datetime) AS event, event_type, lat, lon, date
+    FROM deliveries)
+FROM ({ZONE_STATISTICS_MART})
+""")
+
 _INSTANT_RANK = "row_number() OVER (PARTITION BY event_type, datetime ORDER BY rounded_km, city_id)"
 
 ZONE_EVENTS_INSTANT = statement(
     f"SELECT month, week, city, event_type, datetime FROM zone_rows QUALIFY {_INSTANT_RANK} = 1"
 )
 
+ZONE_STATISTICS_INSTANT = statement(f"""
+WITH instants AS (
+    FROM zone_rows QUALIFY row_number() OVER (
+        PARTITION BY event_type, datetime ORDER BY rounded_km, city_id, message_from NULLS LAST) = 1)
+{_zone_mart("instants")}
+""")
+
 ZONE_COUNTS_PER_INSTANT = statement(f"""
 SELECT month, week, city, event_type, count(*) AS event_rows,
        count(*) FILTER (position = 1) AS instant_rows

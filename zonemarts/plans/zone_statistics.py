@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonemarts.functions.columns import sum_if
@@ -51,11 +51,14 @@ def sender_months(events: DataFrame, cities: CityIndex, keys: Sequence[str] = ()
     A sender's weeks stand side by side in one row. So the senders are shuffled once, and serve the
     distinct counts of both weeks and months.
     """
+    return _by_sender_month(zone_events(events, cities), keys)
+
+
+def _by_sender_month(tagged: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     numbers = " ".join(f"WHEN '{kind}' THEN {n}" for n, kind in enumerate(EVENT_TYPES))
     counts = (F.expr(f"count_if(week_no = {n}) AS {name}") for n, name in enumerate(MONTH_WEEKS))
     return (
-        zone_events(events, cities)
-        .select("*", message_sender(), F.expr(f"CASE event_type {numbers} END AS type_no"))
+        tagged.select("*", message_sender(), F.expr(f"CASE event_type {numbers} END AS type_no"))
         .selectExpr("*", "(datediff(week, month) + 6) DIV 7 AS week_no")
         .groupBy(*keys, *SENDER_MONTH)
         .agg(*counts)
@@ -100,14 +103,31 @@ def weeks_with_messages(totals: DataFrame) -> DataFrame:
     return totals.where("week_message > 0").withColumns(blanked)
 
 
-def active_zone_statistics(events: DataFrame, cities: CityIndex) -> DataFrame:
-    """The mart's counts for every zone and week with any event, with zeros instead of nulls."""
-    return with_month_totals(weekly_counts(sender_months(events, cities)), cities)
-
-
 def zone_statistics(events: DataFrame, cities: CityIndex) -> DataFrame:
     """One row per month, week and city with a message: events by type, and distinct senders."""
-    return weeks_with_messages(active_zone_statistics(events, cities))
+    weeks = weekly_counts(sender_months(events, cities))
+    return weeks_with_messages(with_month_totals(weeks, cities))
+
+
+def instant_zone_statistics(events: DataFrame, cities: CityIndex) -> DataFrame:
+    """The mart over ``instant_events``, for a log in which simultaneous events are one."""
+    weeks = weekly_counts(_by_sender_month(instant_events(events, cities)))
+    return weeks_with_messages(with_month_totals(weeks, cities))
+
+
+def type_counts(events: DataFrame, cities: CityIndex, kind: str) -> DataFrame:
+    """Events of one type per zone, week and month. The other types are left in the scan."""
+    weeks = zone_events(events.where(is_type(kind)), cities).groupBy(ZONE_WEEK).count()
+    in_month = F.sum("count").over(Window.partitionBy("month", "city_no"))
+    counts = cities.named(weeks).select("month", "week", "city", in_month, "count")
+    return counts.toDF("month", "week", "city", f"month_{kind}", f"week_{kind}")
+
+
+def sender_counts(events: DataFrame, cities: CityIndex) -> DataFrame:
+    """Distinct senders per zone, week and month."""
+    messages = events.where(is_type(MESSAGE)).where("message_from IS NOT NULL")
+    totals = with_month_totals(weekly_counts(sender_months(messages, cities)), cities)
+    return totals.select("month", "week", "city", "month_user", "week_user")
 
 
 def all_zone_statistics(events: DataFrame, cities: CityIndex) -> DataFrame:
@@ -128,9 +148,14 @@ def zone_registrations(events: DataFrame, cities: CityIndex) -> DataFrame:
 
 
 def instant_events(events: DataFrame, cities: CityIndex) -> DataFrame:
-    """One event per type and instant across all users: the one nearest its city."""
+    """One event per type and instant across all users: the one nearest its city.
+
+    Ties go to the lower city id and then to the lower sender; a missing sender comes last.
+    """
+    sender = F.expr("min(struct(city_key, message_from IS NULL, message_from)).message_from")
     instants = zone_events(events, cities).groupBy("event_type", "datetime")
-    return instants.agg(city_of(F.min("city_key"))).select("*", *period_of())
+    chosen = instants.agg(city_of(F.min("city_key")), sender.alias("message_from"))
+    return chosen.select("*", *period_of())
 
 
 def counts_per_instant(events: DataFrame, cities: CityIndex) -> DataFrame:

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
-import secrets
 from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from zonemarts.functions.parsing import parse_digits, parse_time
 from zonemarts.sources import files
 from zonemarts.sources.literals import no_rows
-from zonemarts.sources.schemas import LOG_COLUMNS, LOG_SCHEMA
+from zonemarts.sources.schemas import ID_FIELDS, LOG_COLUMNS, LOG_SCHEMA, TEXT_LOG_SCHEMA
 
 
 @dataclass(frozen=True)
@@ -42,10 +42,19 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(path)
 
 
-def read_log_days(spark: SparkSession, path: str, days: Iterable[dt.date]) -> DataFrame:
+def typed_event() -> Column:
+    """An ``event`` whose ids and time are text, in the log's types; null where one doesn't convert."""
+    ids = [parse_digits(F.trim(f"event.{name}")).alias(name) for name in ID_FIELDS]
+    return F.struct(*ids, parse_time(F.trim("event.datetime")).alias("datetime"), "event.message")
+
+
+def read_log_days(
+    spark: SparkSession, path: str, days: Iterable[dt.date], as_text: bool = False
+) -> DataFrame:
     """Some days of the log. A missing day is empty, but a missing log is an error.
 
-    Only their folders are handed to Spark, so the files of other days aren't even listed.
+    Only their folders are handed to Spark, so the files of other days aren't even listed. With
+    ``as_text``, the files hold ids and times as text, which is converted as it is read.
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"no event log at {path}")
@@ -53,13 +62,29 @@ def read_log_days(spark: SparkSession, path: str, days: Iterable[dt.date]) -> Da
     present = sorted(wanted.intersection(files.children(spark, path)))
     if not present:
         return no_rows(spark, LOG_SCHEMA)
-    reader = spark.read.schema(LOG_SCHEMA).option("basePath", path)
-    return reader.parquet(*(f"{path}/{name}" for name in present))
+    reader = spark.read.schema(TEXT_LOG_SCHEMA if as_text else LOG_SCHEMA).option("basePath", path)
+    log = reader.parquet(*(f"{path}/{name}" for name in present))
+    return log.withColumn("event", typed_event()) if as_text else log
 
 
-def read_log_window(spark: SparkSession, path: str, window: DateWindow) -> DataFrame:
+def read_log_window(
+    spark: SparkSession, path: str, window: DateWindow, as_text: bool = False
+) -> DataFrame:
     """The days of one window, as ``read_log_days`` reads them."""
-    return read_log_days(spark, path, window.days()).where(window.holds())
+    return read_log_days(spark, path, window.days(), as_text).where(window.holds())
+
+
+def list_log_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``date`` and ``name`` of each file of the log. None of them is opened."""
+    schema = "path string, modificationTime timestamp, length long, content binary, date date"
+    listing = spark.read.load(path, "binaryFile", schema)
+    return listing.select("date", F.substring_index("path", "/", -1).alias("name"))
+
+
+def read_log_files(path: str, chosen: DataFrame) -> DataFrame:
+    """The rows in some of the ``list_log_files``."""
+    paths = [f"{path}/date={day}/{name}" for day, name in chosen.collect()]
+    return chosen.sparkSession.read.schema(LOG_SCHEMA).option("basePath", path).parquet(*paths)
 
 
 def is_grouped_by_day(log: DataFrame) -> bool:
@@ -91,7 +116,4 @@ def replace_days(log: DataFrame, path: str) -> None:
 
 def append_to_days(log: DataFrame, path: str) -> None:
     """Add rows to their day folders as new files. Existing files stay as they are."""
-    # Under the default attempt number, the commit would also take in the finished tasks of an
-    # earlier append that was killed, and so add their rows twice.
-    attempt = {"mapreduce.job.application.attempt.id": str(1 + secrets.randbits(30))}
-    _day_writer(log).options(**attempt).mode("append").parquet(path)
+    files.append(_day_writer(log), path)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import secrets
+
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -46,9 +48,24 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
-def write_folder(rows: DataFrame, path: str) -> None:
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that a glob pattern finds."""
+    system, location = resolve(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(location) or []]
+
+
+def write_folder(rows: DataFrame, path: str, *partitioned_by: str) -> None:
     """Write rows as the whole content of a Parquet folder, and mark it complete at the end."""
-    rows.write.option(MARKER_OPTION, "true").mode("overwrite").parquet(path)
+    options = {MARKER_OPTION: "true", "partitionOverwriteMode": "static"}
+    rows.write.options(**options).parquet(path, "overwrite", list(partitioned_by) or None)
+
+
+def append(writer: DataFrameWriter, path: str) -> None:
+    """Add rows to a Parquet folder as new files. Existing files stay as they are."""
+    # Under the default attempt number, the commit would also take in the finished tasks of an
+    # earlier append that was killed, and so add their rows twice.
+    attempt = {"mapreduce.job.application.attempt.id": str(1 + secrets.randbits(30))}
+    writer.options(**attempt).mode("append").parquet(path)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

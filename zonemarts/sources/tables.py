@@ -2,13 +2,17 @@
 
 A batch is written to its own folder ``batch=N`` and counts only once that folder is complete. A job
 that stops halfway therefore leaves the table as it was, and repeating a batch changes nothing.
+
+A large table also has a ``part``: an expression, such as the week or a bucket of users, by which
+each batch is partitioned. A job then reads only the parts that its own rows touch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from zonemarts.sources import files
@@ -18,11 +22,25 @@ _PREFIX = "batch="
 
 # A keyed table is rewritten once its pending changes reach this share of its size.
 REWRITE_SHARE = 0.2
+# The default for ``bucket_of``. A table keeps its number of buckets for life.
+BUCKETS = 16
+
+
+def bucket_of(key: Column | str, buckets: int) -> Column:
+    """A ``part`` for a table that is looked up by this key."""
+    return F.pmod(F.xxhash64(key), buckets)
+
+
+def parts_of(rows: DataFrame, part: Column) -> list:
+    """The parts that the rows fall into."""
+    return [found for (found,) in rows.select(part).distinct().collect()]
 
 
 class _BatchFolders:
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        self.spark, self.path, self.schema = spark, path, schema
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, part: Column | None = None
+    ) -> None:
+        self.spark, self.path, self.schema, self.part = spark, path, schema, part
         self._complete: set[int] = set()
 
     def _folder(self, batch: int) -> str:
@@ -43,23 +61,38 @@ class _BatchFolders:
     def size_of(self, batches: list[int]) -> int:
         return sum(files.size_of(self.spark, self._folder(batch)) for batch in batches)
 
-    def read_batches(self, batches: list[int]) -> DataFrame:
-        if not batches:
+    def read_batches(self, batches: list[int], parts: Sequence | None = None) -> DataFrame:
+        """The rows of some batches, or only those in some parts; other files aren't even listed."""
+        folders = [self._folder(batch) for batch in batches]
+        if parts is not None:
+            numbers, names = (",".join(map(str, chosen)) for chosen in (batches, parts))
+            pattern = f"{self.path}/{_PREFIX}{{{numbers}}}/part={{{names}}}"
+            folders = files.matching(self.spark, pattern)
+        if not folders:
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, batches))
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
     def _write(self, rows: DataFrame, batch: int) -> bool:
         if self.has(batch):
             return False
-        files.write_folder(rows.to(StructType.fromDDL(self.schema)), self._folder(batch))
+        rows, folder = rows.to(StructType.fromDDL(self.schema)), self._folder(batch)
+        if self.part is None:
+            files.write_folder(rows, folder)
+        else:
+            rows = rows.withColumn("part", self.part).hint("rebalance", "part")
+            files.write_folder(rows, folder, "part")
         return True
 
 
 class Ledger(_BatchFolders):
     """An append-only table: each batch adds rows, and the table is all batches together."""
 
-    def read(self, before: int | None = None) -> DataFrame:
-        return self.read_batches(self.batches(before))
+    def read(self, before: int | None = None, parts: Sequence | None = None) -> DataFrame:
+        return self.read_batches(self.batches(before), parts)
+
+    def read_beside(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """The parts that these rows fall into."""
+        return self.read(before, parts_of(rows, self.part) if self.batches(before) else [])
 
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
         """Add a batch unless it is there already. Returns the batch's stored rows."""
@@ -74,8 +107,10 @@ class VersionedTable(_BatchFolders):
     still busy and for a repeat of the latest batch. Versions from earlier runs are never removed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keep: int = 3) -> None:
-        super().__init__(spark, path, schema)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, part: Column | None = None, keep: int = 3
+    ) -> None:
+        super().__init__(spark, path, schema, part)
         self._keep = max(keep, 2)
         self._written: list[int] = []
 
@@ -94,11 +129,6 @@ class VersionedTable(_BatchFolders):
             system.delete(location, True)
         return self.read_batches([batch])
 
-    def upsert(self, changes: DataFrame, key: list[str], batch: int) -> DataFrame:
-        """Insert the changed rows, each in place of the stored row with its key."""
-        untouched = self.read(before=batch).join(changes, key, "left_anti")
-        return self.replace(untouched.unionByName(changes), batch)
-
 
 class KeyedTable:
     """A large table with one row per key, of which a batch may change only a few.
@@ -110,24 +140,35 @@ class KeyedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        merge: Callable[[DataFrame], DataFrame],
+        part: Column | None = None,
     ) -> None:
-        self._versions = VersionedTable(spark, f"{path}/versions", schema)
-        self._changes = Ledger(spark, f"{path}/changes", schema)
+        self._versions = VersionedTable(spark, f"{path}/versions", schema, part)
+        self._changes = Ledger(spark, f"{path}/changes", schema, part)
         self._merge = merge
 
+    def batches(self) -> list[int]:
+        """The batches that the table rests on, in ascending order."""
+        version, pending = self._layers(None)
+        return version + pending
+
     def _layers(self, before: int | None) -> tuple[list[int], list[int]]:
         """The latest version, if there is one, and the batches of changes since."""
         version = self._versions.batches(before)[-1:]
         return version, [n for n in self._changes.batches(before) if n > max(version, default=-1)]
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as of now, or as batch ``before`` found it."""
+    def read(self, before: int | None = None, parts: Sequence | None = None) -> DataFrame:
+        """The table or some parts of it, as of now or as batch ``before`` found it."""
         version, pending = self._layers(before)
-        stored = self._versions.read_batches(version)
+        stored = self._versions.read_batches(version, parts)
         if not pending:
             return stored
-        return self._merge(stored.union(self._changes.read_batches(pending))).select(stored.columns)
+        changes = self._changes.read_batches(pending, parts)
+        return self._merge(stored.union(changes)).select(stored.columns)
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
         """Apply a batch's changed rows unless they are there already."""

@@ -29,7 +29,6 @@ class StreamJob(ABC):
     """A job that owns the folder ``path``, where it keeps its checkpoints, state and output."""
 
     input_schema = LOG_SCHEMA
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark, self.path = spark, path
@@ -53,8 +52,7 @@ class StreamJob(ABC):
             with scratch_scope(self.spark):
                 self.store(rows, batch)
 
-        writer = self.transform(stream).writeStream.outputMode(self.output_mode)
-        return {"main": writer.foreachBatch(store)}
+        return {"main": self.transform(stream).writeStream.foreachBatch(store)}
 
     @contextmanager
     def running(self, inbox: str, every: str | None = None) -> Iterator[list[StreamingQuery]]:

@@ -13,10 +13,11 @@ from zonemarts.functions.times import day_of, minutes
 from zonemarts.operators import social
 from zonemarts.operators.events import flatten, located, user_points
 from zonemarts.operators.friends import NEAR_KM, nearby_co_subscribers
+from zonemarts.operators.grid import Grid
 from zonemarts.operators.joins import salted
 from zonemarts.operators.proximity import near_moments, points_around
 from zonemarts.sources.scratch import materialize
-from zonemarts.sources.tables import KeyedTable, Ledger
+from zonemarts.sources.tables import BUCKETS, KeyedTable, Ledger, bucket_of, parts_of
 from zonemarts.streaming.jobs import SealingJob, StreamJob
 
 _PAIR_SCHEMA = "user_left bigint, user_right bigint"
@@ -75,18 +76,28 @@ class NearbySubscribers(SealingJob):
 class FriendRecommendations(StreamJob):
     """The set of recommended pairs, whatever the order in which its evidence arrives.
 
-    Points, subscriptions and messaged pairs are each kept once. A batch looks for new pairs only
-    around its new points and around the users with a new channel, and withdraws pairs that wrote.
+    A batch looks for new pairs only around its new points and around the users with a new channel,
+    and withdraws pairs that wrote. The evidence is kept in buckets of users, and the points also in
+    buckets of regions, so that it reads only the buckets concerned.
     """
 
-    def __init__(self, spark: SparkSession, path: str, km: float = NEAR_KM) -> None:
+    _POINT_SCHEMA = "user_id bigint, lat double, lon double"
+    _REGIONS = Grid(50)
+
+    def __init__(
+        self, spark: SparkSession, path: str, km: float = NEAR_KM, buckets: int = BUCKETS
+    ) -> None:
         super().__init__(spark, path)
-        self.km = km
-        self._points = Ledger(spark, f"{path}/points", "user_id bigint, lat double, lon double")
-        self._channels = Ledger(spark, f"{path}/subscriptions", "user_id bigint, channel_id bigint")
-        self._messaged = Ledger(spark, f"{path}/messaged", _PAIR_SCHEMA)
+        self.km, self._buckets = km, buckets
+        by_user, by_pair = bucket_of("user_id", buckets), bucket_of("user_left", buckets)
+        by_region = bucket_of(self._REGIONS.cell(), buckets)
+        self._points = Ledger(spark, f"{path}/points", self._POINT_SCHEMA, by_user)
+        self._places = Ledger(spark, f"{path}/places", self._POINT_SCHEMA, by_region)
+        schema = "user_id bigint, channel_id bigint"
+        self._channels = Ledger(spark, f"{path}/subscriptions", schema, by_user)
+        self._messaged = Ledger(spark, f"{path}/messaged", _PAIR_SCHEMA, by_pair)
         schema = f"{_PAIR_SCHEMA}, withdrawn boolean"
-        self.table = KeyedTable(spark, f"{path}/pairs", schema, self._standing)
+        self.table = KeyedTable(spark, f"{path}/pairs", schema, self._standing, by_pair)
 
     @staticmethod
     def _standing(rows: DataFrame) -> DataFrame:
@@ -99,19 +110,26 @@ class FriendRecommendations(StreamJob):
     @staticmethod
     def _record(ledger: Ledger, facts: DataFrame, batch: int) -> DataFrame:
         """Append the facts that the ledger lacks, and return them."""
-        known = ledger.read(before=batch)
+        if not ledger.batches(before=batch):
+            return ledger.append(facts, batch)
+        facts = materialize(facts)
+        known = ledger.read_beside(facts, before=batch)
         return ledger.append(facts.join(known, known.columns, "left_anti"), batch)
 
     def _newly_matched(self, points: DataFrame, channels: DataFrame, batch: int) -> DataFrame:
         """The pairs that a batch's new points and channels may have completed."""
         if not self._points.batches(before=batch):
             return nearby_co_subscribers(points, channels, self.km)
-        joiners = materialize(channels.selectExpr("user_id", "true AS changed").distinct())
-        old_points = self._points.read(before=batch).join(joiners, "user_id", "left")
-        all_points = old_points.unionByName(points.selectExpr("*", "true AS changed"))
+        their_points = self._points.read_beside(channels, before=batch)
+        changed = materialize(their_points.join(channels, "user_id", "left_semi").union(points))
+        regions = self._REGIONS.cells_in_reach(changed, self.km)
+        around = self._places.read(batch, parts_of(regions, bucket_of("cell", self._buckets)))
+        unchanged = around.join(channels, "user_id", "left_anti").selectExpr("*", "false AS changed")
+        all_points = unchanged.union(changed.selectExpr("*", "true"))
         nearby = materialize(points_around(all_points, "changed", self.km))
         users = nearby.select("user_id").distinct()
-        their_channels = self._channels.read(before=batch + 1).join(users, "user_id", "left_semi")
+        subscribed = self._channels.read_beside(nearby, before=batch + 1)
+        their_channels = subscribed.join(users, "user_id", "left_semi")
         return nearby_co_subscribers(nearby, materialize(their_channels), self.km, focus="changed")
 
     def store(self, rows: DataFrame, batch: int) -> None:
@@ -121,9 +139,14 @@ class FriendRecommendations(StreamJob):
             lambda: self._record(self._channels, social.subscriptions(rows), batch),
             lambda: self._record(self._messaged, social.messaged_pairs(rows), batch),
         )
-        found = self._newly_matched(new_points, new_channels, batch)
-        added = found.join(self._messaged.read(before=batch + 1), PAIR, "left_anti")
-        withdrawn = self.table.read(before=batch).join(new_messaged, PAIR, "left_semi")
+        found, touched, _ = in_parallel(
+            self.spark,
+            lambda: materialize(self._newly_matched(new_points, new_channels, batch).select(PAIR)),
+            lambda: parts_of(new_messaged, self._messaged.part),
+            lambda: self._places.append(new_points, batch),
+        )
+        added = found.join(self._messaged.read_beside(found, before=batch + 1), PAIR, "left_anti")
+        withdrawn = self.table.read(batch, touched).join(new_messaged, PAIR, "left_semi")
         changes = added.selectExpr(*PAIR, "false AS withdrawn").union(
             withdrawn.selectExpr(*PAIR, "true AS withdrawn")
         )

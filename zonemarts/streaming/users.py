@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonemarts.concurrency import in_parallel
-from zonemarts.functions.times import day_of, minutes, slot_of
+from zonemarts.functions.times import day_of, minutes, slot_of, week_of
 from zonemarts.operators import stays, tracks
 from zonemarts.operators.events import MESSAGE, by_user, flatten, is_type, sent_messages
 from zonemarts.operators.nearest_city import CityIndex, city_of
 from zonemarts.operators.ranking import top_per_group
 from zonemarts.operators.timeline import Slicing
 from zonemarts.plans.user_locations import current_cities
-from zonemarts.sources.tables import KeyedTable, Ledger
+from zonemarts.sources.tables import BUCKETS, KeyedTable, Ledger, bucket_of, parts_of
 from zonemarts.streaming.jobs import SealingJob, StreamJob
 
 
@@ -95,12 +95,17 @@ class HomeCity(StreamJob):
     _DAYS_SCHEMA = "user_id bigint, city_no int, day date, messages bigint"
 
     def __init__(
-        self, spark: SparkSession, path: str, cities: CityIndex, home_days: int = stays.HOME_DAYS
+        self,
+        spark: SparkSession,
+        path: str,
+        cities: CityIndex,
+        home_days: int = stays.HOME_DAYS,
+        buckets: int = BUCKETS,
     ) -> None:
         super().__init__(spark, path)
         self.cities, self.home_days = cities, home_days
-        self._tracks = Ledger(spark, f"{path}/tracks", tracks.SIGHTING_SCHEMA)
-        self._days = Ledger(spark, f"{path}/days", self._DAYS_SCHEMA)
+        self._tracks = Ledger(spark, f"{path}/tracks", tracks.SIGHTING_SCHEMA, week_of())
+        self._days = Ledger(spark, f"{path}/days", self._DAYS_SCHEMA, bucket_of("user_id", buckets))
         self.table = KeyedTable(spark, f"{path}/homes", self.SCHEMA, self._newest)
 
     @staticmethod
@@ -113,8 +118,7 @@ class HomeCity(StreamJob):
     def _day_changes(self, track: DataFrame, batch: int) -> DataFrame:
         instant = ["user_id", "datetime"]
         rivals = (
-            self._tracks.read(before=batch)
-            .where(F.col("datetime") >= track.select(F.min("datetime")).scalar())
+            self._tracks.read_beside(track, before=batch)
             .join(track, instant, "left_semi")
             .groupBy(instant)
             .agg(F.expr("min(city_key) AS rival_key"))
@@ -132,7 +136,7 @@ class HomeCity(StreamJob):
         track = self._tracks.append(tracks.to_track(self.cities.tag(rows)), batch)
         touched = self._days.append(self._day_changes(track, batch), batch)
         days = (
-            self._days.read(before=batch + 1)
+            self._days.read_beside(touched, before=batch + 1)
             .join(touched.select("user_id").distinct(), "user_id", "left_semi")
             .repartition("user_id")
             .groupBy("user_id", "city_no", "day")
@@ -160,12 +164,14 @@ class CityArrivals(SealingJob):
     """
     _FINAL_BATCH = 2**63 - 1
 
-    def __init__(self, spark: SparkSession, path: str, cities: CityIndex) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, cities: CityIndex, buckets: int = BUCKETS
+    ) -> None:
         super().__init__(spark, path)
-        self.cities = cities
+        self.cities, self._bucket = cities, bucket_of("user_id", buckets)
         self.notices = Ledger(spark, f"{path}/arrivals", self.SCHEMA)
         self._last_sealed = KeyedTable(
-            spark, f"{path}/last_sealed", tracks.SIGHTING_SCHEMA, tracks.last_sighting
+            spark, f"{path}/last_sealed", tracks.SIGHTING_SCHEMA, tracks.last_sighting, self._bucket
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -178,7 +184,8 @@ class CityArrivals(SealingJob):
 
     def _announce(self, sightings: DataFrame, batch: int) -> None:
         users = sightings.select("user_id").distinct()
-        earlier = self._last_sealed.read(before=batch).join(users, "user_id", "left_semi")
+        earlier = self._last_sealed.read(batch, parts_of(sightings, self._bucket))
+        earlier = earlier.join(users, "user_id", "left_semi")
         moves = tracks.moves(tracks.sliced_track(earlier.union(sightings), Slicing.plan(sightings)))
         moves = self.cities.named(moves, to_city="city_no", from_city="previous_no")
         names = {"datetime": "arrived_time", "previous_time": "left_time"}

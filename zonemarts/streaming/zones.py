@@ -5,20 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonemarts.functions.times import from_instant, to_instant
 from zonemarts.operators.events import MESSAGE, count_by_type, flatten, is_type
 from zonemarts.operators.nearest_city import CityIndex
 from zonemarts.plans.zone_statistics import MEASURES, ZONE_WEEK, message_sender, zone_events
 from zonemarts.sources.scratch import materialize
 from zonemarts.sources.tables import Ledger, VersionedTable
-from zonemarts.streaming.jobs import ALLOWED_DELAY, OnTimeJob, StreamJob
+from zonemarts.streaming.jobs import OnTimeJob, StreamJob
 
 
 class ZoneStatistics(StreamJob):
     """Weekly events and exact distinct senders per city. No row is ever too late.
 
     A streaming ``dropDuplicates`` would send all of a busy sender's rows to one task. Here a batch
-    is first reduced to one row per sender, city and week, and those are looked up in a ledger.
+    is first reduced to one row per sender, city and week, and those are looked up in their weeks.
     """
 
     KEY = ["month", "week", "city"]
@@ -28,7 +27,8 @@ class ZoneStatistics(StreamJob):
         super().__init__(spark, path)
         self.cities = cities
         period, counts = "month date, week date", ", ".join(f"{n} bigint" for n in self.COUNTS)
-        self._senders = Ledger(spark, f"{path}/senders", f"{period}, city_no int, sender bigint")
+        sender_schema = f"{period}, city_no int, sender bigint"
+        self._senders = Ledger(spark, f"{path}/senders", sender_schema, F.col("week"))
         self.table = VersionedTable(spark, f"{path}/weeks", f"{period}, city string, {counts}")
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -37,8 +37,7 @@ class ZoneStatistics(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         grouped = zone_events(rows, self.cities).groupBy(*ZONE_WEEK, message_sender())
         senders = materialize(grouped.agg(*count_by_type("week_{}")))
-        first_week = senders.select(F.min("week")).scalar()
-        known = self._senders.read(before=batch).where(F.col("week") >= first_week)
+        known = self._senders.read_beside(senders, before=batch)
         unseen = senders.where("sender IS NOT NULL").join(known, known.columns, "left_anti")
         newcomers = self._senders.append(unseen, batch).withColumn("week_user", F.lit(1))
         added = self.cities.named(senders.unionByName(newcomers, allowMissingColumns=True))
@@ -53,10 +52,9 @@ class ZoneStatistics(StreamJob):
 class SlidingLoad(OnTimeJob):
     """Events and messages per city in windows of 24 hours that start every six.
 
-    Open windows are published as they grow, and the watermark frees them once they are complete.
+    Each batch is added to the stored counts, so files may arrive in any order.
     """
 
-    output_mode = "update"
     KEY = ["city", "window_start"]
 
     def __init__(self, spark: SparkSession, path: str, cities: CityIndex) -> None:
@@ -66,19 +64,18 @@ class SlidingLoad(OnTimeJob):
         self.table = VersionedTable(spark, f"{path}/windows", schema)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        # A row from the end of a filing day can be followed by one from the start of its range.
-        delay = f"{ALLOWED_DELAY.days + 1} days"
-        return (
-            self.cities.tag(flatten(stream))
-            .select("city_no", "event_type", to_instant("datetime").alias("instant"))
-            .withWatermark("instant", delay)
-            .groupBy("city_no", F.window("instant", "24 hours", "6 hours"))
-            .agg(F.count("*").alias("event_rows"), F.count_if(is_type(MESSAGE)).alias("messages"))
-        )
+        return flatten(stream).select("event_type", "datetime", "lat", "lon")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        windows = materialize(rows.withColumn("window_start", from_instant("window.start")))
-        self.table.upsert(self.cities.named(windows).drop("city_no", "window"), self.KEY, batch)
+        window = F.window("datetime", "24 hours", "6 hours")
+        added = (
+            self.cities.tag(rows)
+            .groupBy("city_no", window.start.alias("window_start"))
+            .agg(F.count("*").alias("event_rows"), F.count_if(is_type(MESSAGE)).alias("messages"))
+        )
+        stored = self.table.read(before=batch)
+        windows = stored.union(self.cities.named(materialize(added)).select(stored.columns))
+        self.table.replace(windows.groupBy(self.KEY).sum().toDF(*stored.columns), batch)
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -9,7 +9,6 @@ Lines and shingles are identified by 64-bit hashes.
 
 from __future__ import annotations
 
-import random
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -39,6 +38,10 @@ class LineMatching:
     bands: int = 7
     band_rows: int = 3
 
+    def __post_init__(self) -> None:
+        if min(vars(self).values()) < 1 or self.min_percent > 100 or self.bands * self.band_rows > 63:
+            raise ValueError("settings must be positive, with at most 100 percent and 63 rows in all")
+
 
 def dedup_lines(documents: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """The documents with repeated lines cut from ``text``, and the number of those as ``n_removed``.
@@ -91,35 +94,43 @@ def _lines(documents: DataFrame) -> DataFrame:
     )
 
 
-def _permutation_masks(count: int) -> list[int]:
-    """XOR with a mask permutes the hashes. Evenly spread masks favour different shingles."""
-    step, draw = 2**31 // count, random.Random(0)
-    return [index * step + draw.randrange(step) for index in range(count)]
-
-
 def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """``line_key, copies, buckets`` per distinct line, with one bucket per band.
 
-    An exploded row carries four shingles, which share the aggregate's cost per row.
+    This is MinHash with one permutation. A hash is a bin and 32 more bits; each bin keeps its
+    least, and an empty one borrows from the next. An exploded row carries four shingles, which
+    share the aggregate's cost per row.
     """
-    width = matching.shingle_chars
-    shingles = [f"substring(bytes, least(start + {i}, last), {width})" for i in range(4)]
-    hashes = [f"int(shiftrightunsigned(xxhash64({shingle}), 33))" for shingle in shingles]
-    masks = _permutation_masks(matching.bands * matching.band_rows)
-    minima = [f"min(least(least(a ^ {m}, b ^ {m}), least(c ^ {m}, d ^ {m})))" for m in masks]
+    width, bands = matching.shingle_chars, matching.bands
+    n_bins, names = bands * matching.band_rows, "abcd"
+    hashes = [
+        f"(xxhash64(substring(bytes, least(start + {i}, last), {width})) & {2**32 - 1}) * {n_bins}"
+        f" AS {name}"
+        for i, name in enumerate(names)
+    ]
+    bins_hit = " | ".join(f"shiftleft(1L, int(shiftright({name}, 32)))" for name in names)
+
+    def least_in(number: int) -> str:
+        a, b, c, d = (f"{name} ^ {number << 32}L" for name in names)
+        own = f"least(least({a}, {b}), least({c}, {d}))"
+        return f"min(IF(bins_hit & {1 << number}L = 0, NULL, {own})) AS bin{number}"
+
+    def row(number: int) -> str:
+        return f"coalesce({', '.join(f'bin{(number + n) % n_bins}' for n in range(bands))})"
+
     buckets = [
-        f"xxhash64({band}, {', '.join(minima[band :: matching.bands])})"
-        for band in range(matching.bands)
+        f"xxhash64({band}, {', '.join(map(row, range(band, n_bins, bands)))})"
+        for band in range(bands)
     ]
     return (
         lines.selectExpr("line_key", "binary(line) AS bytes")
         .selectExpr("*", f"greatest(length(bytes) - {width - 1}, 1) AS last")
         .selectExpr("*", "explode(sequence(1, last, 4)) AS start")
         .selectExpr("line_key", "start", *hashes)
-        .toDF("line_key", "start", "a", "b", "c", "d")
+        .selectExpr("*", f"{bins_hit} AS bins_hit")
         .groupBy("line_key")
-        .agg(F.expr("count_if(start = 1)"), F.expr(f"array({', '.join(buckets)})"))
-        .toDF("line_key", "copies", "buckets")
+        .agg(*map(F.expr, ["count_if(start = 1) AS copies", *map(least_in, range(n_bins))]))
+        .selectExpr("line_key", "copies", f"array({', '.join(buckets)}) AS buckets")
     )
 
 
@@ -195,8 +206,8 @@ def _rarest_shingles(lines: DataFrame, matching: LineMatching) -> DataFrame:
     family's common stock are left out, and a partner can have at most ``reach`` shingles.
     """
     percent = matching.min_percent
-    sets = lines.select("*", computed_once(F.expr(_shingle_set("line", matching))).alias("own"))
-    entries = sets.selectExpr("*", "size(own) AS size").selectExpr("*", "explode(own) AS venue")
+    sets = _shingled(lines, matching, "line").withColumn("line", F.array_distinct("line"))
+    entries = materialize(sets).selectExpr("*", "size(line) AS size", "explode(line) AS venue")
     frequencies = lookup_table(entries.groupBy("venue").count().where("count > 1"))
     commonest_first = Window.partitionBy("line_key").orderBy(F.desc("count"), "venue")
     reach = f"{100 + percent}L * n DIV {percent} - size AS reach"
@@ -208,33 +219,33 @@ def _rarest_shingles(lines: DataFrame, matching: LineMatching) -> DataFrame:
     )
 
 
-def _shingle_set(line: str, matching: LineMatching) -> str:
-    """The line is cut as UTF-32, where a character is found without reading those before it."""
+def _shingled(rows: DataFrame, matching: LineMatching, line: str) -> DataFrame:
+    """Replace a line by the hashes of its shingles, repeats included.
+
+    It is cut as UTF-32, where a character is found without reading those before it.
+    """
     width = 4 * matching.shingle_chars
-    return f"""transform(array(encode({line}, 'UTF-32')), chars -> array_distinct(transform(
+    hashes = f"""transform(array(encode({line}, 'UTF-32')), chars -> transform(
         sequence(1, greatest(length(chars) - {width - 1}, 1), 4),
         start -> xxhash64(substring(chars, start, {width}))
-    )))[0]"""
+    ))"""
+    return rows.withColumn(line, F.explode(F.expr(hashes)))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
-    """The distinct pairs of line keys whose whole shingle sets are similar enough.
-
-    The sets are a lambda's argument, which is computed once however often the filter uses it.
-    """
-    percent = matching.min_percent
-    sets = f"array({_shingle_set('line', matching)}, {_shingle_set('other_line', matching)})"
-    is_similar = f"""exists(array({sets}), sets ->
-        {100 + percent}L * size(array_intersect(sets[0], sets[1]))
-        >= {percent}L * (size(sets[0]) + size(sets[1]))
-    )"""
+    """The distinct pairs of line keys whose whole shingle sets are similar enough."""
     with_texts = (
         pairs.toDF("line_key", "other_key")
         .distinct()
         .join(texts, "line_key")
-        .join(texts.toDF("other_key", "other_line"), "other_key")
+        .join(texts.toDF("other_key", "other"), "other_key")
+    )
+    common, either = (f"size(array_{how}(line, other))" for how in ("intersect", "union"))
+    return (
+        _shingled(_shingled(with_texts, matching, "line"), matching, "other")
+        .where(f"100L * {common} >= {matching.min_percent}L * {either}")
+        .select("line_key", "other_key")
     )
-    return with_texts.where(is_similar).select("line_key", "other_key")
 
 
 def _removals(occurrences: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from zonemarts.operators.joins import broadcast_if_small
 from zonemarts.sources.scratch import materialize_counted
 
+_STEPS_PER_PASS = 4
+
 
 def find_roots(links: DataFrame) -> DataFrame:
     """``node, root`` for each linked node that isn't the lowest of its component, ready to join.
@@ -42,12 +44,14 @@ def _downwards(links: DataFrame) -> DataFrame:
 
 
 def _compressed(forest: DataFrame, n_nodes: int) -> DataFrame:
-    """Point each node at its grandparent until all point at roots."""
+    """Point each node at an ancestor several steps up, until all point at roots."""
     while True:
-        parents = broadcast_if_small(forest.toDF("root", "above"), n_nodes)
-        jumped, n_moved = materialize_counted(
-            forest.join(parents, "root", "left"), F.col("above").isNotNull()
-        )
-        if not n_moved:
+        parents, climbed = broadcast_if_small(forest.toDF("root", "above"), n_nodes), forest
+        for _ in range(_STEPS_PER_PASS):
+            climbed = climbed.join(parents, "root", "left").selectExpr(
+                "node", "coalesce(above, root) AS root", "above IS NOT NULL AS has_moved"
+            )
+        climbed, n_moving = materialize_counted(climbed, F.col("has_moved"))
+        forest = climbed.drop("has_moved")
+        if not n_moving:
             return forest
-        forest = jumped.selectExpr("node", "coalesce(above, root) AS root")

@@ -34,7 +34,8 @@ def jvm_only(monkeypatch, capsys):
         for rows in (*steps, result):
             rows.explain()
         plans = capsys.readouterr().out
-        assert not [word for word in ("EvalPython", "InPandas", "InArrow", "Cartesian") if word in plans]
+        for node in ("EvalPython", "InPandas", "InArrow", "Cartesian"):
+            assert node not in plans
         return result
 
     monkeypatch.setattr(scratch, "_store", record)

@@ -13,7 +13,8 @@ DOCUMENTS = "doc_id long, text string"
 
 # Names that the operators use for columns of their own.
 WORKING_NAMES = """
-    row col doc_key set_key size count line lines removed term terms word place key0 chunk draw offset
+    row col doc_key set_key size count line lines removed
+    term terms word place key0 chunk draw offset
     shift block slots planned host path score start tokens piece length shard is_first
 """.split()
 

@@ -75,7 +75,7 @@ def test_ids_that_form_no_characters_decode_as_in_the_library(tokenizer, library
 
 def test_odd_rows_make_the_round_trip(spark, tokenizer, library):
     long_text = prose(random.Random(0), 60_000) + "x" * 70_000
-    rows = [(1, None), (2, ""), (None, "a<|endoftext|> b"), (3, "twice"), (3, "twice"), (4, long_text)]
+    rows = [(1, None), (2, ""), (None, "a<|endoftext|> b"), *[(3, "twice")] * 2, (4, long_text)]
     encoded = encode(table(spark, rows).selectExpr("*", "'stale' AS n_tokens"), tokenizer)
     decoded = decode(encoded, tokenizer)
     assert_extras_kept(decoded)

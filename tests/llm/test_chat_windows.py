@@ -29,7 +29,7 @@ def test_a_conversation_worked_by_hand(spark, jvm_only):
     system, a, b, c, d = (f"<s>{role}<|text|>{text}</s>" for role, text in said)
     windows = jvm_only(format_windows(rows, max_tokens=20, history_tokens=5, count_tokens=F.length))
     assert_rows(
-        windows.select("formatted", "loss_spans.start", "loss_spans.length", "n_repeated", "n_tokens"),
+        windows["formatted", "loss_spans.start", "loss_spans.length", "n_repeated", "n_tokens"],
         [(system + a + b + c, [62], [1], 0, 20), (system + c + d, [62], [2], 2, 16)],
     )
 
@@ -73,7 +73,7 @@ def test_escaping_leaves_no_control_string_and_can_be_undone(spark):
     parts = [*chat_windows.CONTROL_STRINGS, *"<[\\/\n$", "s>", "INST]", "|text|>"]
     texts = ["".join(draw.choices(parts, k=6)) for _ in range(2000)]
     escaped = chat_windows.escape(F.col("text"))
-    rows = table(spark, list(enumerate(texts))).select("text", escaped, chat_windows.unescape(escaped))
+    rows = table(spark, list(enumerate(texts)))["text", escaped, chat_windows.unescape(escaped)]
     for text, safe, restored in rows_of(rows):
         assert restored == text and not any(one in safe for one in chat_windows.CONTROL_STRINGS)
 

@@ -14,7 +14,8 @@ from zonemarts.llm.fingerprints import build_lexicon, fingerprint, likeness
 def test_the_first_hashes_agree_exactly_where_the_terms_in_the_band_do(spark, jvm_only):
     draw = random.Random(0)
     texts = [prose(draw, 5, vocabulary=300) for _ in range(300)]
-    texts += [" ".join(reversed(text.upper().split())) + f", unique{len(text)}!" for text in texts[:5]]
+    for text in texts[:5]:
+        texts.append(" ".join(reversed(text.upper().split())) + f", unique{len(text)}!")
     words = [set(text.lower().replace(",", "").replace("!", "").split()) for text in texts]
     counts, scale = Counter(word for own in words for word in own), len(texts) + 1
     lexicon = {word for word, n in counts.items() if 0.2 <= math.log(scale / n, scale) <= 0.8}
@@ -46,7 +47,7 @@ def test_likeness_falls_with_the_size_of_the_edit(spark):
 
 def test_odd_rows(spark):
     long_text = prose(random.Random(2), 100_000)
-    rows = [(1, None), (2, ""), (None, "?"), (3, "twice"), (3, "twice"), (4, long_text), (5, long_text)]
+    rows = [(1, None), (2, ""), (None, "?"), *[(3, "twice")] * 2, (4, long_text), (5, long_text)]
     documents = table(spark, rows)
     found = rows_of(fingerprint(documents, build_lexicon(documents)))
     prints = dict(found)

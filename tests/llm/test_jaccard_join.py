@@ -27,7 +27,8 @@ def drifting_families(seed: int) -> list[str]:
         family = [prose(draw, draw.choice([50, 150]))]
         while len(family) < size:
             parent = draw.choice(family[-6:])
-            family.append(edited(draw, parent, draw.choice([0, 1, 1, 2, 3])) + draw.choice(["", " x"]))
+            copy = edited(draw, parent, draw.choice([0, 1, 1, 2, 3]))
+            family.append(copy + draw.choice(["", " x"]))
         texts += family
     texts += [f"{passage} {prose(draw, draw.choice([4, 8, 12, 100]))}" for _ in range(40)]
     return draw.sample(texts, len(texts))
@@ -74,11 +75,12 @@ def test_odd_rows_and_the_edge_of_the_threshold(spark, everything_is_hot):
         (11, f"{long_text} more", 100_001, 11),
     ]
     found = near_duplicate_groups(table(spark, [case[:2] for case in cases]))
-    assert_rows(found.select("doc_id", "n_shingles", "component_id"), [(c[0], *c[2:]) for c in cases])
+    expected = [(doc_id, *result) for doc_id, _, *result in cases]
+    assert_rows(found.select("doc_id", "n_shingles", "component_id"), expected)
 
 
 def test_one_row_of_each_group_stays(spark):
-    rows = [(2, "same"), (1, "SAME"), (1, "SAME"), (None, "same"), (3, None), (4, None), (None, "x")]
+    rows = [(2, "same"), *[(1, "SAME")] * 2, (None, "same"), (3, None), (4, None), (None, "x")]
     kept = drop_near_duplicates(table(spark, rows))
     corpus.assert_extras_kept(kept)
     assert_rows(kept.select("doc_id", "text"), [(1, "SAME"), (3, None), (4, None), (None, "x")])

@@ -31,8 +31,10 @@ LAYOUTS = {
         <div id="page"><div id="mainNav">{MENU}</div><div class="entry-content">{STORY}
         <div class="ad-slot"><p>Buy a boat today, and pay later.</p></div></div>
         <div class="comment-list"><div class="comment-body"><p>{OTHER * 3}</p></div></div>
-        <div class="sidebar"><h3>About</h3><p>{OTHER}</p></div></div><div id="footer">Imprint</div>""",
-    "bare boxes": f"<div>{MENU}</div><div><div>{STORY}</div><div>{MENU}</div></div><div>Imprint</div>",
+        <div class="sidebar"><h3>About</h3><p>{OTHER}</p></div></div>
+        <div id="footer">Imprint</div>""",
+    "bare boxes": f"""<div>{MENU}</div><div><div>{STORY}</div><div>{MENU}</div></div>
+        <div>Imprint</div>""",
     "table": f"<table><tr><td>{MENU}<td>{STORY}</tr></table><p>Imprint</p>",
     "inside a form": f"""<form><nav>{MENU}</nav><div role="main">{STORY}</div></form>
         <form><label>Your address</label><input><button>Send</button></form>""",
@@ -50,9 +52,11 @@ def test_hand_written_layouts(layout):
 
 
 def test_markup_inside_the_article():
-    page = f"""<!DOCTYPE html><TITLE>Tab</TITLE><ARTICLE><h1>Fish &amp; ch<b>i</b>ps</h1><!-- <p>no -->
+    page = f"""<!DOCTYPE html><TITLE>Tab</TITLE>
+        <ARTICLE><h1>Fish &amp; ch<b>i</b>ps</h1><!-- <p>no -->
         <p title="a > b">One<br>two\n\t&lt;three&gt; &#x1F600; 1 < 2, <a href=x>a link</a> and more.
-        <script>let end = "</p>";</script><p>{FIRST}<span class="ad">Buy!</span>End<style>p{{}}</style>
+        <script>let end = "</p>";</script>
+        <p>{FIRST}<span class="ad">Buy!</span>End<style>p{{}}</style>
         <ul><li>First item<li>Second item</ul></span></div></ARTICLE>"""
     blocks = ["Fish & chips", "One two <three> 😀 1 < 2, a link and more.", f"{FIRST}End"]
     assert extracted(page).split("\n\n") == [*blocks, "First item", "Second item"]
@@ -91,7 +95,8 @@ def test_odd_rows(spark):
     ]
     found = extract_main_text(table(spark, [c[:2] for c in cases], "page_id long, html string"))
     assert_extras_kept(found)
-    assert_rows(found.select("page_id", "text", "n_chars"), [(c[0], c[2], len(c[2])) for c in cases])
+    expected = [(page_id, wanted, len(wanted)) for page_id, _, wanted in cases]
+    assert_rows(found.select("page_id", "text", "n_chars"), expected)
     assert extract_main_text(table(spark, [], "html string, text int")).isEmpty()
 
 

@@ -11,7 +11,13 @@ import pytest
 
 from tests.compare import rows_of
 from tests.llm.corpus import assert_extras_kept, table
-from zonemarts.llm.mixing import Schedule, in_mixture_order, mix_sources, pfair_cycle, tempered_weights
+from zonemarts.llm.mixing import (
+    Schedule,
+    in_mixture_order,
+    mix_sources,
+    pfair_cycle,
+    tempered_weights,
+)
 
 SOURCED = "doc_id long, text string, source string"
 
@@ -46,7 +52,7 @@ def test_the_mixture_is_the_earliest_deadline_schedule(spark, jvm_only, block_ro
         expected += [source] * block_rows
 
     mixed = jvm_only(mix_sources(documents(spark, **sizes), weights, Schedule(block_rows)))
-    rows = sorted(rows_of(mixed.select("position", "source", "doc_id", "release", "slot", "deadline")))
+    rows = sorted(rows_of(mixed["position", "source", "doc_id", "release", "slot", "deadline"]))
     assert [row[:2] for row in rows] == list(enumerate(expected))
     assert len({row[2] for row in rows}) == len(rows)
     assert all(release <= slot < deadline for *_, release, slot, deadline in rows)
@@ -54,7 +60,8 @@ def test_the_mixture_is_the_earliest_deadline_schedule(spark, jvm_only, block_ro
 
 def test_the_order_depends_on_the_seed_but_not_on_the_partitioning(spark):
     def order(rows, seed: int) -> list[tuple]:
-        return rows_of(in_mixture_order(rows, {"a": 1, "b": 1}, Schedule(seed=seed)).select("doc_id"))
+        mixed = in_mixture_order(rows, {"a": 1, "b": 1}, Schedule(seed=seed))
+        return rows_of(mixed.select("doc_id"))
 
     rows = documents(spark, a=50, b=50)
     assert order(rows, 0) == order(rows.repartition(5), 0) != order(rows, 1)
@@ -68,7 +75,8 @@ def test_a_rare_source_that_runs_dry_does_not_end_the_mixture(spark):
 def test_odd_rows(spark):
     rows = [(None, None, None), (1, "", None), (2, "x" * 10**6, "a"), (2, "x" * 10**6, "a")]
     rows += [(3, "", "weightless"), (4, "", "unnamed")]
-    mixed = mix_sources(table(spark, rows, SOURCED), {None: 1, "a": 1, "weightless": 0, "absent": 9})
+    weights = {None: 1, "a": 1, "weightless": 0, "absent": 9}
+    mixed = mix_sources(table(spark, rows, SOURCED), weights)
     assert_extras_kept(mixed)
     assert sorted(rows_of(mixed.select("position", "source"))) == list(enumerate(["a", None] * 2))
     nothing = table(spark, [], SOURCED)

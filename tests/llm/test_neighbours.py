@@ -25,7 +25,7 @@ def recall(found: list[tuple], vectors: np.ndarray) -> float:
     wanted = {
         (query, other)
         for query in range(0, len(vectors), 20)
-        for other in [one for one in np.argsort(-vectors @ vectors[query])[:21] if one != query][:20]
+        for other in [n for n in np.argsort(-vectors @ vectors[query])[:21] if n != query][:20]
     }
     assert len(found) == len(wanted)
     return len(hits & wanted) / len(wanted)

@@ -1,4 +1,4 @@
-"""The five stages together, on sample documents with planted cases that are made up for the test."""
+"""The five stages together, on sample documents and cases that are made up for the test."""
 
 from __future__ import annotations
 

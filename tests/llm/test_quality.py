@@ -19,9 +19,11 @@ LABELS = "doc_id long, junk int"
 
 def test_accuracy_on_held_out_labels(spark, large_sample_dir):
     labels = tables.labels(spark, large_sample_dir)
-    scores = score_documents(tables.documents(spark, large_sample_dir), labels.where("doc_id % 3 > 0"))
+    documents = tables.documents(spark, large_sample_dir)
+    scores = score_documents(documents, labels.where("doc_id % 3 > 0"))
     judged = scores.join(labels.where("doc_id % 3 = 0"), "doc_id").groupBy("quality", "toxic")
-    kept = {(good, toxic): share for good, toxic, share in rows_of(judged.agg(F.expr("avg(int(keep))")))}
+    shares = rows_of(judged.agg(F.expr("avg(int(keep))")))
+    kept = {(good, toxic): share for good, toxic, share in shares}
     assert kept.pop((1, 0)) > 0.98
     assert max(kept.values()) < 0.05
 

@@ -40,7 +40,7 @@ def test_an_edit_of_a_long_text_encodes_only_its_surroundings(tokenizer, library
 def test_odd_documents_and_edits(spark, tokenizer, library):
     long_text = "word " * 200_000
     texts = [(1, None), (2, "ab"), (2, "cd"), (None, "e"), (None, "e"), (3, ""), (4, long_text)]
-    edits = [(1, 2, 1, 0, "y"), (1, 1, 9, 9, "xz"), (2, None, -5, None, "_"), (2, None, -5, None, "_")]
+    edits = [(1, 2, 1, 0, "y"), (1, 1, 9, 9, "xz"), *[(2, None, -5, None, "_")] * 2]
     edits += [(3, 1, None, 1, "no"), (None, 1, 0, 1, "no"), (9, 1, 0, 1, "no"), (4, 1, 0, 5, None)]
     counted = count_tokens(table(spark, texts), tokenizer)
     assert_extras_kept(counted)

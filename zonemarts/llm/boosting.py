@@ -63,7 +63,7 @@ class BoostedTrees:
 
 
 def _cut_points(values: np.ndarray) -> np.ndarray:
-    """Quantiles of the values, and of the distinct ones, so that rare values can be split off too."""
+    """Quantiles of the values, and of the distinct ones, so that rare values can be split off."""
     levels = np.linspace(0, 1, _BINS // 2)
     both = [np.quantile(some, levels, method="lower") for some in (values, np.unique(values))]
     return np.sort(np.concatenate(both))

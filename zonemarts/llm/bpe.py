@@ -75,7 +75,8 @@ class ByteBpe:
         """Read the JSON format of the ``tokenizers`` library, with its plain byte-level setup."""
         setup = json.loads(content)
         splitter = setup["pre_tokenizer"] or {}
-        if setup["normalizer"] or splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"]:
+        is_plain = splitter.get("type") == "ByteLevel" and not splitter["add_prefix_space"]
+        if setup["normalizer"] or not is_plain:
             raise ValueError("expected byte-level BPE without a normalizer or a prefix space")
         # Printable bytes stand for themselves, and the others for the code points from 256 on.
         printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}

@@ -111,13 +111,14 @@ def _placed_turns(conversations: DataFrame, count_tokens: Callable[[Column], Col
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
     header = F.concat(F.lit(TURN_START), escape(role), F.lit(TEXT_START))
     turns = (
-        conversations.select("conv_id", F.col("turn").cast("long"), role, text, header, escape(text))
+        conversations.select("conv_id", F.expr("bigint(turn)"), role, text, header, escape(text))
         .toDF("conv_id", "turn", "role", "text", "header", "body")
         .withColumn("tokens", count_tokens(F.col("body")).cast("long") + TOKENS_PER_TURN)
         .withColumn("chunk", F.expr(f"coalesce(turn >> {CHUNK_BITS}, {2**62})"))
     )
     piece = "struct(header, body, tokens, role = 'assistant' AS is_target)"
-    opening = F.expr(f"min((chunk, turn, role, IF(role = 'system', (text, {piece} AS p), NULL) AS s))")
+    if_system = f"IF(role = 'system', (text, {piece} AS piece), NULL) AS system"
+    opening = F.expr(f"min((chunk, turn, role, {if_system}))")
     # Only a conversation of several chunks has to look its first turn up.
     long_ones = turns.groupBy(F.col("conv_id").alias("long_id")).agg(
         opening.alias("opening"), F.expr("min(chunk) < max(chunk) AS is_long")
@@ -126,13 +127,13 @@ def _placed_turns(conversations: DataFrame, count_tokens: Callable[[Column], Col
         with_offsets(turns, "conv_id", "chunk", ["turn", "role", "text"], "tokens")
         .withColumn("chunk_opening", opening.over(Window.partitionBy("conv_id", "chunk")))
         .join(materialize(long_ones.where("is_long")), F.expr("conv_id <=> long_id"), "left")
-        .selectExpr("conv_id", "offset", "tokens", piece, "coalesce(opening, chunk_opening).s.p")
-        .toDF("conv_id", "start", "tokens", "piece", "system")
+        .withColumn("system", F.expr("coalesce(opening, chunk_opening).system.piece"))
+        .selectExpr("conv_id", "offset AS start", "tokens", f"{piece} AS piece", "system")
     )
 
 
 def _windows(cells: DataFrame) -> DataFrame:
-    """``conv_id, first_token, repeated, fresh``. A cell's last turn goes alone if it doesn't fit."""
+    """``conv_id, first_token, repeated, fresh``. A cell's last turn goes alone if too long."""
     system_tokens = "coalesce(system.tokens, 0)"
     needed = "element_at(own, -1).start + element_at(own, -1).tokens"
     fits = f"size(own) = 1 OR {needed} - greatest(own[0].start, {system_tokens}) <= room"

@@ -32,8 +32,8 @@ KINDS = {
 HINTS = {
     "content": "article articlebody body content entry main post prose story text",
     "header": "banner head header masthead top",
-    "menu": "breadcrumb breadcrumbs crumbs menu menubar nav navbar navigation pager pagination skip "
-    "toolbar topbar topnav",
+    "menu": "breadcrumb breadcrumbs crumbs menu menubar nav navbar navigation pager pagination "
+    "skip toolbar topbar topnav",
     "footer": "bottom colophon contentinfo copyright foot footer legal",
     "sidebar": "aside complementary popular rail recommended related side sidebar teaser trending "
     "widget widgets",
@@ -41,8 +41,8 @@ HINTS = {
     "sponsor sponsored",
     "comments": "comment commentlist comments discussion disqus feedback replies reply respond "
     "responses",
-    "notice": "alert alertdialog consent cookie cookies dialog disclaimer gdpr modal notice overlay "
-    "paywall popup",
+    "notice": "alert alertdialog consent cookie cookies dialog disclaimer gdpr modal notice "
+    "overlay paywall popup",
     "tools": "byline login meta newsletter search share sharing signup social subscribe tags",
 }
 KIND = {name: number for number, name in enumerate(KINDS)}

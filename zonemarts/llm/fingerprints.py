@@ -60,7 +60,8 @@ def fingerprint(
         lane -> transform(array{THINNINGS}, by -> filter(lane, t -> shiftright(t, 32) & by - 1 = 0))
     ))"""
     whole = "hex(IF(size(terms) = 0, text_hash, xxhash64(terms)))"
-    parts = f"transform({subsets}, s -> IF(size(s) = 0, '', hex(shiftrightunsigned(xxhash64(s), 32))))"
+    short_hash = "hex(shiftrightunsigned(xxhash64(subset), 32))"
+    parts = f"transform({subsets}, subset -> IF(size(subset) = 0, '', {short_hash}))"
     signed = terms.selectExpr(*slots, f"lower(concat_ws('-', {whole}, {parts}))")
     return signed.toDF(*keys, "fingerprint")
 

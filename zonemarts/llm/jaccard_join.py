@@ -136,7 +136,8 @@ def _guests(sets: DataFrame, homes: DataFrame, min_percent: int) -> DataFrame:
             F.expr("max(size) AS most_size"),
         )
     )
-    placed = sets.join(lookup_table(homes.join(regions, "pivot").select("set_key", "region")), "set_key")
+    addresses = lookup_table(homes.join(regions, "pivot").select("set_key", "region"))
+    placed = sets.join(addresses, "set_key")
     visits = (
         _later_regions_touched(placed, min_percent)
         .join(regions, "region")

@@ -39,12 +39,13 @@ class LineMatching:
     band_rows: int = 3
 
     def __post_init__(self) -> None:
-        if min(vars(self).values()) < 1 or self.min_percent > 100 or self.bands * self.band_rows > 63:
-            raise ValueError("settings must be positive, with at most 100 percent and 63 rows in all")
+        n_rows = self.bands * self.band_rows
+        if min(vars(self).values()) < 1 or self.min_percent > 100 or n_rows > 63:
+            raise ValueError("settings must be positive, with at most 100 percent and 63 rows")
 
 
 def dedup_lines(documents: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
-    """The documents with repeated lines cut from ``text``, and the number of those as ``n_removed``.
+    """The documents with repeated lines cut from ``text``, and their number as ``n_removed``.
 
     Of each component of matching lines the first occurrence stays, by ``doc_id`` (null last) and
     position; ties between equal ids go by a hash of the text. Lines end at a line feed and are

@@ -150,14 +150,24 @@ def _features(forest: Forest, tree: _Tree) -> np.ndarray:
     # The block that a text is in, and the nearest box around it that holds more than that block.
     block = tree.nearest(~is_a("text"))
     box = tree.nearest(n_texts > 1)[parents[block]]
-    rows = [is_a(name) for name in KIND] + [has(name) for name in HINT]
-    rows += [depth, stops / (chars + 1), n_articles[roots], n_titles[roots], n_content[roots]]
-    rows += [tree.total_before(is_a("title")), tree.total_before(plain * is_a("text")) / (plain[roots] + 1)]
-    rows += [n_siblings[block], n_paragraphs[block], tree.total_of_siblings(is_a("title"))[block]]
-    rows += [tree.total_above(is_a("article")), tree.total_above(is_clutter & (n_titles + n_articles == 0))]
-    rows += [chars[block] / (chars[box] + 1), depth - depth[tree.nearest(n_titles > 0)]]
-    for node in (block, box, tree.nearest(n_texts < n_texts[parents])[parents[box]]):
-        rows += [kinds[node], chars[node], share[node], link_density[node], density[node], n_titles[node]]
+    outer_box = tree.nearest(n_texts < n_texts[parents])[parents[box]]
+    own_markup = [is_a(name) for name in KIND] + [has(name) for name in HINT]
+    on_the_page = [n_articles[roots], n_titles[roots], n_content[roots]]
+    place = [
+        tree.total_before(is_a("title")),
+        tree.total_before(plain * is_a("text")) / (plain[roots] + 1),
+    ]
+    siblings = [n_siblings, n_paragraphs, tree.total_of_siblings(is_a("title"))]
+    ancestors = [
+        tree.total_above(is_a("article")),
+        tree.total_above(is_clutter & (n_titles + n_articles == 0)),
+        chars[block] / (chars[box] + 1),
+        depth - depth[tree.nearest(n_titles > 0)],
+    ]
+    rows = [*own_markup, depth, stops / (chars + 1), *on_the_page, *place]
+    rows += [*(counts[block] for counts in siblings), *ancestors]
+    for node in (block, box, outer_box):
+        rows += [fact[node] for fact in (kinds, chars, share, link_density, density, n_titles)]
     for is_marked in (is_clutter, is_header, is_content):
         node = tree.nearest(is_marked)
         facts = (depth - depth[node], share[node], n_titles[node], n_content[node])

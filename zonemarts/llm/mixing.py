@@ -64,7 +64,9 @@ def in_mixture_order(
     return unpack(_scheduled(documents, weights, schedule).orderBy("position"))
 
 
-def _scheduled(documents: DataFrame, weights: Mapping[Source, float], schedule: Schedule) -> DataFrame:
+def _scheduled(
+    documents: DataFrame, weights: Mapping[Source, float], schedule: Schedule
+) -> DataFrame:
     block_rows, dry_share, seed = schedule
     if block_rows < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("blocks need a row, and weights must be finite and not negative")
@@ -102,7 +104,7 @@ def _scheduled(documents: DataFrame, weights: Mapping[Source, float], schedule:
 
 
 def pfair_cycle(shares: list[int]) -> list[list[int]]:
-    """Each source's slots in a cycle of ``sum(shares)``. Equal deadlines go to the earlier source."""
+    """Each source's slots in a cycle of ``sum(shares)``. Ties go to the earlier source."""
     cycle = sum(shares)
     slots: list[list[int]] = [[] for _ in shares]
     waiting = [(0, source) for source in range(len(shares))]

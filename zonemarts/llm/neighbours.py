@@ -74,7 +74,8 @@ def search(index: DataFrame, queries: DataFrame, count: int = 20, beam: int = 12
     """
 
     def search_shard(points: pa.Table, block: pa.Table) -> pa.Table:
-        found = _nearest_in_shard(points, block, count, max(beam, count + 1)) if points and block else []
+        width = max(beam, count + 1)
+        found = _nearest_in_shard(points, block, count, width) if points and block else []
         return pa.Table.from_batches(found, _FOUND)
 
     blocks, n_blocks = _in_parts(queries, "block", QUERY_BLOCK_ROWS)
@@ -100,7 +101,8 @@ def _in_parts(embeddings: DataFrame, name: str, part_rows: int) -> tuple[DataFra
         embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
         .where("vec_id IS NOT NULL AND forall(embedding, x -> abs(x) < double('inf'))")
         .where("exists(embedding, x -> x <> 0)")
-        .selectExpr("*", "size(embedding) AS length", f"pmod(xxhash64(vec_id), {n_parts}) AS {name}")
+        .selectExpr("*", "size(embedding) AS length")
+        .withColumn(name, F.pmod(F.xxhash64("vec_id"), n_parts))
     )
     return rows, n_parts
 
@@ -129,7 +131,7 @@ def _nearest_in_shard(
         asker, place = np.nonzero(beams[start : start + _SCORED_AT_ONCE] >= 0)
         asker, point = asker + start, beams[asker + start, place]
         scores = sum(own[asker] * other[point] for own, other in zip(queries.T, vectors.T))
-        # Of the ids that hold one vector, only the lowest can rank, even if the query is among them.
+        # Of the ids that hold one vector, only the lowest can rank; the query may be among them.
         copies = np.minimum(np.diff(first_holders)[point], count + 1)
         finding = np.repeat(np.arange(len(point)), copies)
         ids = holder_ids[first_holders[point[finding]] + _places_in_runs(finding)]

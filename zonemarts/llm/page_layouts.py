@@ -14,6 +14,11 @@ from zonemarts.llm.dom import HINTS
 
 # Class names that say nothing about an element's purpose.
 _NEUTRAL_NAMES = "block box col container grid inner item panel row wrap wrapper x1".split()
+# How often a layout uses a semantic tag, and how often a telling name.
+_STYLES = [(1, 0.9), (1, 0.5), (0.5, 0.8), (0, 1), (0, 0)]
+_LINK = '<a href="#">{}</a>'
+_SITE_NAMES = ["<h1>{}</h1>", f"<h1>{_LINK}</h1>", "<div>{}</div>", "<p>{}</p>", "{}"]
+_MISLEADING_WRAPPERS = ['<form id="page">{}</form>', '<div class="has-sidebar">{}</div>']
 
 
 def labelled_pages(count: int, seed: int = 0) -> Iterator[tuple[str, str]]:
@@ -25,7 +30,7 @@ def labelled_pages(count: int, seed: int = 0) -> Iterator[tuple[str, str]]:
 class _Layout:
     def __init__(self, draw: random.Random) -> None:
         self._draw, self._pick, self._count = draw, draw.choice, draw.randint
-        self._tag_rate, self._name_rate = self._pick([(1, 0.9), (1, 0.5), (0.5, 0.8), (0, 1), (0, 0)])
+        self._tag_rate, self._name_rate = self._pick(_STYLES)
         self._longest_paragraph = self._pick([6, 30, 100, 100, 200])
         self._blocks: list[str] = []
 
@@ -39,14 +44,16 @@ class _Layout:
         columns = [column, self._some(0.5, self._sidebar), self._some(0.15, self._menu)]
         self._draw.shuffle(columns)
         if not self._tag_rate and self._chance(0.3):
-            middle = f"<table><tr>{''.join(f'<td>{one}</td>' for one in columns if one)}</tr></table>"
+            cells = "".join(f"<td>{one}</td>" for one in columns if one)
+            middle = f"<table><tr>{cells}</tr></table>"
         else:
             middle = self._wrapped("".join(columns))
-        top = self._some(0.55, self._masthead, self._menu) + self._some(0.3, self._notice, self._advert)
+        top = self._some(0.55, self._masthead, self._menu)
+        top += self._some(0.3, self._notice, self._advert)
         bottom = self._some(0.15, self._comments, self._notice) + self._some(0.85, self._footer)
         body = self._wrapped(top + middle + bottom)
         if self._chance(0.08):
-            body = self._pick(['<form id="page">{}</form>', '<div class="has-sidebar">{}</div>']).format(body)
+            body = self._pick(_MISLEADING_WRAPPERS).format(body)
         return f"<html><body>{body}</body></html>", "\n\n".join(self._blocks)
 
     def _article(self) -> str:
@@ -59,7 +66,8 @@ class _Layout:
         for _ in range(self._pick([1, 1, 2, 3, 4, 6, 9, 14, 30])):
             parts.append(self._article_part())
             if self._name_rate:
-                parts.append(self._some(0.025, self._advert, self._tools, self._sidebar, self._notice))
+                intruders = (self._advert, self._tools, self._sidebar, self._notice)
+                parts.append(self._some(0.025, *intruders))
         body = self._box("content", "".join(parts)) if self._chance(0.3) else "".join(parts)
         extras = self._some(0.12 * self._name_rate, self._comments, self._footer, self._tools)
         if self._chance(0.1):
@@ -67,7 +75,7 @@ class _Layout:
         return self._box("content", title + body + extras, "article")
 
     def _article_part(self) -> str:
-        kind = self._pick(["p"] * 16 + ["h2", "h3", "pre", "div", "ul", "table", "quote", "section"])
+        kind = self._pick(["p"] * 16 + "h2 h3 pre div ul table quote section".split())
         if kind == "ul":
             return f"<ul>{self._times(1, 6, lambda: f'<li>{self._main(15)}</li>')}</ul>"
         if kind == "table":
@@ -88,8 +96,8 @@ class _Layout:
         return " ".join(words)
 
     def _masthead(self) -> str:
-        name = self._pick(["<h1>{}</h1>", '<h1><a href="/">{}</a></h1>', "<div>{}</div>", "<p>{}</p>", "{}"])
-        inside = name.format(self._words(1, 4)) + self._some(0.4, self._line, self._menu, self._tools)
+        inside = self._pick(_SITE_NAMES).format(self._words(1, 4))
+        inside += self._some(0.4, self._line, self._menu, self._tools)
         return self._box("header", inside, "header")
 
     def _menu(self) -> str:
@@ -107,22 +115,24 @@ class _Layout:
         tag, longest = self._pick(["div", "div", "li", "article"]), self._pick([20, 60, 150])
 
         def comment() -> str:
-            author = self._pick(['<a href="#">{}</a>', "<b>{}</b>", "<div>{}</div>", "<h4>{}</h4>", ""])
+            author = self._pick([_LINK, "<b>{}</b>", "<div>{}</div>", "<h4>{}</h4>", ""])
             inside = f"{author.format(self._words(1, 3))}<p>{self._words(3, longest)}</p>"
             return self._box(self._pick(["comments", "comments", "content", None]), inside, tag)
 
-        inside = self._some(0.7, self._heading) + self._times(1, 6, comment) + self._some(0.3, self._form)
+        inside = self._some(0.7, self._heading) + self._times(1, 6, comment)
+        inside += self._some(0.3, self._form)
         return self._box("comments", inside, "section", needs_name=True)
 
     def _advert(self) -> str:
-        inside = self._pick([self._words(1, 25), self._line(), f'<a href="#">{self._words(2, 12)}</a>'])
+        inside = self._pick([self._words(1, 25), self._line(), _LINK.format(self._words(2, 12))])
         return self._box("advert", inside, needs_name=True)
 
     def _notice(self) -> str:
         if self._chance(0.15):
             return f"<{(tag := self._pick(['div', 'p']))} hidden>{self._words(2, 60)}</{tag}>"
-        button = self._pick(["<button>{}</button>", '<a href="#">{}</a>', ""]).format(self._words(1, 2))
-        return self._box("notice", self._pick([self._line(), self._words(5, 40)]) + button, needs_name=True)
+        button = self._pick(["<button>{}</button>", _LINK, ""]).format(self._words(1, 2))
+        inside = self._pick([self._line(), self._words(5, 40)]) + button
+        return self._box("notice", inside, needs_name=True)
 
     def _tools(self) -> str:
         if self._chance(0.4):
@@ -135,7 +145,8 @@ class _Layout:
         return f"<form>{label}<input><button>{self._words(1, 2)}</button></form>"
 
     def _footer(self) -> str:
-        inside = self._pick([self._words(2, 25), self._line()]) + self._some(0.35, self._menu, self._line)
+        inside = self._pick([self._words(2, 25), self._line()])
+        inside += self._some(0.35, self._menu, self._line)
         return self._box("footer", inside, "footer")
 
     def _links(self, most_words: int) -> str:
@@ -149,10 +160,14 @@ class _Layout:
     def _line(self) -> str:
         return f"<p>{self._words(3, self._pick([12, 30, 60]))}</p>"
 
-    def _box(self, hint: str | None, inside: str, tag: str = "div", needs_name: bool = False) -> str:
+    def _box(
+        self, hint: str | None, inside: str, tag: str = "div", needs_name: bool = False
+    ) -> str:
         """An element that shows its purpose by its tag and name as often as this layout does."""
         tag = tag if self._chance(self._tag_rate) else "div"
-        name_rate = bool(self._name_rate) if needs_name else self._name_rate * (1 if tag == "div" else 0.4)
+        name_rate = self._name_rate * (1 if tag == "div" else 0.4)
+        if needs_name and name_rate:
+            name_rate = 1
         names = self._draw.sample(_NEUTRAL_NAMES, self._count(0, 1))
         if hint and self._chance(name_rate):
             names.append(self._pick(HINTS[hint].split()))
@@ -166,7 +181,8 @@ class _Layout:
 
     def _words(self, least: int, most: int, letter: str = "z") -> str:
         forms = [letter * size + mark for size in (2, 4, 6, 8) for mark in [""] * 10 + [".", ","]]
-        return " ".join(self._draw.choices(forms, k=self._count(least, most))) + self._pick(["", "."])
+        words = self._draw.choices(forms, k=self._count(least, most))
+        return " ".join(words) + self._pick(["", "."])
 
     def _some(self, rate: float, *makers) -> str:
         chosen = [make for make in makers if self._chance(rate)]

@@ -57,9 +57,11 @@ def train_quality_model(
         words = np.split(found.words.astype(np.int32), found.n_distinct.cumsum()[:-1])
         return [list(found.shapes), words, found.family]
 
-    texts = documents.select("doc_id", "text").join(broadcast_if_small(sample, max_labels), "doc_id")
+    sample = broadcast_if_small(sample, max_labels)
+    texts = documents.select("doc_id", "text").join(sample, "doc_id")
+    schema = "shapes array<double>, words array<int>, family long"
     described = (
-        replace_column(texts, "text", compute, "shapes array<double>, words array<int>, family long")
+        replace_column(texts, "text", compute, schema)
         .groupBy("family")
         .agg(F.expr("min((doc_id, shapes, words, labels)) AS first"))
         .select("family", "first.*")
@@ -129,7 +131,9 @@ def drop_rejected(documents: DataFrame, scores: DataFrame) -> DataFrame:
     return unpack(pack(documents, doc_key=document_key()).join(rejected, "doc_key", "left_anti"))
 
 
-def _text_scores(documents: DataFrame, model: QualityModel, host: Column, path: Column) -> DataFrame:
+def _text_scores(
+    documents: DataFrame, model: QualityModel, host: Column, path: Column
+) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(list(model.faults.values()))
 
     def compute(texts: pa.Array) -> list[np.ndarray]:
@@ -147,7 +151,9 @@ def _text_scores(documents: DataFrame, model: QualityModel, host: Column, path:
 def _site_priors(scored: DataFrame) -> tuple[DataFrame, Column, Column]:
     """The sums per host and path, and both posteriors for a document that is joined with them."""
     paths, n_paths = materialize_counted(
-        scored.groupBy("host", "path").agg(F.expr("count(*) AS n"), F.expr("sum(text_score) AS good"))
+        scored.groupBy("host", "path").agg(
+            F.expr("count(*) AS n"), F.expr("sum(text_score) AS good")
+        )
     )
     hosts = materialize(
         paths.groupBy("host").agg(F.expr("sum(n) AS n"), F.expr("sum(good) AS good"))
@@ -160,7 +166,8 @@ def _site_priors(scored: DataFrame) -> tuple[DataFrame, Column, Column]:
             F.col("host_n") - n + host_strength
         )
 
-    sites = paths.join(broadcast_if_small(hosts.toDF("host", "host_n", "host_good"), n_paths), "host")
+    hosts = broadcast_if_small(hosts.toDF("host", "host_n", "host_good"), n_paths)
+    sites = paths.join(hosts, "host")
     sites = sites.withColumn("expected", host_without(F.col("good"), F.col("n")))
     path_strength = _prior_strength(sites)
     own_good, own_n = F.col("text_score"), F.expr("int(text_score > 0)")

@@ -27,7 +27,8 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids, and of the text that they decode to."""
     tokenizer = tokenization.load_tokenizer(spark)
     texts = tables.documents(spark, folder).select("doc_id", "text")
-    encoded = tokenization.encode(texts, tokenizer).withColumn("ids_sha256", F.sha2("token_ids", 256))
+    encoded = tokenization.encode(texts, tokenizer)
+    encoded = encoded.withColumn("ids_sha256", F.sha2("token_ids", 256))
     return tokenization.decode(encoded, tokenizer).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256")
     )

@@ -48,7 +48,7 @@ def linkable_sets(texts: DataFrame, members: DataFrame, width: int, min_percent:
     ``texts`` has ``doc_key, text``, and ``members`` is what ``identify_sets`` made of it. Similar
     sets probably agree on one of their ``bands``, which are pairs of MinHash values.
     """
-    sets = members.where("size > 0").groupBy("set_key", "size").agg(F.min("doc_key").alias("doc_key"))
+    sets = members.where("size > 0").groupBy("set_key", "size").agg(F.expr("min(doc_key) doc_key"))
     n_shingles = members.agg(F.sum("size")).first()[0] or 0
     n_buckets = max(math.ceil(n_shingles / BLOCK_SHINGLES), MIN_BUCKETS)
     linkable = (

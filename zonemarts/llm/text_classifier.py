@@ -96,12 +96,14 @@ class FaultModel:
         n_known, n_faulty = (np.bincount(texts.words, w, 2**WORD_BITS) for w in (known, faulty))
         rate = labels[is_known].mean()
         # A text's own label is left out of its words' counts, as it will be for new texts.
-        held_out = _marker_chances(n_faulty[texts.words] - faulty, n_known[texts.words] - known, rate)
+        others = (n_faulty[texts.words] - faulty, n_known[texts.words] - known)
+        held_out = _marker_chances(*others, rate)
         features = texts.with_markers(held_out)[is_known]
         knots = np.quantile(features, (*_KNOT_QUANTILES, 1.0), axis=0)
         scales = np.maximum(features.std(axis=0), 0.05)
         weights = _logistic_weights(_design(features, knots, scales), labels[is_known])
-        return cls(_marker_chances(n_faulty, n_known, rate).astype(np.float32), knots, scales, weights)
+        marker_chances = _marker_chances(n_faulty, n_known, rate).astype(np.float32)
+        return cls(marker_chances, knots, scales, weights)
 
     def chances(self, texts: TextFeatures) -> np.ndarray:
         features = texts.with_markers(self.marker_chances[texts.words].astype(float))

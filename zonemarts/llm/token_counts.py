@@ -2,7 +2,7 @@
 
 A document is cut into segments of whole pre-tokens, at places where the two adjacent characters
 alone prove that one pre-token ends. Segments thus encode independently. A tree over them holds the
-characters and tokens of each subtree, so an edit costs its own segments and their paths to the root.
+characters and tokens of each subtree, so an edit costs its segments and their paths to the root.
 """
 
 from __future__ import annotations
@@ -82,7 +82,8 @@ def _edited_rows(rows: Iterable[dict], segmenter: Segmenter) -> Iterator[dict]:
             documents: list[CountedText] = []
             for row in group:
                 if row["start"] is None:
-                    documents.append(CountedText(row["text"], row["tree_chars"], row["tree_tokens"]))
+                    stored = (row["text"], row["tree_chars"], row["tree_tokens"])
+                    documents.append(CountedText(*stored))
                     continue
                 for document in documents:
                     document.edit(row["start"], row["length"] or 0, row["text"] or "", segmenter)
@@ -101,7 +102,7 @@ def _in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBa
 
 
 class Segmenter:
-    """Cuts text where white space begins, or where letters and digits end, but in no special token."""
+    """Cuts text where white space begins or letters and digits end, but in no special token."""
 
     def __init__(self, bpe: ByteBpe) -> None:
         inside_specials = "".join(
@@ -125,7 +126,7 @@ class Segmenter:
 
 @dataclass
 class CountedText:
-    """A text and its segment tree: node 1 is the root, and node n has the children 2n and 2n + 1."""
+    """A text and its segment tree: node 1 is the root, and n has the children 2n and 2n + 1."""
 
     text: str
     chars: list[int]

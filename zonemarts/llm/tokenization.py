@@ -36,7 +36,7 @@ def encode(documents: DataFrame, tokenizer: Broadcast[ByteBpe]) -> DataFrame:
 
 
 def decode(encoded: DataFrame, tokenizer: Broadcast[ByteBpe]) -> DataFrame:
-    """Replace ``token_ids`` by their ``text``, which is empty for null. Rows are as in ``encode``."""
+    """Replace ``token_ids`` by their ``text``, empty for null. Rows are as in ``encode``."""
 
     def compute(ids: pa.Array) -> list[list]:
         return [[tokenizer.value.decode(packed or b"") for packed in ids.to_pylist()]]

@@ -1,8 +1,8 @@
 """A robust-pruned directed graph over the vectors of one shard, and beam search on it.
 
 The graph joins near points after an inversion in the unit sphere, which leaves vectors of equal
-length as they are. Long vectors, which win most searches by inner product, move to the centre and so
-become well connected. A graph is a matrix of neighbours, one row per point; a point with fewer
+length as they are. Long vectors, which win most searches by inner product, move to the centre and
+so become well connected. A graph is a matrix of neighbours, one row per point; a point with fewer
 neighbours fills its row with itself.
 """
 
@@ -19,7 +19,7 @@ _ENTRY_POINTS = 32
 # Vectors shorter than this share of the longest are linked as if they had that length.
 _SHORTEST = 1e-6
 
-# A beam entry holds the distance's bits, the point, and whether it was expanded, in one sortable word.
+# A beam entry is one sortable word: the distance's bits, the point, and whether it was expanded.
 _EMPTY = np.int64(0x7F800000 << 32 | 1)
 
 

@@ -6,6 +6,8 @@ last return the columns that they were given. Odd rows are treated as the stage'
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from zonemarts.llm.line_dedup import drop_repeated_lines
 from zonemarts.llm.mixing import in_mixture_order, tempered_weights
 from zonemarts.llm.quality import drop_rejected
 from zonemarts.llm.queries import score_documents
+from zonemarts.session import build_session
 from zonemarts.sources.scratch import LoopState, scratch_scope
 
 
@@ -59,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch_scope(spark):
             docs = stored.advance(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Make a tokenized training mixture.")
+    parser.add_argument("folder", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("out", help="a new Parquet folder for the result")
+    args = parser.parse_args()
+    with build_session("corpus pipeline") as spark:
+        run(spark, args.folder).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()

@@ -74,7 +74,8 @@ def test_core_numbers_match_peeling(snapshot, everything_is_hot):
 
 def test_core_numbers_when_most_nodes_settle_long_before_a_chain(snapshot, everything_is_hot):
     clique, ring, tail = range(20), [19, 20, 21, 22, 19], range(22, 27)
-    pairs = [*itertools.combinations(clique, 2), *itertools.pairwise(ring), *itertools.pairwise(tail)]
+    pairs = list(itertools.combinations(clique, 2))
+    pairs += [*itertools.pairwise(ring), *itertools.pairwise(tail)]
     events = snapshot([row for pair in pairs for row in conversation(*pair)]).events
     cores = network.contact_cores(events)
     assert_rows(cores.select(cores.columns[::2]), enumerate([19] * 20 + [2] * 3 + [1] * 4))

@@ -126,7 +126,7 @@ def test_an_empty_log_gives_an_empty_mart_of_the_declared_types(spark, build, ma
 def test_of_simultaneous_events_the_most_central_counts_with_its_sender(snapshot):
     log = [message(1, at(1), north_of(ALDER, 2)), message(2, at(1), north_of(BIRCH, 1))]
     log += [message(sender, at(2), BIRCH) for sender in (None, 3, 2)]
-    log += [message(4, at(8), BIRCH), event("reaction", at(1), BIRCH), event("reaction", at(1), BIRCH)]
+    log += [message(4, at(8), BIRCH), *[event("reaction", at(1), BIRCH)] * 2]
     data = snapshot(log)
     expected = [
         (day(1), day(0), "Birch", 3, 2, 1, 1, None, None, 2, 1),

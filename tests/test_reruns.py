@@ -105,7 +105,7 @@ def test_late_messages_split_and_replace_periods(spark, snapshot, tmp_path):
     assert_rows(merge(20), [*split, (2, at(1), None, "Alder"), (3, at(1), None, "Alder")])
 
 
-def test_late_deliveries_reach_both_tables_also_after_a_stop(spark, snapshot, tmp_path, monkeypatch):
+def test_late_deliveries_reach_both_tables_after_a_stop(spark, snapshot, tmp_path, monkeypatch):
     def tables():
         return (
             incremental.ZoneCountTable(spark, f"{tmp_path}/counts"),

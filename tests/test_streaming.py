@@ -118,7 +118,7 @@ def test_a_small_batch_touches_one_part_of_each_history(
     for path, old_files in zip(histories, before):
         assert old_files.items() <= files_in(path).items()
         stored, opened = (
-            {name.split("part=")[1].split("/")[0] for name in names if f"{path}/batch=0/part" in name}
+            {name.split("/")[-2] for name in names if f"{path}/batch=0/part=" in name}
             for names in (old_files, read)
         )
         assert len(stored) > 8 and len(opened) == 1

@@ -27,7 +27,7 @@ def tag_events(events: DataFrame, cities: CityIndex) -> DataFrame:
 
 
 def city_distances(events: DataFrame, cities: CityIndex) -> DataFrame:
-    """Each located event with its distance to every city. ``CityIndex.within`` gives the near ones."""
+    """Each located event with its distance to every city; see ``CityIndex.within`` for fewer."""
     fields = {"city_id": "id", "city": "city", "city_lat": "lat_geo", "city_lon": "lon_geo"}
     pairs = cities.describe(cities.for_each(located(events)), **fields)
     distance = haversine_km("lat", "lon", "city_lat", "city_lon").alias("distance_km")

@@ -195,7 +195,7 @@ def _build_parser() -> argparse.ArgumentParser:
     analyse = add("analyse", _analyse, "run-date", "depth", "events", "out")
     stream = add("stream", _stream, "inbox", "out")
     ending = stream.add_mutually_exclusive_group()
-    ending.add_argument("--finish", action="store_true", help="city_arrivals: the input is complete")
+    ending.add_argument("--finish", action="store_true", help="city_arrivals: no more will come")
     ending.add_argument("--every", help="keep running, with a batch every so often: '5 minutes'")
     for command, names in (
         (analyse, catalog.EVENT_ANALYSES | catalog.EVENT_PREDICTIONS | _NEED_CITIES["analyse"]),

@@ -239,15 +239,17 @@ def pair_hops(pairs: DataFrame, edges: DataFrame, max_hops: int) -> DataFrame:
 
     The two ends meet in the middle: each lists once who is within one and two hops of it, and the
     lists are intersected. An end next to a hub would have too long a list, so its pairs are
-    answered step by step instead, like all for more than four hops. ``edges`` are stored and two-way.
+    answered step by step, as all are for more than four hops. ``edges`` are stored and two-way.
     """
     sizes, asked = materialize_all(degrees(edges), pairs.select(PAIR))
     if max_hops > 4:
         return _hops_step_by_step(asked, edges, sizes, max_hops)
     rings = _rings(asked.select(F.explode(F.array(PAIR)).alias("src")).distinct(), edges, sizes)
     hops = """CASE
-        WHEN array_contains(left_one, user_right) THEN 1 WHEN arrays_overlap(left_one, right_one) THEN 2
-        WHEN arrays_overlap(left_one, right_two) THEN 3 WHEN arrays_overlap(left_two, right_two) THEN 4
+        WHEN array_contains(left_one, user_right) THEN 1
+        WHEN arrays_overlap(left_one, right_one) THEN 2
+        WHEN arrays_overlap(left_one, right_two) THEN 3
+        WHEN arrays_overlap(left_two, right_two) THEN 4
     END AS hops"""
     met = materialize(
         asked.join(rings.toDF("user_left", "left_one", "left_two"), "user_left")

@@ -165,7 +165,8 @@ def _patches(points: DataFrame, km: float, focus: str | None) -> DataFrame:
             F.expr("sort_array(collect_list(struct(spot, x, y, z))) AS points"),
             F.expr(f"bool_or({focus or 'true'}) AS in_focus"),
         )
-        .selectExpr("*", box("points"), f"transform({slices}, s -> (s AS points, {box('s')})) pieces")
+        .withColumn("pieces", F.expr(f"transform({slices}, s -> (s AS points, {box('s')}))"))
+        .selectExpr("*", box("points"))
         .drop("points")
     )
 
@@ -173,7 +174,8 @@ def _patches(points: DataFrame, km: float, focus: str | None) -> DataFrame:
 def _boxes_within(one: str, other: str, km: float) -> Column:
     """Whether two boxes of unit vectors can hold points that are under ``km`` apart."""
     gaps = (
-        f"greatest({one}.min_{a} - {other}.max_{a}, {other}.min_{a} - {one}.max_{a}, 0)" for a in AXES
+        f"greatest({one}.min_{a} - {other}.max_{a}, {other}.min_{a} - {one}.max_{a}, 0)"
+        for a in AXES
     )
     return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps)) < km_to_chord(km)
 

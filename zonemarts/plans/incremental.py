@@ -117,7 +117,7 @@ class ZoneCountTable(LogFollower):
         self.table = VersionedTable(spark, f"{path}/counts", self.SCHEMA)
 
     def apply(self, events: DataFrame, cities: CityIndex, batch: int) -> None:
-        """``events_after`` is the current count, and ``events_before`` the one before this batch."""
+        """``events_after`` is the current count, ``events_before`` the one before this batch."""
         added = cities.named(zone_events(events, cities).groupBy(*ZONE_WEEK, "event_type").count())
         stored = self.table.read().selectExpr(*self.KEY, "events_after AS old", "0L AS new")
         counts = (

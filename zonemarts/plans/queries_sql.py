@@ -107,7 +107,8 @@ ZONE_EVENTS_INSTANT = statement(
 ZONE_STATISTICS_INSTANT = statement(f"""
 WITH instants AS (
     FROM zone_rows QUALIFY row_number() OVER (
-        PARTITION BY event_type, datetime ORDER BY rounded_km, city_id, message_from NULLS LAST) = 1)
+        PARTITION BY event_type, datetime
+        ORDER BY rounded_km, city_id, message_from NULLS LAST) = 1)
 {_zone_mart("instants")}
 """)
 

@@ -43,7 +43,7 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def typed_event() -> Column:
-    """An ``event`` whose ids and time are text, in the log's types; null where one doesn't convert."""
+    """An ``event`` of text fields in the log's types; a field that doesn't convert is null."""
     ids = [parse_digits(F.trim(f"event.{name}")).alias(name) for name in ID_FIELDS]
     return F.struct(*ids, parse_time(F.trim("event.datetime")).alias("datetime"), "event.message")
 

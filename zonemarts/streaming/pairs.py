@@ -124,7 +124,7 @@ class FriendRecommendations(StreamJob):
         changed = materialize(their_points.join(channels, "user_id", "left_semi").union(points))
         regions = self._REGIONS.cells_in_reach(changed, self.km)
         around = self._places.read(batch, parts_of(regions, bucket_of("cell", self._buckets)))
-        unchanged = around.join(channels, "user_id", "left_anti").selectExpr("*", "false AS changed")
+        unchanged = around.join(channels, "user_id", "left_anti").selectExpr("*", "false changed")
         all_points = unchanged.union(changed.selectExpr("*", "true"))
         nearby = materialize(points_around(all_points, "changed", self.km))
         users = nearby.select("user_id").distinct()

@@ -27,7 +27,7 @@ class BoostedTrees:
         cls,
         features: np.ndarray,
         labels: np.ndarray,
-        n_trees: int = 100,
+        n_trees: int = 160,
         depth: int = 6,
         learning_rate: float = 0.25,
         rows_per_tree: int = 16_000,

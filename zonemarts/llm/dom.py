@@ -104,6 +104,8 @@ class Forest:
                 self._add_text(" ")
             elif tag == "hr":
                 self._block += 1
+            elif tag == "a" and not is_end and "href" not in attributes.lower():
+                continue
             elif tag in _KIND_OF_TAG or tag in _INLINE or "-" in tag:
                 self._end(tag) if is_end else self._start(tag, _hints(attributes))
         while self._open:

@@ -20,7 +20,7 @@ from zonemarts.llm.boosting import BoostedTrees
 from zonemarts.llm.dom import HINT, KIND, Forest
 from zonemarts.llm.page_layouts import labelled_pages
 
-DEFAULT_TRAINING_PAGES = 1500
+DEFAULT_TRAINING_PAGES = 2500
 
 
 def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None) -> DataFrame:
@@ -29,7 +29,7 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None) -> Da
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by an empty line. Every row gives one row, from its whole page, however broken; the text
     is empty for null and for a page without an article. Other columns pass through, unless they
-    are named like a result.
+    are named like a result. An empty table stays empty.
     """
     model = model or default_extractor()
 
@@ -151,6 +151,7 @@ def _features(forest: Forest, tree: _Tree) -> np.ndarray:
     block = tree.nearest(~is_a("text"))
     box = tree.nearest(n_texts > 1)[parents[block]]
     outer_box = tree.nearest(n_texts < n_texts[parents])[parents[box]]
+    titled = tree.nearest(n_titles > 0)
     own_markup = [is_a(name) for name in KIND] + [has(name) for name in HINT]
     on_the_page = [n_articles[roots], n_titles[roots], n_content[roots]]
     place = [
@@ -162,7 +163,10 @@ def _features(forest: Forest, tree: _Tree) -> np.ndarray:
         tree.total_above(is_a("article")),
         tree.total_above(is_clutter & (n_titles + n_articles == 0)),
         chars[block] / (chars[box] + 1),
-        depth - depth[tree.nearest(n_titles > 0)],
+        depth - depth[titled],
+        tree.total(is_content & (n_titles > 0))[titled] - is_content[titled],
+        tree.total(is_a("title") * (n_paragraphs + 1))[titled],
+        np.bincount(parents, is_a("title"), len(kinds))[titled],
     ]
     rows = [*own_markup, depth, stops / (chars + 1), *on_the_page, *place]
     rows += [*(counts[block] for counts in siblings), *ancestors]

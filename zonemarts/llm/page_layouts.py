@@ -18,6 +18,7 @@ _NEUTRAL_NAMES = "block box col container grid inner item panel row wrap wrapper
 _STYLES = [(1, 0.9), (1, 0.5), (0.5, 0.8), (0, 1), (0, 0)]
 _LINK = '<a href="#">{}</a>'
 _SITE_NAMES = ["<h1>{}</h1>", f"<h1>{_LINK}</h1>", "<div>{}</div>", "<p>{}</p>", "{}"]
+_OTHER_PARAGRAPHS = ["<div>{}</div>", "<div><div><p>{}</p></div></div>"]
 _MISLEADING_WRAPPERS = ['<form id="page">{}</form>', '<div class="has-sidebar">{}</div>']
 
 
@@ -32,13 +33,14 @@ class _Layout:
         self._draw, self._pick, self._count = draw, draw.choice, draw.randint
         self._tag_rate, self._name_rate = self._pick(_STYLES)
         self._longest_paragraph = self._pick([6, 30, 100, 100, 200])
+        self._paragraph = self._pick(["<p>{}</p>"] * 8 + _OTHER_PARAGRAPHS)
         self._blocks: list[str] = []
 
     def page(self) -> tuple[str, str]:
         article = self._article()
         before = self._some(0.15, self._advert, self._menu, self._notice)
         after = self._some(0.3, self._advert, self._sidebar, self._comments, self._tools)
-        column = before + article + after
+        column = before + article + after + self._some(0.15, self._unmarked, self._teasers)
         if self._chance(0.6):
             column = self._box("content", column, "main")
         columns = [column, self._some(0.5, self._sidebar), self._some(0.15, self._menu)]
@@ -48,6 +50,8 @@ class _Layout:
             middle = f"<table><tr>{cells}</tr></table>"
         else:
             middle = self._wrapped("".join(columns))
+        if self._chance(0.1):
+            middle = self._pick(_MISLEADING_WRAPPERS).format(middle)
         top = self._some(0.55, self._masthead, self._menu)
         top += self._some(0.3, self._notice, self._advert)
         bottom = self._some(0.15, self._comments, self._notice) + self._some(0.85, self._footer)
@@ -72,10 +76,15 @@ class _Layout:
         extras = self._some(0.12 * self._name_rate, self._comments, self._footer, self._tools)
         if self._chance(0.1):
             return title + self._box("content", body + extras, "article")
+        if self._chance(0.05):
+            topic = self._pick(HINTS[self._pick(list(HINTS))].split())
+            return f'<article class="post topic-{topic}">{title}{body}{extras}</article>'
         return self._box("content", title + body + extras, "article")
 
     def _article_part(self) -> str:
         kind = self._pick(["p"] * 16 + "h2 h3 pre div ul table quote section".split())
+        if kind == "p":
+            return self._paragraph.format(self._main(self._longest_paragraph))
         if kind == "ul":
             return f"<ul>{self._times(1, 6, lambda: f'<li>{self._main(15)}</li>')}</ul>"
         if kind == "table":
@@ -105,12 +114,25 @@ class _Layout:
 
     def _sidebar(self) -> str:
         def widget() -> str:
-            teaser = f'<h3><a href="#">{self._words(3, 9)}</a></h3>{self._line()}'
-            inside = self._pick([self._links(8), self._line(), self._box(None, teaser, "article")])
+            inside = self._pick([self._links(8), self._line(), self._teaser()])
             return self._wrapped(self._some(0.6, self._heading) + inside)
 
         return self._box("sidebar", self._times(1, 3, widget), "aside")
 
+    def _teaser(self) -> str:
+        headline = _LINK.format(self._words(2, 9))
+        return self._box(None, f"<h3>{headline}</h3>{self._line()}", "article")
+
+    def _teasers(self) -> str:
+        return self._box(None, self._heading() + self._times(2, 5, self._teaser), "section")
+
+    def _unmarked(self) -> str:
+        """Comments or a sidebar that only their place beside the article gives away."""
+        rates, self._tag_rate, self._name_rate = (self._tag_rate, self._name_rate), 0, 0
+        box = self._pick([self._comments, self._sidebar])()
+        self._tag_rate, self._name_rate = rates
+        return box
+
     def _comments(self) -> str:
         tag, longest = self._pick(["div", "div", "li", "article"]), self._pick([20, 60, 150])
 
@@ -125,7 +147,8 @@ class _Layout:
 
     def _advert(self) -> str:
         inside = self._pick([self._words(1, 25), self._line(), _LINK.format(self._words(2, 12))])
-        return self._box("advert", inside, needs_name=True)
+        tag = "div" if "<p>" in inside else self._pick(["div", "div", "p"])
+        return self._box("advert", inside, tag, needs_name=True)
 
     def _notice(self) -> str:
         if self._chance(0.15):

@@ -7,9 +7,12 @@ from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import edited
+from tests.llm.corpus import assert_extras_kept, edited, prose, table
+
+COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def test_each_stage_takes_effect(spark, sample_dir, tmp_path, monkeypatch, tokenizer):
@@ -59,3 +62,32 @@ def test_each_stage_takes_effect(spark, sample_dir, tmp_path, monkeypatch, token
     assert all(abs(after[one] - len(mixed) * roots[one] / roots.total()) < 1.1 for one in roots)
     assert len(encoded) == len(mixed) < len(distinct)
     assert all(tokenizer.value.decode(row.token_ids) == mixed[row.doc_id].text for row in encoded)
+
+
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        ("quality", [None, 3, 3, 4]),
+        ("line_dedup", [None, 1, 2, 3, 3, 4]),
+        ("near_duplicates", [None, 1, 2, 3, 4]),
+        ("mixing", [None, 1, 2, 3, 3, 4]),
+        ("tokenize", [None, 1, 2, 3, 3, 4]),
+    ],
+)
+def test_a_stage_on_odd_rows(spark, tmp_path, stage, kept):
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(
+        f"{tmp_path}/labels.parquet"
+    )
+    texts = [(None, "no id"), (1, None), (2, ""), (3, "twice"), (3, "twice")]
+    texts += [(4, prose(random.Random(0), 50_000))]
+    docs = table(spark, [(*row, None, None, None) for row in texts], COLUMNS)
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, str(tmp_path))
+    assert_extras_kept(result)
+    assert Counter(row.doc_id for row in result.collect()) == Counter(kept)
+
+
+def test_no_documents(spark, tmp_path):
+    table(spark, [], COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = table(spark, [(1, 1, 0)], "doc_id long, quality int, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

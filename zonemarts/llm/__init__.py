@@ -1 +1,5 @@
-"""Preparing a text corpus for training: extraction, filtering, deduplication, mixing and tokens."""
+"""Preparing a text corpus for training: extraction, filtering, deduplication, mixing and tokens.
+
+Every operator takes texts whole, however long, and gives an empty result for an empty table. What
+it makes of nulls, ties, repeated rows and extra columns is said in its docstring.
+"""

@@ -50,7 +50,8 @@ def format_windows(
 
     The system turn is a first turn with the role ``system``. Turns are ordered by number (null
     last), then role and text; repeated rows are turns of their own. A null role or text is empty,
-    and a null ``conv_id`` is an id like any other. Other columns are dropped.
+    and a null ``conv_id`` is an id like any other. Other columns are dropped, and an empty table
+    gives no rows.
     """
     if max_tokens < 4 or history_tokens < 0:
         raise ValueError("the budget must be at least 4 tokens, and the history not negative")

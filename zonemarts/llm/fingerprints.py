@@ -43,7 +43,8 @@ def fingerprint(
 
     The first hash is the classic I-Match signature. A text without lexicon terms gets a hash of
     itself there, so that it matches only its copies. A null text counts as empty, and a null key is
-    a key like any other. Rows equal in keys and text give one row. Other columns are dropped.
+    a key like any other. Rows equal in keys and text give one row. Other columns are dropped,
+    and an empty table gives no rows.
     """
     slots = [f"key{index}" for index in range(len(keys))]
     texts = documents.select(*keys, F.coalesce("text", F.lit(""))).toDF(*slots, "text")

@@ -11,7 +11,7 @@ from zonemarts.sources.scratch import materialize_counted
 
 def document_key() -> Column:
     """Tells documents apart even where ids are null or repeated. Equal rows share it."""
-    return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return F.xxhash64("doc_id", "text")
 
 
 def computed_once(column: Column) -> Column:

@@ -41,7 +41,8 @@ def near_duplicate_groups(
     and ``is_first`` marks that document; ties between equal ids go by a hash of the text.
 
     A null or blank text links with nothing. A null id is never lower than another. Rows that share
-    an id are separate documents, linked only by their texts. Other columns are dropped.
+    an id are separate documents, linked only by their texts. Other columns are dropped, and an
+    empty table gives no rows.
     """
     if shingle_words < 1 or not 0 < min_percent <= 100:
         raise ValueError("a shingle needs a word, and the threshold must be from 1 to 100")

@@ -54,15 +54,15 @@ def dedup_lines(documents: DataFrame, matching: LineMatching = LineMatching()) -
 
     Every input row gives one row, also if all its lines go, and a null text stays null. Rows equal
     in id and text are one document and get the same result. Other columns pass through, unless
-    they are named like a result.
+    they are named like a result. An empty table stays empty.
     """
     return unpack(_cut(documents, matching), text=F.col("text"), n_removed=F.col("n_removed"))
 
 
 def drop_repeated_lines(documents: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """``dedup_lines`` with the input's columns only, and without the documents that it empties."""
-    cut = _cut(documents, matching).select("row", "n_removed", computed_once(F.col("text")))
-    return unpack(cut.where(r"n_removed = 0 OR col RLIKE '\\S'"), text=F.col("col"))
+    cut = _cut(documents, matching).withColumn("text", computed_once(F.col("text")))
+    return unpack(cut.where(r"n_removed = 0 OR text RLIKE '\\S'"), text=F.col("text"))
 
 
 def _cut(documents: DataFrame, matching: LineMatching) -> DataFrame:
@@ -73,9 +73,11 @@ def _cut(documents: DataFrame, matching: LineMatching) -> DataFrame:
     suspects = materialize(_suspects(lines, signatures, members))
     roots = _line_roots(members, suspects, matching)
     removals = _removals(with_root(suspects.drop("line"), roots, "line_key", "component"))
-    packed = pack(documents, doc_key=document_key(), text=F.col("text").cast("string"))
-    cut = packed.join(removals, "doc_key", "left").selectExpr(
-        "*", r"IF(removed IS NULL, NULL, split(text, '\n')) AS lines"
+    cut = (
+        pack(documents, doc_key=document_key())
+        .join(removals, "doc_key", "left")
+        .selectExpr("*", "string(row.text) AS text")
+        .selectExpr("*", r"IF(removed IS NULL, NULL, split(text, '\n')) AS lines")
     )
     kept = "transform(array_except(sequence(0, size(lines) - 1), removed), i -> lines[i])"
     return cut.selectExpr(

@@ -3,7 +3,8 @@
 Block ``k`` of a source with weight ``w`` is released at slot ``floor(k / w)`` and due before slot
 ``ceil((k + 1) / w)``. Each slot goes to the released block with the earliest deadline, which keeps
 every source less than one block from its share. That schedule repeats after one cycle of the
-weights, so each row finds its slot from its rank in its source. All work on rows runs in the JVM.
+weights, so each row finds its slot from its rank in its source. All work on rows runs in the JVM;
+only the list of sources, with one count each, has to fit into memory.
 """
 
 from __future__ import annotations
@@ -52,6 +53,7 @@ def mix_sources(
     Null is a source like any other. Sources without rows or a positive weight take no part, and the
     other weights are scaled to sum to 1. Null texts and ids are mixed like others, and repeated
     rows get a position each. Other columns pass through, unless they are named like a result.
+    An empty table gives an empty mixture.
     """
     scheduled = _scheduled(documents, weights, schedule)
     return unpack(scheduled, **{name: F.col(name) for name in scheduled.drop("row").columns})

@@ -40,7 +40,7 @@ def build_index(
 
     Rows without an id, and vectors that are null, empty, zero or not finite throughout, take no
     part. Of rows that share an id and a length, the least vector stands for all. Vectors of
-    different lengths never meet. Other columns are dropped.
+    different lengths never meet. Other columns are dropped. An empty table gives an empty index.
     """
 
     def build(rows: pa.Table) -> pa.Table:

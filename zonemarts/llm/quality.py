@@ -107,7 +107,8 @@ def score_quality(
 
     A column ``FAULT_chance`` per fault follows. A text without words, or null, scores 0 and says
     nothing about its site. A null host or path is a site like any other. Repeated rows each get a
-    result, and each count for their site. Other columns are dropped.
+    result, and each count for their site. Other columns are dropped, and an empty table gives no
+    rows. A score equal to ``min_score`` is kept.
     """
     scored = materialize(_text_scores(documents, model, as_column(host), as_column(path)))
     sites, host_prior, path_prior = _site_priors(scored.where("text_score > 0"))

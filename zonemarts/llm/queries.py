@@ -54,6 +54,7 @@ def score_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """The order in which to train on the documents, with sources weighted by their square roots."""
+    # Texts only break ties between equal ids here, so a hash travels in their place.
     documents = tables.documents(spark, folder).selectExpr("doc_id", "source", "hash(text) AS text")
     return mix_sources(documents, tempered_weights(documents)).drop("text")
 

@@ -34,7 +34,7 @@ def count_tokens(documents: DataFrame, tokenizer: Broadcast[ByteBpe]) -> DataFra
     """Add ``n_tokens``, and the ``tree_chars`` and ``tree_tokens`` that ``apply_edits`` needs.
 
     Every row gives one row, counted over its whole text; a null text becomes empty. Other columns
-    pass through, unless they are named like a result.
+    pass through, unless they are named like a result. An empty table stays empty.
     """
 
     def compute(texts: pa.Array) -> Iterable[tuple]:

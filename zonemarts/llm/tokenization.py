@@ -25,7 +25,7 @@ def encode(documents: DataFrame, tokenizer: Broadcast[ByteBpe]) -> DataFrame:
     """Replace ``text`` by ``token_ids``, as little-endian 32-bit integers, and ``n_tokens``.
 
     Every row gives one row, with the ids of its whole text; a null text counts as empty. Other
-    columns pass through, unless they are named like a result.
+    columns pass through, unless they are named like a result. An empty table stays empty.
     """
 
     def compute(texts: pa.Array) -> list[list]:

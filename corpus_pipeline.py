@@ -1,7 +1,8 @@
 """From raw documents to a tokenized training mixture, in five stages.
 
 Each stage takes the session, what the stage before it kept, and the snapshot folder. All but the
-last return the columns that they were given. Odd rows are treated as the stage's operator says.
+last return the columns that they were given. Every stage takes texts whole, lets extra columns of
+any name pass, and leaves an empty table empty.
 """
 
 from __future__ import annotations
@@ -22,27 +23,39 @@ from zonemarts.sources.scratch import LoopState, scratch_scope
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop junk, toxic documents and those without words, as learned from the ``labels`` table."""
+    """Drop junk, toxic documents and those without words, as learned from the ``labels`` table.
+
+    A null text goes. Nulls in other columns do no harm, and repeated rows share one fate.
+    """
     return drop_rejected(docs, score_documents(docs, tables.labels(spark, sf_dir)))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each family of similar lines. A document that loses all its lines goes."""
+    """Keep the first of each family of similar lines. A document that loses all its lines goes.
+
+    Null ids come last. Null and empty texts stay as they are, and repeated rows share one fate.
+    """
     return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group linked by a similarity of 0.8 in five-word shingles."""
+    """Keep the lowest id of each group linked by a similarity of 0.8 in five-word shingles.
+
+    Null ids come last, and of repeated rows one stays. Null and blank texts all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources by the square roots of their sizes. What large ones have over goes."""
+    """Interleave the sources by the square roots of their sizes. What large ones have over goes.
+
+    Null is a source of its own. Null ids, null texts and repeated rows are mixed like any others.
+    """
     return in_mixture_order(docs, tempered_weights(docs))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids`` and ``n_tokens``."""
+    """Replace each text by its ``token_ids`` and ``n_tokens``, row by row. Null counts as empty."""
     return tokenization.encode(docs, tokenization.load_tokenizer(spark))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.build import at, day, delivery, message
 from tests.compare import assert_rows, files_in
 from zonemarts.concurrency import in_parallel
-from zonemarts.sources import scratch
+from zonemarts.sources import scratch, tables
 from zonemarts.sources.cities import read_cities
 from zonemarts.sources.event_log import (
     DateWindow,
@@ -118,6 +118,19 @@ def test_a_lookup_after_thirty_batches_opens_only_its_own_part(spark, tmp_path):
     assert_rows(ledger.read_beside(spark.range(0)), [])
 
 
+def test_old_batches_are_folded_without_a_row_lost_or_doubled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "FOLDED_BATCHES", 2)
+    for batches in ([0, 1, 2], [2, 3, 5, 6, 7, 8, 9]):
+        ledger = Ledger(spark, str(tmp_path), "id bigint", F.col("id") % 2)
+        for batch in batches:
+            ledger.append(spark.range(batch, batch + 1), batch)
+    assert_rows(ledger.read(), zip([0, 1, 2, 3, 5, 6, 7, 8, 9]))
+    assert_rows(ledger.read(before=9, parts=[1]), zip([1, 3, 5, 7]))
+    # The folders of the first run are no longer read, but they aren't this run's to remove.
+    assert ledger.batches() == [0, 1, 2, 8, 9]
+    assert len(ledger.read(parts=[0]).inputFiles()) == 3
+
+
 def test_day_folders_with_ids_and_times_as_text(spark, snapshot, tmp_path):
     texts = [
         {"message_from": " 007", "datetime": "2022-03-01T10:11:12.5"},

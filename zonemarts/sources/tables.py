@@ -10,6 +10,8 @@ each batch is partitioned. A job then reads only the parts that its own rows tou
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import cached_property
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,8 @@ _PREFIX = "batch="
 REWRITE_SHARE = 0.2
 # The default for ``bucket_of``. A table keeps its number of buckets for life.
 BUCKETS = 16
+# A ledger with parts folds this many old batches into one folder, and as many of those again.
+FOLDED_BATCHES = 32
 
 
 def bucket_of(key: Column | str, buckets: int) -> Column:
@@ -42,6 +46,7 @@ class _BatchFolders:
     ) -> None:
         self.spark, self.path, self.schema, self.part = spark, path, schema, part
         self._complete: set[int] = set()
+        self._written: list[int] = []
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/{_PREFIX}{batch}"
@@ -81,14 +86,38 @@ class _BatchFolders:
         else:
             rows = rows.withColumn("part", self.part).hint("rebalance", "part")
             files.write_folder(rows, folder, "part")
+        self._written.append(batch)
         return True
 
+    def _remove_own(self, batches: list[int]) -> None:
+        """Remove those of the batches that this object wrote itself."""
+        for batch in set(batches).intersection(self._written):
+            self._written.remove(batch)
+            self._complete.discard(batch)
+            system, location = files.resolve(self.spark, self._folder(batch))
+            system.delete(location, True)
+
 
 class Ledger(_BatchFolders):
-    """An append-only table: each batch adds rows, and the table is all batches together."""
+    """An append-only table: each batch adds rows, and the table is all batches together.
+
+    One with parts is read by every batch, so it folds its old batches together. A read then opens
+    a number of folders that grows only with the logarithm of the table's age.
+    """
+
+    @cached_property
+    def _folds(self) -> Ledger:
+        return Ledger(self.spark, f"{self.path}/folded", self.schema, self.part)
 
     def read(self, before: int | None = None, parts: Sequence | None = None) -> DataFrame:
-        return self.read_batches(self.batches(before), parts)
+        folds_before = None if before is None else before // FOLDED_BATCHES
+        folds = self._folds._covered(folds_before)
+        loose = [batch for batch in self.batches(before) if batch // FOLDED_BATCHES > folds]
+        rows = self.read_batches(loose, parts)
+        return rows if folds < 0 else rows.union(self._folds.read(folds_before, parts))
+
+    def _covered(self, before: int | None = None) -> int:
+        return max(self.batches(before), default=-1)
 
     def read_beside(self, rows: DataFrame, before: int | None = None) -> DataFrame:
         """The parts that these rows fall into."""
@@ -96,9 +125,18 @@ class Ledger(_BatchFolders):
 
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
         """Add a batch unless it is there already. Returns the batch's stored rows."""
-        self._write(rows, batch)
+        if self._write(rows, batch) and self.part is not None:
+            self._fold(self.batches(before=batch))
         return self.read_batches([batch])
 
+    def _fold(self, earlier: list[int]) -> None:
+        """Fold the groups that have ended. The last of the earlier batches always stays loose."""
+        groups = [list(group) for _, group in groupby(earlier, lambda n: n // FOLDED_BATCHES)]
+        for group in groups[:-1]:
+            if (number := group[0] // FOLDED_BATCHES) > self._folds._covered():
+                self._folds.append(self.read_batches(group), number)
+                self._remove_own(group)
+
 
 class VersionedTable(_BatchFolders):
     """A table whose rows change: each batch writes a new version, and the latest is the table.
@@ -112,7 +150,6 @@ class VersionedTable(_BatchFolders):
     ) -> None:
         super().__init__(spark, path, schema, part)
         self._keep = max(keep, 2)
-        self._written: list[int] = []
 
     def read(self, before: int | None = None) -> DataFrame:
         """The latest version, or the one that batch ``before`` started from."""
@@ -120,13 +157,8 @@ class VersionedTable(_BatchFolders):
 
     def replace(self, rows: DataFrame, batch: int) -> DataFrame:
         """Make ``rows`` the version of this batch unless it is there already, and return it."""
-        if self._write(rows, batch):
-            self._written.append(batch)
-        while len(self._written) > self._keep:
-            superseded = self._written.pop(0)
-            self._complete.discard(superseded)
-            system, location = files.resolve(self.spark, self._folder(superseded))
-            system.delete(location, True)
+        self._write(rows, batch)
+        self._remove_own(self._written[: -self._keep])
         return self.read_batches([batch])
 
 

@@ -100,7 +100,7 @@ def trips(events: DataFrame, cities: CityIndex) -> DataFrame:
     slicing = tracks.sender_slicing(events)
     track = tracks.sliced_track(tracks.message_sightings(events, cities), slicing)
     visits, bases = materialize_all(tracks.visits(track), _bases(track))
-    visits = visits.join(bases, "user_id")
+    visits = lookup(visits, bases, "user_id", slicing.is_busy)
     returns = visits.where("city_no = base_no").select("user_id", "datetime", "previous_time")
     # All visits of a trip wait for the same return, so that return identifies the trip.
     away = as_of_join(visits.where("city_no <> base_no"), returns, "return", slicing, ahead=True)

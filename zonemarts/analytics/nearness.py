@@ -23,6 +23,8 @@ from zonemarts.operators.events import (
     user_points,
 )
 from zonemarts.operators.friends import NEAR_KM, recommended_pairs
+from zonemarts.operators.graph_walks import HUB_DEGREE
+from zonemarts.operators.joins import lookup
 from zonemarts.operators.proximity import POSITION, near_moments, near_user_pairs, nearest_sites
 from zonemarts.operators.ranking import top_per_group
 from zonemarts.sources.scratch import materialize
@@ -81,13 +83,16 @@ def correspondent_distances(
     It shows how many real contacts the friend rule's distance limit could have found. A pair is
     ``mutual`` if both have written. Pairs in which someone has no position have a null band.
     """
-    usual = materialize(usual_positions(position_counts(events)).drop("positions"))
+    usual = usual_positions(position_counts(events)).drop("positions")
     band = " ".join(f"WHEN km >= {start} THEN {start}" for start in sorted(bands_km, reverse=True))
+    pairs = materialize(social.messaged_pairs(events))
+    writers = pairs.select(F.explode(F.array(PAIR)).alias("user_id")).groupBy("user_id").count()
+    writers = materialize(writers.join(usual, "user_id", "left"))
+    for side in ("left", "right"):
+        places = writers.toDF(f"user_{side}", "count", f"{side}_lat", f"{side}_lon")
+        pairs = lookup(pairs, places, f"user_{side}", f"count > {HUB_DEGREE}").drop("count")
     return (
-        social.messaged_pairs(events)
-        .join(usual.toDF("user_left", "left_lat", "left_lon"), "user_left", "left")
-        .join(usual.toDF("user_right", "right_lat", "right_lon"), "user_right", "left")
-        .withColumn("km", haversine_km("left_lat", "left_lon", "right_lat", "right_lon"))
+        pairs.withColumn("km", haversine_km("left_lat", "left_lon", "right_lat", "right_lon"))
         .groupBy(F.expr(f"CASE {band} END AS from_km"))
         .agg(
             F.expr("count(*) AS pairs"),

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonemarts.functions.columns import PAIR, canonical_pair, constant_array
-from zonemarts.operators.joins import shuffle_partitions, spread, tiled_join
+from zonemarts.operators.joins import lookup, shuffle_partitions, spread, tiled_join
 from zonemarts.sources.literals import no_rows
 from zonemarts.sources.scratch import (
     LoopState,
@@ -77,7 +77,8 @@ class Adjacency:
 def _walks(links: DataFrame, nodes: DataFrame, steps: int) -> DataFrame:
     """``length, node, mass``: what reaches a node over that many links if each node sends out 1."""
     tables = [nodes.selectExpr("0 AS length", "node", "1D AS mass")]
-    with Adjacency(links.join(nodes.selectExpr("node AS src", "out_links"), "src")) as graph:
+    senders = nodes.selectExpr("node AS src", "out_links")
+    with Adjacency(lookup(links, senders, "src", f"out_links > {HUB_DEGREE}")) as graph:
         for _ in range(steps):
             sent = graph.send(tables[-1].withColumnRenamed("node", "src"))
             received = sent.groupBy(F.expr("length + 1 AS length"), F.expr("dst AS node"))

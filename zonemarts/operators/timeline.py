@@ -61,12 +61,16 @@ class Slicing:
         busy = [row for row in largest if row.user_id is not None and row.total > limit]
         return cls(tuple(row.user_id for row in busy), any(row.peak > limit for row in busy))
 
+    @property
+    def is_busy(self) -> Column:
+        return F.col("user_id").isin(*self.busy_users)
+
     def apply(self, rows: DataFrame, ties: Sequence[str] = ()) -> DataFrame:
         """Slice rows that will be ordered by ``datetime`` and then ``ties``."""
         rows = rows.drop("slice")
         if not self.busy_users:
             return rows
-        is_busy = F.col("user_id").isin(*self.busy_users)
+        is_busy = self.is_busy
         if not self.has_bursts:
             sliced = rows.withColumn("slice", F.when(is_busy, slot_of("datetime", SLICE_MINUTES)))
             # After a join on the user, Spark would otherwise leave all slices where they are.

@@ -167,7 +167,7 @@ class CityHistoryTable(LogFollower):
             lambda: materialize(added.groupBy("user_id").agg(F.min("datetime").alias("cut"))),
             lambda: Slicing.plan(sightings),
         )
-        is_busy = F.col("user_id").isin(*slicing.busy_users)
+        is_busy = slicing.is_busy
         # A period that began before the cut still begins then; its start stands for its rows.
         head = lookup(stored, cuts, "user_id", is_busy).where("valid_from < cut")
         starts = head.selectExpr("user_id", "valid_from AS datetime", "city_no AS city_key")

@@ -170,7 +170,8 @@ def _line_roots(members: DataFrame, suspects: DataFrame, matching: LineMatching)
     texts = suspects.where("line IS NOT NULL AND NOT is_blank").select("line_key", "line")
     texts = materialize(texts.distinct())
     leaders = members.groupBy("bucket").agg(F.expr("max((copies, line_key)).line_key AS leader"))
-    followers = members.join(lookup_table(leaders), "bucket").where("line_key <> leader")
+    followers = members.join(materialize(leaders), "bucket").where("line_key <> leader")
+    followers = materialize(followers.drop("copies"))
     links = materialize(_verified(followers.select("line_key", "leader"), texts, matching))
     roots = find_roots(links)
     followers = with_root(followers, roots, "line_key", "component")
@@ -256,7 +257,11 @@ def _removals(occurrences: DataFrame) -> DataFrame:
     places = occurrences.where("NOT is_blank").selectExpr(
         "component", "struct(doc_id IS NULL AS has_no_id, doc_id, doc_key, line_no) AS place"
     )
-    firsts = places.groupBy("component").agg(F.min("place").alias("first"))
+    firsts = (
+        places.groupBy("component")
+        .agg(F.expr("min(place) AS first"), F.expr("count(*) AS n"))
+        .where("n > 1")
+    )
     removals = materialize(
         places.join(lookup_table(firsts), "component")
         .where("place <> first")

@@ -35,7 +35,7 @@ def test_any_cutting_of_a_text_gives_the_librarys_ids(tokenizer, library, text,
 def test_an_endless_word_is_emitted_as_it_comes(tokenizer, library, unit):
     bpe, chunk = tokenizer.value, unit * 100
     *early, last = bpe.encode_stream(repeat(chunk, 60))
-    assert len(bpe.decode(last).encode()) < 2 * bpe.lookahead + 200
+    assert len(bpe.decode(last).encode()) < 2 * bpe.merges.lookahead + 200
     assert b"".join([*early, last]) == pack_ids(library.encode(chunk * 60).ids)
 
 

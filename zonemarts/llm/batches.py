@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from zonemarts.llm.shipping import ship_library
+from zonemarts.llm.workers import prepare_workers
 
 SLICE_BYTES = 2 << 20
 
@@ -37,7 +37,7 @@ def replace_column(
 
     The other columns pass through, unless they are named like one in ``schema``.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     results = StructType.fromDDL(schema)
     types = [to_arrow_type(field.dataType) for field in results]
     rows = rows.drop(*(name for name in results.names if name != source))

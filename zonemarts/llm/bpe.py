@@ -49,6 +49,49 @@ def sufficient_lookahead(merges: Sequence[tuple[bytes, bytes]]) -> int:
     return max(reach.values(), default=0)
 
 
+class MergeList:
+    """Turns the bytes of one word into token ids."""
+
+    def __init__(
+        self, vocabulary: Mapping[bytes, int], merges: Sequence[tuple[bytes, bytes]]
+    ) -> None:
+        self.lookahead = sufficient_lookahead(merges)
+        self.token_bytes = {number: token for token, number in vocabulary.items()}
+        self._window = 2 * self.lookahead + max(map(len, vocabulary))
+        self._byte_ids = [vocabulary[bytes([value])] for value in range(256)]
+        self._ranks = {(vocabulary[a], vocabulary[b]): rank for rank, (a, b) in enumerate(merges)}
+        self._merged_ids = [vocabulary[a + b] for a, b in merges]
+
+    def advance(self, word: bytes, is_whole: bool) -> tuple[bytes, bytes]:
+        """Slide a window over a word or its beginning: the stable ids, and the bytes still open."""
+        ids, start = [], 0
+        while len(word) - start > self._window:
+            stable_end = start + self._window - self.lookahead
+            for token in self._merge(word[start : start + self._window]):
+                if (end := start + len(self.token_bytes[token])) > stable_end:
+                    break
+                ids.append(token)
+                start = end
+        if is_whole:
+            return pack_ids(ids + self._merge(word[start:])), b""
+        return pack_ids(ids), word[start:]
+
+    def _merge(self, window: bytes) -> list[int]:
+        """Apply the merges by rank, the leftmost first."""
+        rank_of, never = self._ranks.get, len(self._ranks)
+        ids = [self._byte_ids[value] for value in window]
+        ranks = [rank_of(pair, never) for pair in pairwise(ids)]
+        while ranks and (best := min(ranks)) != never:
+            at = ranks.index(best)
+            ids[at] = self._merged_ids[best]
+            del ids[at + 1], ranks[at]
+            if at:
+                ranks[at - 1] = rank_of((ids[at - 1], ids[at]), never)
+            if at < len(ranks):
+                ranks[at] = rank_of((ids[at], ids[at + 1]), never)
+        return ids
+
+
 class ByteBpe:
     """A vocabulary with its merge list. Special tokens are recognised wherever a text has them."""
 
@@ -58,17 +101,12 @@ class ByteBpe:
         merges: Sequence[tuple[bytes, bytes]],
         special_ids: Mapping[str, int],
     ) -> None:
-        self.lookahead = sufficient_lookahead(merges)
-        self.special_ids = dict(special_ids)
-        self._window = 2 * self.lookahead + max(map(len, vocabulary))
-        self._byte_ids = [vocabulary[bytes([value])] for value in range(256)]
-        self._ranks = {(vocabulary[a], vocabulary[b]): rank for rank, (a, b) in enumerate(merges)}
-        self._merged_ids = [vocabulary[a + b] for a, b in merges]
-        self._token_bytes = {number: token for token, number in vocabulary.items()}
-        self._token_bytes |= {number: text.encode() for text, number in special_ids.items()}
+        self.merges, self.special_ids = MergeList(vocabulary, merges), dict(special_ids)
+        self.word_ids = _WordCache(self.merges)
         longest_first = map(regex.escape, sorted(special_ids, key=len, reverse=True))
-        self._specials = regex.compile(f"({'|'.join(longest_first) or '(?!)'})")
-        self._words = _WordCache(self)
+        self.special_pattern = regex.compile(f"({'|'.join(longest_first) or '(?!)'})")
+        special_bytes = {number: text.encode() for text, number in special_ids.items()}
+        self._token_bytes = self.merges.token_bytes | special_bytes
 
     @classmethod
     def from_json(cls, content: str) -> ByteBpe:
@@ -122,35 +160,6 @@ class ByteBpe:
             yield characters.decode(b"".join(filter(None, map(self._token_bytes.get, ids))))
         yield characters.decode(b"", final=True)
 
-    def _advance(self, word: bytes, is_whole: bool) -> tuple[bytes, bytes]:
-        """Slide a window over a word or its beginning: the stable ids, and the bytes still open."""
-        ids, start = [], 0
-        while len(word) - start > self._window:
-            stable_end = start + self._window - self.lookahead
-            for token in self._merge(word[start : start + self._window]):
-                if (end := start + len(self._token_bytes[token])) > stable_end:
-                    break
-                ids.append(token)
-                start = end
-        if is_whole:
-            return pack_ids(ids + self._merge(word[start:])), b""
-        return pack_ids(ids), word[start:]
-
-    def _merge(self, window: bytes) -> list[int]:
-        """Apply the merges by rank, the leftmost first."""
-        rank_of, never = self._ranks.get, len(self._ranks)
-        ids = [self._byte_ids[value] for value in window]
-        ranks = [rank_of(pair, never) for pair in pairwise(ids)]
-        while ranks and (best := min(ranks)) != never:
-            at = ranks.index(best)
-            ids[at] = self._merged_ids[best]
-            del ids[at + 1], ranks[at]
-            if at:
-                ranks[at - 1] = rank_of((ids[at - 1], ids[at]), never)
-            if at < len(ranks):
-                ranks[at] = rank_of((ids[at], ids[at + 1]), never)
-        return ids
-
 
 def pack_ids(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
@@ -163,11 +172,11 @@ def unpack_ids(packed: bytes) -> tuple[int, ...]:
 class _WordCache(dict):
     """The ids of whole pre-tokens. It remembers a bounded number of short ones."""
 
-    def __init__(self, bpe: ByteBpe) -> None:
-        self._bpe = bpe
+    def __init__(self, merges: MergeList) -> None:
+        self._merges = merges
 
     def __missing__(self, word: str) -> bytes:
-        packed, _ = self._bpe._advance(word.encode(), is_whole=True)
+        packed, _ = self._merges.advance(word.encode(), is_whole=True)
         if len(self) >= CACHED_WORDS:
             self.clear()
         if len(word) <= _CACHED_WORD_CHARS:
@@ -183,7 +192,7 @@ class _Encoder:
 
     def feed(self, chunk: str, is_last: bool = False) -> bytes:
         bpe, output = self._bpe, []
-        *closed, rest = bpe._specials.split(self._held + chunk)
+        *closed, rest = bpe.special_pattern.split(self._held + chunk)
         for text, special in zip(closed[::2], closed[1::2]):
             output += [self._finish(_pre_tokens(text)), pack_ids([bpe.special_ids[special]])]
         output.append(self._finish(_pre_tokens(rest)) if is_last else self._emit_stable(rest))
@@ -200,7 +209,7 @@ class _Encoder:
         finished, long_word = self._finish(words[:-1]), words[-1]
         self._held = long_word[-_PATTERN_LOOKAHEAD:] + text[cut:]
         so_far = self._open_word + long_word[:-_PATTERN_LOOKAHEAD].encode()
-        stable, self._open_word = bpe._advance(so_far, is_whole=False)
+        stable, self._open_word = bpe.merges.advance(so_far, is_whole=False)
         return finished + stable
 
     def _finish(self, words: list[str]) -> bytes:
@@ -208,5 +217,5 @@ class _Encoder:
         head = b""
         if self._open_word and words:
             whole = self._open_word + words.pop(0).encode()
-            head, self._open_word = self._bpe._advance(whole, is_whole=True)
-        return head + b"".join(map(self._bpe._words.__getitem__, words))
+            head, self._open_word = self._bpe.merges.advance(whole, is_whole=True)
+        return head + b"".join(map(self._bpe.word_ids.__getitem__, words))

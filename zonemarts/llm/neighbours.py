@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from zonemarts.llm import vector_graph
 from zonemarts.llm.batches import run_starts
-from zonemarts.llm.shipping import ship_library
+from zonemarts.llm.workers import prepare_workers
 from zonemarts.operators.joins import spread
 from zonemarts.operators.ranking import top_per_group
 from zonemarts.sources.scratch import materialize
@@ -95,7 +95,7 @@ def search(index: DataFrame, queries: DataFrame, count: int = 20, beam: int = 12
 
 def _in_parts(embeddings: DataFrame, name: str, part_rows: int) -> tuple[DataFrame, int]:
     """The usable rows with their vector's ``length`` and a part number, and the number of parts."""
-    ship_library(embeddings.sparkSession)
+    prepare_workers(embeddings.sparkSession)
     n_parts = max(math.ceil(embeddings.count() / part_rows), 1)
     rows = (
         embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from zonemarts.llm import batches
 from zonemarts.llm.bpe import ID_BYTES, ByteBpe
-from zonemarts.llm.shipping import ship_library
+from zonemarts.llm.workers import prepare_workers
 
 SEGMENT_CHARS = 512
 
@@ -56,7 +56,7 @@ def apply_edits(counted: DataFrame, edits: DataFrame, tokenizer: Broadcast[ByteB
 
     The edits stream past their document in sorted order, so any number of them fits in memory.
     """
-    ship_library(counted.sparkSession)
+    prepare_workers(counted.sparkSession)
     schema = StructType.fromDDL(_EDITED)
 
     def run(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,4 +1,4 @@
-"""Making the library importable in the executors' Python workers."""
+"""Setting up the executors' Python workers for the corpus operators."""
 
 from __future__ import annotations
 
@@ -12,11 +12,21 @@ from pyspark.sql import SparkSession
 from zonemarts.sources import files
 from zonemarts.sources.scratch import application_folder
 
+# Spark's default of 64 MB per Arrow batch is held several times over by each core, off the heap.
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 _shipped_to: set[str] = set()
 _lock = threading.Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the library importable there, and keep batches small unless the session chose a size."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Send the sources by way of the shared folder, once per application.
 
     A library that runs from an archive was submitted with ``--py-files`` and is there already.

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from tests.compare import assert_rows
 from tests.llm.corpus import assert_extras_kept, prose, table
-from zonemarts.llm.bpe import ByteBpe, pack_ids, sufficient_lookahead, unpack_ids
+from zonemarts.llm.bpe import ByteBpe, _pre_tokens, pack_ids, sufficient_lookahead, unpack_ids
 from zonemarts.llm.queries import token_round_trip
 from zonemarts.llm.tokenization import decode, encode
 
@@ -39,6 +39,12 @@ def test_an_endless_word_is_emitted_as_it_comes(tokenizer, library, unit):
     assert b"".join([*early, last]) == pack_ids(library.encode(chunk * 60).ids)
 
 
+def test_both_patterns_cut_every_basic_character_alike():
+    characters = (chr(code) for code in range(0x10000) if not 0xD800 <= code < 0xE000)
+    text = "".join(f"a{one} {one}1{one}'s!{one}" for one in characters)
+    assert _pre_tokens(text) == _pre_tokens(f"{text}\n😀")[:-2]
+
+
 def test_the_lookahead_follows_a_chain_of_merges():
     assert sufficient_lookahead([(b"c", b"d"), (b"b", b"c"), (b"a", b"b")]) == 3
     assert sufficient_lookahead([(b"a", b"b"), (b"b", b"c"), (b"c", b"d")]) == 1

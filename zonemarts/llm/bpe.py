@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import codecs
 import json
+import re
 import struct
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
@@ -23,11 +24,32 @@ _CACHED_WORD_CHARS = 32
 
 # The standard pattern by which byte-level vocabularies cut a text into pre-tokens.
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_pre_tokens = regex.compile(PRE_TOKEN).findall
 # The pattern looks at no more than this many characters behind the end of a match.
 _PATTERN_LOOKAHEAD = 2
 
 
+def _basic_plane_pattern() -> str:
+    """``PRE_TOKEN`` with its classes spelled out, for texts without a character beyond U+FFFF."""
+    plane = "".join(map(chr, range(0x10000)))
+    letter, digit, space = (
+        "".join(f"{run[0]}-{run[-1]}" for run in regex.findall(f"{kind}+", plane))
+        for kind in (r"\p{L}", r"\p{N}", r"\s")
+    )
+    return (
+        f" ?[{letter}]+|'(?:s|t|re|ve|m|ll|d)| ?[{digit}]+| ?[^{space}{letter}{digit}]+"
+        f"|[{space}]+(?![^{space}])|[{space}]+"
+    )
+
+
+_ANY_TEXT, _BASIC_PLANE = regex.compile(PRE_TOKEN), re.compile(_basic_plane_pattern())
+
+
+def _pre_tokens(text: str) -> list[str]:
+    """The standard library's engine is three times as fast, on the texts that it can take."""
+    is_basic = len(text.encode("utf-16-le")) == 2 * len(text)
+    return (_BASIC_PLANE if is_basic else _ANY_TEXT).findall(text)
+
+
 def sufficient_lookahead(merges: Sequence[tuple[bytes, bytes]]) -> int:
     """How many bytes at the end of a word may belong to tokens that more input can change.
 
@@ -59,7 +81,9 @@ class MergeList:
         self.token_bytes = {number: token for token, number in vocabulary.items()}
         self._window = 2 * self.lookahead + max(map(len, vocabulary))
         self._byte_ids = [vocabulary[bytes([value])] for value in range(256)]
-        self._ranks = {(vocabulary[a], vocabulary[b]): rank for rank, (a, b) in enumerate(merges)}
+        self._ranks: list[dict[int, int]] = [{} for _ in range(max(self.token_bytes) + 1)]
+        for rank, (left, right) in enumerate(merges):
+            self._ranks[vocabulary[left]][vocabulary[right]] = rank
         self._merged_ids = [vocabulary[a + b] for a, b in merges]
 
     def advance(self, word: bytes, is_whole: bool) -> tuple[bytes, bytes]:
@@ -78,17 +102,17 @@ class MergeList:
 
     def _merge(self, window: bytes) -> list[int]:
         """Apply the merges by rank, the leftmost first."""
-        rank_of, never = self._ranks.get, len(self._ranks)
+        after, never = self._ranks, len(self._merged_ids)
         ids = [self._byte_ids[value] for value in window]
-        ranks = [rank_of(pair, never) for pair in pairwise(ids)]
+        ranks = [after[left].get(right, never) for left, right in pairwise(ids)]
         while ranks and (best := min(ranks)) != never:
             at = ranks.index(best)
-            ids[at] = self._merged_ids[best]
+            ids[at] = merged = self._merged_ids[best]
             del ids[at + 1], ranks[at]
             if at:
-                ranks[at - 1] = rank_of((ids[at - 1], ids[at]), never)
+                ranks[at - 1] = after[ids[at - 1]].get(merged, never)
             if at < len(ranks):
-                ranks[at] = rank_of((ids[at], ids[at + 1]), never)
+                ranks[at] = after[merged].get(ids[at + 1], never)
         return ids
 
 

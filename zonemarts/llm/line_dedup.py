@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonemarts.llm.frames import computed_once, document_key, lookup_table, pack, unpack
 from zonemarts.llm.union_find import find_roots, with_root
-from zonemarts.operators.joins import broadcast_if_small, tiled_join
+from zonemarts.operators.joins import broadcast_if_small, spread, tiled_join
 from zonemarts.sources.scratch import materialize
 
 # A bucket of more lines than this is searched through their rarest shingles, not pair by pair.
@@ -207,18 +207,30 @@ def _rarest_shingles(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """Each line with every shingle, as ``venue``, that may be the rarest it shares with a match.
 
     If that is a line's n-th commonest, the two have at most n in common. So the shingles of a
-    family's common stock are left out, and a partner can have at most ``reach`` shingles.
+    family's common stock are left out, and a partner can have at most ``reach`` shingles. A venue
+    holds the frequency above part of the hash, so that sorting venues orders the shingles.
     """
+
+    def entries(sets: DataFrame) -> DataFrame:
+        return sets.withColumn("size", F.size("line")).withColumn("shingle", F.explode("line"))
+
     percent = matching.min_percent
     sets = _shingled(lines, matching, "line").withColumn("line", F.array_distinct("line"))
-    entries = materialize(sets).selectExpr("*", "size(line) AS size", "explode(line) AS venue")
-    frequencies = lookup_table(entries.groupBy("venue").count().where("count > 1"))
-    commonest_first = Window.partitionBy("line_key").orderBy(F.desc("count"), "venue")
-    reach = f"{100 + percent}L * n DIV {percent} - size AS reach"
+    sets = materialize(sets)
+    frequencies = lookup_table(entries(sets).groupBy("shingle").count().where("count > 1"))
+    venue = f"shiftleft(least(count, {2**22}), 40) | shiftrightunsigned(shingle, 24)"
+    reach = f"{100 + percent}L * (place + 1) DIV {percent} - size AS reach"
     return (
-        entries.join(frequencies, "venue")
-        .withColumn("n", F.row_number().over(commonest_first))
-        .where(f"100L * n >= {percent}L * size")
+        entries(spread(sets, "line_key"))
+        .join(frequencies, "shingle")
+        .groupBy("line_key")
+        .agg(
+            F.expr("min(component) AS component"),
+            F.expr("min(size) AS size"),
+            F.expr(f"reverse(sort_array(collect_list({venue}))) AS commonest_first"),
+        )
+        .selectExpr("*", "posexplode(commonest_first) AS (place, venue)")
+        .where(f"100L * (place + 1) >= {percent}L * size")
         .selectExpr("venue", "line_key", "component", "size", reach)
     )
 

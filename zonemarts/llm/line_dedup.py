@@ -195,11 +195,14 @@ def _pairs_across_components(
         .selectExpr("bucket AS venue", "line_key", "component", "0 AS size", "0L AS reach")
         .unionByName(_rarest_shingles(texts.join(crowd, "line_key"), matching))
     )
+    # The smaller line of a pair has to reach at least its own size.
+    smaller = entries.where("reach >= size")
     others = entries.toDF("venue", "other_key", "other_component", "other_size", "other_reach")
     return (
-        tiled_join(entries, others, ["venue"], owners=("component", "other_component"))
-        .where("component < other_component AND size <= other_reach AND other_size <= reach")
-        .select("line_key", "other_key")
+        tiled_join(smaller, others, ["venue"], owners=("component", "other_component"))
+        .where("size < other_size OR size = other_size AND line_key < other_key")
+        .where("size <= other_reach AND other_size <= reach")
+        .select("other_key", "line_key")
     )
 
 
@@ -256,10 +259,13 @@ def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> Dat
         .join(texts, "line_key")
         .join(texts.toDF("other_key", "other"), "other_key")
     )
-    common, either = (f"size(array_{how}(line, other))" for how in ("intersect", "union"))
+    percent, own, others = matching.min_percent, "array_distinct(line)", "array_distinct(other)"
+    # The first test follows from the second, and spares most pairs the counting of distinct ones.
     return (
         _shingled(_shingled(with_texts, matching, "line"), matching, "other")
-        .where(f"100L * {common} >= {matching.min_percent}L * {either}")
+        .withColumn("unshared", computed_once(F.size(F.array_except("line", "other"))))
+        .where(f"100L * unshared <= {100 - percent}L * size(line)")
+        .where(f"100L * (size({own}) - unshared) >= {percent}L * (size({others}) + unshared)")
         .select("line_key", "other_key")
     )
 

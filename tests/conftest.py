@@ -85,6 +85,7 @@ def everything_is_hot(monkeypatch):
     """Lowers every size limit, so that a few rows take the paths meant for hot keys."""
     monkeypatch.setattr(joins, "TILE_ROWS", 5)
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 3)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 4)
     monkeypatch.setattr(item_sets, "PACKED_ITEMS", 3)
     monkeypatch.setattr(proximity, "CROWDED_SITES", 6)
     monkeypatch.setattr(proximity, "PIECE_POINTS", 2)

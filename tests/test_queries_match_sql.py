@@ -39,6 +39,8 @@ SKEW_SENSITIVE = [
     "related_channels",
     "user_mobility_range",
     "event_log_dedup",
+    "city_from_contacts",
+    "place_footfall_mart",
     "stream_friend_recommendations",
 ]
 
@@ -51,6 +53,7 @@ SLICED = [
     "impossible_travel",
     "fill_missing_city",
     "intercity_message_flows",
+    "place_footfall_mart",
 ]
 
 # The queries that stand for each way of using the city list.

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from zonemarts.concurrency import in_parallel
 from zonemarts.functions.columns import PAIR
 from zonemarts.operators import graph_groups, graph_walks, social
+from zonemarts.operators.events import by_user
 from zonemarts.operators.friends import recommended_pairs
 from zonemarts.operators.item_sets import overlapping_pairs
+from zonemarts.operators.joins import lookup
+from zonemarts.operators.nearest_city import CityIndex
 from zonemarts.operators.similarity import related_items
-from zonemarts.sources.scratch import materialize
+from zonemarts.sources.scratch import materialize, materialize_all
 
 
 def _stored_contacts(events: DataFrame) -> DataFrame:
@@ -108,3 +111,24 @@ def word_of_mouth(events: DataFrame) -> DataFrame:
     return reached.withColumn("channel_id", channel).selectExpr(
         "node AS user_id", "channel_id", "hops", "source AS via_subscriber"
     )
+
+
+def cities_from_contacts(events: DataFrame, cities: CityIndex) -> DataFrame:
+    """A likely ``city`` for each user who has contacts but no located event.
+
+    Located users start in the city where they were on the most filing days. Round by round, the
+    others take the commonest city among their contacts placed so far, with that many ``votes``.
+    Ties go to the lowest city id. A user whom no round reaches has nulls.
+    """
+    days = cities.tag(by_user(events)).groupBy("user_id", "city_no")
+    days = days.agg(F.count_distinct("date").alias("days"))
+    usual = days.groupBy("user_id").agg(F.expr("min(struct(-days, city_no)).city_no"))
+    edges, seeds = materialize_all(social.contacts(events), usual.toDF("node", "label"))
+    unplaced = graph_walks.degrees(edges).join(seeds, F.expr("src = node"), "left_anti")
+    unplaced = materialize(unplaced)
+    asking = lookup(edges, unplaced, "src", F.col("degree") > graph_walks.HUB_DEGREE)
+    inwards = materialize(asking.selectExpr("dst AS src", "src AS dst"))
+    placed = cities.named(graph_walks.spread_labels(inwards, seeds).where("hops > 0"), city="label")
+    return unplaced.join(placed, F.expr("src = node"), "left").selectExpr(
+        "src AS user_id", "city", "hops AS round_no", "votes"
+    )

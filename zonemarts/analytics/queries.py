@@ -222,6 +222,12 @@ def contact_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.contact_triangles(Snapshot(spark, data_dir).events)
 
 
+def city_from_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A likely city for users who never share a position, from where their contacts are."""
+    data = Snapshot(spark, data_dir)
+    return network.cities_from_contacts(data.events, data.cities)
+
+
 def contact_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connected groups in the network of contacts."""
     return network.contact_components(Snapshot(spark, data_dir).events)

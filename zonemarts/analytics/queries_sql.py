@@ -381,3 +381,23 @@ FROM recommended LEFT JOIN walks l ON l.src = user_left
 LEFT JOIN walks r ON r.src = user_right AND r.dst = l.dst
 GROUP BY ALL
 """)
+
+# Each step of the recursion holds everyone placed so far, and the last one is the result.
+CITY_FROM_CONTACTS = statement("""
+WITH RECURSIVE links AS MATERIALIZED (FROM contacts),
+steps AS (
+    (SELECT 0 AS step, user_id, city_id, 0 AS round_no, CAST(0 AS BIGINT) AS votes
+     FROM tagged WHERE user_id IS NOT NULL GROUP BY user_id, city_id
+     QUALIFY row_number() OVER (
+         PARTITION BY user_id ORDER BY count(DISTINCT date) DESC, city_id) = 1)
+    UNION ALL
+    (WITH added AS (
+         SELECT step + 1, dst, city_id, step + 1, count(*) FROM steps JOIN links ON src = user_id
+         WHERE dst NOT IN (SELECT user_id FROM steps) GROUP BY step, dst, city_id
+         QUALIFY row_number() OVER (PARTITION BY dst ORDER BY count(*) DESC, city_id) = 1)
+     FROM added
+     UNION ALL SELECT * REPLACE (step + 1 AS step) FROM steps WHERE EXISTS (FROM added)))
+SELECT user_id, city, round_no, votes
+FROM (SELECT src AS user_id FROM links EXCEPT SELECT user_id FROM located)
+LEFT JOIN (FROM steps WHERE step = round_no) USING (user_id) LEFT JOIN city_list USING (city_id)
+""")

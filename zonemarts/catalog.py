@@ -44,6 +44,7 @@ CITY_ANALYSES = {
     "city_audience_overlap_approx": estimates.audience_overlap,
     "city_day_runs": mobility.city_day_runs,
     "city_distance_quantiles": estimates.distance_quantiles,
+    "city_from_contacts": network.cities_from_contacts,
     "city_radius_audience": maps.radius_audience,
     "city_travel_flows": mobility.travel_flows,
     "distinct_city_count": mobility.distinct_cities,

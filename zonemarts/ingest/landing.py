@@ -5,7 +5,7 @@ from __future__ import annotations
 import operator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonemarts.concurrency import in_parallel
@@ -14,7 +14,8 @@ from zonemarts.ingest.identity import unseen_deliveries
 from zonemarts.ingest.reports import count_per_day
 from zonemarts.sources import files
 from zonemarts.sources.event_log import append_to_days, read_log, typed_event
-from zonemarts.sources.schemas import ID_FIELDS
+from zonemarts.sources.literals import no_rows
+from zonemarts.sources.schemas import ID_FIELDS, LANDING_SCHEMA
 from zonemarts.sources.scratch import materialize
 
 
@@ -57,6 +58,14 @@ def quarantine(checked: DataFrame, path: str) -> None:
     files.append(rows.write, path)
 
 
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantined deliveries with their ``status``; none before the first merge."""
+    schema = f"{LANDING_SCHEMA}, status string"
+    if not files.exists(spark, path):
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def convert_deliveries(landing: DataFrame, typed_path: str, quarantine_path: str) -> DataFrame:
     """Write valid deliveries in the log's schema and quarantine the rest. Returns all, checked."""
     checked = materialize(check_deliveries(landing))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import itertools
 import math
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -114,19 +115,45 @@ def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
     Gives each reachable ``node`` its ``hops`` and ``source``, the lowest id at that distance.
     """
+
+    def choose(offers: DataFrame) -> DataFrame:
+        return offers.groupBy("dst").agg(F.expr("min(source) AS source"))
+
+    starts = sources.toDF("node").selectExpr("node", "node AS source")
+    return _breadth_first(edges, starts, "source bigint", choose)
+
+
+def spread_labels(edges: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Pass the whole-number labels of ``seeds`` (``node, label``) outwards over stored edges.
+
+    Each node takes the commonest ``label`` among its neighbours that were reached before it, the
+    lowest on a tie, and gets their number as ``votes`` and its distance as ``hops``. Edges go both
+    ways, but those that lead to a seed may be left out.
+    """
+
+    def choose(offers: DataFrame) -> DataFrame:
+        best = F.expr("min(struct(-count AS against, label)) AS best")
+        winners = offers.groupBy("dst", "label").count().groupBy("dst").agg(best)
+        return winners.selectExpr("dst", "best.label", "-best.against AS votes")
+
+    starts = seeds.selectExpr("node", "label", "0L AS votes")
+    return _breadth_first(edges, starts, "label int, votes bigint", choose)
+
+
+def _breadth_first(
+    edges: DataFrame, starts: DataFrame, values: str, choose: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``node, hops`` and ``values`` per reachable node; ``choose`` settles those of each ``dst``."""
     spark = edges.sparkSession
-    reached = Ledger(spark, scratch_folder(spark, "levels"), "node bigint, hops int, source bigint")
-    frontier = reached.append(sources.toDF("node").selectExpr("node", "0 hops", "node source"), 0)
+    reached = Ledger(spark, scratch_folder(spark, "levels"), f"node bigint, hops int, {values}")
+    frontier = reached.append(starts.withColumn("hops", F.lit(0)), 0)
     behind = frontier.limit(0)
     with Adjacency(edges) as graph:
         for level in itertools.count(1):
             if frontier.isEmpty():
                 return reached.read()
-            offers = (
-                graph.send(frontier.withColumnRenamed("node", "src"))
-                .groupBy(F.col("dst").alias("node"))
-                .agg(F.expr("min(hops) + 1 AS hops"), F.expr("min(source) AS source"))
-            )
+            chosen = choose(graph.send(frontier.withColumnRenamed("node", "src")))
+            offers = chosen.withColumnRenamed("dst", "node").withColumn("hops", F.lit(level))
             # Over two-way edges, a step can only lead back into the last two levels.
             fresh = offers.join(frontier.union(behind), "node", "left_anti")
             behind, frontier = frontier, reached.append(fresh, level)

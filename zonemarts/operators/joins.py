@@ -17,6 +17,8 @@ from zonemarts.sources.scratch import materialize_counted
 
 TILE_ROWS = 2048
 BROADCAST_ROWS = 1_000_000
+# Where the rows per key have been counted, a key with more than this is hot for ``lookup``.
+HOT_KEY_ROWS = 500_000
 
 # Key sizes are estimated from a sample in which a full tile has this many rows.
 _SAMPLED_PER_TILE = 32
@@ -29,7 +31,9 @@ def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, is_hot: Column | str) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str | list[str], is_hot: Column | str
+) -> DataFrame:
     """Inner join with a stored table of one row per key, in which ``is_hot`` marks the hot keys.
 
     Their entries are sent to their rows, which thus stay spread out.

@@ -7,6 +7,7 @@ stop, is applied once.
 
 from __future__ import annotations
 
+import copy
 import datetime as dt
 from abc import ABC, abstractmethod
 
@@ -21,6 +22,7 @@ from zonemarts.operators.nearest_city import CityIndex
 from zonemarts.operators.timeline import Slicing, with_next
 from zonemarts.plans import user_locations
 from zonemarts.plans.zone_statistics import ZONE_WEEK, zone_events
+from zonemarts.sources import files
 from zonemarts.sources.event_log import list_log_files, read_log_files
 from zonemarts.sources.scratch import materialize, scratch_scope
 from zonemarts.sources.tables import (
@@ -33,19 +35,19 @@ from zonemarts.sources.tables import (
 )
 
 
-def compare_rows(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+def compare_rows(old: DataFrame, new: DataFrame, *key: str) -> DataFrame:
     """Every key of either side with its ``change``: ``insert``, ``update``, ``delete`` or ``same``.
 
     The other columns hold the new values, or the old ones for a delete. Null equals null.
     """
-    values = F.struct(*(name for name in new.columns if name != key))
-    old, new = old.select(key, values.alias("old")), new.select(key, values.alias("new"))
-    both = old.join(new, key, "full")
+    values = F.struct(*(name for name in new.columns if name not in key))
+    old, new = old.select(*key, values.alias("old")), new.select(*key, values.alias("new"))
+    both = old.join(new, list(key), "full").withColumn("row", F.coalesce("new", "old"))
     change = """
         CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete'
              WHEN old = new THEN 'same' ELSE 'update' END AS change
     """
-    return both.selectExpr(key, "coalesce(new, old) AS row", change).select(key, "row.*", "change")
+    return both.select(*key, "row.*", F.expr(change))
 
 
 class UserLocationTable:
@@ -67,13 +69,24 @@ class UserLocationTable:
 
 
 class LogFollower(ABC):
-    """A ``table`` that takes in each file of the log once."""
+    """A ``table`` that takes in each file of the log once.
+
+    It lies in its own folder, or once it has been restated in the latest of its ``editions``.
+    """
 
     table: VersionedTable | KeyedTable
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self._files = Ledger(spark, f"{path}/files", "date date, name string")
+        self.spark, self._editions_path = spark, f"{path}/editions"
+        self._open(max(self._editions(), default=path))
+
+    def _editions(self) -> list[str]:
+        names = files.children(self.spark, self._editions_path)
+        folders = (f"{self._editions_path}/{name}" for name in names)
+        return sorted(folder for folder in folders if files.is_complete(self.spark, folder))
+
+    def _open(self, folder: str) -> None:
+        self._files = Ledger(self.spark, f"{folder}/files", "date date, name string")
 
     @abstractmethod
     def apply(self, events: DataFrame, cities: CityIndex, batch: int) -> None:
@@ -96,6 +109,28 @@ class LogFollower(ABC):
                 log = read_log_files(log_path, self._files.read_batches([batch]))
                 self.apply(flatten(log), cities, batch)
 
+    def restate(self, log_path: str, cities: DataFrame) -> None:
+        """Build the table again under a revised city list, up to the last day that it has merged.
+
+        The new edition is written beside the old one, and takes its place when it is complete. A
+        repeat with the same list only finishes what is missing. All merged days must still be in
+        the log, since their rows would otherwise vanish from the table.
+        """
+        editions = self._editions()
+        digest = cities.agg(F.hex(F.bit_xor(F.xxhash64(*cities.columns)))).first()[0]
+        if editions and editions[-1].endswith(f"-{digest}"):
+            return
+        merged = self._files.read()
+        if gone := merged.join(list_log_files(self.spark, log_path), "date", "left_anti").first():
+            raise ValueError(f"the day {gone.date} has left the log and can't be restated")
+        folder = f"{self._editions_path}/{len(editions) + 1:06}-{digest}"
+        successor = copy.copy(self)
+        successor._open(folder)
+        if last_day := merged.agg(F.max("date")).first()[0]:
+            successor.merge(log_path, CityIndex(cities), last_day)
+        files.touch(self.spark, f"{folder}/{files.SUCCESS_MARKER}")
+        self._open(folder)
+
     def _unmerged_files(self, log_path: str, through: dt.date) -> DataFrame:
         listed, merged = materialize(list_log_files(self.spark, log_path)), self._files.read()
         if rewritten := merged.subtract(listed).join(listed, "date", "left_semi").first():
@@ -112,9 +147,9 @@ class ZoneCountTable(LogFollower):
         events_before bigint, events_after bigint
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path)
-        self.table = VersionedTable(spark, f"{path}/counts", self.SCHEMA)
+    def _open(self, folder: str) -> None:
+        super()._open(folder)
+        self.table = VersionedTable(self.spark, f"{folder}/counts", self.SCHEMA)
 
     def apply(self, events: DataFrame, cities: CityIndex, batch: int) -> None:
         """``events_after`` is the current count, ``events_before`` the one before this batch."""
@@ -133,7 +168,7 @@ class CityHistoryTable(LogFollower):
 
     Periods alone can't be split: after a late message from elsewhere, the stay resumes at the next
     message from the old city. The table therefore keeps the users' sightings beside it. Both are
-    tied to the city list that they were built with.
+    tied to the city list that they were built with; ``restate`` moves them to another.
     """
 
     SCHEMA = """
@@ -142,10 +177,14 @@ class CityHistoryTable(LogFollower):
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS) -> None:
+        self._buckets = buckets
         super().__init__(spark, path)
-        by_user = bucket_of("user_id", buckets)
-        self.table = KeyedTable(spark, f"{path}/periods", self.SCHEMA, self._newest, by_user)
-        self._sightings = Ledger(spark, f"{path}/sightings", tracks.SIGHTING_SCHEMA, by_user)
+
+    def _open(self, folder: str) -> None:
+        super()._open(folder)
+        spark, by_user = self.spark, bucket_of("user_id", self._buckets)
+        self.table = KeyedTable(spark, f"{folder}/periods", self.SCHEMA, self._newest, by_user)
+        self._sightings = Ledger(spark, f"{folder}/sightings", tracks.SIGHTING_SCHEMA, by_user)
 
     @staticmethod
     def _newest(periods: DataFrame) -> DataFrame:

@@ -12,14 +12,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonemarts.functions.columns import PAIR
 from zonemarts.operators.events import flatten
+from zonemarts.operators.joins import broadcast_if_small
 from zonemarts.operators.nearest_city import CityIndex
 from zonemarts.plans import friend_recommendations, user_locations, zone_statistics
 from zonemarts.sources import files
 from zonemarts.sources.cities import read_cities
 from zonemarts.sources.event_log import DateWindow, read_log_window
 from zonemarts.sources.literals import no_rows
-from zonemarts.sources.scratch import materialize, scratch_scope
+from zonemarts.sources.scratch import materialize, materialize_counted, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -64,6 +66,11 @@ class Mart:
             else:
                 self.write(rows.drop("date").limit(0), out_path, run_date)
 
+    def run_dates(self, spark: SparkSession, out_path: str) -> list[dt.date]:
+        """The dates that have a folder, in ascending order."""
+        folders = files.matching(spark, f"{out_path}/{self.name}/date=*")
+        return sorted(dt.date.fromisoformat(folder.rpartition("=")[2]) for folder in folders)
+
     def read(self, spark: SparkSession, out_path: str, run_date: dt.date) -> DataFrame:
         """One run's rows. A folder that was never finished is an error, not a short table."""
         return self.read_runs(spark, out_path, [run_date]).drop("run_date")
@@ -91,13 +98,17 @@ FRIEND_RECOMMENDATIONS = Mart(
     friend_recommendations.friend_recommendations,
 )
 MARTS = (USER_LOCATIONS, ZONE_STATISTICS, FRIEND_RECOMMENDATIONS)
+# Published only when it is asked for by name.
+ZONE_STATISTICS_INSTANT = Mart(
+    "zone_statistics_instant", zone_statistics.SCHEMA, zone_statistics.instant_zone_statistics
+)
 
 
 @dataclass(frozen=True)
 class MartRun:
     """The arguments of a run: its window of days, and where its inputs and outputs lie.
 
-    Set ``as_text`` if the log holds its ids and times as text.
+    Set ``as_text`` if the log may hold ids or times as text.
     """
 
     window: DateWindow
@@ -166,3 +177,18 @@ def city_overview(cities: CityIndex, out_path: str, run_date: dt.date) -> DataFr
     totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in contributions)
     overview = rows.groupBy("city").agg(*totals, F.bool_or("listed").alias("listed"))
     return overview.where("listed").drop("listed")
+
+
+def user_overview(spark: SparkSession, out_path: str, run_date: dt.date) -> DataFrame:
+    """The user mart with the ``city_messages`` of each user's city, and their ``recommendations``.
+
+    Users who are only in a recommended pair have a row too, with nulls for all else.
+    """
+    users, zones, friends = (mart.read(spark, out_path, run_date) for mart in MARTS)
+    messages = zones.groupBy("city").sum("week_message").toDF("act_city", "city_messages")
+    partners = friends.select(F.explode(F.array(PAIR)).alias("user_id")).groupBy("user_id").count()
+    return (
+        users.join(broadcast_if_small(*materialize_counted(messages)), "act_city", "left")
+        .join(partners, "user_id", "full")
+        .selectExpr(*users.columns, "city_messages", "coalesce(count, 0) AS recommendations")
+    )

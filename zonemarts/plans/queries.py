@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 
 from zonemarts.concurrency import in_parallel
 from zonemarts.functions.columns import PAIR
+from zonemarts.ingest.places import check_place_lines, valid_places
 from zonemarts.operators import stays, tracks
 from zonemarts.operators.events import MESSAGE, REACTION, SUBSCRIPTION
 from zonemarts.operators.friends import recommended_pairs
-from zonemarts.plans import audit, backfill, incremental, publishing
+from zonemarts.plans import audit, backfill, erasure, incremental, publishing
 from zonemarts.plans import friend_recommendations as friends
 from zonemarts.plans import user_locations as users
 from zonemarts.plans import zone_statistics as zones
+from zonemarts.plans.late_refresh import DerivedTables
+from zonemarts.plans.place_footfall import publish_footfall
 from zonemarts.sources.event_log import write_log
 from zonemarts.sources.scratch import scratch_folder, scratch_scope
 from zonemarts.sources.snapshot import NEXT_RUN_WINDOW, RUN_DATE, RUN_WINDOW, Snapshot
@@ -34,6 +37,22 @@ def _publish(data: Snapshot, marts: Sequence[publishing.Mart]) -> str:
     return out_path
 
 
+def _publish_from_text(data: Snapshot, marts: Sequence[publishing.Mart]) -> str:
+    """Publish from the deliveries, laid out as they are in day folders of their own."""
+    out_path = scratch_folder(data.spark, "marts")
+    with scratch_scope(data.spark):
+        write_log(data.landing, log_path := scratch_folder(data.spark, "text-log"))
+        cities_path = data.restore_city_file()
+        run = publishing.MartRun(RUN_WINDOW, log_path, cities_path, out_path, as_text=True)
+        publishing.publish_marts(data.spark, run, marts)
+    return out_path
+
+
+def _run_on_whole_log(data: Snapshot) -> publishing.MartRun:
+    inputs = in_parallel(data.spark, data.restore_log, data.restore_city_file)
+    return publishing.MartRun(RUN_WINDOW, *inputs, scratch_folder(data.spark, "marts"))
+
+
 def _published(spark: SparkSession, data_dir: str, mart: publishing.Mart) -> DataFrame:
     return mart.read(spark, _publish(Snapshot(spark, data_dir), [mart]), RUN_DATE)
 
@@ -63,15 +82,46 @@ def friend_recommendations_mart(spark: SparkSession, data_dir: str) -> DataFrame
 
 def zone_statistics_from_text_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the zone mart from day folders that hold ids and times as text, and read it back."""
-    data, out_path = Snapshot(spark, data_dir), scratch_folder(spark, "marts")
-    with scratch_scope(spark):
-        write_log(data.landing, log_path := scratch_folder(spark, "text-log"))
-        cities_path = data.restore_city_file()
-        run = publishing.MartRun(RUN_WINDOW, log_path, cities_path, out_path, as_text=True)
-        publishing.publish_marts(spark, run, [publishing.ZONE_STATISTICS])
+    out_path = _publish_from_text(Snapshot(spark, data_dir), [publishing.ZONE_STATISTICS])
     return publishing.ZONE_STATISTICS.read(spark, out_path, RUN_DATE)
 
 
+def marts_from_text_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the three marts from day folders of text, and combine them into a row per user."""
+    out_path = _publish_from_text(Snapshot(spark, data_dir), publishing.MARTS)
+    return publishing.user_overview(spark, out_path, RUN_DATE)
+
+
+def zone_statistics_instant_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the zone mart with one event per type and instant, and read it back."""
+    return _published(spark, data_dir, publishing.ZONE_STATISTICS_INSTANT)
+
+
+def place_footfall_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each small place's weekly visits, visitors and length of stay, and read them back."""
+    data = Snapshot(spark, data_dir)
+    places = valid_places(check_place_lines(data.place_lines))
+    return publish_footfall(data.events, places, scratch_folder(spark, "marts"))
+
+
+def late_delivery_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in the deliveries that came by the run date, then the rest, and count what changed."""
+    data = Snapshot(spark, data_dir)
+    tables = DerivedTables(spark, _run_on_whole_log(data), scratch_folder(spark, "tables"))
+    tables.refresh()
+    is_early = F.col("arrived_at").cast("date") <= RUN_DATE
+    first = tables.take_in(data.landing.where(is_early)).selectExpr("1 AS batch", "*")
+    second = tables.take_in(data.landing.where(~is_early)).selectExpr("2 AS batch", "*")
+    return first.union(second)
+
+
+def dormant_user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase long-silent users from a copy of the log and its marts, and count what went."""
+    run = _run_on_whole_log(Snapshot(spark, data_dir))
+    publishing.publish_marts(spark, run)
+    return erasure.erase_dormant_users(spark, run, scratch_folder(spark, "erasure"))
+
+
 def refresh_all_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the first mart, resume the same run for the others, and count the published rows."""
     out_path = scratch_folder(spark, "marts")

@@ -1,5 +1,6 @@
 """What the mart queries return, stated in DuckDB SQL."""
 
+from zonemarts.analytics.queries_sql import NEAREST_PLACE
 from zonemarts.definitions_sql import HISTORY, MARCH, NEXT_RUN, statement
 
 _TRAVELS = """
@@ -90,13 +91,19 @@ ZONE_SUBSCRIPTION_COUNTS = _zone_measure("subscription")
 ZONE_USER_COUNTS = _zone_measure("user")
 ZONE_EVENTS = statement("SELECT month, week, city, event_type, message_from FROM zone_rows")
 
-ZONE_STATISTICS_FROM_TEXT_LOG = statement(f"""
-WITH geo_events AS (
-    SELECT struct_pack(message_from, message_to, "user" := subscriber, subscription_channel,
-                       datetime) AS event, event_type, lat, lon, date
-    FROM deliveries)
-FROM ({ZONE_STATISTICS_MART})
-""")
+_DELIVERED_ROW = """
+struct_pack(message_from, message_to, "user" := subscriber, subscription_channel, datetime,
+            message) AS event, event_type, lat, lon, date
+"""
+
+
+def _over(log: str, query: str) -> str:
+    """A statement's result with other rows in the place of the log."""
+    return f"WITH other AS ({log}) FROM (WITH geo_events AS (FROM other) FROM ({query}))"
+
+
+_TEXT_LOG = statement(f"SELECT {_DELIVERED_ROW} FROM deliveries")
+ZONE_STATISTICS_FROM_TEXT_LOG = _over(_TEXT_LOG, ZONE_STATISTICS_MART)
 
 _INSTANT_RANK = "row_number() OVER (PARTITION BY event_type, datetime ORDER BY rounded_km, city_id)"
 
@@ -104,13 +111,16 @@ ZONE_EVENTS_INSTANT = statement(
     f"SELECT month, week, city, event_type, datetime FROM zone_rows QUALIFY {_INSTANT_RANK} = 1"
 )
 
-ZONE_STATISTICS_INSTANT = statement(f"""
+_INSTANT_MART = f"""
 WITH instants AS (
     FROM zone_rows QUALIFY row_number() OVER (
         PARTITION BY event_type, datetime
         ORDER BY rounded_km, city_id, message_from NULLS LAST) = 1)
 {_zone_mart("instants")}
-""")
+"""
+
+ZONE_STATISTICS_INSTANT = statement(_INSTANT_MART)
+ZONE_STATISTICS_INSTANT_MART = statement(_INSTANT_MART, MARCH)
 
 ZONE_COUNTS_PER_INSTANT = statement(f"""
 SELECT month, week, city, event_type, count(*) AS event_rows,
@@ -217,3 +227,127 @@ SELECT user_id, datetime AS valid_from,
        lead(datetime) OVER (PARTITION BY user_id ORDER BY datetime) AS valid_to, city
 FROM visits
 """)
+
+_USER_OVERVIEW = f"""
+SELECT user_id, act_city, home_city, travel_array, travel_count, local_time, city_messages,
+       coalesce(pairs, 0) AS recommendations
+FROM ({USER_LOCATIONS_MART})
+LEFT JOIN (SELECT city AS act_city, CAST(sum(week_message) AS BIGINT) AS city_messages
+           FROM ({ZONE_STATISTICS_MART}) GROUP BY city) USING (act_city)
+FULL JOIN (SELECT user_id, count(*) AS pairs
+           FROM (SELECT unnest([user_left, user_right]) AS user_id
+                 FROM ({FRIEND_RECOMMENDATIONS_MART}))
+           GROUP BY user_id) USING (user_id)
+"""
+
+MARTS_FROM_TEXT_LOG = _over(_TEXT_LOG, _USER_OVERVIEW)
+
+PLACE_FOOTFALL_MART = statement(f"""
+WITH instants AS (
+    SELECT user_id, datetime, week, place_id FROM located JOIN ({NEAREST_PLACE}) USING (lat, lon)
+    WHERE user_id IS NOT NULL AND datetime IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY user_id, datetime ORDER BY round(distance_km, 6) NULLS LAST, place_id) = 1),
+marked AS (
+    SELECT *, place_id = lag(place_id) OVER w
+              AND datetime <= lag(datetime) OVER w + INTERVAL 30 MINUTE AS goes_on
+    FROM instants WINDOW w AS (PARTITION BY user_id ORDER BY datetime)),
+stays AS (
+    SELECT user_id, place_id, min(week) AS week,
+           (epoch_us(max(datetime)) - epoch_us(min(datetime))) / 60e6 AS length
+    FROM (SELECT *, count(*) FILTER (goes_on IS NOT TRUE)
+                    OVER (PARTITION BY user_id ORDER BY datetime) AS stay FROM marked)
+    WHERE place_id IS NOT NULL GROUP BY user_id, place_id, stay)
+SELECT place_id, week, count(*) AS visits, count(DISTINCT user_id) AS visitors,
+       count(DISTINCT user_id) FILTER (week = first_week) AS new_visitors,
+       avg(length) AS mean_minutes
+FROM (SELECT *, min(week) OVER (PARTITION BY user_id, place_id) AS first_week FROM stays)
+GROUP BY place_id, week
+""")
+
+# Each table's key and rows.
+_MARTS = {
+    "user_locations": ("user_id", USER_LOCATIONS_MART),
+    "zone_statistics": ("month, week, city", ZONE_STATISTICS_MART),
+    "friend_recommendations": ("user_left, user_right", FRIEND_RECOMMENDATIONS_MART),
+}
+_STORED_TABLES = _MARTS | {
+    "zone_counts": (
+        "month, week, city, event_type",
+        f"SELECT * EXCLUDE (events_before) FROM ({ZONE_COUNTS_INCREMENTAL})",
+    ),
+    "user_city_history": ("user_id, valid_from", USER_CITY_HISTORY_MERGE),
+}
+
+_MART_SIZES = " UNION ALL ".join(
+    f"""SELECT '{name}', DATE '2022-03-31', (SELECT count(*) FROM ({rows})),
+               (SELECT count(*) FROM ({_over("FROM cleaned", rows)})), 0"""
+    for name, (_, rows) in _MARTS.items()
+)
+
+DORMANT_USER_ERASURE = f"""
+WITH dormant AS (
+    SELECT id FROM (SELECT unnest([event.user, event.message_from]) AS id, date FROM geo_events)
+    WHERE id IS NOT NULL GROUP BY id HAVING max(date) < (SELECT max(date) - 30 FROM geo_events)),
+remaining AS (
+    SELECT *, (event.message_to IN (FROM dormant)) IS TRUE AS is_masked FROM geo_events
+    WHERE (event.user IN (FROM dormant) OR event.message_from IN (FROM dormant)) IS NOT TRUE),
+cleaned AS (
+    SELECT * REPLACE (
+        struct_update(event, message_to := IF(is_masked, NULL, event.message_to)) AS event)
+    FROM remaining)
+SELECT 'event_log' AS table_name, date, count(*) AS rows_before,
+       (SELECT count(*) FROM cleaned c WHERE c.date = e.date) AS rows_after,
+       (SELECT count(*) FROM cleaned c WHERE c.date = e.date AND is_masked) AS masked_rows
+FROM geo_events e GROUP BY date
+UNION ALL {_MART_SIZES}
+"""
+
+# The deliveries that have come after no, one and two batches.
+_ARRIVED = ("false", "arrived_at < TIMESTAMP '2022-04-01'", "true")
+
+
+def _delivered(batches: int) -> str:
+    arrived = f"SELECT delivery_id FROM landing_events WHERE {_ARRIVED[batches]}"
+    return statement(f"FROM deliveries WHERE delivery_id IN ({arrived})")
+
+
+def _merged_log(batches: int) -> str:
+    return f"""
+    SELECT event, event_type, lat, lon, date
+    FROM (SELECT event, event_type, lat, lon, date, NULL AS delivery_id FROM geo_events
+          UNION ALL SELECT {_DELIVERED_ROW}, delivery_id
+                    FROM ({_delivered(batches)}) WHERE status = 'ok')
+    QUALIFY delivery_id IS NULL OR row_number() OVER (
+        PARTITION BY event.message_from, event.message_to, event.user, event.subscription_channel,
+                     event.datetime, event.message, event_type, lat, lon
+        ORDER BY delivery_id NULLS FIRST) = 1
+    """
+
+
+def _changes_per_batch(name: str, key: str, states: list[str]) -> str:
+    stored = ", ".join(f"state{n} AS MATERIALIZED ({rows})" for n, rows in enumerate(states))
+    counts = " UNION ALL ".join(
+        f"""
+        SELECT {n} AS batch, '{name}' AS table_name,
+               (SELECT count(*) FROM state{n} ANTI JOIN state{n - 1} USING ({key})) AS inserted,
+               (SELECT count(*) FROM state{n - 1} ANTI JOIN state{n} USING ({key})) AS deleted,
+               (SELECT count(*) FROM (FROM state{n} EXCEPT FROM state{n - 1})
+                SEMI JOIN state{n - 1} USING ({key})) AS updated,
+               (SELECT count(*) FROM state{n}) AS row_count
+        """
+        for n in (1, 2)
+    )
+    return f"(WITH {stored} {counts})"
+
+
+_STATES = {
+    name: (key, [_over(_merged_log(n), rows) for n in range(3)])
+    for name, (key, rows) in _STORED_TABLES.items()
+}
+_QUARANTINED = [f"SELECT delivery_id FROM ({_delivered(n)}) WHERE status <> 'ok'" for n in range(3)]
+
+LATE_DELIVERY_REFRESH = " UNION ALL ".join(
+    _changes_per_batch(name, key, states)
+    for name, (key, states) in (_STATES | {"quarantine": ("delivery_id", _QUARANTINED)}).items()
+)

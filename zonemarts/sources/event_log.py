@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from zonemarts.functions.parsing import parse_digits, parse_time
 from zonemarts.sources import files
 from zonemarts.sources.literals import no_rows
-from zonemarts.sources.schemas import ID_FIELDS, LOG_COLUMNS, LOG_SCHEMA, TEXT_LOG_SCHEMA
+from zonemarts.sources.schemas import EVENT_FIELDS, ID_FIELDS, LOG_COLUMNS, LOG_SCHEMA
 
 
 @dataclass(frozen=True)
@@ -42,10 +45,12 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(path)
 
 
-def typed_event() -> Column:
-    """An ``event`` of text fields in the log's types; a field that doesn't convert is null."""
-    ids = [parse_digits(F.trim(f"event.{name}")).alias(name) for name in ID_FIELDS]
-    return F.struct(*ids, parse_time(F.trim("event.datetime")).alias("datetime"), "event.message")
+def typed_event(text_fields: Collection[str] = EVENT_FIELDS) -> Column:
+    """An ``event`` with these text fields in the log's types; one that doesn't convert is null."""
+    parsers = {**dict.fromkeys(ID_FIELDS, parse_digits), "datetime": parse_time}
+    fields = {name: F.col(f"event.{name}") for name in EVENT_FIELDS}
+    fields |= {name: parsers[name](F.trim(fields[name])) for name in parsers if name in text_fields}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
 def read_log_days(
@@ -54,17 +59,37 @@ def read_log_days(
     """Some days of the log. A missing day is empty, but a missing log is an error.
 
     Only their folders are handed to Spark, so the files of other days aren't even listed. With
-    ``as_text``, the files hold ids and times as text, which is converted as it is read.
+    ``as_text``, any of the ids and times may be text, which is converted as it is read. One file of
+    each day tells which are, so the days may differ.
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"no event log at {path}")
     wanted = {f"date={day.isoformat()}" for day in days}
-    present = sorted(wanted.intersection(files.children(spark, path)))
-    if not present:
-        return no_rows(spark, LOG_SCHEMA)
-    reader = spark.read.schema(TEXT_LOG_SCHEMA if as_text else LOG_SCHEMA).option("basePath", path)
-    log = reader.parquet(*(f"{path}/{name}" for name in present))
-    return log.withColumn("event", typed_event()) if as_text else log
+    layouts = defaultdict(list)
+    for name in sorted(wanted.intersection(files.children(spark, path))):
+        folder = f"{path}/{name}"
+        layouts[_text_fields(spark, folder) if as_text else ()].append(folder)
+    logs = [_read_folders(spark, path, folders, fields) for fields, folders in layouts.items()]
+    return reduce(DataFrame.union, logs) if logs else no_rows(spark, LOG_SCHEMA)
+
+
+def _text_fields(spark: SparkSession, folder: str) -> tuple[str, ...]:
+    """The ids and times that a day folder holds as text."""
+    some_file = spark.read.schema(LOG_SCHEMA).parquet(folder).inputFiles()[:1]
+    fields = spark.read.parquet(*some_file).schema["event"].dataType if some_file else []
+    return tuple(f.name for f in fields if f.dataType == StringType() and f.name != "message")
+
+
+def _read_folders(
+    spark: SparkSession, path: str, folders: list[str], text_fields: Collection[str]
+) -> DataFrame:
+    reader = spark.read.option("basePath", path)
+    if not text_fields:
+        return reader.schema(LOG_SCHEMA).parquet(*folders)
+    schema = StructType.fromDDL(LOG_SCHEMA)
+    for name in text_fields:
+        schema["event"].dataType[name].dataType = StringType()
+    return reader.schema(schema).parquet(*folders).withColumn("event", typed_event(text_fields))
 
 
 def read_log_window(
@@ -114,6 +139,11 @@ def replace_days(log: DataFrame, path: str) -> None:
     _day_writer(log).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
 
 
+def empty_day(spark: SparkSession, path: str, day: dt.date) -> None:
+    """Replace a day by no rows, which ``replace_days`` has no way to say."""
+    files.write_folder(no_rows(spark, LOG_SCHEMA).drop("date"), f"{path}/date={day.isoformat()}")
+
+
 def append_to_days(log: DataFrame, path: str) -> None:
     """Add rows to their day folders as new files. Existing files stay as they are."""
     files.append(_day_writer(log), path)

@@ -13,11 +13,14 @@ from hypothesis import strategies as st
 
 from tests.compare import assert_rows
 from tests.llm.corpus import assert_extras_kept, prose, table
-from zonemarts.llm.bpe import ByteBpe, _pre_tokens, pack_ids, sufficient_lookahead, unpack_ids
+from zonemarts.llm.bpe import ByteBpe, pack_ids, sufficient_lookahead, unpack_ids
+from zonemarts.llm.pre_tokens import standard_cutter
 from zonemarts.llm.queries import token_round_trip
 from zonemarts.llm.tokenization import decode, encode
 
 AWKWARD = [*"' l s re 7 é 語 😀 . <| |> endoftext <|endoftext|>".split(), *" \n\t\xa0\x1c\x85 "]
+# A letter and a digit beyond U+FFFF, and one of each that only recent Unicode versions know.
+AWKWARD += "\U00020000\U0001d7ce\ua7ce\U00011de0"
 pieces = st.lists(st.tuples(st.sampled_from(AWKWARD), st.sampled_from([1, 1, 1, 2, 3, 50])))
 texts = st.text() | pieces.map(lambda runs: "".join(piece * times for piece, times in runs))
 
@@ -42,7 +45,14 @@ def test_an_endless_word_is_emitted_as_it_comes(tokenizer, library, unit):
 def test_both_patterns_cut_every_basic_character_alike():
     characters = (chr(code) for code in range(0x10000) if not 0xD800 <= code < 0xE000)
     text = "".join(f"a{one} {one}1{one}'s!{one}" for one in characters)
-    assert _pre_tokens(text) == _pre_tokens(f"{text}\n😀")[:-2]
+    assert standard_cutter().cut(text) == standard_cutter().cut(f"{text}\n😀")[:-2]
+
+
+def test_every_code_point_of_the_planes_with_letters_is_cut_as_in_the_library(library):
+    for start in chain(range(0, 0xD800, 0x800), range(0xE000, 0x40000, 0x800)):
+        text = "".join(f"a{chr(code)}1{chr(code)}!" for code in range(start, start + 0x800))
+        spans = (span for _, span in library.pre_tokenizer.pre_tokenize_str(text))
+        assert standard_cutter().cut(text) == [text[first:end] for first, end in spans]
 
 
 def test_the_lookahead_follows_a_chain_of_merges():

@@ -15,40 +15,13 @@ import struct
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 
-import regex
+from zonemarts.llm.pre_tokens import PATTERN_LOOKAHEAD, standard_cutter
 
 ID_BYTES = 4
 CHUNK_CHARS = 1 << 16
 CACHED_WORDS = 1 << 19
 _CACHED_WORD_CHARS = 32
 
-# The standard pattern by which byte-level vocabularies cut a text into pre-tokens.
-PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# The pattern looks at no more than this many characters behind the end of a match.
-_PATTERN_LOOKAHEAD = 2
-
-
-def _basic_plane_pattern() -> str:
-    """``PRE_TOKEN`` with its classes spelled out, for texts without a character beyond U+FFFF."""
-    plane = "".join(map(chr, range(0x10000)))
-    letter, digit, space = (
-        "".join(f"{run[0]}-{run[-1]}" for run in regex.findall(f"{kind}+", plane))
-        for kind in (r"\p{L}", r"\p{N}", r"\s")
-    )
-    return (
-        f" ?[{letter}]+|'(?:s|t|re|ve|m|ll|d)| ?[{digit}]+| ?[^{space}{letter}{digit}]+"
-        f"|[{space}]+(?![^{space}])|[{space}]+"
-    )
-
-
-_ANY_TEXT, _BASIC_PLANE = regex.compile(PRE_TOKEN), re.compile(_basic_plane_pattern())
-
-
-def _pre_tokens(text: str) -> list[str]:
-    """The standard library's engine is three times as fast, on the texts that it can take."""
-    is_basic = len(text.encode("utf-16-le")) == 2 * len(text)
-    return (_BASIC_PLANE if is_basic else _ANY_TEXT).findall(text)
-
 
 def sufficient_lookahead(merges: Sequence[tuple[bytes, bytes]]) -> int:
     """How many bytes at the end of a word may belong to tokens that more input can change.
@@ -126,9 +99,9 @@ class ByteBpe:
         special_ids: Mapping[str, int],
     ) -> None:
         self.merges, self.special_ids = MergeList(vocabulary, merges), dict(special_ids)
-        self.word_ids = _WordCache(self.merges)
-        longest_first = map(regex.escape, sorted(special_ids, key=len, reverse=True))
-        self.special_pattern = regex.compile(f"({'|'.join(longest_first) or '(?!)'})")
+        self.cutter, self.word_ids = standard_cutter(), _WordCache(self.merges)
+        longest_first = map(re.escape, sorted(special_ids, key=len, reverse=True))
+        self.special_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
         special_bytes = {number: text.encode() for text, number in special_ids.items()}
         self._token_bytes = self.merges.token_bytes | special_bytes
 
@@ -218,21 +191,21 @@ class _Encoder:
         bpe, output = self._bpe, []
         *closed, rest = bpe.special_pattern.split(self._held + chunk)
         for text, special in zip(closed[::2], closed[1::2]):
-            output += [self._finish(_pre_tokens(text)), pack_ids([bpe.special_ids[special]])]
-        output.append(self._finish(_pre_tokens(rest)) if is_last else self._emit_stable(rest))
+            output += [self._finish(bpe.cutter.cut(text)), pack_ids([bpe.special_ids[special]])]
+        output.append(self._finish(bpe.cutter.cut(rest)) if is_last else self._emit_stable(rest))
         return b"".join(output)
 
     def _emit_stable(self, text: str) -> bytes:
         """Hold back what may start a special token, and the words that may still be cut anew."""
         bpe = self._bpe
         cut = max(len(text) - max(map(len, bpe.special_ids), default=0), 0)
-        words = _pre_tokens(text[:cut])
+        words = bpe.cutter.cut(text[:cut])
         if not words or len(words[-1]) <= _CACHED_WORD_CHARS:
-            self._held = "".join(words[-_PATTERN_LOOKAHEAD:]) + text[cut:]
-            return self._finish(words[:-_PATTERN_LOOKAHEAD])
+            self._held = "".join(words[-PATTERN_LOOKAHEAD:]) + text[cut:]
+            return self._finish(words[:-PATTERN_LOOKAHEAD])
         finished, long_word = self._finish(words[:-1]), words[-1]
-        self._held = long_word[-_PATTERN_LOOKAHEAD:] + text[cut:]
-        so_far = self._open_word + long_word[:-_PATTERN_LOOKAHEAD].encode()
+        self._held = long_word[-PATTERN_LOOKAHEAD:] + text[cut:]
+        so_far = self._open_word + long_word[:-PATTERN_LOOKAHEAD].encode()
         stable, self._open_word = bpe.merges.advance(so_far, is_whole=False)
         return finished + stable
 

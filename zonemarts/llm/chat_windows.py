@@ -15,8 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonemarts.llm.bpe import PRE_TOKEN
 from zonemarts.llm.frames import with_offsets
+from zonemarts.llm.pre_tokens import PRE_TOKEN
 from zonemarts.sources.scratch import materialize
 
 TURN_START, TEXT_START, TURN_END = "<s>", "<|text|>", "</s>"

@@ -7,13 +7,13 @@ characters and tokens of each subtree, so an edit costs its segments and their p
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby, zip_longest
 from operator import itemgetter
 
 import pyarrow as pa
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -106,12 +106,13 @@ class Segmenter:
 
     def __init__(self, bpe: ByteBpe) -> None:
         inside_specials = "".join(
-            f"(?!(?<={regex.escape(before)}){regex.escape(after)})"
+            f"(?!(?<={re.escape(before)}){re.escape(after)})"
             for special in bpe.special_ids
             for before, after in zip(special, special[1:])
         )
-        boundary = rf"(?:(?<=\S)(?=\s)|(?<=[\p{{L}}\p{{N}}])(?=[^\p{{L}}\p{{N}}])){inside_specials}"
-        self._bpe, self._boundary = bpe, regex.compile(boundary)
+        space, word = bpe.cutter.space, bpe.cutter.alphanumeric
+        boundary = f"(?:(?<=[^{space}])(?=[{space}])|(?<=[{word}])(?=[^{word}])){inside_specials}"
+        self._bpe, self._boundary = bpe, re.compile(boundary)
 
     def segments(self, text: str, least_chars: int) -> list[tuple[int, int]]:
         """The characters and tokens of each segment. All but the last have ``least_chars``."""

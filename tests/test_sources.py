@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.build import at, day, delivery, message
-from tests.compare import assert_rows, files_in
+from tests.compare import assert_rows, files_in, rows_of
 from zonemarts.concurrency import in_parallel
 from zonemarts.sources import scratch, tables
 from zonemarts.sources.cities import read_cities
@@ -180,3 +180,17 @@ def test_a_keyed_table_is_rewritten_only_for_large_changes(spark, tmp_path):
     assert upsert(5000, 2) == ["batch=0", "batch=2"]
     assert_rows(table.read().groupBy("value").count(), [(0, 5000), (2, 5000)])
     assert_rows(table.read(before=2).groupBy("value").count(), [(0, 9997), (1, 3)])
+
+
+def test_days_may_differ_in_which_fields_are_text(spark, snapshot, tmp_path):
+    data = snapshot([message(2**53 + n, at(n, "01:02:03.000004"), to=n) for n in range(1, 5)])
+    ids = ["message_from", "message_to", "user", "subscription_channel"]
+    for number, text_fields in enumerate([[], ids, ["datetime"], [*ids, "datetime"]], start=1):
+        fields = data.log.event
+        for name in text_fields:
+            fields = fields.withField(name, data.log.event[name].cast("string"))
+        rows = data.log.where(data.log.date == day(number)).withColumn("event", fields)
+        rows.drop("date").write.parquet(f"{tmp_path}/date={day(number)}")
+    (tmp_path / f"date={day(5)}").mkdir()
+    log = read_log_window(spark, str(tmp_path), DateWindow(day(9), 9), as_text=True)
+    assert_rows(log, rows_of(data.log))

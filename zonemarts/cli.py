@@ -13,7 +13,9 @@ from zonemarts import catalog
 from zonemarts.ingest import dedup, landing, places
 from zonemarts.operators.events import flatten
 from zonemarts.operators.nearest_city import CityIndex
-from zonemarts.plans import audit, backfill, incremental, publishing
+from zonemarts.plans import audit, backfill, erasure, incremental, publishing, restatement
+from zonemarts.plans.late_refresh import DerivedTables
+from zonemarts.plans.place_footfall import publish_footfall
 from zonemarts.session import build_session
 from zonemarts.sources import files, schemas
 from zonemarts.sources.cities import read_cities
@@ -25,21 +27,26 @@ Arguments = argparse.Namespace
 _PATHS = {
     "events": "the event log: Parquet folders date=YYYY-MM-DD",
     "cities": "the city file: id;city;lat;lng;timezone",
+    "old-cities": "the city file that the stored tables were built with",
+    "places": "the typed places, as import-places writes them",
     "rows": "Parquet rows in the log's schema, with their date",
     "requests": "Parquet rows of request_id, run_date, depth",
     "deliveries": "Parquet rows of delivered events, with ids and times as text",
     "lines": "Parquet rows of line_no, line",
     "marts": "the root under which the marts were published",
     "table": "the stored table to bring up to date",
+    "tables": "the root of zone_counts, user_city_history and quarantine",
+    "work": "a folder of the job's own, by which it resumes after a stop",
     "inbox": "the folder into which new Parquet files are delivered",
     "quarantine": "where to write the rejected rows",
-    "report": "where to write the counts per day",
+    "report": "where to write the counts of what changed",
     "out": "where to write the result",
 }
 _DAILY_TABLES = {
     "zone_counts": incremental.ZoneCountTable,
     "city_history": incremental.CityHistoryTable,
 }
+_MARTS = {mart.name: mart for mart in (*publishing.MARTS, publishing.ZONE_STATISTICS_INSTANT)}
 _NEED_CITIES = {
     "analyse": catalog.CITY_ANALYSES | catalog.CITY_PREDICTIONS,
     "stream": catalog.CITY_STREAMS,
@@ -58,11 +65,42 @@ def _requests(spark: SparkSession, args: Arguments) -> DataFrame:
     return spark.read.schema(schemas.RUN_REQUESTS_SCHEMA).parquet(args.requests)
 
 
+def _deliveries(spark: SparkSession, args: Arguments) -> DataFrame:
+    return spark.read.schema(schemas.LANDING_SCHEMA).parquet(args.deliveries)
+
+
+def _published_run(args: Arguments) -> publishing.MartRun:
+    return publishing.MartRun(args.window, args.events, args.cities, args.marts, args.as_text)
+
+
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Publish the three marts for one run date."""
     run = publishing.MartRun(args.window, args.events, args.cities, args.out, args.as_text)
-    marts = [mart for mart in publishing.MARTS if not args.mart or mart.name in args.mart]
-    publishing.publish_marts(spark, run, marts, args.run_id)
+    marts = [mart for name, mart in _MARTS.items() if name in (args.mart or ())]
+    publishing.publish_marts(spark, run, marts or publishing.MARTS, args.run_id)
+
+
+def _take_in(spark: SparkSession, args: Arguments) -> None:
+    """Merge late deliveries, and update a published run, the zone counts and the city history."""
+    tables = DerivedTables(spark, _published_run(args), args.tables)
+    files.write_folder(tables.take_in(_deliveries(spark, args)), args.report)
+
+
+def _restate(spark: SparkSession, args: Arguments) -> None:
+    """Restate a published run and the stored city history under a revised city list."""
+    history = incremental.CityHistoryTable(spark, args.table)
+    restatement.restate(_published_run(args), args.old_cities, history, args.report)
+
+
+def _erase_dormant(spark: SparkSession, args: Arguments) -> None:
+    """Erase long-silent users from the log and the published marts, for good."""
+    counts = erasure.erase_dormant_users(spark, _published_run(args), args.work, args.silent_days)
+    files.write_folder(counts, args.report)
+
+
+def _footfall(spark: SparkSession, args: Arguments) -> None:
+    """Publish the weekly visits to small places."""
+    publish_footfall(_events(spark, args), spark.read.parquet(args.places), args.out)
 
 
 def _audit(spark: SparkSession, args: Arguments) -> None:
@@ -99,8 +137,7 @@ def _write_days(spark: SparkSession, args: Arguments) -> None:
 
 def _merge_landing(spark: SparkSession, args: Arguments) -> None:
     """Add the valid late deliveries that the log lacks."""
-    deliveries = spark.read.schema(schemas.LANDING_SCHEMA).parquet(args.deliveries)
-    counts = landing.merge_deliveries(deliveries, args.events, args.quarantine)
+    counts = landing.merge_deliveries(_deliveries(spark, args), args.events, args.quarantine)
     files.write_folder(counts, args.report)
 
 
@@ -171,12 +208,11 @@ def _build_parser() -> argparse.ArgumentParser:
         for option in required:
             command.add_argument(f"--{option}", required=True, **options[option])
         if "depth" in required:
-            command.add_argument("--as-text", action="store_true", help="ids and times are text")
+            command.add_argument("--as-text", action="store_true", help="ids or times may be text")
         return command
 
     refresh = add("refresh", _refresh, "run-date", "depth", "events", "cities", "out")
-    mart_names = [mart.name for mart in publishing.MARTS]
-    refresh.add_argument("--mart", action="append", choices=mart_names, help="only these marts")
+    refresh.add_argument("--mart", action="append", choices=_MARTS, help="only these marts")
     refresh.add_argument("--run-id", help="skip the marts that this run has published already")
 
     add("audit", _audit, "run-date", "depth", "events", "marts")
@@ -189,6 +225,13 @@ def _build_parser() -> argparse.ArgumentParser:
     add("import-places", _import_places, "lines", "out", "quarantine")
     add("merge-users", _merge_users, "run-date", "marts", "table")
 
+    published = ("run-date", "depth", "events", "cities", "marts")
+    add("take-in", _take_in, *published, "deliveries", "tables", "report")
+    add("restate", _restate, *published, "old-cities", "table", "report")
+    erase = add("erase-dormant", _erase_dormant, *published, "work", "report")
+    erase.add_argument("--silent-days", type=int, default=erasure.SILENT_DAYS, help="%(default)s")
+    add("footfall", _footfall, "run-date", "depth", "events", "places", "out")
+
     update = add("update", _update, "run-date", "events", "cities", "table")
     update.add_argument("name", choices=_DAILY_TABLES)
 

@@ -143,7 +143,7 @@ def spread_labels(edges: DataFrame, seeds: DataFrame) -> DataFrame:
 def _breadth_first(
     edges: DataFrame, starts: DataFrame, values: str, choose: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """``node, hops`` and ``values`` per reachable node; ``choose`` settles those of each ``dst``."""
+    """``node, hops`` and ``values`` per reachable node; ``choose`` settles them per ``dst``."""
     spark = edges.sparkSession
     reached = Ledger(spark, scratch_folder(spark, "levels"), f"node bigint, hops int, {values}")
     frontier = reached.append(starts.withColumn("hops", F.lit(0)), 0)

@@ -78,7 +78,8 @@ def _mentions(log: DataFrame, *kept: str) -> DataFrame:
 
 
 def _addressed(log: DataFrame) -> DataFrame:
-    return log.selectExpr("*", "xxhash64(_metadata.file_name) AS file", "_metadata.row_index row_no")
+    address = ["xxhash64(_metadata.file_name) AS file", "_metadata.row_index AS row_no"]
+    return log.selectExpr("*", *address)
 
 
 def _of_users(rows: DataFrame, users: DataFrame) -> DataFrame:

@@ -21,6 +21,8 @@ from zonemarts.sources.scratch import materialize
 
 # A bucket of more lines than this is searched through their rarest shingles, not pair by pair.
 SMALL_BUCKET = 6
+# This many shingles travel in one exploded row, and share the aggregate's cost per row.
+SHINGLES_PER_ROW = 12
 
 
 @dataclass(frozen=True)
@@ -101,11 +103,10 @@ def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """``line_key, copies, buckets`` per distinct line, with one bucket per band.
 
     This is MinHash with one permutation. A hash is a bin and 32 more bits; each bin keeps its
-    least, and an empty one borrows from the next. An exploded row carries four shingles, which
-    share the aggregate's cost per row.
+    least, and an empty one borrows from the next.
     """
     width, bands = matching.shingle_chars, matching.bands
-    n_bins, names = bands * matching.band_rows, "abcd"
+    n_bins, names = bands * matching.band_rows, [f"hash{i}" for i in range(SHINGLES_PER_ROW)]
     hashes = [
         f"(xxhash64(substring(bytes, least(start + {i}, last), {width})) & {2**32 - 1}) * {n_bins}"
         f" AS {name}"
@@ -114,8 +115,7 @@ def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
     bins_hit = " | ".join(f"shiftleft(1L, int(shiftright({name}, 32)))" for name in names)
 
     def least_in(number: int) -> str:
-        a, b, c, d = (f"{name} ^ {number << 32}L" for name in names)
-        own = f"least(least({a}, {b}), least({c}, {d}))"
+        own = _least([f"{name} ^ {number << 32}L" for name in names])
         return f"min(IF(bins_hit & {1 << number}L = 0, NULL, {own})) AS bin{number}"
 
     def row(number: int) -> str:
@@ -128,7 +128,7 @@ def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
     return (
         lines.selectExpr("line_key", "binary(line) AS bytes")
         .selectExpr("*", f"greatest(length(bytes) - {width - 1}, 1) AS last")
-        .selectExpr("*", "explode(sequence(1, last, 4)) AS start")
+        .selectExpr("*", f"explode(sequence(1, last, {SHINGLES_PER_ROW})) AS start")
         .selectExpr("line_key", "start", *hashes)
         .selectExpr("*", f"{bins_hit} AS bins_hit")
         .groupBy("line_key")
@@ -137,6 +137,12 @@ def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
     )
 
 
+def _least(values: list[str]) -> str:
+    """SQL for their least, by halves, so that the comparisons needn't wait for each other."""
+    half = len(values) // 2
+    return f"least({_least(values[:half])}, {_least(values[half:])})" if half else values[0]
+
+
 def _bucket_members(signatures: DataFrame) -> DataFrame:
     """``line_key, copies, bucket`` for the buckets that hold more than one line."""
     entries = signatures.selectExpr("line_key", "copies", "explode(buckets) AS bucket")

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from zonemarts.definitions_sql import statement
@@ -22,8 +23,16 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def _as_python(value: pa.Scalar) -> object:
+    """A time beyond Python's last year, 9999, becomes the text that DuckDB returns for it."""
+    try:
+        return value.as_py()
+    except OverflowError:
+        return duckdb.sql(f"SELECT make_timestamp({value.value})").fetchall()[0][0]
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
-    return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
+    return list(zip(*(map(_as_python, column) for column in frame.toArrow().columns)))
 
 
 def _sort_key(row: Sequence) -> tuple:

@@ -303,25 +303,27 @@ FROM geo_events e GROUP BY date
 UNION ALL {_MART_SIZES}
 """
 
-# The deliveries that have come after no, one and two batches.
-_ARRIVED = ("false", "arrived_at < TIMESTAMP '2022-04-01'", "true")
+_BATCHES = """
+SELECT delivery_id, IF(arrived_at < TIMESTAMP '2022-04-01', 1, 2) AS batch FROM landing_events
+"""
 
 
 def _delivered(batches: int) -> str:
-    arrived = f"SELECT delivery_id FROM landing_events WHERE {_ARRIVED[batches]}"
-    return statement(f"FROM deliveries WHERE delivery_id IN ({arrived})")
+    return statement(
+        f"FROM deliveries JOIN ({_BATCHES}) USING (delivery_id) WHERE batch <= {batches}"
+    )
 
 
 def _merged_log(batches: int) -> str:
     return f"""
     SELECT event, event_type, lat, lon, date
-    FROM (SELECT event, event_type, lat, lon, date, NULL AS delivery_id FROM geo_events
-          UNION ALL SELECT {_DELIVERED_ROW}, delivery_id
+    FROM (SELECT event, event_type, lat, lon, date, 0 AS batch, NULL AS delivery_id FROM geo_events
+          UNION ALL SELECT {_DELIVERED_ROW}, batch, delivery_id
                     FROM ({_delivered(batches)}) WHERE status = 'ok')
     QUALIFY delivery_id IS NULL OR row_number() OVER (
         PARTITION BY event.message_from, event.message_to, event.user, event.subscription_channel,
                      event.datetime, event.message, event_type, lat, lon
-        ORDER BY delivery_id NULLS FIRST) = 1
+        ORDER BY batch, delivery_id) = 1
     """
 
 

@@ -47,7 +47,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources by the square roots of their sizes. What large ones have over goes.
+    """Interleave the sources by the square roots of their sizes, until every row is placed.
 
     Null is a source of its own. Null ids, null texts and repeated rows are mixed like any others.
     """

@@ -6,11 +6,13 @@ import math
 import random
 from collections import Counter
 from fractions import Fraction
+from functools import cache
 
 import pytest
 
 from tests.compare import rows_of
 from tests.llm.corpus import assert_extras_kept, table
+from zonemarts.llm import pfair
 from zonemarts.llm.mixing import (
     Schedule,
     in_mixture_order,
@@ -27,6 +29,26 @@ def documents(spark, **sizes: int):
     return table(spark, [(key, "text", source) for key, source in enumerate(sources)], SOURCED)
 
 
+def slot_by_slot(sizes: dict, weights: dict, block_rows: int = 1) -> list[str]:
+    """The source of each position, in exact fractions. Checks that none strays by a block."""
+    blocks = {one: -(-size // block_rows) for one, size in sizes.items()}
+    weights = {one: Fraction(weight) for one, weight in weights.items()}
+
+    @cache
+    def time(source: str, block: int) -> Fraction:
+        return sum(min(blocks[one], block * weights[one] / weights[source]) for one in sizes)
+
+    used, order = Counter(), []
+    for slot in range(sum(blocks.values())):
+        left = [one for one in sorted(sizes) if used[one] < blocks[one]]
+        released = [one for one in left if time(one, used[one]) < slot + 1]
+        source = min(released, key=lambda one: math.ceil(time(one, used[one] + 1)))
+        assert slot < time(source, used[source] + 1)
+        order += [source] * min(block_rows, sizes[source] - used[source] * block_rows)
+        used[source] += 1
+    return order
+
+
 def test_no_source_ever_strays_a_block_from_its_share():
     draw = random.Random(0)
     for _ in range(200):
@@ -53,8 +75,10 @@ def test_the_mixture_is_the_earliest_deadline_schedule(spark, jvm_only, block_ro
 
     mixed = jvm_only(mix_sources(documents(spark, **sizes), weights, Schedule(block_rows)))
     rows = sorted(rows_of(mixed["position", "source", "doc_id", "release", "slot", "deadline"]))
-    assert [row[:2] for row in rows] == list(enumerate(expected))
-    assert len({row[2] for row in rows}) == len(rows)
+    none_dry = sizes["c"] // block_rows // weights["c"] * block_rows
+    assert [row[1] for row in rows[:none_dry]] == expected[:none_dry]
+    assert [row[:2] for row in rows] == list(enumerate(slot_by_slot(sizes, weights, block_rows)))
+    assert len({row[2] for row in rows}) == len(rows) == sum(sizes.values())
     assert all(release <= slot < deadline for *_, release, slot, deadline in rows)
 
 
@@ -72,6 +96,26 @@ def test_a_rare_source_that_runs_dry_does_not_end_the_mixture(spark):
     assert mixed.count() == 1001
 
 
+def test_a_hot_source_outlasts_many_one_document_sources(spark):
+    sizes = {"hot": 5000} | {f"tiny{number}": 1 for number in range(150)}
+    weights = tempered_weights(rows := documents(spark, **sizes))
+    mixed = sorted(rows_of(mix_sources(rows, weights)["position", "source", "target_weight"]))
+    assert [row[:2] for row in mixed] == list(enumerate(slot_by_slot(sizes, weights)))
+    for _, source, share in mixed[:200]:
+        assert share == pytest.approx(weights[source] / sum(weights.values()))
+    assert mixed[-1][1:] == ("hot", 1)
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_small_tiles_give_the_same_schedule_for_uneven_weights(spark, monkeypatch, seed):
+    monkeypatch.setattr(pfair, "TILE_SLOTS", 1)
+    draw = random.Random(seed)
+    sizes = {f"s{number}": draw.choice([1, 3, 40, 300]) for number in range(5 + 9 * seed)}
+    weights = {source: 1000 ** draw.random() for source in sizes}
+    mixed = mix_sources(documents(spark, **sizes), weights)["position", "source"]
+    assert sorted(rows_of(mixed)) == list(enumerate(slot_by_slot(sizes, weights)))
+
+
 def test_odd_rows(spark):
     rows = [(None, None, None), (1, "", None), (2, "x" * 10**6, "a"), (2, "x" * 10**6, "a")]
     rows += [(3, "", "weightless"), (4, "", "unnamed")]

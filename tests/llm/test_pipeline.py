@@ -57,10 +57,14 @@ def test_each_stage_takes_effect(spark, sample_dir, tmp_path, monkeypatch, token
     assert planted.keys() & trimmed.keys() == {-9, -7, -6}
     assert (trimmed[-6].text, trimmed[-6].n_chars) == (lines[4], len(lines[4]))
     assert planted.keys() & distinct.keys() == {-9, -6}
-    before, after = (Counter(row.source for row in docs.values()) for docs in (distinct, mixed))
+    before, after = Counter(row.source for row in distinct.values()), Counter()
     roots = Counter({source: size**0.5 for source, size in before.items()})
-    assert all(abs(after[one] - len(mixed) * roots[one] / roots.total()) < 1.1 for one in roots)
-    assert len(encoded) == len(mixed) < len(distinct)
+    for length, row in enumerate(mixed.values(), 1):
+        after[row.source] += 1
+        assert all(abs(after[one] - length * roots[one] / roots.total()) < 1.1 for one in roots)
+        if after[row.source] == before[row.source]:
+            break
+    assert len(encoded) == len(mixed) and mixed == distinct
     assert all(tokenizer.value.decode(row.token_ids) == mixed[row.doc_id].text for row in encoded)
 
 

@@ -1,10 +1,9 @@
 """Interleaving sources so that every prefix of the mixture follows target weights (Pfair).
 
-Block ``k`` of a source with weight ``w`` is released at slot ``floor(k / w)`` and due before slot
-``ceil((k + 1) / w)``. Each slot goes to the released block with the earliest deadline, which keeps
-every source less than one block from its share. That schedule repeats after one cycle of the
-weights, so each row finds its slot from its rank in its source. All work on rows runs in the JVM;
-only the list of sources, with one count each, has to fit into memory.
+A source that runs dry leaves the schedule, and the others share its weight, up to the last row. The
+timetable follows from the sources' sizes and weights alone, so each row finds its slot from its
+rank in its source. All work on rows runs in the JVM; only the list of sources, with one count each,
+has to fit into memory.
 """
 
 from __future__ import annotations
@@ -18,25 +17,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonemarts.llm.frames import document_key, pack, unpack, with_offsets
+from zonemarts.llm.pfair import timetable
 from zonemarts.operators.joins import broadcast_if_small, shuffle_partitions
 from zonemarts.sources.literals import from_rows
 
 Source = str | None
 
-# Weights are rounded to whole slots of a cycle, which has about this many per hundred sources.
-CYCLE_SLOTS = 3600
-
 
 class Schedule(NamedTuple):
-    """How sources are cut into blocks, and when the mixture ends.
+    """How sources are cut into blocks.
 
-    Each source is shuffled by a hash of ``seed``, ``doc_id`` and ``text``, and cut into blocks. No
-    row is used twice, so the mixture ends once the sources that have run dry hold more than
-    ``dry_share`` of the weight. Until then a dry source leaves its slots empty.
+    Each source is shuffled by a hash of ``seed``, ``doc_id`` and ``text``, and cut into blocks, of
+    which the last may be short. Every row is used exactly once.
     """
 
     block_rows: int = 1
-    dry_share: float = 0.01
     seed: int = 0
 
 
@@ -50,8 +45,9 @@ def mix_sources(
 ) -> DataFrame:
     """The rows of the mixture, with ``position, slot, release, deadline, target_weight``.
 
-    Null is a source like any other. Sources without rows or a positive weight take no part, and the
-    other weights are scaled to sum to 1. Null texts and ids are mixed like others, and repeated
+    Null is a source like any other. Sources without rows or a positive weight take no part; all
+    rows of the others do. ``target_weight`` is a source's share of the weight of those that aren't
+    dry when the row's block is released. Null texts and ids are mixed like others, and repeated
     rows get a position each. Other columns pass through, unless they are named like a result.
     An empty table gives an empty mixture.
     """
@@ -69,7 +65,7 @@ def in_mixture_order(
 def _scheduled(
     documents: DataFrame, weights: Mapping[Source, float], schedule: Schedule
 ) -> DataFrame:
-    block_rows, dry_share, seed = schedule
+    block_rows, seed = schedule
     if block_rows < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("blocks need a row, and weights must be finite and not negative")
     spark = documents.sparkSession
@@ -81,28 +77,19 @@ def _scheduled(
         size=F.lit(1),
     ).where(F.col("source").isin(named) | (F.col("source").isNull() & F.lit(None in named)))
     sizes = _source_sizes(rows)
-    slots = pfair_cycle(_whole_shares([weights[source] for source in sizes]))
-    cycle = sum(map(len, slots))
-    end = _end_slot(slots, [size // block_rows for size in sizes.values()], dry_share)
-    timetable = from_rows(spark, list(zip(sizes, slots)), "planned string, slots array<int>")
+    numbers = from_rows(spark, list(enumerate(sizes)), "source_no int, planned string")
+    slots = timetable(spark, list(sizes.values()), [weights[one] for one in sizes], block_rows)
 
     chunk_bits = (4 * shuffle_partitions(spark)).bit_length()
     chunked = rows.withColumn("chunk", F.shiftright("draw", 64 - chunk_bits))
     scheduled = (
         with_offsets(chunked, "source", "chunk", ["draw"], "size")
-        .join(broadcast_if_small(timetable, cycle), F.expr("source <=> planned"))
-        .selectExpr("*", f"offset DIV {block_rows} AS block", "size(slots) AS share")
-        .selectExpr("*", f"block DIV share * {cycle} + slots[int(block % share)] AS slot")
-        .where(f"slot < {end}")
-    )
-    return scheduled.selectExpr(
-        "row",
-        f"slot * {block_rows} + offset % {block_rows} AS position",
-        "slot",
-        f"block * {cycle} DIV share AS release",
-        f"((block + 1) * {cycle} + share - 1) DIV share AS deadline",
-        f"share / {cycle} AS target_weight",
+        .join(broadcast_if_small(numbers, len(sizes)), F.expr("source <=> planned"))
+        .selectExpr("*", f"offset DIV {block_rows} AS block")
+        .join(slots.hint("merge"), ["source_no", "block"])
     )
+    position = f"first_position + offset % {block_rows} AS position"
+    return scheduled.selectExpr("row", position, "slot", "release", "deadline", "target_weight")
 
 
 def pfair_cycle(shares: list[int]) -> list[list[int]]:
@@ -126,22 +113,3 @@ def _source_sizes(rows: DataFrame) -> dict[Source, int]:
     """The rows of each source, in the order of the names, null last."""
     sizes = rows.groupBy(F.col("source").cast("string")).count().collect()
     return dict(sorted(sizes, key=lambda size: (size[0] is None, size[0])))
-
-
-def _whole_shares(weights: list[float]) -> list[int]:
-    cycle, total = CYCLE_SLOTS * math.ceil(len(weights) / 100), sum(weights)
-    return [max(round(cycle * weight / total), 1) for weight in weights]
-
-
-def _end_slot(slots: list[list[int]], full_blocks: list[int], dry_share: float) -> int:
-    """The first slot at which more than ``dry_share`` of the weight has no full block left."""
-    cycle, dry, end = sum(map(len, slots)), 0, 0
-    first_gaps = [
-        (blocks // len(own) * cycle + own[blocks % len(own)], len(own))
-        for own, blocks in zip(slots, full_blocks)
-    ]
-    for end, share in sorted(first_gaps):
-        dry += share
-        if dry > dry_share * cycle:
-            break
-    return end

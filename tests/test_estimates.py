@@ -11,6 +11,8 @@ import pytest
 
 from tests.compare import rows_of, select
 from zonemarts.analytics import queries
+from zonemarts.analytics.estimates import ReachSummaries
+from zonemarts.sources.snapshot import Snapshot
 
 
 def is_close(estimate: int, exact: int, scale: int | None = None) -> bool:
@@ -56,6 +58,19 @@ def test_rolling_reach(spark, folder):
         assert is_close(reach, exact) and (reach == 0) == (exact == 0)
 
 
+def test_added_days_replace_their_summaries_and_leave_the_others(spark, sample_dir, tmp_path):
+    data = Snapshot(spark, sample_dir)
+    at_once, in_steps = (ReachSummaries(spark, f"{tmp_path}/{name}") for name in ("once", "steps"))
+    at_once.add_days(data.events, data.cities)
+    incomplete = "date < '2022-03-01' OR date < '2022-03-08' AND message_from % 2 = 0"
+    in_steps.add_days(data.events.where(incomplete), data.cities)
+    in_steps.add_days(data.events.where("date >= '2022-03-01'"), data.cities)
+
+    users = ["date", "city", "hll_sketch_estimate(audience)"]
+    expected, found = (rows_of(one.table.read().selectExpr(users)) for one in (at_once, in_steps))
+    assert expected and sorted(found) == sorted(expected)
+
+
 def test_audience_overlap(spark, folder):
     visitors = "SELECT city_id, city, user_id FROM tagged WHERE user_id IS NOT NULL"
     users = grouped(select(folder, visitors))

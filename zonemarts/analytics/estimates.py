@@ -60,7 +60,9 @@ class ReachSummaries:
         calendar = cities.for_each(filing_days(events, "date"))
         summaries = cities.named(calendar.join(sketches, ["date", "city_no"], "left"))
         batch = max(self.table.batches(), default=0) + 1
-        self.table.upsert(materialize(summaries.drop("city_no")), ["date", "city"], batch)
+        fresh = materialize(summaries.drop("city_no"))
+        untouched = self.table.read().join(fresh, ["date", "city"], "left_anti")
+        self.table.replace(untouched.unionByName(fresh), batch)
 
     def reach(self, depth: int = 31) -> DataFrame:
         """Estimated users over the ``depth`` days up to each day, per city and for all together."""

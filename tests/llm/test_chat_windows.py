@@ -68,6 +68,17 @@ def test_windows_keep_every_rule_on_random_conversations(spark, monkeypatch, bud
     assert said == {0: []} and bool(n_with_history) == bool(history)
 
 
+def test_windows_fit_the_budget_in_real_tokens(spark, jvm_only, library):
+    draw = random.Random(0)
+    texts = ["".join(draw.choices("qzxjü語", k=draw.choice([0, 5, 200]))) for _ in range(90)]
+    rows = [(1, number, "assistant", text) for number, text in enumerate(texts)]
+    windows = sorted(jvm_only(read_back(format_windows(table(spark, rows, TURNS)))).collect())
+    assert [text for window in windows for text in window.targets] == texts
+    for window in windows:
+        assert len(library.encode(window.formatted)) <= window.n_tokens <= 2048
+        assert not window.over_budget
+
+
 def test_escaping_leaves_no_control_string_and_can_be_undone(spark):
     draw = random.Random(0)
     parts = [*chat_windows.CONTROL_STRINGS, *"<[\\/\n$", "s>", "INST]", "|text|>"]

@@ -16,29 +16,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonemarts.llm.frames import with_offsets
-from zonemarts.llm.pre_tokens import PRE_TOKEN
 from zonemarts.sources.scratch import materialize
 
 TURN_START, TEXT_START, TURN_END = "<s>", "<|text|>", "</s>"
 # The template's own markers, and others to which common tokenizers give a special id.
 CONTROL_STRINGS = (TURN_START, TEXT_START, TURN_END, "<|endoftext|>", "[INST]", "[/INST]")
-# The three markers and the role.
+# The three markers and the role, where the caller counts the tokens of the texts.
 TOKENS_PER_TURN = 4
 
 # Turn numbers that differ only in this many low bits are summed in one task.
 CHUNK_BITS = 8
 
 
-def pre_token_count(text: Column) -> Column:
-    """The words, numbers and runs of punctuation or white space: a lower bound on BPE tokens."""
-    return F.regexp_count(text, F.lit(PRE_TOKEN))
-
-
 def format_windows(
     conversations: DataFrame,
     max_tokens: int = 2048,
     history_tokens: int = 512,
-    count_tokens: Callable[[Column], Column] = pre_token_count,
+    count_tokens: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """One row per window of the rows ``conv_id, turn, role, text``.
 
@@ -48,6 +42,10 @@ def format_windows(
     cut: a window is over budget if one turn doesn't fit beside the system turn, and may be if the
     system turn takes more than three quarters of the budget.
 
+    By default every UTF-8 byte of a window counts as a token, which no byte-level BPE exceeds. So a
+    window within budget is sure to fit, and one over budget may still. For fuller windows give
+    ``count_tokens``, the model's own count of a text; ``TOKENS_PER_TURN`` is added to it.
+
     The system turn is a first turn with the role ``system``. Turns are ordered by number (null
     last), then role and text; repeated rows are turns of their own. A null role or text is empty,
     and a null ``conv_id`` is an id like any other. Other columns are dropped, and an empty table
@@ -107,14 +105,20 @@ def _control_start() -> str:
     return "(" + "|".join(rf"\Q{s[0]}\E(?=\\*+\Q{s[1:]}\E)" for s in CONTROL_STRINGS) + ")"
 
 
-def _placed_turns(conversations: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
+def _placed_turns(
+    conversations: DataFrame, count_tokens: Callable[[Column], Column] | None
+) -> DataFrame:
     """``conv_id, start, tokens, piece, system``: each turn as formatted, and its system turn."""
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
     header = F.concat(F.lit(TURN_START), escape(role), F.lit(TEXT_START))
+    if count_tokens is None:
+        tokens = F.octet_length("header") + F.octet_length("body").cast("long") + len(TURN_END)
+    else:
+        tokens = count_tokens(F.col("body")).cast("long") + TOKENS_PER_TURN
     turns = (
         conversations.select("conv_id", F.expr("bigint(turn)"), role, text, header, escape(text))
         .toDF("conv_id", "turn", "role", "text", "header", "body")
-        .withColumn("tokens", count_tokens(F.col("body")).cast("long") + TOKENS_PER_TURN)
+        .withColumn("tokens", tokens)
         .withColumn("chunk", F.expr(f"coalesce(turn >> {CHUNK_BITS}, {2**62})"))
     )
     piece = "struct(header, body, tokens, role = 'assistant' AS is_target)"

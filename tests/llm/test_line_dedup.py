@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import string
 
 from tests.compare import assert_rows, rows_of
 from tests.llm import corpus
@@ -13,7 +14,7 @@ from zonemarts.llm.union_find import find_roots
 
 
 def shingles(line: str) -> set[str]:
-    return {line[start : start + 10] for start in range(max(len(line) - 9, 1))}
+    return {line[start : start + 5] for start in range(max(len(line) - 4, 1))}
 
 
 def test_one_line_of_each_component_stays(spark, everything_is_hot):
@@ -48,6 +49,17 @@ def test_the_default_bands_find_nearly_all_pairs_just_above_the_threshold(spark)
     assert members.select("line_key").distinct().count() >= 0.985 * 2 * len(pairs)
 
 
+def test_short_lines_with_one_changed_digit_match(spark):
+    # Made up for the test: lines of 50 to 90 characters that differ in their middle digit.
+    draw, rows = random.Random(4), []
+    for length in range(50, 91):
+        letters = "".join(draw.choices(string.ascii_lowercase, k=length - 1))
+        head, tail = letters[: length // 2], letters[length // 2 :]
+        rows.append((length, f"{head}1{tail}\n{head}2{tail}"))
+    found = dedup_lines(table(spark, rows)).select("doc_id", "text")
+    assert_rows(found, [(key, text.split("\n")[0]) for key, text in rows])
+
+
 def test_odd_rows(spark, jvm_only):
     long_line = prose(random.Random(2), 40_000)
     cases = [

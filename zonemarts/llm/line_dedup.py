@@ -9,6 +9,8 @@ Lines and shingles are identified by 64-bit hashes.
 
 from __future__ import annotations
 
+import random
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -29,16 +31,20 @@ SHINGLES_PER_ROW = 12
 class LineMatching:
     """When two lines match, and how hard to look for them.
 
+    A changed character spoils as many shingles as one is wide, so by default a line matches such a
+    variant from about 50 characters on. Narrow shingles are also shared by unrelated lines,
+    which long bands keep apart.
+
     A pair of similarity ``s`` is a candidate with chance ``1 - (1 - s ** band_rows) ** bands``. By
-    default that is 99.3% at the threshold and 99.99% at 0.9. Signatures cut their shingles from the
+    default that is 99.1% at the threshold and 99.99% at 0.9. Signatures cut their shingles from the
     UTF-8 bytes, which is far cheaper, and more lenient in scripts with wide characters.
     Verification counts code points.
     """
 
-    shingle_chars: int = 10
+    shingle_chars: int = 5
     min_percent: int = 80
-    bands: int = 7
-    band_rows: int = 3
+    bands: int = 12
+    band_rows: int = 5
 
     def __post_init__(self) -> None:
         n_rows = self.bands * self.band_rows
@@ -103,7 +109,8 @@ def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """``line_key, copies, buckets`` per distinct line, with one bucket per band.
 
     This is MinHash with one permutation. A hash is a bin and 32 more bits; each bin keeps its
-    least, and an empty one borrows from the next.
+    least, and an empty one borrows from others. Each band borrows in an order of its own, or the
+    bands of a short line would all fail together.
     """
     width, bands = matching.shingle_chars, matching.bands
     n_bins, names = bands * matching.band_rows, [f"hash{i}" for i in range(SHINGLES_PER_ROW)]
@@ -118,13 +125,13 @@ def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
         own = _least([f"{name} ^ {number << 32}L" for name in names])
         return f"min(IF(bins_hit & {1 << number}L = 0, NULL, {own})) AS bin{number}"
 
-    def row(number: int) -> str:
-        return f"coalesce({', '.join(f'bin{(number + n) % n_bins}' for n in range(bands))})"
+    def rows(band: int) -> Iterator[str]:
+        spare = [f"bin{number}" for number in range(n_bins) if number % bands != band]
+        random.Random(band).shuffle(spare)
+        for row, own in enumerate(range(band, n_bins, bands)):
+            yield f"coalesce({', '.join([f'bin{own}', *spare[row :: matching.band_rows]])})"
 
-    buckets = [
-        f"xxhash64({band}, {', '.join(map(row, range(band, n_bins, bands)))})"
-        for band in range(bands)
-    ]
+    buckets = [f"xxhash64({band}, {', '.join(rows(band))})" for band in range(bands)]
     return (
         lines.selectExpr("line_key", "binary(line) AS bytes")
         .selectExpr("*", f"greatest(length(bytes) - {width - 1}, 1) AS last")

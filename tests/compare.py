@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+import os
 from collections.abc import Iterable, Sequence
+from contextlib import suppress
 from pathlib import Path
 
 import duckdb
@@ -72,3 +74,23 @@ def select(data_dir: str, sql: str, rows: str = "true") -> list[tuple]:
 def files_in(folder: Path | str) -> dict[str, bytes]:
     """The content of every file under a folder, to tell whether anything there was touched."""
     return {str(path): path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
+
+
+class NewFiles:
+    """The files with some ending that appear under a folder from now on."""
+
+    def __init__(self, folder: Path, ending: str) -> None:
+        self._folder, self._ending = folder, ending
+        self._old = self._sizes()
+
+    def _sizes(self) -> dict[str, int]:
+        sizes = {}
+        for folder, _, names in os.walk(self._folder):
+            for path in (f"{folder}/{name}" for name in names if name.endswith(self._ending)):
+                # Spark may free a file at any time.
+                with suppress(FileNotFoundError):
+                    sizes[path] = os.path.getsize(path)
+        return sizes
+
+    def size(self) -> int:
+        return sum(size for path, size in self._sizes().items() if path not in self._old)

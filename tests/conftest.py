@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import pytest
 
@@ -20,8 +21,16 @@ def shared_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory, shared_dir):
+def local_dir(tmp_path_factory):
+    """Where Spark keeps its shuffle files. Its environment variable overrides its setting."""
+    named = os.environ.get("SPARK_LOCAL_DIRS")
+    return Path(named.split(",")[0]) if named else tmp_path_factory.mktemp("local")
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory, shared_dir, local_dir):
     settings = {
+        "spark.local.dir": str(local_dir),
         "spark.checkpoint.dir": str(shared_dir),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",

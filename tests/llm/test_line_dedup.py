@@ -5,12 +5,13 @@ from __future__ import annotations
 import random
 import string
 
-from tests.compare import assert_rows, rows_of
+from tests.compare import NewFiles, assert_rows, rows_of
 from tests.llm import corpus
 from tests.llm.corpus import edited, first_of_component, is_similar, prose, table
 from zonemarts.llm import line_dedup
-from zonemarts.llm.line_dedup import LineMatching, dedup_lines
+from zonemarts.llm.line_dedup import LineMatching, dedup_lines, drop_repeated_lines
 from zonemarts.llm.union_find import find_roots
+from zonemarts.sources import scratch
 
 
 def shingles(line: str) -> set[str]:
@@ -78,6 +79,17 @@ def test_odd_rows(spark, jvm_only):
     assert_rows(found.select("doc_id", "text", "n_removed"), [(c[0], *c[2:]) for c in cases])
 
 
+def test_finished_steps_leave_the_disk(spark, shared_dir, local_dir):
+    draw = random.Random(5)
+    documents = table(spark, [(key, f"{prose(draw, 40)}\nagain") for key in range(3000)])
+    stored, shuffled = NewFiles(shared_dir, ".parquet"), NewFiles(local_dir, ".data")
+    setting = spark.conf.get(scratch._SHUFFLE_CLEANUP)
+    found = drop_repeated_lines(documents)
+    assert stored.size() < 20 * 3000 and shuffled.size() < 100 * 3000
+    assert spark.conf.get(scratch._SHUFFLE_CLEANUP) == setting
+    assert_rows(found.where(r"endswith(text, '\nagain')").select("doc_id"), [(0,)])
+
+
 def test_no_rows(spark):
     assert dedup_lines(table(spark, [])).isEmpty()
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from zonemarts.llm.frames import computed_once, document_key, lookup_table, pack, unpack
 from zonemarts.llm.union_find import find_roots, with_root
 from zonemarts.operators.joins import broadcast_if_small, spread, tiled_join
-from zonemarts.sources.scratch import materialize
+from zonemarts.sources.scratch import LoopState, materialize, scratch_scope, short_lived_shuffles
 
 # A bucket of more lines than this is searched through their rarest shingles, not pair by pair.
 SMALL_BUCKET = 6
@@ -75,15 +75,14 @@ def drop_repeated_lines(documents: DataFrame, matching: LineMatching = LineMatch
 
 def _cut(documents: DataFrame, matching: LineMatching) -> DataFrame:
     """The packed documents with their new ``text`` and ``n_removed``."""
-    lines = _lines(documents)
-    signatures = materialize(_signatures(lines, matching))
-    members = _bucket_members(signatures)
-    suspects = materialize(_suspects(lines, signatures, members))
-    roots = _line_roots(members, suspects, matching)
-    removals = _removals(with_root(suspects.drop("line"), roots, "line_key", "component"))
+    spark = documents.sparkSession
+    result = LoopState(spark)
+    with scratch_scope(spark), short_lived_shuffles(spark):
+        removals = result.advance(_removals(_occurrences(_lines(documents), matching)))
+    n_removed = removals.agg(F.sum(F.size("removed"))).first()[0] or 0
     cut = (
         pack(documents, doc_key=document_key())
-        .join(removals, "doc_key", "left")
+        .join(broadcast_if_small(removals, n_removed), "doc_key", "left")
         .selectExpr("*", "string(row.text) AS text")
         .selectExpr("*", r"IF(removed IS NULL, NULL, split(text, '\n')) AS lines")
     )
@@ -95,6 +94,15 @@ def _cut(documents: DataFrame, matching: LineMatching) -> DataFrame:
     )
 
 
+def _occurrences(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """Where the lines that may repeat occur, and the ``component`` of each."""
+    signatures = materialize(_signatures(lines, matching))
+    members = _bucket_members(signatures)
+    suspects = materialize(_suspects(lines, signatures, members))
+    roots = _line_roots(members, suspects, matching)
+    return with_root(suspects.drop("line"), roots, "line_key", "component")
+
+
 def _lines(documents: DataFrame) -> DataFrame:
     """``doc_id, doc_key, line_no, line, line_key`` of every line."""
     keyed = documents.select("doc_id", "text", computed_once(document_key()).alias("doc_key"))
@@ -293,10 +301,9 @@ def _removals(occurrences: DataFrame) -> DataFrame:
         .agg(F.expr("min(place) AS first"), F.expr("count(*) AS n"))
         .where("n > 1")
     )
-    removals = materialize(
+    return (
         places.join(lookup_table(firsts), "component")
         .where("place <> first")
         .groupBy("place.doc_key")
         .agg(F.collect_set("place.line_no").alias("removed"))
     )
-    return broadcast_if_small(removals, removals.agg(F.sum(F.size("removed"))).first()[0] or 0)

@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from zonemarts.concurrency import in_parallel
 from zonemarts.sources import files
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _application_folders: dict[tuple[str, str], str] = {}
 _folders_lock = threading.Lock()
 _scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
@@ -82,6 +84,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _remove_own(spark, path)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, Spark frees a query's shuffle files as soon as the query has ended.
+
+    They would otherwise stay until a garbage collection, so that a chain of stored steps needed
+    the disk of all its steps together. The session gets its own setting back afterwards.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.option(files.MARKER_OPTION, "false").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import string
 
+import pytest
+
 from tests.compare import NewFiles, assert_rows, rows_of
 from tests.llm import corpus
 from tests.llm.corpus import edited, first_of_component, is_similar, prose, table
@@ -38,6 +40,47 @@ def test_one_line_of_each_component_stays(spark, everything_is_hot):
     assert_rows(found.select("doc_id", "text", "n_removed"), expected)
 
 
+@pytest.mark.parametrize("largest, partners", [(1, 5), (6, 0), (10_000, 5000)])
+def test_crowded_and_ordinary_buckets_lead_to_the_same_lines(
+    spark, everything_is_hot, monkeypatch, largest, partners
+):
+    monkeypatch.setattr(line_dedup, "LARGE_BUCKET", largest)
+    monkeypatch.setattr(line_dedup, "FEW_PARTNERS", partners)
+    test_one_line_of_each_component_stays(spark, everything_is_hot)
+
+
+def test_unrelated_lines_in_one_bucket_keep_their_texts_off_the_disk(spark, monkeypatch):
+    # Made up for the test: lines of which only the first third is the same.
+    draw, fetched, verified = random.Random(6), [], line_dedup._verified
+    head, *tails = ("".join(draw.choices(string.ascii_lowercase, k=120)) for _ in range(1001))
+    documents = table(spark, [(key, head[:60] + tail) for key, tail in enumerate(tails)])
+    signatures = line_dedup._signatures(line_dedup._lines(documents), LineMatching())
+    assert line_dedup._bucket_members(signatures).select("line_key").distinct().count() > 30
+
+    def record(pairs, texts, matching):
+        fetched.append(texts.count())
+        return verified(pairs, texts, matching)
+
+    monkeypatch.setattr(line_dedup, "_verified", record)
+    assert dedup_lines(documents).where("n_removed > 0").isEmpty()
+    assert max(fetched) <= 10
+
+
+def test_sketches_keep_every_matching_pair_that_the_bands_find(spark):
+    # Made up for the test: lines of 9 to 450 shingles, with a similarity of exactly 0.8.
+    draw, rows = random.Random(7), []
+    for key, shift in enumerate([1, 2, 5, 50] * 2000):
+        text = "".join(draw.choices(string.ascii_letters, k=10 * shift + 4))
+        rows.append((key, f"{text[shift:]}\n{text[:-shift]}"))
+    lines = line_dedup._lines(table(spark, rows))
+    signatures = scratch.materialize(line_dedup._signatures(lines, LineMatching()))
+    members = line_dedup._bucket_members(signatures)
+    pairs, _ = line_dedup._candidates(members, LineMatching())
+    paired = {key for pair in rows_of(pairs) for key in pair}
+    assert paired == {key for (key,) in rows_of(members.select("line_key"))}
+    assert len(paired) > 0.97 * 2 * len(rows)
+
+
 def test_the_default_bands_find_nearly_all_pairs_just_above_the_threshold(spark):
     draw, pairs = random.Random(1), []
     while len(pairs) < 1000:

@@ -1,31 +1,41 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
 Lines are signed with MinHash over their character shingles. Lines that agree on a band of the
-signature are candidates, candidates are verified by their exact Jaccard similarity, and union-find
-joins the verified pairs into components. Everything runs in the JVM.
+signature, and aren't far apart on the rest of it, are candidates. Candidates are verified by their
+exact Jaccard similarity, and union-find joins the verified pairs into components. Everything runs
+in the JVM.
 
 Lines and shingles are identified by 64-bit hashes.
 """
 
 from __future__ import annotations
 
+import math
 import random
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonemarts.llm.frames import computed_once, document_key, lookup_table, pack, unpack
 from zonemarts.llm.union_find import find_roots, with_root
-from zonemarts.operators.joins import broadcast_if_small, spread, tiled_join
+from zonemarts.operators.joins import broadcast_if_small, spread, tiled_join, tiled_self_join
 from zonemarts.sources.scratch import LoopState, materialize, scratch_scope, short_lived_shuffles
 
-# A bucket of more lines than this is searched through their rarest shingles, not pair by pair.
-SMALL_BUCKET = 6
+# A bucket is *crowded* if it has more lines than this, or if a typical one resembles more than
+# ``FEW_PARTNERS`` others. It is then searched through their rarest shingles, not pair by pair.
+LARGE_BUCKET = 2048
+FEW_PARTNERS = 5
 # This many shingles travel in one exploded row, and share the aggregate's cost per row.
 SHINGLES_PER_ROW = 12
 
+# A line's *sketch* has three bits of each row of its signature, 21 rows to a number.
+_SKETCH = ["sketch0", "sketch1", "sketch2"]
+_ROW_STARTS = sum(1 << 3 * place for place in range(21))
+# The chance that the sketches of a pair at the threshold look unrelated, if rows are independent.
+_SKETCH_RISK = 1e-7
+
 
 @dataclass(frozen=True)
 class LineMatching:
@@ -97,9 +107,10 @@ def _cut(documents: DataFrame, matching: LineMatching) -> DataFrame:
 def _occurrences(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """Where the lines that may repeat occur, and the ``component`` of each."""
     signatures = materialize(_signatures(lines, matching))
-    members = _bucket_members(signatures)
-    suspects = materialize(_suspects(lines, signatures, members))
-    roots = _line_roots(members, suspects, matching)
+    pairs, followers = _candidates(_bucket_members(signatures), matching)
+    paired = pairs.selectExpr("explode(array(line_key, other_line_key)) AS line_key")
+    suspects = materialize(_suspects(lines, signatures, paired.union(followers.select("line_key"))))
+    roots = _line_roots(pairs, followers, suspects, matching)
     return with_root(suspects.drop("line"), roots, "line_key", "component")
 
 
@@ -114,7 +125,7 @@ def _lines(documents: DataFrame) -> DataFrame:
 
 
 def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """``line_key, copies, buckets`` per distinct line, with one bucket per band.
+    """``line_key, copies, buckets`` and the sketch per distinct line, with one bucket per band.
 
     This is MinHash with one permutation. A hash is a bin and 32 more bits; each bin keeps its
     least, and an empty one borrows from others. Each band borrows in an order of its own, or the
@@ -139,7 +150,16 @@ def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
         for row, own in enumerate(range(band, n_bins, bands)):
             yield f"coalesce({', '.join([f'bin{own}', *spare[row :: matching.band_rows]])})"
 
-    buckets = [f"xxhash64({band}, {', '.join(rows(band))})" for band in range(bands)]
+    def sketch(number: int) -> str:
+        own = [row for band in range(bands) for row in rows(band)][number :: len(_SKETCH)]
+        # The lowest bits of a row are biased by the multiplication that chose its bin.
+        bits = [f"shiftright(coalesce({row}, 0), 8) & 7" for row in own]
+        return " | ".join(f"shiftleft({b}, {3 * place})" for place, b in enumerate(bits)) or "0L"
+
+    # As a lambda, this also keeps Spark from fusing the step into a method too long to compile.
+    digests = ", ".join(f"xxhash64({', '.join(rows(band))})" for band in range(bands))
+    buckets = f"transform(array({digests}), (digest, band) -> xxhash64(band, digest)) AS buckets"
+    sketches = [f"{sketch(number)} AS {name}" for number, name in enumerate(_SKETCH)]
     return (
         lines.selectExpr("line_key", "binary(line) AS bytes")
         .selectExpr("*", f"greatest(length(bytes) - {width - 1}, 1) AS last")
@@ -148,7 +168,7 @@ def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
         .selectExpr("*", f"{bins_hit} AS bins_hit")
         .groupBy("line_key")
         .agg(*map(F.expr, ["count_if(start = 1) AS copies", *map(least_in, range(n_bins))]))
-        .selectExpr("line_key", "copies", f"array({', '.join(buckets)}) AS buckets")
+        .selectExpr("line_key", "copies", buckets, *sketches)
     )
 
 
@@ -159,18 +179,67 @@ def _least(values: list[str]) -> str:
 
 
 def _bucket_members(signatures: DataFrame) -> DataFrame:
-    """``line_key, copies, bucket`` for the buckets that hold more than one line."""
-    entries = signatures.selectExpr("line_key", "copies", "explode(buckets) AS bucket")
-    shared = entries.groupBy("bucket").count().where("count > 1").select("bucket")
-    return materialize(entries.join(lookup_table(shared), "bucket", "left_semi"))
+    """``line_key, copies``, the sketch, a ``bucket`` and its ``count``, where that is over one."""
+    entries = signatures.selectExpr("line_key", "explode(buckets) AS bucket")
+    shared = lookup_table(entries.groupBy("bucket").count().where("count > 1"))
+    # The hint keeps the exploded side, whose size Spark can't estimate, from being broadcast.
+    members = entries.join(shared, "bucket").hint("merge")
+    return materialize(members.join(signatures.drop("buckets"), "line_key"))
+
+
+def _resembles_other(matching: LineMatching) -> Column:
+    """Whether a sketch and the ``other_`` one differ in few enough rows for the lines to match."""
+    n_rows, chance = matching.bands * matching.band_rows, (1 - matching.min_percent / 100) * 7 / 8
+    chances = [
+        math.comb(n_rows, n) * chance**n * (1 - chance) ** (n_rows - n) for n in range(n_rows + 1)
+    ]
+    most = next(n for n in range(n_rows + 1) if sum(chances[n + 1 :]) < _SKETCH_RISK)
+    differing = (
+        f"bit_count(({bits} | shiftright({bits}, 1) | shiftright({bits}, 2)) & {_ROW_STARTS})"
+        for bits in (f"({name} ^ other_{name})" for name in _SKETCH)
+    )
+    return F.expr(" + ".join(differing)) <= most
+
+
+def _candidates(members: DataFrame, matching: LineMatching) -> tuple[DataFrame, DataFrame]:
+    """The pairs of line keys to verify first, and the followers with their ``bucket``.
+
+    Most lines that share a bucket are unrelated, which their sketches show before a text is moved.
+    A crowded bucket is never paired up in full. Its lines first *follow* its most frequent line and
+    meet only that, which joins a family of variants in linear work.
+    """
+    resembles, by_key = _resembles_other(matching), Window.partitionBy("bucket").orderBy("line_key")
+    # Keys are hashes, so about as many lines resemble the next as a typical line has partners.
+    partners = F.count_if(resembles).over(Window.partitionBy("bucket"))
+    judged = materialize(
+        members.where(F.col("count").between(FEW_PARTNERS + 2, LARGE_BUCKET))
+        .withColumns({f"other_{name}": F.lead(name).over(by_key) for name in _SKETCH})
+        .select(*members.columns, (partners > FEW_PARTNERS).alias("is_crowded"))
+    )
+    members = judged.union(
+        members.where(~F.col("count").between(FEW_PARTNERS + 2, LARGE_BUCKET)).selectExpr(
+            "*", f"count > {LARGE_BUCKET}"
+        )
+    )
+    line = ["line_key", *_SKETCH]
+    crowds = members.where("is_crowded")
+    leaders = crowds.groupBy("bucket").agg(F.max(F.struct("copies", *line)).alias("leader"))
+    leaders = leaders.selectExpr("bucket", *(f"leader.{name} AS other_{name}" for name in line))
+    followers = crowds.join(lookup_table(leaders), "bucket").where("line_key <> other_line_key")
+    ordinary = members.where("NOT is_crowded").select("bucket", *line)
+    pairs, led = (
+        met.where(resembles).select("line_key", "other_line_key")
+        for met in (tiled_self_join(ordinary, ["bucket"], "line_key"), followers)
+    )
+    return materialize(pairs.union(led).distinct()), followers.select("bucket", *line)
 
 
-def _suspects(lines: DataFrame, signatures: DataFrame, members: DataFrame) -> DataFrame:
+def _suspects(lines: DataFrame, signatures: DataFrame, candidates: DataFrame) -> DataFrame:
     """Where the lines with a copy or a candidate occur. Only the latter keep their ``line``."""
     keys = (
         signatures.where("copies > 1")
         .selectExpr("line_key", "false AS has_candidate")
-        .union(members.selectExpr("line_key", "true"))
+        .union(candidates.selectExpr("line_key", "true"))
         .groupBy("line_key")
         .agg(F.expr("bool_or(has_candidate) AS has_candidate"))
     )
@@ -181,20 +250,19 @@ def _suspects(lines: DataFrame, signatures: DataFrame, members: DataFrame) -> Da
     )
 
 
-def _line_roots(members: DataFrame, suspects: DataFrame, matching: LineMatching) -> DataFrame:
-    """The roots of the lines under all candidate pairs that match.
+def _line_roots(
+    pairs: DataFrame, followers: DataFrame, suspects: DataFrame, matching: LineMatching
+) -> DataFrame:
+    """The roots of the lines under all ``_candidates`` that match.
 
-    A bucket is never paired up in full. Its lines first meet only its most frequent line, which
-    joins a family of variants in linear work. Then come the pairs that could still change the
-    result: those of one bucket that lie in different components.
+    After the listed pairs come those that could still change the result: the followers of one
+    crowded bucket that lie in different components.
     """
     texts = suspects.where("line IS NOT NULL AND NOT is_blank").select("line_key", "line")
     texts = materialize(texts.distinct())
-    leaders = members.groupBy("bucket").agg(F.expr("max((copies, line_key)).line_key AS leader"))
-    followers = members.join(materialize(leaders), "bucket").where("line_key <> leader")
-    followers = materialize(followers.drop("copies"))
-    links = materialize(_verified(followers.select("line_key", "leader"), texts, matching))
-    roots = find_roots(links)
+    roots = find_roots(materialize(_verified(pairs, texts, matching)))
+    if followers.isEmpty():
+        return roots
     followers = with_root(followers, roots, "line_key", "component")
     undecided = _pairs_across_components(followers, texts, matching)
     more_links = materialize(_verified(undecided, texts, matching))
@@ -205,25 +273,19 @@ def _pairs_across_components(
     members: DataFrame, texts: DataFrame, matching: LineMatching
 ) -> DataFrame:
     """At least the matching pairs of lines that share a bucket but not yet a component."""
-    buckets = members.groupBy("bucket").agg(
-        F.expr("min(component) < max(component) AS is_mixed"),
-        F.expr(f"count(*) <= {SMALL_BUCKET} AS is_small"),
-    )
+    buckets = members.groupBy("bucket").agg(F.expr("min(component) < max(component) AS is_mixed"))
     members = members.join(lookup_table(buckets.where("is_mixed")), "bucket")
-    crowd = lookup_table(members.where("NOT is_small").select("line_key", "component").distinct())
-    entries = materialize(
-        members.where("is_small")
-        .selectExpr("bucket AS venue", "line_key", "component", "0 AS size", "0L AS reach")
-        .unionByName(_rarest_shingles(texts.join(crowd, "line_key"), matching))
-    )
+    crowd = lookup_table(members.select("line_key", "component", *_SKETCH).distinct())
+    entries = materialize(_rarest_shingles(texts.join(crowd, "line_key"), matching))
     # The smaller line of a pair has to reach at least its own size.
     smaller = entries.where("reach >= size")
-    others = entries.toDF("venue", "other_key", "other_component", "other_size", "other_reach")
+    others = entries.toDF("venue", *(f"other_{name}" for name in entries.columns[1:]))
     return (
         tiled_join(smaller, others, ["venue"], owners=("component", "other_component"))
-        .where("size < other_size OR size = other_size AND line_key < other_key")
+        .where("size < other_size OR size = other_size AND line_key < other_line_key")
         .where("size <= other_reach AND other_size <= reach")
-        .select("other_key", "line_key")
+        .where(_resembles_other(matching))
+        .select("other_line_key", "line_key")
     )
 
 
@@ -234,28 +296,27 @@ def _rarest_shingles(lines: DataFrame, matching: LineMatching) -> DataFrame:
     family's common stock are left out, and a partner can have at most ``reach`` shingles. A venue
     holds the frequency above part of the hash, so that sorting venues orders the shingles.
     """
-
-    def entries(sets: DataFrame) -> DataFrame:
-        return sets.withColumn("size", F.size("line")).withColumn("shingle", F.explode("line"))
-
     percent = matching.min_percent
-    sets = _shingled(lines, matching, "line").withColumn("line", F.array_distinct("line"))
-    sets = materialize(sets)
-    frequencies = lookup_table(entries(sets).groupBy("shingle").count().where("count > 1"))
+    # Shingles take eight times the room of their line, so they are cut twice and never stored.
+    entries = (
+        _shingled(spread(lines, "line_key"), matching, "line")
+        .withColumn("line", computed_once(F.array_distinct("line")))
+        .withColumn("size", F.size("line"))
+        .withColumn("shingle", F.explode("line"))
+    )
+    frequencies = lookup_table(entries.groupBy("shingle").count().where("count > 1"))
     venue = f"shiftleft(least(count, {2**22}), 40) | shiftrightunsigned(shingle, 24)"
     reach = f"{100 + percent}L * (place + 1) DIV {percent} - size AS reach"
     return (
-        entries(spread(sets, "line_key"))
-        .join(frequencies, "shingle")
+        entries.join(frequencies, "shingle")
         .groupBy("line_key")
         .agg(
-            F.expr("min(component) AS component"),
-            F.expr("min(size) AS size"),
+            *(F.min(name).alias(name) for name in ("component", "size", *_SKETCH)),
             F.expr(f"reverse(sort_array(collect_list({venue}))) AS commonest_first"),
         )
         .selectExpr("*", "posexplode(commonest_first) AS (place, venue)")
         .where(f"100L * (place + 1) >= {percent}L * size")
-        .selectExpr("venue", "line_key", "component", "size", reach)
+        .selectExpr("venue", "line_key", "component", "size", reach, *_SKETCH)
     )
 
 

@@ -12,6 +12,7 @@ from tests.build import conversation, message, subscription
 from tests.compare import assert_rows, rows_of, select
 from zonemarts.analytics import network, queries
 from zonemarts.operators import graph_walks, social
+from zonemarts.sources import scratch
 from zonemarts.sources.scratch import materialize
 
 HUB = 2**62
@@ -81,6 +82,25 @@ def test_core_numbers_when_most_nodes_settle_long_before_a_chain(snapshot, every
     assert_rows(cores.select(cores.columns[::2]), enumerate([19] * 20 + [2] * 3 + [1] * 4))
 
 
+def test_core_numbers_pass_no_nodes_through_the_driver(
+    snapshot, everything_is_hot, monkeypatch, capsys
+):
+    store = scratch._store
+
+    def explain_and_store(rows, path):
+        rows.explain()
+        return store(rows, path)
+
+    monkeypatch.setattr(scratch, "_store", explain_and_store)
+    pairs = [*itertools.combinations(range(6), 2), *itertools.pairwise(range(5, 9))]
+    events = snapshot([row for pair in pairs for row in conversation(*pair)]).events
+    cores = network.contact_cores(events)
+    cores.explain()
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans
+    assert_rows(cores.select(cores.columns[::2]), enumerate([5] * 6 + [1] * 3))
+
+
 def ranked_by_hand(steps: int) -> list[tuple]:
     links = {*PAIRS, *((b, a) for a, b in PAIRS), (70, 60), (80, 81)}
     outgoing, incoming = Counter(a for a, _ in links), Counter(b for _, b in links)

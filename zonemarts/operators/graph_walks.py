@@ -40,6 +40,11 @@ def degrees(edges: DataFrame) -> DataFrame:
     return edges.groupBy("src").agg(F.count("*").alias("degree"))
 
 
+def _merged(rows: DataFrame) -> DataFrame:
+    """Rule out a broadcast, which in a loop would pass the rows through the driver at each step."""
+    return rows.hint("merge")
+
+
 class Adjacency:
     """Stored, distinct edges, laid out once for many steps. Use it in a ``with`` block.
 
@@ -72,7 +77,7 @@ class Adjacency:
         """Repeat the state, one row per ``src``, for every edge that leaves it."""
         if self._parts is not None:
             state = state.withColumn("part", F.explode(F.sequence(F.lit(0), self._parts - 1)))
-        return self._edges.join(state, self._key).drop("part")
+        return self._edges.join(_merged(state), self._key).drop("part")
 
 
 def _walks(links: DataFrame, nodes: DataFrame, steps: int) -> DataFrame:
@@ -181,7 +186,7 @@ def core_numbers(edges: DataFrame) -> DataFrame:
             cores = reduce(DataFrame.union, settled)
             return cores.selectExpr("src AS node", "degree", "int(core) AS core")
         nodes, n_nodes = materialize_counted(nodes.where(is_open))
-        leaving = edges.join(nodes, "src", "left_semi")
+        leaving = _merged(edges.join(_merged(nodes), "src", "left_semi"))
         to_settled = leaving.join(settled[-1].selectExpr("src AS dst", "core AS heard"), "dst")
         edges, support = materialize_all(
             leaving.join(nodes.selectExpr("src AS dst"), "dst", "left_semi"),
@@ -202,9 +207,9 @@ def _settle_half(
     for step in itertools.count(1):
         asking = unsure.select("src", "core")
         falls = (
-            graph.send(asking)
+            _merged(graph.send(asking))
             .join(nodes.selectExpr("src AS dst", "core AS heard", "1L AS count"), "dst")
-            .unionByName(asking.join(support, "src"), allowMissingColumns=True)
+            .unionByName(asking.join(_merged(support), "src"), allowMissingColumns=True)
             .groupBy("src", "core", F.least("heard", "core").alias("heard"))
             .agg(F.expr("sum(count) AS count"))
             .withColumn("after", F.least("heard", at_least))
@@ -217,7 +222,7 @@ def _settle_half(
             )
         )
         lowered = loop.advance(falls.where("after < before OR fell_earlier"))
-        nodes = start.join(lowered, "src", "left").selectExpr(
+        nodes = start.join(_merged(lowered), "src", "left").selectExpr(
             "src", "degree", "coalesce(after, core) AS core"
         )
         fallen = lowered.where("after < before")
@@ -225,7 +230,7 @@ def _settle_half(
         if floor is None:
             return nodes, None, F.lit(False)
         unsure = (
-            graph.send(fallen)
+            _merged(graph.send(fallen))
             .join(nodes.selectExpr("src AS dst", "core"), "dst")
             .where("after < core AND core <= before")
             .selectExpr("dst AS src", "core")

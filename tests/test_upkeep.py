@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import random
 
 import pytest
 
 from tests.build import ALDER, BIRCH, CITIES, at, day, delivery, event, message, subscription
-from tests.compare import assert_rows, files_in, rows_of
+from tests.compare import NewFiles, assert_rows, files_in, rows_of
 from zonemarts import cli
 from zonemarts.plans import erasure
 from zonemarts.plans.incremental import CityHistoryTable
 from zonemarts.plans.publishing import USER_LOCATIONS, MartRun, publish_marts
 from zonemarts.sources.event_log import DateWindow, read_log
+from zonemarts.sources.scratch import materialize
 
 
 @pytest.fixture
@@ -112,3 +114,22 @@ def test_a_stopped_erasure_leaves_no_trace(spark, snapshot, published, tmp_path,
     runs = USER_LOCATIONS.read_runs(spark, run.out_path, [day(10), day(31)])
     assert_rows(runs.select("run_date", "user_id"), [(day(10), 2), (day(31), 2)])
     assert spark.read.parquet(f"{tmp_path}/work/users_to_erase").isEmpty()
+
+
+@pytest.mark.parametrize("broadcast_rows", [1, 1000])
+def test_an_erasure_moves_only_the_rows_that_change(
+    spark, snapshot, local_dir, monkeypatch, broadcast_rows
+):
+    # Made up for the test: 2 MB of message bodies that don't compress.
+    draw = random.Random(0)
+    kept = [message(2, at(1), message=draw.randbytes(500).hex()) for _ in range(2000)]
+    kept += [message(2, at(40)), {**event("reaction"), "event": None}]
+    path = snapshot([*kept, message(1), *[message(2, to=1)] * 2]).restore_log()
+    users = materialize(erasure.dormant_users(read_log(spark, path)))
+    monkeypatch.setattr(erasure.joins, "BROADCAST_ROWS", broadcast_rows)
+    shuffled = NewFiles(local_dir, ".data")
+    masked = erasure._erase_from_log(users, path)
+
+    assert shuffled.size() < 100_000
+    assert_rows(masked, [(day(1), 2)])
+    assert_rows(read_log(spark, path), rows_of(snapshot([*kept, *[message(2)] * 2]).log))

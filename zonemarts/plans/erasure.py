@@ -2,7 +2,7 @@
 
 A user *acts* on a row as its subscriber or sender. Such rows are deleted, and messages that others
 sent to the user lose their receiver. Which rows those are is worked out from the ids alone; the
-bodies are read only to rewrite the days that change.
+bodies are read only to rewrite the days that change, whose other rows are copied without a shuffle.
 """
 
 from __future__ import annotations
@@ -15,10 +15,18 @@ from pyspark.sql import functions as F
 from zonemarts.functions.columns import PAIR
 from zonemarts.ingest.reports import count_per_day
 from zonemarts.operators import joins
+from zonemarts.operators.key_filter import KeyFilter
 from zonemarts.plans import publishing
 from zonemarts.sources import files
-from zonemarts.sources.event_log import empty_day, read_log, read_log_days, replace_days
+from zonemarts.sources.event_log import (
+    empty_day,
+    grouped_by_day,
+    read_log,
+    read_log_days,
+    replace_days,
+)
 from zonemarts.sources.literals import no_rows
+from zonemarts.sources.schemas import LOG_COLUMNS
 from zonemarts.sources.scratch import materialize, materialize_counted
 
 SILENT_DAYS = 31
@@ -89,26 +97,39 @@ def _of_users(rows: DataFrame, users: DataFrame) -> DataFrame:
 def _erase_from_log(users: DataFrame, log_path: str) -> DataFrame:
     """Rewrite the days that name any of the users. Returns their ``masked_rows``."""
     spark = users.sparkSession
-    hits = _of_users(_mentions(_addressed(read_log(spark, log_path)), *_ADDRESS), users)
-    hits, count = materialize_counted(hits.groupBy(_ADDRESS).agg(F.expr("bool_or(acts) AS goes")))
+    listed = KeyFilter(users.select("user_id"), users.count())
+    mentions = _mentions(_addressed(read_log(spark, log_path)), *_ADDRESS)
+    likely = listed.mark(mentions, "user_id", "is_likely").where("is_likely")
+    hits = _of_users(likely, users).groupBy(_ADDRESS).agg(F.expr("bool_or(acts) AS goes"))
+    hits, count = materialize_counted(hits)
     days = [day for (day,) in hits.select("date").distinct().collect()]
     if days:
         log = read_log_days(spark, log_path, days)
         sizes = count_per_day(stored=log, deleted=hits.where("goes"))
         emptied = sizes.where("stored = deleted").select("date").collect()
-        receiver = F.expr("IF(goes IS NULL, event.message_to, NULL)")
-        cleaned = (
-            _addressed(log)
-            .join(joins.broadcast_if_small(hits, count), _ADDRESS, "left")
-            .where("goes IS NOT TRUE")
-            .withColumn("event", F.col("event").withField("message_to", receiver))
-        )
-        replace_days(cleaned, log_path)
+        cleaned = _cleaned(log, listed, joins.broadcast_if_small(hits, count))
+        replace_days(cleaned, log_path, regroup=False)
         for (day,) in emptied:
             empty_day(spark, log_path, day)
     return count_per_day(masked_rows=hits.where("NOT goes"))
 
 
+def _cleaned(log: DataFrame, listed: KeyFilter, hits: DataFrame) -> DataFrame:
+    """The log after the hits, grouped by day. Only rows that may name a listed user are moved."""
+    rows, roles = _addressed(log), ["user", "message_from", "message_to"]
+    for role in roles:
+        rows = listed.mark(rows, f"event.{role}", f"listed_{role}")
+    may_change = F.expr(" OR ".join(f"listed_{role}" for role in roles))
+    receiver = F.expr("IF(goes IS NULL, event.message_to, NULL)")
+    changed = (
+        rows.where(may_change)
+        .join(hits, _ADDRESS, "left")
+        .where("goes IS NOT TRUE")
+        .withColumn("event", F.col("event").withField("message_to", receiver))
+    )
+    return rows.where(~may_change).select(LOG_COLUMNS).union(grouped_by_day(changed))
+
+
 def _erase_from_other_runs(users: DataFrame, run: publishing.MartRun) -> None:
     """Their windows aren't recorded, so they can't be built again; the users' rows are cut out."""
     spark = users.sparkSession

@@ -119,10 +119,13 @@ def is_grouped_by_day(log: DataFrame) -> bool:
     return pieces.agg(F.expr(f"count(*) <= 2 * ({fewest})")).first()[0]
 
 
+def grouped_by_day(log: DataFrame) -> DataFrame:
+    """Shuffle log rows so that a busy day is spread over many tasks and quiet days share few."""
+    return log.select(LOG_COLUMNS).hint("rebalance", "date")
+
+
 def _day_writer(log: DataFrame, regroup: bool = True) -> DataFrameWriter:
-    # Rebalancing spreads a busy day over many tasks and packs quiet days into few files.
-    rows = log.select(LOG_COLUMNS)
-    return (rows.hint("rebalance", "date") if regroup else rows).write.partitionBy("date")
+    return (grouped_by_day(log) if regroup else log.select(LOG_COLUMNS)).write.partitionBy("date")
 
 
 def write_log(log: DataFrame, path: str, regroup: bool = True) -> None:
@@ -134,9 +137,13 @@ def write_log(log: DataFrame, path: str, regroup: bool = True) -> None:
     writer.mode("overwrite").parquet(path)
 
 
-def replace_days(log: DataFrame, path: str) -> None:
-    """Replace the days that the rows belong to, once they are fully written, and no others."""
-    _day_writer(log).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
+def replace_days(log: DataFrame, path: str, regroup: bool = True) -> None:
+    """Replace the days that the rows belong to, once they are fully written, and no others.
+
+    ``regroup`` is as in ``write_log``.
+    """
+    writer = _day_writer(log, regroup).option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").parquet(path)
 
 
 def empty_day(spark: SparkSession, path: str, day: dt.date) -> None:

@@ -13,6 +13,7 @@ from tests.compare import NewFiles, assert_rows, files_in, rows_of
 from zonemarts import cli
 from zonemarts.plans import erasure
 from zonemarts.plans.incremental import CityHistoryTable
+from zonemarts.plans.late_refresh import DerivedTables
 from zonemarts.plans.publishing import USER_LOCATIONS, MartRun, publish_marts
 from zonemarts.sources.event_log import DateWindow, read_log
 from zonemarts.sources.scratch import materialize
@@ -69,6 +70,22 @@ def test_a_stopped_batch_of_deliveries_is_taken_in_once(spark, snapshot, publish
     assert_rows(spark.read.parquet(f"{tmp_path}/report"), left_to_do)
 
 
+def test_a_large_batch_is_taken_in_without_shuffling_the_log(
+    spark, snapshot, published, local_dir, tmp_path, monkeypatch
+):
+    reactions = [event("reaction", user=user, message=str(user)) for user in range(50_000)]
+    run = published([message(1, at(1), ALDER), *reactions])
+    rows = [*reactions[:3], message(2, at(2), BIRCH)]
+    batch = snapshot(landing=[delivery(number, row) for number, row in enumerate(rows)]).landing
+    monkeypatch.setattr(erasure.joins, "BROADCAST_ROWS", 3)
+    shuffled = NewFiles(local_dir, ".data")
+    report = DerivedTables(spark, run, str(tmp_path)).take_in(batch)
+
+    assert shuffled.size() < 4 * len(reactions)
+    assert read_log(spark, run.events_path).count() == len(reactions) + 2
+    assert_rows(report.where("table_name = 'user_locations'"), [("user_locations", 1, 0, 0, 2)])
+
+
 def test_a_stopped_restatement_keeps_the_old_history(spark, snapshot, published, tmp_path):
     run = published([message(1, at(1), ALDER), message(1, at(2), BIRCH)])
     CityHistoryTable(spark, f"{tmp_path}/h").merge(run.events_path, snapshot().cities, dt.date.max)

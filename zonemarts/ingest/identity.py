@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonemarts.operators import joins
+from zonemarts.operators.key_filter import KeyFilter
 from zonemarts.sources.schemas import EVENT_FIELDS
 from zonemarts.sources.scratch import materialize_counted
 
@@ -30,17 +31,19 @@ def event_hash() -> Column:
 
 
 def with_hash_in(log: DataFrame, hashes: DataFrame) -> DataFrame:
-    """``key, date`` of the log rows whose ``event_hash`` is among the given ones.
+    """``key, date`` of the log rows whose ``event_hash`` is among the given, distinct ones.
 
     While those are few, the log isn't shuffled, and only the bodies that match are digested.
-    Otherwise all are digested first, so that no body is ever shuffled.
+    Otherwise the log is sifted first, and only the likely matches are digested and shuffled.
     """
     hashes, count = materialize_counted(hashes)
     if count <= joins.BROADCAST_ROWS:
         matches = log.select("*", event_hash()).join(F.broadcast(hashes), "hash", "left_semi")
         return matches.select(event_key(), "date")
-    keyed = log.select(event_key(), "date", event_hash())
-    return keyed.join(hashes, "hash", "left_semi").drop("hash")
+    marked = KeyFilter(hashes, count).mark(log.select("*", event_hash()), "hash", "is_likely")
+    keyed = marked.where("is_likely").select(event_key(), "date", "hash")
+    # Spark would move a semi join ahead of the digest, and so shuffle the bodies.
+    return keyed.join(hashes, "hash").drop("hash")
 
 
 def unseen_deliveries(delivered: DataFrame, log: DataFrame, per_day: bool = False) -> DataFrame:

@@ -104,3 +104,13 @@ def everything_is_hot(monkeypatch):
     monkeypatch.setattr(friends, "ORDINARY_SIZE", 15)
     monkeypatch.setattr(timeline, "MIN_BUSY_ROWS", 5)
     monkeypatch.setattr(timeline, "SAMPLE_FRACTION", 1.0)
+
+
+@pytest.fixture
+def no_automatic_broadcasts(spark):
+    """Makes Spark join a few rows the way it joins large tables."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    yield
+    spark.conf.set(setting, before)

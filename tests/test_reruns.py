@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from tests.build import ALDER, BIRCH, at, day, delivery, message, north_of
-from tests.compare import assert_rows, files_in, rows_of
+from tests.compare import NewFiles, assert_rows, files_in, rows_of
 from zonemarts.ingest.dedup import deduplicate_log
 from zonemarts.ingest.landing import merge_deliveries
 from zonemarts.plans import incremental
@@ -176,6 +176,21 @@ def test_the_stored_user_table_ends_up_as_the_newer_mart(spark, snapshot, tmp_pa
         stored.merge(old, day(5))
 
 
+@pytest.mark.usefixtures("no_automatic_broadcasts")
+def test_merging_many_deliveries_leaves_the_log_unshuffled(
+    snapshot, local_dir, tmp_path, everything_is_hot
+):
+    odd = [message(1, place=(float("nan"), 0.0)), {**message(2), "event": None}]
+    log = [*odd, *(message(user, message=str(user)) for user in range(20_000))]
+    rows = [*log[:4], message(5, message="other"), message(30_000), message(30_000)]
+    data = snapshot(log, landing=[delivery(number, row) for number, row in enumerate(rows)])
+    path = data.restore_log()
+    shuffled = NewFiles(local_dir, ".data")
+    counts = merge_deliveries(data.landing, path, str(tmp_path))
+    assert shuffled.size() < 4 * len(log)
+    assert_rows(counts, [(day(1), len(log), 2, 5, 0, len(log) + 2)])
+
+
 def test_merging_deliveries_again_inserts_nothing(spark, snapshot, tmp_path):
     known, late = message(1, at(1)), message(2, at(2), message="late")
     landing = [delivery(1, known), delivery(2, late), delivery(3, late)]

@@ -70,6 +70,7 @@ def test_a_stopped_batch_of_deliveries_is_taken_in_once(spark, snapshot, publish
     assert_rows(spark.read.parquet(f"{tmp_path}/report"), left_to_do)
 
 
+@pytest.mark.usefixtures("no_automatic_broadcasts")
 def test_a_large_batch_is_taken_in_without_shuffling_the_log(
     spark, snapshot, published, local_dir, tmp_path, monkeypatch
 ):
@@ -78,10 +79,13 @@ def test_a_large_batch_is_taken_in_without_shuffling_the_log(
     rows = [*reactions[:3], message(2, at(2), BIRCH)]
     batch = snapshot(landing=[delivery(number, row) for number, row in enumerate(rows)]).landing
     monkeypatch.setattr(erasure.joins, "BROADCAST_ROWS", 3)
-    shuffled = NewFiles(local_dir, ".data")
-    report = DerivedTables(spark, run, str(tmp_path)).take_in(batch)
+    tables, shuffled = DerivedTables(spark, run, str(tmp_path)), NewFiles(local_dir, ".data")
+    # The merge's shuffle files may be collected as garbage during the refresh.
+    sizes, refresh = [], tables.refresh
+    monkeypatch.setattr(tables, "refresh", lambda: (sizes.append(shuffled.size()), refresh()))
+    report = tables.take_in(batch)
 
-    assert shuffled.size() < 4 * len(reactions)
+    assert max(*sizes, shuffled.size()) < 4 * len(reactions)
     assert read_log(spark, run.events_path).count() == len(reactions) + 2
     assert_rows(report.where("table_name = 'user_locations'"), [("user_locations", 1, 0, 0, 2)])
 

@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.build import at, day, delivery, message
-from tests.compare import assert_rows, files_in, rows_of
+from tests.compare import NewFiles, assert_rows, files_in, rows_of
 from zonemarts.concurrency import in_parallel
 from zonemarts.sources import scratch, tables
 from zonemarts.sources.cities import read_cities
@@ -23,6 +23,7 @@ from zonemarts.sources.event_log import (
     replace_days,
     write_log,
 )
+from zonemarts.sources.snapshot import Snapshot
 from zonemarts.sources.tables import KeyedTable, Ledger, VersionedTable
 
 HEADER = "id;city;lat;lng;timezone"
@@ -87,6 +88,40 @@ def test_rows_scattered_over_the_days_need_regrouping(spark):
     assert not is_grouped_by_day(dated("id % 40"))
 
 
+def dated_events(spark, n_rows: int, n_parts: int, offset: str):
+    return spark.range(0, n_rows, 1, n_parts).selectExpr(
+        "named_struct('message_from', xxhash64(id)) AS event",
+        "'message' AS event_type",
+        "0D AS lat",
+        "0D AS lon",
+        f"DATE '2022-03-01' + int({offset}) AS date",
+    )
+
+
+def test_a_log_with_many_files_per_day_is_restored_unshuffled(spark, tmp_path, local_dir):
+    n_files = max(240, 6 * spark.sparkContext.defaultParallelism)
+    events = dated_events(spark, 200 * n_files, n_files, "id DIV 200 % 30")
+    events.write.parquet(f"{tmp_path}/geo_events.parquet")
+    data, shuffled = Snapshot(spark, str(tmp_path)), NewFiles(local_dir, ".data")
+    assert is_grouped_by_day(data.log)
+    path = data.restore_log()
+    assert shuffled.size() < 4 * events.count()
+    assert_rows(read_log(spark, path), rows_of(data.log))
+
+
+@pytest.mark.parametrize("write", [write_log, replace_days])
+def test_rows_grouped_by_day_are_written_without_a_sort(spark, tmp_path, write):
+    events, settings = dated_events(spark, 3000, 1, "2 - id DIV 1000"), spark.conf.getAll
+    write(events, str(tmp_path), regroup=False)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plan = executions.last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert spark.conf.getAll == settings
+    per_day = read_log(spark, str(tmp_path)).groupBy(F.dayofmonth("date")).count()
+    assert_rows(per_day, [(1, 1000), (2, 1000), (3, 1000)])
+
+
 def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark, shared_dir):
     def tables() -> set[Path]:
         return set(shared_dir.glob("zonemarts-*/*"))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import defaultdict
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -17,6 +18,10 @@ from zonemarts.sources import files
 from zonemarts.sources.literals import no_rows
 from zonemarts.sources.schemas import EVENT_FIELDS, ID_FIELDS, LOG_COLUMNS, LOG_SCHEMA
 
+# A task writes to this many day folders side by side. Spark sorts its rows of any further days.
+OPEN_DAYS = 32
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 @dataclass(frozen=True)
 class DateWindow:
@@ -113,9 +118,13 @@ def read_log_files(path: str, chosen: DataFrame) -> DataFrame:
 
 
 def is_grouped_by_day(log: DataFrame) -> bool:
-    """Whether stored rows lie day by day, so that writing them unshuffled makes few files."""
-    pieces = log.select(F.spark_partition_id().alias("task"), "date").distinct()
-    fewest = "count(DISTINCT task) + count(DISTINCT date)"
+    """Whether stored rows lie day by day, so that writing them unshuffled makes few files.
+
+    Each file is judged on its own, since Spark deals files to tasks by size and not by day.
+    """
+    part = F.struct(F.spark_partition_id(), F.input_file_name()).alias("part")
+    pieces = log.select(part, "date").distinct()
+    fewest = "count(DISTINCT part) + count(DISTINCT date)"
     return pieces.agg(F.expr(f"count(*) <= 2 * ({fewest})")).first()[0]
 
 
@@ -124,8 +133,23 @@ def grouped_by_day(log: DataFrame) -> DataFrame:
     return log.select(LOG_COLUMNS).hint("rebalance", "date")
 
 
-def _day_writer(log: DataFrame, regroup: bool = True) -> DataFrameWriter:
-    return (grouped_by_day(log) if regroup else log.select(LOG_COLUMNS)).write.partitionBy("date")
+@contextmanager
+def _day_writer(log: DataFrame, regroup: bool = True) -> Iterator[DataFrameWriter]:
+    """A writer of day folders, for use inside the block.
+
+    Without regrouping, a task has a whole input split, which would spill if it were sorted by day.
+    It keeps a file open per day instead, unless the session has a limit of its own for that.
+    """
+    conf = log.sparkSession.conf
+    opens_days = not regroup and conf.get(_OPEN_FILES, None) is None
+    if opens_days:
+        conf.set(_OPEN_FILES, OPEN_DAYS)
+    try:
+        rows = grouped_by_day(log) if regroup else log.select(LOG_COLUMNS)
+        yield rows.write.partitionBy("date")
+    finally:
+        if opens_days:
+            conf.unset(_OPEN_FILES)
 
 
 def write_log(log: DataFrame, path: str, regroup: bool = True) -> None:
@@ -133,8 +157,8 @@ def write_log(log: DataFrame, path: str, regroup: bool = True) -> None:
 
     Turn ``regroup`` off to save the shuffle if the rows are grouped by day already.
     """
-    writer = _day_writer(log, regroup).option("partitionOverwriteMode", "static")
-    writer.mode("overwrite").parquet(path)
+    with _day_writer(log, regroup) as writer:
+        writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(path)
 
 
 def replace_days(log: DataFrame, path: str, regroup: bool = True) -> None:
@@ -142,8 +166,8 @@ def replace_days(log: DataFrame, path: str, regroup: bool = True) -> None:
 
     ``regroup`` is as in ``write_log``.
     """
-    writer = _day_writer(log, regroup).option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").parquet(path)
+    with _day_writer(log, regroup) as writer:
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
 
 
 def empty_day(spark: SparkSession, path: str, day: dt.date) -> None:
@@ -153,4 +177,5 @@ def empty_day(spark: SparkSession, path: str, day: dt.date) -> None:
 
 def append_to_days(log: DataFrame, path: str) -> None:
     """Add rows to their day folders as new files. Existing files stay as they are."""
-    files.append(_day_writer(log), path)
+    with _day_writer(log) as writer:
+        files.append(writer, path)

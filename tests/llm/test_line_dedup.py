@@ -66,6 +66,42 @@ def test_unrelated_lines_in_one_bucket_keep_their_texts_off_the_disk(spark, monk
     assert max(fetched) <= 10
 
 
+def test_a_crowd_below_the_threshold_is_not_verified_pair_by_pair(spark, monkeypatch):
+    # Made up for the test: one opening, then eight blanks that are each filled in one of four ways.
+    draw, compared, verified = random.Random(8), [], line_dedup._verified
+    words = ["".join(draw.choices(string.ascii_lowercase, k=15)) for _ in range(42)]
+    blanks = [words[start : start + 4] for start in range(10, 42, 4)]
+    lines = ["".join([*words[:10], *map(draw.choice, blanks)]) for _ in range(300)]
+    firsts = first_of_component(list(map(shingles, lines)), is_similar)
+    assert len(set(firsts)) < len(set(lines))
+
+    def record(pairs, texts, matching):
+        compared.append(pairs.distinct().count())
+        return verified(pairs, texts, matching)
+
+    monkeypatch.setattr(line_dedup, "LARGE_BUCKET", 1)
+    monkeypatch.setattr(line_dedup, "_verified", record)
+    found = dedup_lines(table(spark, list(enumerate(lines))), LineMatching(bands=12, band_rows=2))
+    expected = [(key, int(first != key)) for key, first in enumerate(firsts)]
+    assert_rows(found.select("doc_id", "n_removed"), expected)
+    assert compared[1] < len(lines)
+
+
+def test_the_search_of_a_crowd_keeps_pairs_right_at_the_threshold(spark):
+    # Made up for the test: lines of 9 to 4,500 shingles, with a similarity of exactly 0.8.
+    draw, rows = random.Random(9), []
+    for key, shift in enumerate([1, 2, 5, 50, 500] * 10):
+        text = "".join(map(chr, draw.sample(range(0x4E00, 0x9FFF), 10 * shift + 4)))
+        assert is_similar(shingles(text[shift:]), shingles(text[:-shift]))
+        rows.append((key, f"{text[shift:]}\n{text[:-shift]}"))
+    lines = scratch.materialize(line_dedup._lines(table(spark, rows)))
+    sketch = (f"0L AS {name}" for name in line_dedup._SKETCH)
+    members = lines.selectExpr("0L AS bucket", "line_key", "line_key AS component", *sketch)
+    texts = lines.select("line_key", "line")
+    pairs = line_dedup._pairs_across_components(members, texts, LineMatching())
+    assert_rows(pairs.join(lines, "line_key").select("doc_id"), [(key,) for key, _ in rows])
+
+
 def test_sketches_keep_every_matching_pair_that_the_bands_find(spark):
     # Made up for the test: lines of 9 to 450 shingles, with a similarity of exactly 0.8.
     draw, rows = random.Random(7), []

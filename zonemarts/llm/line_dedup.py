@@ -28,13 +28,17 @@ from zonemarts.sources.scratch import LoopState, materialize, scratch_scope, sho
 LARGE_BUCKET = 2048
 FEW_PARTNERS = 5
 # This many shingles travel in one exploded row, and share the aggregate's cost per row.
-SHINGLES_PER_ROW = 12
+SHINGLES_PER_ROW = 20
 
+# What an empty bin holds: more than any hash in it.
+_EMPTY = 2**32
 # A line's *sketch* has three bits of each row of its signature, 21 rows to a number.
 _SKETCH = ["sketch0", "sketch1", "sketch2"]
 _ROW_STARTS = sum(1 << 3 * place for place in range(21))
 # The chance that the sketches of a pair at the threshold look unrelated, if rows are independent.
 _SKETCH_RISK = 1e-7
+# Each distinct shingle of a line flips one of the 1,024 bits of its *parity*.
+_PARITY = [f"parity{number}" for number in range(16)]
 
 
 @dataclass(frozen=True)
@@ -138,17 +142,18 @@ def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
         f" AS {name}"
         for i, name in enumerate(names)
     ]
-    bins_hit = " | ".join(f"shiftleft(1L, int(shiftright({name}, 32)))" for name in names)
 
     def least_in(number: int) -> str:
-        own = _least([f"{name} ^ {number << 32}L" for name in names])
-        return f"min(IF(bins_hit & {1 << number}L = 0, NULL, {own})) AS bin{number}"
+        # Hashes of other bins all lose to ``_EMPTY``, which makes the comparisons predictable.
+        own = ", ".join(f"{name} ^ {number << 32}L" for name in names)
+        return f"min(least({_EMPTY}, {own})) AS bin{number}"
 
     def rows(band: int) -> Iterator[str]:
         spare = [f"bin{number}" for number in range(n_bins) if number % bands != band]
         random.Random(band).shuffle(spare)
         for row, own in enumerate(range(band, n_bins, bands)):
-            yield f"coalesce({', '.join([f'bin{own}', *spare[row :: matching.band_rows]])})"
+            bins = [f"bin{own}", *spare[row :: matching.band_rows]]
+            yield f"CASE {' '.join(f'WHEN {name} < {_EMPTY} THEN {name}' for name in bins)} END"
 
     def sketch(number: int) -> str:
         own = [row for band in range(bands) for row in rows(band)][number :: len(_SKETCH)]
@@ -156,28 +161,22 @@ def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
         bits = [f"shiftright(coalesce({row}, 0), 8) & 7" for row in own]
         return " | ".join(f"shiftleft({b}, {3 * place})" for place, b in enumerate(bits)) or "0L"
 
-    # As a lambda, this also keeps Spark from fusing the step into a method too long to compile.
-    digests = ", ".join(f"xxhash64({', '.join(rows(band))})" for band in range(bands))
-    buckets = f"transform(array({digests}), (digest, band) -> xxhash64(band, digest)) AS buckets"
+    # The lambda keeps Spark from fusing the last step into a method too long to compile.
+    copies = "transform(array(copies), n -> n)[0] AS copies"
+    digests = (f"xxhash64({band}, xxhash64({', '.join(rows(band))}))" for band in range(bands))
+    buckets = f"array({', '.join(digests)}) AS buckets"
     sketches = [f"{sketch(number)} AS {name}" for number, name in enumerate(_SKETCH)]
     return (
         lines.selectExpr("line_key", "binary(line) AS bytes")
         .selectExpr("*", f"greatest(length(bytes) - {width - 1}, 1) AS last")
         .selectExpr("*", f"explode(sequence(1, last, {SHINGLES_PER_ROW})) AS start")
         .selectExpr("line_key", "start", *hashes)
-        .selectExpr("*", f"{bins_hit} AS bins_hit")
         .groupBy("line_key")
         .agg(*map(F.expr, ["count_if(start = 1) AS copies", *map(least_in, range(n_bins))]))
-        .selectExpr("line_key", "copies", buckets, *sketches)
+        .selectExpr("line_key", copies, buckets, *sketches)
     )
 
 
-def _least(values: list[str]) -> str:
-    """SQL for their least, by halves, so that the comparisons needn't wait for each other."""
-    half = len(values) // 2
-    return f"least({_least(values[:half])}, {_least(values[half:])})" if half else values[0]
-
-
 def _bucket_members(signatures: DataFrame) -> DataFrame:
     """``line_key, copies``, the sketch, a ``bucket`` and its ``count``, where that is over one."""
     entries = signatures.selectExpr("line_key", "explode(buckets) AS bucket")
@@ -276,28 +275,53 @@ def _pairs_across_components(
     buckets = members.groupBy("bucket").agg(F.expr("min(component) < max(component) AS is_mixed"))
     members = members.join(lookup_table(buckets.where("is_mixed")), "bucket")
     crowd = lookup_table(members.select("line_key", "component", *_SKETCH).distinct())
-    entries = materialize(_rarest_shingles(texts.join(crowd, "line_key"), matching))
+    profiles = materialize(_profiles(texts.join(crowd, "line_key"), matching))
+    percent = matching.min_percent
+    # If the rarest shingle that a line shares with a match is its n-th commonest, the two have at
+    # most n in common. So the match can have at most ``reach`` shingles.
+    reach = f"{100 + percent}L * (n_shared - place) DIV {percent} - size AS reach"
+    entries = (
+        profiles.join(crowd, "line_key")
+        .selectExpr("*", "posexplode(venues) AS (place, venue)")
+        .selectExpr("venue", "line_key", "component", "size", reach, *_SKETCH)
+    )
     # The smaller line of a pair has to reach at least its own size.
     smaller = entries.where("reach >= size")
     others = entries.toDF("venue", *(f"other_{name}" for name in entries.columns[1:]))
-    return (
+    pairs = (
         tiled_join(smaller, others, ["venue"], owners=("component", "other_component"))
         .where("size < other_size OR size = other_size AND line_key < other_line_key")
         .where("size <= other_reach AND other_size <= reach")
         .where(_resembles_other(matching))
         .select("other_line_key", "line_key")
     )
+    return _with_close_parities(pairs.distinct(), profiles, percent)
 
 
-def _rarest_shingles(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each line with every shingle, as ``venue``, that may be the rarest it shares with a match.
+def _with_close_parities(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    """The pairs without those that surely differ in too many shingles. No match is lost.
 
-    If that is a line's n-th commonest, the two have at most n in common. So the shingles of a
-    family's common stock are left out, and a partner can have at most ``reach`` shingles. A venue
-    holds the frequency above part of the hash, so that sorting venues orders the shingles.
+    Each bit in which two parities differ stands for a shingle that only one of the lines has.
     """
-    percent = matching.min_percent
-    # Shingles take eight times the room of their line, so they are cut twice and never stored.
+    own = profiles.select("line_key", "size", *_PARITY)
+    others = own.toDF(*(f"other_{name}" for name in own.columns))
+    unshared = " + ".join(f"bit_count({name} ^ other_{name})" for name in _PARITY)
+    return (
+        pairs.join(own, "line_key")
+        .join(others, "other_line_key")
+        .where(f"{100 + percent}L * ({unshared}) <= {100 - percent}L * (size + other_size)")
+        .select(pairs.columns)
+    )
+
+
+def _profiles(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """The lines that may have a match, with their ``size``, ``n_shared``, parity and ``venues``.
+
+    Venues are the shingles that may be the rarest one shared with a match, rarest first, which
+    leaves out a family's common stock. A venue holds the frequency above part of the hash, so that
+    sorting venues orders the shingles.
+    """
+    # Shingles take eight times the room of their line, so they are cut anew and never stored.
     entries = (
         _shingled(spread(lines, "line_key"), matching, "line")
         .withColumn("line", computed_once(F.array_distinct("line")))
@@ -306,18 +330,23 @@ def _rarest_shingles(lines: DataFrame, matching: LineMatching) -> DataFrame:
     )
     frequencies = lookup_table(entries.groupBy("shingle").count().where("count > 1"))
     venue = f"shiftleft(least(count, {2**22}), 40) | shiftrightunsigned(shingle, 24)"
-    reach = f"{100 + percent}L * (place + 1) DIV {percent} - size AS reach"
-    return (
+    n_venues = f"int(size(shared) + 1 - ({matching.min_percent}L * size + 99) DIV 100)"
+    rarest = (
         entries.join(frequencies, "shingle")
         .groupBy("line_key")
-        .agg(
-            *(F.min(name).alias(name) for name in ("component", "size", *_SKETCH)),
-            F.expr(f"reverse(sort_array(collect_list({venue}))) AS commonest_first"),
-        )
-        .selectExpr("*", "posexplode(commonest_first) AS (place, venue)")
-        .where(f"100L * (place + 1) >= {percent}L * size")
-        .selectExpr("venue", "line_key", "component", "size", reach, *_SKETCH)
+        .agg(F.min("size").alias("size"), F.expr(f"collect_list({venue}) AS shared"))
+        .where(f"{n_venues} > 0")
+        .withColumn("venues", F.expr(f"slice(sort_array(shared), 1, {n_venues})"))
+        .selectExpr("line_key", "size", "size(shared) AS n_shared", "venues")
+    )
+    word, bit = f"pmod(shiftright(shingle, 6), {len(_PARITY)})", "shiftleft(1L, int(shingle & 63))"
+    flips = (f"bit_xor(IF(word = {n}, bit, 0L)) AS {name}" for n, name in enumerate(_PARITY))
+    parities = (
+        entries.selectExpr("line_key", f"{word} AS word", f"{bit} AS bit")
+        .groupBy("line_key")
+        .agg(*map(F.expr, flips))
     )
+    return rarest.join(parities, "line_key")
 
 
 def _shingled(rows: DataFrame, matching: LineMatching, line: str) -> DataFrame:

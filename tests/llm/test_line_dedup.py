@@ -102,6 +102,33 @@ def test_the_search_of_a_crowd_keeps_pairs_right_at_the_threshold(spark):
     assert_rows(pairs.join(lines, "line_key").select("doc_id"), [(key,) for key, _ in rows])
 
 
+def test_a_crowd_is_profiled_in_one_pass(spark, no_automatic_broadcasts, capsys):
+    draw = random.Random(10)
+    line = prose(draw, 60)
+    variants = {edited(draw, line, 1) for _ in range(30)}
+    texts = spark.createDataFrame(list(enumerate(variants)), "line_key long, line string")
+    profiles = line_dedup._profiles(texts, LineMatching())
+    profiles.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("array_distinct") == 1 and "Sort" not in plan
+    expected = [(key, len(shingles(variant))) for key, variant in enumerate(variants)]
+    assert_rows(profiles.select("line_key", "size"), expected)
+
+
+def test_parities_count_no_differing_shingle_twice(spark):
+    # Made up for the test: pairs with a similarity of exactly 0.8. A third line has the end that
+    # sets one of them apart, while the end of the other occurs nowhere else.
+    draw, lines = random.Random(11), []
+    for shift in [1, 2, 5, 50, 200] * 4:
+        text = "".join(map(chr, draw.sample(range(0x4E00, 0x9FFF), 10 * shift + 4)))
+        lines += [text[shift:], text[:-shift], text[: shift + 4]]
+    texts = spark.createDataFrame(list(enumerate(lines)), "line_key long, line string")
+    profiles = scratch.materialize(line_dedup._profiles(texts, LineMatching()))
+    close, distant = ([(key, key + 1) for key in range(n, len(lines), 3)] for n in (0, 1))
+    pairs = spark.createDataFrame(close + distant, "line_key long, other_line_key long")
+    assert_rows(line_dedup._with_close_parities(pairs, profiles, 80), close)
+
+
 def test_sketches_keep_every_matching_pair_that_the_bands_find(spark):
     # Made up for the test: lines of 9 to 450 shingles, with a similarity of exactly 0.8.
     draw, rows = random.Random(7), []

@@ -37,7 +37,7 @@ _SKETCH = ["sketch0", "sketch1", "sketch2"]
 _ROW_STARTS = sum(1 << 3 * place for place in range(21))
 # The chance that the sketches of a pair at the threshold look unrelated, if rows are independent.
 _SKETCH_RISK = 1e-7
-# Each distinct shingle of a line flips one of the 1,024 bits of its *parity*.
+# Each shingle that a line shares with any other flips one of the 1,024 bits of its *parity*.
 _PARITY = [f"parity{number}" for number in range(16)]
 
 
@@ -301,11 +301,13 @@ def _pairs_across_components(
 def _with_close_parities(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
     """The pairs without those that surely differ in too many shingles. No match is lost.
 
-    Each bit in which two parities differ stands for a shingle that only one of the lines has.
+    Each bit in which two parities differ stands for a shingle that only one of the lines has. Their
+    private shingles, which no other line has, are in neither parity and come on top.
     """
-    own = profiles.select("line_key", "size", *_PARITY)
+    own = profiles.selectExpr("line_key", "size", "size - n_shared AS n_private", *_PARITY)
     others = own.toDF(*(f"other_{name}" for name in own.columns))
-    unshared = " + ".join(f"bit_count({name} ^ other_{name})" for name in _PARITY)
+    flipped = (f"bit_count({name} ^ other_{name})" for name in _PARITY)
+    unshared = " + ".join(["n_private", "other_n_private", *flipped])
     return (
         pairs.join(own, "line_key")
         .join(others, "other_line_key")
@@ -331,22 +333,18 @@ def _profiles(lines: DataFrame, matching: LineMatching) -> DataFrame:
     frequencies = lookup_table(entries.groupBy("shingle").count().where("count > 1"))
     venue = f"shiftleft(least(count, {2**22}), 40) | shiftrightunsigned(shingle, 24)"
     n_venues = f"int(size(shared) + 1 - ({matching.min_percent}L * size + 99) DIV 100)"
-    rarest = (
+    word, bit = f"shiftright(venue, 6) & {len(_PARITY) - 1}", "shiftleft(1L, int(venue & 63))"
+    flips = (f"bit_xor(IF({word} = {n}, {bit}, 0L)) AS {name}" for n, name in enumerate(_PARITY))
+    # Venues and parities share a grouping, which spares cutting the shingles again and a join.
+    return (
         entries.join(frequencies, "shingle")
+        .selectExpr("line_key", "size", f"{venue} AS venue")
         .groupBy("line_key")
-        .agg(F.min("size").alias("size"), F.expr(f"collect_list({venue}) AS shared"))
+        .agg(*map(F.expr, ["min(size) AS size", "collect_list(venue) AS shared", *flips]))
         .where(f"{n_venues} > 0")
         .withColumn("venues", F.expr(f"slice(sort_array(shared), 1, {n_venues})"))
-        .selectExpr("line_key", "size", "size(shared) AS n_shared", "venues")
-    )
-    word, bit = f"pmod(shiftright(shingle, 6), {len(_PARITY)})", "shiftleft(1L, int(shingle & 63))"
-    flips = (f"bit_xor(IF(word = {n}, bit, 0L)) AS {name}" for n, name in enumerate(_PARITY))
-    parities = (
-        entries.selectExpr("line_key", f"{word} AS word", f"{bit} AS bit")
-        .groupBy("line_key")
-        .agg(*map(F.expr, flips))
+        .selectExpr("line_key", "size", "size(shared) AS n_shared", "venues", *_PARITY)
     )
-    return rarest.join(parities, "line_key")
 
 
 def _shingled(rows: DataFrame, matching: LineMatching, line: str) -> DataFrame:

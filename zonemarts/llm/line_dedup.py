@@ -28,10 +28,8 @@ from zonemarts.sources.scratch import LoopState, materialize, scratch_scope, sho
 LARGE_BUCKET = 2048
 FEW_PARTNERS = 5
 # This many shingles travel in one exploded row, and share the aggregate's cost per row.
-SHINGLES_PER_ROW = 20
+SHINGLES_PER_ROW = 12
 
-# What an empty bin holds: more than any hash in it.
-_EMPTY = 2**32
 # A line's *sketch* has three bits of each row of its signature, 21 rows to a number.
 _SKETCH = ["sketch0", "sketch1", "sketch2"]
 _ROW_STARTS = sum(1 << 3 * place for place in range(21))
@@ -142,18 +140,18 @@ def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
         f" AS {name}"
         for i, name in enumerate(names)
     ]
+    bins_hit = " | ".join(f"shiftleft(1L, int(shiftright({name}, 32)))" for name in names)
 
     def least_in(number: int) -> str:
-        # Hashes of other bins all lose to ``_EMPTY``, which makes the comparisons predictable.
+        # A row skips the bins that it has no hash for. In the others, hashes of other bins lose.
         own = ", ".join(f"{name} ^ {number << 32}L" for name in names)
-        return f"min(least({_EMPTY}, {own})) AS bin{number}"
+        return f"min(least({own})) FILTER (WHERE (bins_hit & {1 << number}L) <> 0) AS bin{number}"
 
     def rows(band: int) -> Iterator[str]:
         spare = [f"bin{number}" for number in range(n_bins) if number % bands != band]
         random.Random(band).shuffle(spare)
         for row, own in enumerate(range(band, n_bins, bands)):
-            bins = [f"bin{own}", *spare[row :: matching.band_rows]]
-            yield f"CASE {' '.join(f'WHEN {name} < {_EMPTY} THEN {name}' for name in bins)} END"
+            yield f"coalesce({', '.join([f'bin{own}', *spare[row :: matching.band_rows]])})"
 
     def sketch(number: int) -> str:
         own = [row for band in range(bands) for row in rows(band)][number :: len(_SKETCH)]
@@ -171,6 +169,7 @@ def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
         .selectExpr("*", f"greatest(length(bytes) - {width - 1}, 1) AS last")
         .selectExpr("*", f"explode(sequence(1, last, {SHINGLES_PER_ROW})) AS start")
         .selectExpr("line_key", "start", *hashes)
+        .selectExpr("*", f"{bins_hit} AS bins_hit")
         .groupBy("line_key")
         .agg(*map(F.expr, ["count_if(start = 1) AS copies", *map(least_in, range(n_bins))]))
         .selectExpr("line_key", copies, buckets, *sketches)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import re
 import string
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import NewFiles, assert_rows, rows_of
@@ -87,6 +89,70 @@ def test_a_crowd_below_the_threshold_is_not_verified_pair_by_pair(spark, monkeyp
     assert compared[1] < len(lines)
 
 
+def test_the_search_of_a_crowd_fetches_only_the_texts_of_its_pairs(spark, monkeypatch):
+    fetched, verified = [], line_dedup._verified
+
+    def record(pairs, texts, matching):
+        paired = {key for pair in rows_of(pairs) for key in pair}
+        fetched.append((paired, {key for key, _ in rows_of(texts)}))
+        return verified(pairs, texts, matching)
+
+    monkeypatch.setattr(line_dedup, "LARGE_BUCKET", 1)
+    monkeypatch.setattr(line_dedup, "_verified", record)
+    test_one_line_of_each_component_stays(spark, None)
+    paired, moved = fetched[1]
+    assert paired and moved == paired
+
+
+@pytest.mark.parametrize("width, n_bins", [(5, 60), (3, 63), (10, 2)])
+def test_each_bin_keeps_its_least_hash(spark, width, n_bins):
+    # Made up for the test: lines of every short length, a long one, and ones of few shingles.
+    draw = random.Random(12)
+    texts = ["".join(draw.choices("abcdefgü語", k=length)) for length in [*range(140), 5000]]
+    rows = list(enumerate([*texts, "a" * 200, "ab" * 100]))
+    lines = spark.createDataFrame(rows * 2, "line_key long, line string")
+    shingle = f"substring(binary(line), start, {width})"
+    expected = (
+        lines.selectExpr("*", f"greatest(octet_length(line) - {width - 1}, 1) AS last")
+        .selectExpr("*", "explode(sequence(1, last)) AS start")
+        .selectExpr("line_key", f"pmod(xxhash64({shingle}), {2**32}) * {n_bins} AS hash")
+        .selectExpr("*", "2 AS copies", f"hash DIV {2**32} AS bin", f"hash % {2**32} AS low")
+        .groupBy("line_key", "copies", "bin")
+        .min("low")
+    )
+    bins = f"posexplode(array({', '.join(f'bin{n}' for n in range(n_bins))})) AS (bin, low)"
+    found = line_dedup._least_per_bin(lines, width, n_bins).selectExpr("line_key", "copies", bins)
+    assert_rows(found.where(f"low < {2**32}"), rows_of(expected))
+
+
+@pytest.mark.parametrize("matching", [LineMatching(), LineMatching(bands=21, band_rows=3)])
+def test_signing_generates_no_method_too_long_for_the_jvm_to_compile(spark, capsys, matching):
+    signatures = line_dedup._signatures(line_dedup._lines(table(spark, [(1, "a line")])), matching)
+    signatures.collect()
+    signatures.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(-?\d+)", capsys.readouterr().out)
+    assert sizes and all(0 < int(size) < 8000 for size in sizes)
+
+
+@pytest.mark.parametrize("setting", [None, "true"])
+def test_steps_are_stored_without_dictionaries(spark, monkeypatch, setting):
+    session, has_dictionary, store = spark.newSession(), [], scratch._store
+    if setting:
+        session.conf.set("parquet.enable.dictionary", setting)
+
+    def record(rows, path):
+        stored = store(rows, path)
+        for file in stored.inputFiles():
+            for group in pq.read_metadata(file).to_dict()["row_groups"]:
+                has_dictionary.extend(column["has_dictionary_page"] for column in group["columns"])
+        return stored
+
+    monkeypatch.setattr(scratch, "_store", record)
+    dedup_lines(table(session, [(key, "again") for key in range(100)]))
+    assert has_dictionary and not any(has_dictionary)
+    assert session.conf.get("parquet.enable.dictionary", None) == setting
+
+
 def test_the_search_of_a_crowd_keeps_pairs_right_at_the_threshold(spark):
     # Made up for the test: lines of 9 to 4,500 shingles, with a similarity of exactly 0.8.
     draw, rows = random.Random(9), []

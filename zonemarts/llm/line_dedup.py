@@ -21,15 +21,21 @@ from pyspark.sql import functions as F
 from zonemarts.llm.frames import computed_once, document_key, lookup_table, pack, unpack
 from zonemarts.llm.union_find import find_roots, with_root
 from zonemarts.operators.joins import broadcast_if_small, spread, tiled_join, tiled_self_join
-from zonemarts.sources.scratch import LoopState, materialize, scratch_scope, short_lived_shuffles
+from zonemarts.sources.scratch import (
+    LoopState,
+    materialize,
+    scratch_scope,
+    short_lived_shuffles,
+    without_dictionaries,
+)
 
 # A bucket is *crowded* if it has more lines than this, or if a typical one resembles more than
 # ``FEW_PARTNERS`` others. It is then searched through their rarest shingles, not pair by pair.
 LARGE_BUCKET = 2048
 FEW_PARTNERS = 5
-# This many shingles travel in one exploded row, and share the aggregate's cost per row.
-SHINGLES_PER_ROW = 12
 
+# Two to this power of shingles travel in one exploded row, and share the aggregate's cost per row.
+_PLACE_BITS = 5
 # A line's *sketch* has three bits of each row of its signature, 21 rows to a number.
 _SKETCH = ["sketch0", "sketch1", "sketch2"]
 _ROW_STARTS = sum(1 << 3 * place for place in range(21))
@@ -89,7 +95,7 @@ def _cut(documents: DataFrame, matching: LineMatching) -> DataFrame:
     """The packed documents with their new ``text`` and ``n_removed``."""
     spark = documents.sparkSession
     result = LoopState(spark)
-    with scratch_scope(spark), short_lived_shuffles(spark):
+    with scratch_scope(spark), short_lived_shuffles(spark), without_dictionaries(spark):
         removals = result.advance(_removals(_occurrences(_lines(documents), matching)))
     n_removed = removals.agg(F.sum(F.size("removed"))).first()[0] or 0
     cut = (
@@ -110,12 +116,17 @@ def _occurrences(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """Where the lines that may repeat occur, and the ``component`` of each."""
     signatures = materialize(_signatures(lines, matching))
     pairs, followers = _candidates(_bucket_members(signatures), matching)
-    paired = pairs.selectExpr("explode(array(line_key, other_line_key)) AS line_key")
-    suspects = materialize(_suspects(lines, signatures, paired.union(followers.select("line_key"))))
+    candidates = _paired(pairs).union(followers.select("line_key"))
+    suspects = materialize(_suspects(lines, signatures, candidates))
     roots = _line_roots(pairs, followers, suspects, matching)
     return with_root(suspects.drop("line"), roots, "line_key", "component")
 
 
+def _paired(pairs: DataFrame) -> DataFrame:
+    """The ``line_key`` of both lines of each pair."""
+    return pairs.selectExpr("explode(array(line_key, other_line_key)) AS line_key")
+
+
 def _lines(documents: DataFrame) -> DataFrame:
     """``doc_id, doc_key, line_no, line, line_key`` of every line."""
     keyed = documents.select("doc_id", "text", computed_once(document_key()).alias("doc_key"))
@@ -133,46 +144,83 @@ def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
     least, and an empty one borrows from others. Each band borrows in an order of its own, or the
     bands of a short line would all fail together.
     """
-    width, bands = matching.shingle_chars, matching.bands
-    n_bins, names = bands * matching.band_rows, [f"hash{i}" for i in range(SHINGLES_PER_ROW)]
-    hashes = [
-        f"(xxhash64(substring(bytes, least(start + {i}, last), {width})) & {2**32 - 1}) * {n_bins}"
-        f" AS {name}"
-        for i, name in enumerate(names)
-    ]
-    bins_hit = " | ".join(f"shiftleft(1L, int(shiftright({name}, 32)))" for name in names)
-
-    def least_in(number: int) -> str:
-        # A row skips the bins that it has no hash for. In the others, hashes of other bins lose.
-        own = ", ".join(f"{name} ^ {number << 32}L" for name in names)
-        return f"min(least({own})) FILTER (WHERE (bins_hit & {1 << number}L) <> 0) AS bin{number}"
+    bands, n_bins = matching.bands, matching.bands * matching.band_rows
 
     def rows(band: int) -> Iterator[str]:
         spare = [f"bin{number}" for number in range(n_bins) if number % bands != band]
         random.Random(band).shuffle(spare)
         for row, own in enumerate(range(band, n_bins, bands)):
-            yield f"coalesce({', '.join([f'bin{own}', *spare[row :: matching.band_rows]])})"
+            lenders = [f"bin{own}", *spare[row :: matching.band_rows]]
+            yield f"coalesce({', '.join(lenders)}) AS row{own}"
+
+    names = [[f"row{own}" for own in range(band, n_bins, bands)] for band in range(bands)]
 
     def sketch(number: int) -> str:
-        own = [row for band in range(bands) for row in rows(band)][number :: len(_SKETCH)]
+        own = [row for band in names for row in band][number :: len(_SKETCH)]
         # The lowest bits of a row are biased by the multiplication that chose its bin.
         bits = [f"shiftright(coalesce({row}, 0), 8) & 7" for row in own]
         return " | ".join(f"shiftleft({b}, {3 * place})" for place, b in enumerate(bits)) or "0L"
 
-    # The lambda keeps Spark from fusing the last step into a method too long to compile.
+    # The lambda keeps Spark from fusing the last steps into a method too long to compile.
     copies = "transform(array(copies), n -> n)[0] AS copies"
-    digests = (f"xxhash64({band}, xxhash64({', '.join(rows(band))}))" for band in range(bands))
+    filled = (f"IF(bin{n} < {2**32}, bin{n}, NULL) AS bin{n}" for n in range(n_bins))
+    digests = (f"xxhash64({band}, xxhash64({', '.join(own)}))" for band, own in enumerate(names))
     buckets = f"array({', '.join(digests)}) AS buckets"
     sketches = [f"{sketch(number)} AS {name}" for number, name in enumerate(_SKETCH)]
+    return (
+        _least_per_bin(lines, matching.shingle_chars, n_bins)
+        .selectExpr("line_key", copies, *filled)
+        .selectExpr("line_key", copies, *(row for band in range(bands) for row in rows(band)))
+        .selectExpr("line_key", copies, buckets, *sketches)
+        # A filter on the buckets stops here. Pushed through the names above, it stalls planning.
+        .withColumn("buckets", computed_once(F.col("buckets")))
+    )
+
+
+def _least_per_bin(lines: DataFrame, width: int, n_bins: int) -> DataFrame:
+    """``line_key, copies`` and ``bin0, bin1, ...``: each bin's least hash, over 32 bits if empty.
+
+    In a sorted run of hashes, the place of a bin's least is the number of hashes in lower bins.
+    Those numbers are counted for all bins at once, so a bin costs one lookup and no search.
+    """
+    digits, n_hashes = range(_PLACE_BITS), 1 << _PLACE_BITS
+    hashes = ", ".join(
+        f"(xxhash64(substring(bytes, least(start + {i}, last), {width})) & {2**32 - 1}) * {n_bins}"
+        for i in range(n_hashes)
+    )
+
+    def carries(digit: int) -> str:
+        # The n-th hash brings the count of each higher bin to n, a carry up to n's lowest set bit.
+        own = (f"coalesce(hashes[{n - 1}], 0L)" for n in range(1 << digit, n_hashes, 2 << digit))
+        return " ^ ".join(f"shiftleft(-2L, int(shiftright({value}, 32)))" for value in own)
+
+    def places(first: int) -> str:
+        # The counts of the bin ``first`` and of every eighth after it, a byte to each.
+        ones = sum(1 << start for start in range(0, 64, 8))
+        flips = (" ^ ".join(f"carries{higher}" for higher in digits[digit:]) for digit in digits)
+        return " | ".join(
+            f"shiftleft(shiftright({bits}, {first}) & {ones}L, {digit})"
+            for digit, bits in enumerate(flips)
+        )
+
+    def least_in(number: int) -> str:
+        # A run with no hash in this bin yields one of another bin, which stays above 32 bits.
+        first = number % 8
+        place = f"int(shiftright(places{first}, {number - first}) & {n_hashes - 1})"
+        return f"min(hashes[{place}] ^ {number << 32}L) AS bin{number}"
+
+    # Each ``computed_once`` ends a generated method. The JVM would not compile one for all steps.
     return (
         lines.selectExpr("line_key", "binary(line) AS bytes")
         .selectExpr("*", f"greatest(length(bytes) - {width - 1}, 1) AS last")
-        .selectExpr("*", f"explode(sequence(1, last, {SHINGLES_PER_ROW})) AS start")
-        .selectExpr("line_key", "start", *hashes)
-        .selectExpr("*", f"{bins_hit} AS bins_hit")
+        .selectExpr("*", f"explode(sequence(1, last, {n_hashes})) AS start")
+        .withColumn("hashes", computed_once(F.expr(f"sort_array(array({hashes}))")))
+        .withColumn("is_first", computed_once(F.expr("start = 1")))
+        .selectExpr("*", *(f"{carries(digit)} AS carries{digit}" for digit in digits))
+        .withColumn("is_first", computed_once(F.col("is_first")))
+        .selectExpr("*", *(f"{places(first)} AS places{first}" for first in range(8)))
         .groupBy("line_key")
-        .agg(*map(F.expr, ["count_if(start = 1) AS copies", *map(least_in, range(n_bins))]))
-        .selectExpr("line_key", copies, buckets, *sketches)
+        .agg(*map(F.expr, ["count_if(is_first) AS copies", *map(least_in, range(n_bins))]))
     )
 
 
@@ -262,7 +310,8 @@ def _line_roots(
     if followers.isEmpty():
         return roots
     followers = with_root(followers, roots, "line_key", "component")
-    undecided = _pairs_across_components(followers, texts, matching)
+    undecided = materialize(_pairs_across_components(followers, texts, matching))
+    texts = texts.join(lookup_table(_paired(undecided).distinct()), "line_key")
     more_links = materialize(_verified(undecided, texts, matching))
     return roots if more_links.isEmpty() else find_roots(roots.union(more_links))
 

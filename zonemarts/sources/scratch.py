@@ -24,6 +24,7 @@ from zonemarts.concurrency import in_parallel
 from zonemarts.sources import files
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_DICTIONARIES = "parquet.enable.dictionary"
 
 _application_folders: dict[tuple[str, str], str] = {}
 _folders_lock = threading.Lock()
@@ -99,6 +100,24 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+@contextmanager
+def without_dictionaries(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, tables are stored without Parquet's dictionaries.
+
+    For a column of hashes, each file would build one only to give it up. The session gets its own
+    setting back afterwards.
+    """
+    before = spark.conf.get(_DICTIONARIES, None)
+    spark.conf.set(_DICTIONARIES, "false")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_DICTIONARIES)
+        else:
+            spark.conf.set(_DICTIONARIES, before)
+
+
 def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.option(files.MARKER_OPTION, "false").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
